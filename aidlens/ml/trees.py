@@ -1,0 +1,91 @@
+"""The trees of one forest per label as flat arrays, and how a batch of rows finds its leaves in them."""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+
+# A test asks whether one of the label's features exceeds one of these edges.
+# Tests are numbered feature by feature, edge by edge.
+EDGES = (0.0, 0.1, 0.2)
+
+LEAF = -1
+
+
+@dataclass(frozen=True)
+class Forests:
+    """``inputs[label]`` lists the feature indexes that a label reads, padded with -1.
+
+    The other arrays have an entry per node, and begin with the roots, label by label. A row that
+    fails a node's test goes to the node that ``children`` names, and one that passes to the node
+    after that. A leaf has the test ``LEAF`` and is its own child.
+    """
+
+    inputs: np.ndarray
+    trees: int
+    tests: np.ndarray
+    children: np.ndarray
+    rows: np.ndarray
+    positives: np.ndarray
+
+    @classmethod
+    def of_roots(cls, inputs: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> "Forests":
+        """Trees of a single leaf each, from counts by label and tree."""
+        return cls(inputs, rows.shape[1], np.full(rows.size, LEAF), np.arange(rows.size), rows.ravel(), positives.ravel())
+
+    def split(self, leaves: np.ndarray, tests: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> "Forests":
+        """Give each of ``leaves`` a test, which so many of its ``rows`` and ``positives`` pass."""
+        added = len(self.tests) + np.arange(2 * len(leaves))
+        grown = replace(
+            self,
+            tests=np.append(self.tests, np.full(len(added), LEAF)),
+            children=np.append(self.children, added),
+            rows=np.append(self.rows, np.column_stack([self.rows[leaves] - rows, rows])),
+            positives=np.append(self.positives, np.column_stack([self.positives[leaves] - positives, positives])),
+        )
+        grown.tests[leaves], grown.children[leaves] = tests, added[::2]
+        return grown
+
+    def pruned(self, min_split: int) -> "Forests":
+        """The forests without the splits of nodes that have fewer than ``min_split`` rows."""
+        too_small = self.rows < min_split
+        own = np.arange(len(self.tests))
+        return replace(self, tests=np.where(too_small, LEAF, self.tests), children=np.where(too_small, own, self.children))
+
+    def leaves(self, labels: np.ndarray, passed: np.ndarray) -> np.ndarray:
+        """By row and tree, the leaf reached by rows of these labels that pass these tests."""
+        nodes = labels[:, None] * self.trees + np.arange(self.trees)
+        row = np.arange(len(labels))[:, None]
+        while (inner := (tests := self.tests[nodes]) != LEAF).any():
+            nodes = self.children[nodes] + (inner & passed[row, tests])
+        return nodes
+
+    def probabilities(self, features: pa.Array) -> np.ndarray:
+        """By row and label, the mean share of positives in the leaves reached. Trees without rows abstain."""
+        shares = self.positives / np.maximum(self.rows, 1)
+        result = np.zeros((len(features), len(self.inputs)))
+        for label, passed in enumerate(tests_passed(features, self.inputs)):
+            leaves = self.leaves(np.full(len(passed), label), passed)
+            result[:, label] = shares[leaves].sum(axis=1) / np.maximum((self.rows[leaves] > 0).sum(axis=1), 1)
+        return result
+
+
+def padded_inputs(indexes_by_label: Mapping[str, Sequence[int]]) -> np.ndarray:
+    """The labels' feature indexes as the ``inputs`` of :class:`Forests`."""
+    inputs = np.full((len(indexes_by_label), max([1, *map(len, indexes_by_label.values())])), -1)
+    for row, indexes in zip(inputs, indexes_by_label.values()):
+        row[: len(indexes)] = indexes
+    return inputs
+
+
+def tests_passed(features: pa.Array, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """For each label in turn, which of its tests each row of sparse ``features`` passes."""
+    entries = features.flatten()
+    rows = np.repeat(np.arange(len(features)), features.value_lengths())
+    indexes = entries.field("index").to_numpy()
+    # The last column stays empty; it is what the padding of `inputs` reads.
+    exceeded = np.zeros((len(features), max(inputs.max(initial=0), indexes.max(initial=0)) + 2), np.uint8)
+    exceeded[rows, indexes] = np.searchsorted(EDGES, entries.field("value").to_numpy())
+    for columns in inputs:
+        yield np.repeat(exceeded[:, columns], len(EDGES), axis=1) > np.tile(np.arange(len(EDGES), dtype=np.uint8), len(columns))

@@ -5,7 +5,7 @@ Column API would make several for each label.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -56,12 +56,22 @@ def digit_columns(digits_column: str, labels: Sequence[str]) -> list[Column]:
     ]
 
 
-def positive_labels(labels: Sequence[str]) -> Column:
-    """The names of those label columns that hold a value above 0, in the given order."""
-    names = ", ".join(f"if(`{label}` > 0, '{label}', null)" for label in checked_names(labels))
+def labels_where(labels: Sequence[str], conditions: Iterable[str]) -> Column:
+    """The array of those labels whose SQL condition holds, in the given order."""
+    names = ", ".join(f"if({condition}, '{label}', null)" for label, condition in zip(checked_names(labels), conditions))
     return F.expr(f"array_compact(cast(array({names}) as array<string>))")
 
 
+def positive_labels(labels: Sequence[str]) -> Column:
+    """The labels whose column holds a value above 0."""
+    return labels_where(labels, (f"`{label}` > 0" for label in labels))
+
+
+def labels_reaching(scores_column: str, labels: Sequence[str], thresholds: Sequence[float]) -> Column:
+    """The labels whose entry in an array of scores is at least their threshold."""
+    return labels_where(labels, (f"`{scores_column}`[{place}] >= {least!r}D" for place, least in enumerate(thresholds)))
+
+
 def display_name(label: Column) -> Column:
     """``plea_for_help`` as ``Plea For Help``."""
     return F.initcap(F.translate(label, "_", " "))

@@ -4,8 +4,6 @@ Unlike ``rand`` and ``randomSplit``, they give the same answer however rows are
 partitioned and however often a task is retried, and rows that share a key share their draw.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,16 +23,3 @@ def is_held_out(*key: Column | str, share: float, seed: int = DEFAULT_SEED) -> C
 def fold_of(*key: Column | str, folds: int, seed: int = DEFAULT_SEED) -> Column:
     """A cross-validation fold from 0, independent of :func:`is_held_out`."""
     return F.floor(uniform(*key, seed=seed, purpose="fold") * folds).cast("int")
-
-
-def poisson(mean: Column, *key: Column | str, seed: int, purpose: str) -> Column:
-    """How often a bootstrap sample draws from a group of ``mean`` rows.
-
-    A normal draw with the Cornish-Fisher correction for skew, which takes constant time for any
-    mean and is within 0.01 of the Poisson distribution function even for a single row.
-    """
-    radius = F.sqrt(-2 * F.log1p(-uniform(*key, seed=seed, purpose=f"{purpose} radius")))
-    normal = radius * F.cos(2 * math.pi * uniform(*key, seed=seed, purpose=f"{purpose} angle"))
-    # mean + sqrt(mean) * z + (z^2 - 1) / 6, with the square completed so that z appears once.
-    draw = (F.pow(F.greatest(normal + 3 * F.sqrt(mean), F.lit(0.0)), 2) - 3 * mean - 1) / 6
-    return F.when(mean > 0, F.greatest(F.floor(draw + 0.5), F.lit(0))).otherwise(0)

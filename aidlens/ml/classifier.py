@@ -11,7 +11,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import label_array
+from aidlens.functions.labels import label_array, labels_reaching
 from aidlens.ml.features import TermFeatures, fit_term_features
 from aidlens.ml.forest import ForestSettings, forest_probabilities, grow_forests
 from aidlens.ml.trees import Forests, padded_inputs
@@ -20,8 +20,6 @@ from aidlens.operators.partitioning import with_row_key
 from aidlens.schemas import NOUN_LEMMAS
 from aidlens.sources.store import StoredFolder
 
-PROBABILITY_DECIMALS = 4
-
 # A label is predicted when its probability reaches its threshold; by default it must exceed one half.
 MAJORITY = math.nextafter(0.5, 1)
 
@@ -123,15 +121,11 @@ class TopicModel(_TopicStage, Model, MLReadable, MLWritable):
 
     def score_examples(self, examples: DataFrame) -> DataFrame:
         """Score rows that already have this model's ``features``."""
-        estimates = F.transform(
-            forest_probabilities(self.forests, F.col("features")), lambda value: F.round(value, PROBABILITY_DECIMALS)
-        )
-        thresholds = F.expr(f"array({', '.join(f'{self.thresholds[label]!r}D' for label in self.labels)})")
-        labels = label_array(self.labels)
+        thresholds = [self.thresholds[label] for label in self.labels]
         return (
-            examples.withColumn("_estimates", estimates)
-            .withColumn("probabilities", F.map_from_arrays(labels, "_estimates"))
-            .withColumn("predicted", F.filter(labels, lambda _, at: F.col("_estimates")[at] >= thresholds[at]))
+            examples.withColumn("_estimates", forest_probabilities(self.forests, F.col("features")))
+            .withColumn("probabilities", F.map_from_arrays(label_array(self.labels), "_estimates"))
+            .withColumn("predicted", labels_reaching("_estimates", self.labels, thresholds))
             .drop("features", "_estimates")
         )
 

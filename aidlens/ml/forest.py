@@ -3,8 +3,8 @@
 MLlib fits one label at a time, turns sparse rows into dense ones and cannot set the fewest rows
 that a node needs to split. Here a level of every tree of every label is a single aggregation:
 
-1. Rows that pass the same tests of a label are counted together, and each tree draws its bootstrap
-   sample from those counts.
+1. Rows that pass the same tests of a label are counted together as one *pattern*, and each tree
+   draws its bootstrap sample from those counts.
 2. The sampled rows are summed by leaf and by the tests they pass. Those that fail a test need no
    counting: they are the rest of the leaf.
 3. The best test of each leaf is collected, and the trees grow by one level.
@@ -24,21 +24,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.functions.labels import label_array
-from aidlens.functions.sampling import DEFAULT_SEED, poisson
-from aidlens.ml import trees as trees_module
-from aidlens.ml.trees import EDGES, LEAF, Forests, padded_inputs, tests_passed
+from aidlens.functions.sampling import DEFAULT_SEED
+from aidlens.ml import trees
+from aidlens.ml.trees import EDGES, LEAF, Forests, bootstrap_draws, packed_tests, padded_inputs, unpacked_tests
 from aidlens.workspace import materialize
 
+PROBABILITY_DECIMALS = 4
+
 # Trees travel to every task, so settings that allow more nodes than this in all are refused.
 NODE_LIMIT = 2**22
 
 # Tasks receive this module with their code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(trees_module)
+cloudpickle.register_pickle_by_value(trees)
+
+_CLASSES = ("positive", "negative")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A node needs ``min_split`` sampled rows to split, and tries a random ``feature_share`` of its label's features."""
+    """A node needs ``min_split`` sampled rows to split, and tries a random ``feature_share`` of the features."""
 
     trees: int = 16
     max_depth: int = 8
@@ -47,18 +51,22 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
 
-def grow_forests(examples: DataFrame, indexes_by_label: Mapping[str, Sequence[int]], settings: ForestSettings) -> Forests:
+def grow_forests(
+    examples: DataFrame, indexes_by_label: Mapping[str, Sequence[int]], settings: ForestSettings
+) -> Forests:
     """Fit each label's forest on the features listed for it. A label of one class predicts that class."""
     labels = list(indexes_by_label)
     if len(labels) * settings.trees * 2 ** (settings.max_depth + 1) > NODE_LIMIT:
         raise ValueError(f"{len(labels)} forests with {settings} could exceed {NODE_LIMIT} nodes")
     inputs = padded_inputs(indexes_by_label)
-    samples = materialize(_bootstrap(_count_patterns(examples, labels, inputs), settings))
-    forests = Forests.of_roots(inputs, *_sample_sizes(samples, len(labels), settings.trees))
+    seeds = {f"{kind}_seed": F.xxhash64(F.lit(f"{kind}:{settings.seed}"), "label", "passed") for kind in _CLASSES}
+    patterns = materialize(_count_patterns(examples, labels, inputs).withColumns(seeds))
+
+    forests = _roots(patterns, inputs, settings.trees)
     for depth in range(settings.max_depth):
         tried = _features_to_try(forests, depth, settings)
         if tried.any():
-            splits = _best_splits(_sum_by_leaf_and_test(samples, forests, tried)).toArrow().sort_by("leaf")
+            splits = _best_splits(_sum_by_leaf_and_test(patterns, forests, tried)).toArrow().sort_by("leaf")
             forests = forests.split(*(column.to_numpy() for column in splits.columns))
     return forests
 
@@ -68,23 +76,20 @@ def forest_probabilities(forests: Forests, features: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def estimate(batch: pa.Array) -> pa.Array:
-        estimates = forests.probabilities(batch)
+        estimates = forests.probabilities(batch).round(PROBABILITY_DECIMALS)
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * estimates.shape[1], estimates.ravel())
 
     return estimate(features)
 
 
 def _count_patterns(examples: DataFrame, labels: Sequence[str], inputs: np.ndarray) -> DataFrame:
-    """Per label and bit set of ``passed`` tests, the ``positive`` and ``negative`` examples."""
+    """Per label and set of ``passed`` tests, the ``positive`` and ``negative`` examples."""
 
     def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flags = batch["flags"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(inputs))
-            for label, passed in enumerate(tests_passed(batch["features"], inputs)):
-                bits = np.packbits(passed, axis=1)
-                packed = pa.Array.from_buffers(pa.binary(bits.shape[1]), len(bits), [None, pa.py_buffer(bits.tobytes())])
-                columns = [np.full(len(batch), label), packed.cast(pa.binary()), flags[:, label]]
-                yield pa.record_batch(columns, names=["label", "passed", "flag"])
+            for label, passed in enumerate(packed_tests(batch["features"], inputs)):
+                yield pa.record_batch({"label": np.full(len(batch), label), "passed": passed, "flag": flags[:, label]})
 
     flags = F.transform(label_array(labels), lambda label: F.array_contains("topics", label))
     return (
@@ -95,61 +100,60 @@ def _count_patterns(examples: DataFrame, labels: Sequence[str], inputs: np.ndarr
     )
 
 
-def _bootstrap(patterns: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Turn the ``positive`` and ``negative`` counts into arrays of what each tree draws from them."""
-
-    def draws(kind: str) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(settings.trees)),
-            lambda tree: poisson(F.col(kind), "label", "passed", tree, seed=settings.seed, purpose=kind),
-        )
-
-    return patterns.withColumns({kind: draws(kind) for kind in ("positive", "negative")})
+def _roots(patterns: DataFrame, inputs: np.ndarray, per_label: int) -> Forests:
+    """Trees of a single leaf, which holds the tree's whole sample."""
 
+    def sample_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = {kind: np.zeros((len(inputs), per_label), np.int64) for kind in _CLASSES}
+        for batch in batches:
+            for kind, size in sizes.items():
+                draws = bootstrap_draws(batch[kind].to_numpy(), batch[f"{kind}_seed"].to_numpy(), per_label)
+                np.add.at(size, batch["label"].to_numpy(), draws)
+        yield pa.record_batch({"root": roots} | {kind: size.ravel() for kind, size in sizes.items()})
 
-def _sample_sizes(samples: DataFrame, labels: int, trees: int) -> np.ndarray:
-    """The sampled rows, and the positives among them, by label and tree."""
-    drawn = samples.select("label", "negative", F.posexplode("positive").alias("tree", "positive"))
-    totals = drawn.groupBy("label", "tree").agg(F.expr("sum(positive + negative[tree])"), F.sum("positive"))
-    sizes = np.zeros((2, labels, trees), np.int64)
-    for label, tree, rows, positives in totals.collect():
-        sizes[:, label, tree] = rows, positives
-    return sizes
+    roots = np.arange(len(inputs) * per_label)
+    partial = patterns.mapInArrow(sample_sizes, "root long, positive long, negative long")
+    rows, positives = np.zeros((2, len(roots)), np.int64)
+    for root, positive, negative in partial.groupBy("root").sum(*_CLASSES).collect():
+        rows[root], positives[root] = positive + negative, positive
+    return Forests(inputs, per_label, np.full(len(roots), LEAF), roots, rows, positives)
 
 
 def _features_to_try(forests: Forests, depth: int, settings: ForestSettings) -> np.ndarray:
     """By node, a fresh choice of features for every leaf that is mixed and large enough to split."""
-    is_open = (forests.tests == LEAF) & (forests.rows >= settings.min_split)
-    is_open &= (0 < forests.positives) & (forests.positives < forests.rows)
-    draws = np.random.default_rng([settings.seed % 2**64, depth]).random((is_open.sum(), forests.inputs.shape[1]))
+    is_mixed = (0 < forests.positives) & (forests.positives < forests.rows)
+    is_open = (forests.tests == LEAF) & is_mixed & (forests.rows >= settings.min_split)
+    random = np.random.default_rng([settings.seed % 2**64, depth])
     tried = np.zeros((len(is_open), forests.inputs.shape[1]), bool)
-    tried[is_open] = draws < settings.feature_share
+    tried[is_open] = random.random(tried[is_open].shape, np.float32) < settings.feature_share
     return tried
 
 
-def _sum_by_leaf_and_test(samples: DataFrame, forests: Forests, tried: np.ndarray) -> DataFrame:
+def _sum_by_leaf_and_test(patterns: DataFrame, forests: Forests, tried: np.ndarray) -> DataFrame:
     """The sampled ``rows`` and ``positives`` that pass each tried test of each leaf, beside the leaf's own."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.frombuffer(b"".join(batch["passed"].to_numpy(zero_copy_only=False)), np.uint8)
-            passed = np.unpackbits(bits.reshape(len(batch), -1), axis=1).view(bool)
-            positive, negative = (batch[kind].flatten().to_numpy().reshape(len(batch), -1) for kind in ("positive", "negative"))
+            passed = unpacked_tests(batch["passed"])
             leaves = forests.leaves(batch["label"].to_numpy(), passed)
+            positive, negative = (
+                bootstrap_draws(batch[kind].to_numpy(), batch[f"{kind}_seed"].to_numpy(), forests.trees)
+                for kind in _CLASSES
+            )
             row, test = np.nonzero(passed)
             entry, tree = np.nonzero(tried[leaves[row], test[:, None] // len(EDGES)])
             at = row[entry], tree
-            drawn = pa.table({"leaf": leaves[at], "test": test[entry], "rows": (positive + negative)[at], "positives": positive[at]})
-            sums = drawn.group_by(["leaf", "test"], use_threads=False).aggregate([("rows", "sum"), ("positives", "sum")])
+            drawn = pa.table([leaves[at], test[entry], positive[at], negative[at]], ["leaf", "test", *_CLASSES])
+            sums = drawn.group_by(["leaf", "test"], use_threads=False).aggregate([(kind, "sum") for kind in _CLASSES])
             leaf = sums["leaf"].to_numpy()
             sums = sums.append_column("leaf_rows", [forests.rows[leaf]])
             yield from sums.append_column("leaf_positives", [forests.positives[leaf]]).to_batches()
 
-    schema = "leaf long, test long, rows_sum long, positives_sum long, leaf_rows long, leaf_positives long"
+    schema = "leaf long, test long, positive_sum long, negative_sum long, leaf_rows long, leaf_positives long"
     return (
-        samples.mapInArrow(partial_sums, schema)
+        patterns.mapInArrow(partial_sums, schema)
         .groupBy("leaf", "test", "leaf_rows", "leaf_positives")
-        .agg(F.expr("sum(rows_sum) as rows"), F.expr("sum(positives_sum) as positives"))
+        .agg(F.expr("sum(positive_sum + negative_sum) as rows"), F.expr("sum(positive_sum) as positives"))
     )
 
 

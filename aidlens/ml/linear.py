@@ -1,43 +1,17 @@
-"""Linear alternatives to the forests, fitted with MLlib."""
+"""Handing sparse features to MLlib's linear learners."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aidlens.functions.labels import label_array
 from aidlens.functions.vectors import feature, stored_vector
-from aidlens.operators.partitioning import with_position
-from aidlens.operators.tfidf import fit_idf, weigh_terms
 from aidlens.workspace import scratch_folder
 
 
-def logistic_probabilities(documents: DataFrame, terms: Column) -> DataFrame:
-    """Add the ``probability`` that ``actual`` is 1, by logistic regression on all the terms' TF-IDF weights.
-
-    The model minimizes the summed log loss plus half the squared coefficients, the intercept
-    excepted. ``documents`` need a unique ``doc`` key.
-    """
-    rows, positives = documents.agg(F.count("*"), F.count_if(F.col("actual") == 1)).first()
-    if positives in (0, rows):
-        return documents.withColumn("probability", F.col("actual").cast("double"))
-    vocabulary = with_position(fit_idf(documents, terms).drop("doc_count"), ["term"], "index")
-    size = vocabulary.count()
-    if size == 0:
-        return documents.withColumn("probability", F.lit(positives / rows))
-    weights = weigh_terms(documents, ["doc"], terms, vocabulary)
-    features = weights.groupBy("doc").agg(F.collect_list(feature(F.col("index"), F.col("weight"))).alias("features"))
-    examples = documents.join(features, "doc", "left").withColumn("features", F.coalesce("features", F.array()))
-    vectors = as_vectors(examples, size)
-    learner = LogisticRegression(labelCol="actual", regParam=1 / rows, standardization=False, tol=1e-10, maxIter=5000)
-    model = learner.fit(vectors)
-    return model.transform(vectors).select(*documents.columns, vector_to_array("probability")[1].alias("probability"))
-
-
 def as_vectors(examples: DataFrame, size: int) -> DataFrame:
     """Materialize the examples with ``features`` as MLlib vectors.
 

@@ -1,4 +1,4 @@
-"""The trees of one forest per label as flat arrays, and how a batch of rows finds its leaves in them."""
+"""The trees of one forest per label as flat arrays, and what a task does with one batch of rows."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -12,6 +12,9 @@ EDGES = (0.0, 0.1, 0.2)
 
 LEAF = -1
 
+# The increment and the two multipliers of the SplitMix64 generator.
+_SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
 @dataclass(frozen=True)
 class Forests:
@@ -29,11 +32,6 @@ class Forests:
     rows: np.ndarray
     positives: np.ndarray
 
-    @classmethod
-    def of_roots(cls, inputs: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> "Forests":
-        """Trees of a single leaf each, from counts by label and tree."""
-        return cls(inputs, rows.shape[1], np.full(rows.size, LEAF), np.arange(rows.size), rows.ravel(), positives.ravel())
-
     def split(self, leaves: np.ndarray, tests: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> "Forests":
         """Give each of ``leaves`` a test, which so many of its ``rows`` and ``positives`` pass."""
         added = len(self.tests) + np.arange(2 * len(leaves))
@@ -49,9 +47,8 @@ class Forests:
 
     def pruned(self, min_split: int) -> "Forests":
         """The forests without the splits of nodes that have fewer than ``min_split`` rows."""
-        too_small = self.rows < min_split
-        own = np.arange(len(self.tests))
-        return replace(self, tests=np.where(too_small, LEAF, self.tests), children=np.where(too_small, own, self.children))
+        splits, own = self.rows >= min_split, np.arange(len(self.tests))
+        return replace(self, tests=np.where(splits, self.tests, LEAF), children=np.where(splits, self.children, own))
 
     def leaves(self, labels: np.ndarray, passed: np.ndarray) -> np.ndarray:
         """By row and tree, the leaf reached by rows of these labels that pass these tests."""
@@ -65,9 +62,11 @@ class Forests:
         """By row and label, the mean share of positives in the leaves reached. Trees without rows abstain."""
         shares = self.positives / np.maximum(self.rows, 1)
         result = np.zeros((len(features), len(self.inputs)))
-        for label, passed in enumerate(tests_passed(features, self.inputs)):
-            leaves = self.leaves(np.full(len(passed), label), passed)
-            result[:, label] = shares[leaves].sum(axis=1) / np.maximum((self.rows[leaves] > 0).sum(axis=1), 1)
+        for label, patterns in enumerate(packed_tests(features, self.inputs)):
+            distinct = patterns.dictionary_encode()
+            leaves = self.leaves(np.full(len(distinct.dictionary), label), unpacked_tests(distinct.dictionary))
+            means = shares[leaves].sum(axis=1) / np.maximum((self.rows[leaves] > 0).sum(axis=1), 1)
+            result[:, label] = means[distinct.indices.to_numpy()]
         return result
 
 
@@ -79,13 +78,37 @@ def padded_inputs(indexes_by_label: Mapping[str, Sequence[int]]) -> np.ndarray:
     return inputs
 
 
-def tests_passed(features: pa.Array, inputs: np.ndarray) -> Iterator[np.ndarray]:
-    """For each label in turn, which of its tests each row of sparse ``features`` passes."""
+def packed_tests(features: pa.Array, inputs: np.ndarray) -> Iterator[pa.Array]:
+    """For each label in turn, the tests that each row of sparse ``features`` passes, as a string of bits."""
     entries = features.flatten()
     rows = np.repeat(np.arange(len(features)), features.value_lengths())
     indexes = entries.field("index").to_numpy()
     # The last column stays empty; it is what the padding of `inputs` reads.
     exceeded = np.zeros((len(features), max(inputs.max(initial=0), indexes.max(initial=0)) + 2), np.uint8)
     exceeded[rows, indexes] = np.searchsorted(EDGES, entries.field("value").to_numpy())
+    edge_of_test = np.tile(np.arange(len(EDGES), dtype=np.uint8), inputs.shape[1])
     for columns in inputs:
-        yield np.repeat(exceeded[:, columns], len(EDGES), axis=1) > np.tile(np.arange(len(EDGES), dtype=np.uint8), len(columns))
+        bits = np.packbits(exceeded.take(columns.repeat(len(EDGES)), axis=1) > edge_of_test, axis=1)
+        yield pa.Array.from_buffers(pa.binary(bits.shape[1]), len(bits), [None, pa.py_buffer(bits)]).cast(pa.binary())
+
+
+def unpacked_tests(patterns: pa.Array) -> np.ndarray:
+    """The strings of :func:`packed_tests` as a boolean matrix of rows and tests."""
+    bits = np.frombuffer(b"".join(patterns.to_numpy(zero_copy_only=False)), np.uint8)
+    return np.unpackbits(bits).view(bool).reshape(len(patterns), 8 * len(bits) // max(len(patterns), 1))
+
+
+def bootstrap_draws(counts: np.ndarray, seeds: np.ndarray, trees: int) -> np.ndarray:
+    """By group of equal rows and tree, how often the tree's sample draws from the group.
+
+    That is a Poisson variable with the group's count as its mean. It is drawn as a normal one with the
+    Cornish-Fisher correction, which is within 0.01 of the distribution function even for a single row.
+    """
+    state = seeds.astype(np.uint64)[:, None] + np.arange(1, trees + 1, dtype=np.uint64) * _SPLITMIX[0]
+    state = (state ^ (state >> 30)) * _SPLITMIX[1]
+    state = (state ^ (state >> 27)) * _SPLITMIX[2]
+    high, low = np.divmod(state ^ (state >> 31), 2**32)
+    normal = np.sqrt(-2 * np.log1p(high / -(2.0**32))) * np.cos(low * (2 * np.pi / 2**32))
+    mean = counts[:, None]
+    draws = (np.maximum(normal + 3 * np.sqrt(mean), 0) ** 2 - 3 * mean - 1) / 6
+    return np.where(mean > 0, np.maximum(np.rint(draws), 0), 0).astype(np.int64)

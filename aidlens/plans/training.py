@@ -67,13 +67,19 @@ def run_training(spark: SparkSession, table_path: str, lemmas_path: str, model_p
     return load_report(spark, model_path, "labels")
 
 
-def fit_for_recall(
-    training: TrainingSet, lemmas_path: str, model_path: str, target_recall: float = TARGET_RECALL, **params
+def run_recall_tuning(
+    spark: SparkSession,
+    table_path: str,
+    lemmas_path: str,
+    model_path: str,
+    target_recall: float = TARGET_RECALL,
+    **params,
 ) -> DataFrame:
     """Fit on four fifths of the messages, lower each label's threshold on the rest, and publish both.
 
     Returns the report ``thresholds``, which is published with the model.
     """
+    training = read_training_set(spark, table_path)
     classifier = classifier_for(training, lemmas_path, **params)
     held_out = is_test_row(classifier.getOrDefault("seed"))
     model = classifier.fit(training.rows.where(~held_out))

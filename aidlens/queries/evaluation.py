@@ -108,3 +108,13 @@ SUPPORT_RECALL_CORR_SQL = f"""
 WITH {_PREDICTION_CTES}
 SELECT count(*)::INT AS label_count, nullif(corr(support, recall), 'NaN') AS correlation FROM report
 """
+
+
+QUERIES = (
+    train_test_split,
+    kfold_assign,
+    label_report,
+    report_averages,
+    subset_accuracy,
+    support_recall_corr,
+)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidlens.operators import measures
+from aidlens.operators import measures, sketches
 from aidlens.plans.regional_etl import lookup_table
 from aidlens.schemas import MEASURES
 from aidlens.sources.inputs import read_input, read_inputs
 from aidlens.workspace import scratch_folder
 
+QUANTILE_PERCENTS = (5, 25, 50, 75, 95)
+
 
 def _health_and_cities(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "health_measures", "cities")
@@ -123,3 +125,22 @@ FROM (
 LEFT JOIN cities ON city = cityname AND state_id = stateabbr
 GROUP BY cityname, stateabbr, survey_rows
 """
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quantiles of every measure, over all cities and over all tracts."""
+    health = read_input(spark, data_dir, "health_measures")
+    return sketches.estimate_quantiles(health, ["geographiclevel", "measureid"], "data_value", QUANTILE_PERCENTS)
+
+
+QUERIES = (
+    distinct_lookup,
+    measures_per_category,
+    measures_with_county,
+    weighted_mean,
+    pivot_measures,
+    pivot_measures_by_weight,
+    tract_rollup,
+    city_match_audit,
+    approx_measure_quantiles,
+)

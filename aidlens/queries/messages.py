@@ -33,7 +33,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.without_markers(read_csv(spark, folder, MESSAGES))
 
 
-MESSAGES_WITHOUT_MARKERS_SQL = f"""
+CSV_SCAN_SQL = f"""
 SELECT id, {", ".join(f"CASE WHEN {c} NOT IN {MISSING_MARKERS} THEN {c} END AS {c}" for c in messages.TEXT_COLUMNS)}
 FROM messages
 """
@@ -51,7 +51,7 @@ CLEAN_CTES = f"""
 label_list AS ({LABEL_LIST_SQL}),
 clean AS MATERIALIZED (
     SELECT row_number() OVER () AS row_key, digits[1] != 2 AS is_valid, *
-    FROM (SELECT DISTINCT * FROM ({MESSAGES_WITHOUT_MARKERS_SQL}) JOIN ({WELL_FORMED_CATEGORIES_SQL}) USING (id))
+    FROM (SELECT DISTINCT * FROM ({CSV_SCAN_SQL}) JOIN ({WELL_FORMED_CATEGORIES_SQL}) USING (id))
 ),
 cells AS (
     SELECT *, unnest(digits) AS digit, unnest({list(LABELS)}) AS label,
@@ -231,3 +231,18 @@ SELECT label_a, label_b, count(*) FILTER (has_a) AS rows_a, count(*) FILTER (has
        count(*) FILTER (has_a AND has_b) AS rows_both, nullif(corr(has_a::INT, has_b::INT), 'NaN') AS correlation
 FROM flags GROUP BY ALL
 """
+
+
+QUERIES = (
+    csv_scan,
+    join_labels,
+    message_join_audit,
+    validate_categories,
+    first_row_labels,
+    label_conflicts,
+    corpus_overview,
+    label_sums_by_group,
+    label_totals,
+    training_set,
+    label_correlations,
+)

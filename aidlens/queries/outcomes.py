@@ -15,9 +15,13 @@ PREVIEW_COLUMNS = (*PLACE, "first_date", *OUTCOMES)
 PREVIEW_ROWS = 5
 
 
+def regional_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_inputs(spark, data_dir, "case_reports", "health_measures", "cities")
+
+
 def outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome table. Its costly parts are materialized, so reading it again is cheap."""
-    return city_outcomes(*read_inputs(spark, data_dir, "case_reports", "health_measures", "cities"))
+    return city_outcomes(*regional_inputs(spark, data_dir))
 
 
 OUTCOME_ROWS_SQL = f"SELECT * FROM ({PIVOT_MEASURES_SQL}) JOIN ({PERIOD_DELTA_SQL}) USING (county_fips)"
@@ -128,3 +132,14 @@ def checkup_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECKUP_SCATTER_SQL = f"""
 SELECT state_id, city, checkup, {TARGET} FROM ({OUTCOME_ROWS_SQL}) WHERE checkup IS NOT NULL AND {TARGET} IS NOT NULL
 """
+
+
+QUERIES = (
+    table_shape,
+    head_rows,
+    correlation_matrix,
+    target_correlations,
+    numeric_histograms,
+    date_histogram,
+    checkup_scatter,
+)

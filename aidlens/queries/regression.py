@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from aidlens.operators import regression, statistics
 from aidlens.operators.measures import describe_measures, measure_lookup
-from aidlens.plans.study import PREDICTION_COLUMNS, R2_DECIMALS, REGRESSORS, TARGET
-from aidlens.queries.outcomes import outcome_rows
+from aidlens.plans.regional_etl import lookup_table, store_outcomes
+from aidlens.plans.study import PREDICTION_COLUMNS, R2_DECIMALS, REGRESSORS, TARGET, read_study_table, run_outcome_study
+from aidlens.queries.outcomes import outcome_rows, regional_inputs
 from aidlens.schemas import MEASURES, OUTCOMES
 from aidlens.sources.inputs import read_input, small_table
+from aidlens.workspace import scratch_folder
 
 P_VALUE_DECIMALS = 6
 
@@ -29,6 +31,14 @@ def _rounded(table: DataFrame, p_value: str = "p_value") -> DataFrame:
     return table.withColumn(p_value, F.round(p_value, P_VALUE_DECIMALS))
 
 
+def outcome_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the outcome table, run the whole study on it, and return its predictions with the held-out R²."""
+    target = scratch_folder(spark, "regional")
+    outcomes = store_outcomes(*regional_inputs(spark, data_dir), target)
+    study = run_outcome_study(spark, outcomes.path, lookup_table(spark, target).path, f"{target}/study")
+    return read_study_table(study, "predictions")
+
+
 def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each term's estimated effect, with its standard error, t-test and 95% interval."""
     return _rounded(_coefficients(spark, data_dir))
@@ -87,3 +97,17 @@ def ols_all_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_backward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which insignificant variables leave the regression, and the coefficients of those that stay."""
     return regression.select_backward(outcome_rows(spark, data_dir), TARGET, REGRESSORS)
+
+
+QUERIES = (
+    outcome_study,
+    ols_coefficients,
+    ols_summary,
+    significant_terms,
+    describe_significant,
+    significant_histograms,
+    ols_predict,
+    r2_score,
+    ols_all_outcomes,
+    ols_backward_selection,
+)

@@ -195,3 +195,18 @@ LEFT JOIN (
 ) USING (county_fips)
 FULL JOIN ({COUNTY_POPULATION_SQL}) listed USING (county_fips)
 """
+
+
+QUERIES = (
+    county_population,
+    snapshot_at_date,
+    first_event_date,
+    days_since_first_case,
+    snapshot_at_offset,
+    per_capita_rate,
+    period_delta,
+    daily_growth,
+    aligned_rate_curve,
+    validate_case_series,
+    county_dropout_audit,
+)

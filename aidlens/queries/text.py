@@ -78,8 +78,8 @@ def _document_ctes(name: str, source: str) -> str:
 
 
 SHORTEST_LEMMAS_SQL = "SELECT form, first(lemma ORDER BY length(lemma), lemma) AS lemma FROM noun_lemmas GROUP BY form"
-_CORPUS = _document_ctes("corpus", "SELECT id, genre, message AS text FROM messages")
-_REQUESTS = _document_ctes(
+CORPUS_CTES = _document_ctes("corpus", "SELECT id, genre, message AS text FROM messages")
+REQUEST_CTES = _document_ctes(
     "request", "SELECT DISTINCT request_id AS id, received_at, query_text AS text FROM incoming_messages"
 )
 _UNIT_WEIGHT = "term_count * idf / sqrt(sum(pow(term_count * idf, 2)) OVER (PARTITION BY doc))"
@@ -92,7 +92,7 @@ def tokenize_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKENIZE_NORMALIZED_SQL = f"""
-WITH {_CORPUS} SELECT id, coalesce(array_to_string(words, ' '), '') AS tokens, len(words)::INT AS token_count FROM corpus
+WITH {CORPUS_CTES} SELECT id, coalesce(array_to_string(words, ' '), '') AS tokens, len(words)::INT AS token_count FROM corpus
 """
 
 
@@ -128,7 +128,7 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEMMATIZE_SQL = f"""
-WITH {_CORPUS}
+WITH {CORPUS_CTES}
 SELECT id, coalesce(string_agg(token, ' ' ORDER BY place), '') AS lemmas, count(token)::INT AS token_count,
        count(*) FILTER (token != form)::INT AS changed_count
 FROM corpus LEFT JOIN corpus_tokens USING (doc, id) GROUP BY doc, id
@@ -140,7 +140,7 @@ def ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.list_ngrams(_corpus(spark, data_dir), ["id"], F.col("tokens"), NGRAM_MAX)
 
 
-NGRAMS_SQL = f"WITH {_CORPUS} SELECT id, gram_size, place AS token_position, term FROM corpus_terms"
+NGRAMS_SQL = f"WITH {CORPUS_CTES} SELECT id, gram_size, place AS token_position, term FROM corpus_terms"
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VOCABULARY_SQL = f"""
-WITH {_CORPUS}
+WITH {CORPUS_CTES}
 SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, count(DISTINCT doc) AS doc_count,
        count(*) AS total_count
 FROM corpus_terms GROUP BY term
@@ -162,7 +162,7 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighting.fit_idf(_corpus(spark, data_dir), _terms())
 
 
-IDF_WEIGHTS_SQL = f"WITH {_CORPUS} SELECT * FROM corpus_idf"
+IDF_WEIGHTS_SQL = f"WITH {CORPUS_CTES} SELECT * FROM corpus_idf"
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TERM_COUNTS_SQL = f"""
-WITH {_CORPUS}, {_REQUESTS}
+WITH {CORPUS_CTES}, {REQUEST_CTES}
 SELECT id AS request_id, term, term_count FROM request_counts SEMI JOIN corpus_idf USING (term)
 """
 
@@ -186,7 +186,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TFIDF_SQL = f"""
-WITH {_CORPUS} SELECT id, term, term_count, {_UNIT_WEIGHT} AS weight FROM corpus_counts JOIN corpus_idf USING (term)
+WITH {CORPUS_CTES} SELECT id, term, term_count, {_UNIT_WEIGHT} AS weight FROM corpus_counts JOIN corpus_idf USING (term)
 """
 
 
@@ -198,7 +198,7 @@ def tfidf_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TFIDF_NEW_MESSAGES_SQL = f"""
-WITH {_CORPUS}, {_REQUESTS}
+WITH {CORPUS_CTES}, {REQUEST_CTES}
 SELECT id AS request_id, term, {_UNIT_WEIGHT} AS weight FROM request_counts JOIN corpus_idf USING (term)
 """
 
@@ -217,7 +217,7 @@ def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEATURE_UNION_SQL = f"""
-WITH {_CORPUS}, features AS (
+WITH {CORPUS_CTES}, features AS (
     SELECT id, 'text' AS branch, term AS feature_name, {_UNIT_WEIGHT} AS feature_value
     FROM corpus_counts JOIN corpus_idf USING (term) WHERE gram_size = 1
     UNION ALL
@@ -243,7 +243,7 @@ def unseen_token_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNSEEN_TOKEN_RATES_SQL = f"""
-WITH {_CORPUS}, {_REQUESTS}, per_request AS (
+WITH {CORPUS_CTES}, {REQUEST_CTES}, per_request AS (
     SELECT received_at::DATE AS received_day, count(token) AS tokens,
            count(token) FILTER (token NOT IN (SELECT token FROM corpus_tokens)) AS unseen
     FROM request LEFT JOIN request_tokens USING (doc) GROUP BY doc, received_at
@@ -314,7 +314,26 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPROX_FREQUENT_TERMS_SQL = f"""
-WITH {_CORPUS}
+WITH {CORPUS_CTES}
 SELECT term, count(*) AS estimated_count, sum(count(*)) OVER ()::BIGINT AS total_terms
 FROM corpus_terms GROUP BY term QUALIFY estimated_count / total_terms >= {FREQUENT_SHARE}
 """
+
+
+QUERIES = (
+    tokenize_normalized,
+    tokenize_keep_punct,
+    lemmatize,
+    ngrams,
+    vocabulary,
+    idf_weights,
+    term_counts,
+    tfidf,
+    tfidf_new_messages,
+    feature_union,
+    unseen_token_rates,
+    label_top_terms,
+    hashed_features,
+    approx_vocabulary_size,
+    approx_frequent_terms,
+)

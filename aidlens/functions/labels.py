@@ -58,8 +58,8 @@ def digit_columns(digits_column: str, labels: Sequence[str]) -> list[Column]:
 
 def labels_where(labels: Sequence[str], conditions: Iterable[str]) -> Column:
     """The array of those labels whose SQL condition holds, in the given order."""
-    names = ", ".join(f"if({condition}, '{label}', null)" for label, condition in zip(checked_names(labels), conditions))
-    return F.expr(f"array_compact(cast(array({names}) as array<string>))")
+    names = ", ".join(f"if({condition}, '{label}', '')" for label, condition in zip(checked_names(labels), conditions))
+    return F.expr(f"array_remove(cast(array({names}) as array<string>), '')")
 
 
 def positive_labels(labels: Sequence[str]) -> Column:
@@ -72,6 +72,19 @@ def labels_reaching(scores_column: str, labels: Sequence[str], thresholds: Seque
     return labels_where(labels, (f"`{scores_column}`[{place}] >= {least!r}D" for place, least in enumerate(thresholds)))
 
 
+def label_flags(names_column: str, labels: Sequence[str]) -> Column:
+    """An array with, for each label, 1 if the column's array of names holds it and otherwise 0."""
+    flags = ", ".join(f"int(array_contains(`{names_column}`, '{label}'))" for label in checked_names(labels))
+    return F.expr(f"cast(array({flags}) as array<int>)")
+
+
+def sums_by_label(flags_column: str, labels: Sequence[str], value_column: str | None = None) -> Column:
+    """An aggregate over :func:`label_flags`: an array of each label's row count, or of its sum of a value."""
+    factor, kind = (f"`{value_column}`", "double") if value_column else ("1", "long")
+    sums = ", ".join(f"coalesce(sum(get(`{flags_column}`, {place}) * {factor}), 0)" for place in range(len(labels)))
+    return F.expr(f"cast(array({sums}) as array<{kind}>)")
+
+
 def display_name(label: Column) -> Column:
     """``plea_for_help`` as ``Plea For Help``."""
     return F.initcap(F.translate(label, "_", " "))

@@ -31,7 +31,7 @@ MISSING_MARKERS = (
 PER_MILLION = 1_000_000
 
 _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_MONTH_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def marker_as_null(text: Column) -> Column:
@@ -50,10 +50,9 @@ def is_finite(number: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date written as exactly ``yyyy-MM-dd`` or ``M/d/yyyy``; null for other text and unreal days."""
-    year_first = F.when(text.rlike(_YEAR_FIRST), text).when(
-        text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
-    )
-    return year_first.try_cast("date")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    return F.when(text.rlike(_YEAR_FIRST), text).when(text.rlike(_MONTH_FIRST), reordered).try_cast("date")
 
 
 def day_spellings(day: date) -> list[str]:

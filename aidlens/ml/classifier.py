@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.functions.labels import label_array, labels_reaching
@@ -16,14 +16,15 @@ from aidlens.ml.features import TermFeatures, fit_term_features
 from aidlens.ml.forest import ForestSettings, forest_probabilities, grow_forests
 from aidlens.ml.trees import Forests, padded_inputs
 from aidlens.operators.lemmas import Lemmatizer, Tokenizer
-from aidlens.operators.partitioning import with_row_key
 from aidlens.schemas import NOUN_LEMMAS
+from aidlens.session import run_together
 from aidlens.sources.store import StoredFolder
+from aidlens.workspace import materialize
 
 # A label is predicted when its probability reaches its threshold; by default it must exceed one half.
 MAJORITY = math.nextafter(0.5, 1)
 
-_NODE_ARRAYS = ("tests", "children", "rows", "positives")
+_NODE_ARRAYS = ("features", "cuts", "children", "rows", "positives")
 
 
 def _param(name: str, doc: str, converter) -> Param:
@@ -63,11 +64,10 @@ class _TopicStage(Params):
         params = (self.numTrees, self.maxDepth, self.minSplit, self.featureShare, self.seed)
         return ForestSettings(*map(self.getOrDefault, params))
 
-    def documents(self, rows: DataFrame) -> DataFrame:
-        """The rows, stored with a unique ``doc`` key and the ``tokens`` of their text."""
+    def tokenize(self, rows: DataFrame) -> DataFrame:
+        """Add the ``tokens`` of each row's text."""
         with_text = rows.withColumn("_text", F.col(self.getOrDefault(self.textCol)))
-        tokenized = self.lemmatizer.tokenize(with_text, "_text", Tokenizer(self.getOrDefault(self.tokenizer)))
-        return with_row_key(tokenized, "doc")
+        return self.lemmatizer.tokenize(with_text, "_text", Tokenizer(self.getOrDefault(self.tokenizer)))
 
 
 class TopicClassifier(_TopicStage, Estimator):
@@ -82,7 +82,11 @@ class TopicClassifier(_TopicStage, Estimator):
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> "TopicModel":
-        return self.fit_documents(self.documents(dataset.select(self.getOrDefault(self.textCol), "topics")))
+        return self.fit_documents(self.documents(dataset))
+
+    def documents(self, rows: DataFrame, *others: Column | str) -> DataFrame:
+        """A stored table of the rows' ``tokens`` and ``topics``, and of any other columns asked for."""
+        return materialize(self.tokenize(rows).select("tokens", "topics", *others))
 
     def fit_features(self, documents: DataFrame) -> TermFeatures:
         ngram_max, terms_per_label = self.getOrDefault(self.ngramMax), self.getOrDefault(self.termsPerLabel)
@@ -91,7 +95,7 @@ class TopicClassifier(_TopicStage, Estimator):
     def fit_documents(self, documents: DataFrame) -> "TopicModel":
         """Fit on rows that :meth:`documents` has prepared, so that several fits can share the tokenizing."""
         features = self.fit_features(documents)
-        examples = features.transform(documents.select("doc", "tokens", "topics"))
+        examples = features.transform(documents.select("tokens", "topics"))
         forests = grow_forests(examples, features.indexes_by_label, self.forest_settings())
         return self._copyValues(TopicModel(self.lemmatizer, features, forests))
 
@@ -113,7 +117,7 @@ class TopicModel(_TopicStage, Model, MLReadable, MLWritable):
         self.thresholds = dict.fromkeys(self.labels, MAJORITY) | dict(thresholds or {})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.score_examples(self.features.transform(self.documents(dataset))).drop("doc")
+        return self.score_examples(self.features.transform(self.tokenize(dataset)))
 
     def classify(self, rows: DataFrame, text: str) -> DataFrame:
         """``transform`` for rows whose text is in another column than it was for fitting."""
@@ -151,13 +155,16 @@ class _TopicModelWriter(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        model, forests = self.model, self.model.forests
+        spark, model, forests = self.sparkSession, self.model, self.model.forests
         fitted = {"chosenTerms": list(model.features.chosen_terms.items()), "thresholds": model.thresholds}
-        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, extraMetadata=fitted)
-        model.lemmatizer.dictionary.write.parquet(f"{path}/lemmas")
-        model.features.vocabulary.write.parquet(f"{path}/vocabulary")
-        nodes = {"node": np.arange(len(forests.tests))} | {name: getattr(forests, name) for name in _NODE_ARRAYS}
-        self.sparkSession.createDataFrame(pa.table(nodes)).write.parquet(f"{path}/nodes")
+        nodes = {"node": np.arange(len(forests.rows))} | {name: getattr(forests, name) for name in _NODE_ARRAYS}
+        writes = [
+            lambda: DefaultParamsWriter.saveMetadata(model, path, spark, extraMetadata=fitted),
+            lambda: model.lemmatizer.dictionary.write.parquet(f"{path}/lemmas"),
+            lambda: model.features.vocabulary.write.parquet(f"{path}/vocabulary"),
+            lambda: spark.createDataFrame(pa.table(nodes)).coalesce(1).write.parquet(f"{path}/nodes"),
+        ]
+        run_together(spark, writes)
 
 
 class _TopicModelReader(MLReader):

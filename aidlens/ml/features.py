@@ -4,20 +4,26 @@ Weights are fitted and normalized over the whole vocabulary, which stays a table
 classifier then reads the weights of the terms with the most mutual information with that label, so
 the size of the classifiers depends on their settings and not on the corpus.
 
-*Documents* have a unique ``doc`` key and the array ``tokens``; for fitting, also the array ``topics``.
+*Documents* have the array ``tokens``, and for fitting also the array ``topics``.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import checked_names
+from aidlens.functions.labels import label_flags, sums_by_label
 from aidlens.functions.text import terms_up_to
-from aidlens.operators.partitioning import top_per_group
-from aidlens.operators.tfidf import count_terms, smooth_idf
+from aidlens.functions.vectors import feature
+from aidlens.operators.joins import fits_broadcast
+from aidlens.operators.partitioning import top_per_group, with_row_key
+from aidlens.operators.tfidf import smooth_idf, weigh_terms
 from aidlens.sources.inputs import small_table
 from aidlens.workspace import materialize
 
@@ -44,28 +50,63 @@ class TermFeatures:
         return {label: [self.indexes[term] for term in terms] for label, terms in self.chosen_terms.items()}
 
     def transform(self, documents: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``features``: the chosen terms' weights as an array of ``struct<index, value>``."""
+        """Replace ``tokens`` by ``features``: the chosen terms' weights as an array of ``struct<index, value>``.
+
+        A vocabulary that measures small enough is sent to the tasks, so the documents are neither
+        shuffled nor stored, and may be a stream. A larger one is joined to their terms.
+        """
+        terms = terms_up_to(F.col("tokens"), self.ngram_max)
+        if self._shipped_vocabulary is None:
+            return self._weigh_by_join(documents, terms).drop("tokens")
+        return documents.withColumn("features", _weigh_in_place(terms, self._shipped_vocabulary)).drop("tokens")
+
+    @cached_property
+    def _shipped_vocabulary(self) -> Broadcast | None:
+        if not fits_broadcast(self.vocabulary):
+            return None
+        table = self.vocabulary.toArrow().combine_chunks()
+        indexes = pc.index_in(table["term"], pa.array(self.indexes.keys(), pa.string()))
+        return self.vocabulary.sparkSession.sparkContext.broadcast(table.append_column("index", indexes))
+
+    def _weigh_by_join(self, documents: DataFrame, terms: Column) -> DataFrame:
+        keyed = with_row_key(documents, "_doc")
         chosen = small_table(documents.sparkSession, self.indexes.items(), "term string, index int")
-        counts = count_terms(documents, ["doc"], terms_up_to(F.col("tokens"), self.ngram_max), self.vocabulary)
-        products = counts.join(F.broadcast(chosen), "term", "left").withColumn("value", F.expr("term_count * idf"))
-        found = products.groupBy("doc").agg(
-            F.expr("collect_list(struct(index, value)) filter (where index is not null) as _found"),
-            F.expr("sqrt(sum(value * value)) as _length"),
-        )
-        weight = f"rint(entry.value / _length * {_WEIGHT_SCALE}) / {_WEIGHT_SCALE}"
-        features = f"transform(coalesce(_found, array()), entry -> struct(entry.index as index, {weight} as value))"
-        joined = documents.join(found.hint("merge"), "doc", "left")
-        return joined.withColumn("features", F.expr(features)).drop("tokens", "_found", "_length")
+        weights = weigh_terms(keyed, ["_doc"], terms, self.vocabulary).join(F.broadcast(chosen), "term")
+        rounded = weights.withColumn("weight", F.rint(F.col("weight") * _WEIGHT_SCALE) / _WEIGHT_SCALE)
+        return gather_features(keyed, "_doc", rounded).drop("_doc")
+
+
+def gather_features(documents: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """Add each document's ``(index, weight)`` rows to it as ``features``, empty if it has none."""
+    gathered = weights.groupBy(key).agg(F.collect_list(feature(F.col("index"), F.col("weight"))).alias("features"))
+    # Spark underestimates the size of exploded rows, and must not choose to broadcast them.
+    return documents.join(gathered.hint("merge"), key, "left").withColumn("features", F.coalesce("features", F.array()))
+
+
+def _weigh_in_place(terms: Column, vocabulary: Broadcast) -> Column:
+    @F.arrow_udf("array<struct<index: int, value: double>>")
+    def weigh(documents: pa.Array) -> pa.Array:
+        known = vocabulary.value
+        owners = np.repeat(np.arange(len(documents)), documents.value_lengths())
+        occurrences = pa.table({"doc": owners, "entry": pc.index_in(documents.flatten(), known["term"])}).drop_null()
+        counts = occurrences.group_by(["doc", "entry"], use_threads=False).aggregate([([], "count_all")]).sort_by("doc")
+        doc, entries = counts["doc"].to_numpy(), known.select(["idf", "index"]).take(counts["entry"])
+        products = counts["count_all"].to_numpy() * entries["idf"].to_numpy()
+        weights = np.rint(products / np.sqrt(np.bincount(doc, products**2))[doc] * _WEIGHT_SCALE) / _WEIGHT_SCALE
+        is_chosen = entries["index"].is_valid().to_numpy()
+        chosen = [entries["index"].combine_chunks().drop_null(), weights[is_chosen]]
+        starts = np.searchsorted(doc[is_chosen], np.arange(len(documents) + 1))
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(chosen, ["index", "value"]))
+
+    return weigh(terms)
 
 
 def fit_term_features(
     documents: DataFrame, labels: Sequence[str], ngram_max: int, terms_per_label: int
 ) -> TermFeatures:
     """Fit the IDF weights, and choose each label's terms among those of two or more documents."""
-    flags = [f"int(array_contains(topics, '{label}')) as `is_{label}`" for label in checked_names(labels)]
-    flagged = documents.selectExpr("tokens", *flags)
-    sums = ", ".join(f"coalesce(sum(`is_{label}`), 0)" for label in labels)
-    counts = [F.expr("count(*) as doc_count"), F.expr(f"cast(array({sums}) as array<long>) as positives")]
+    flagged = documents.select("tokens", label_flags("topics", labels).alias("flags"))
+    counts = [F.count("*").alias("doc_count"), sums_by_label("flags", labels).alias("positives")]
     total, label_counts = flagged.agg(*counts).first()
 
     held = flagged.withColumn("term", F.explode(F.array_distinct(terms_up_to(F.col("tokens"), ngram_max))))

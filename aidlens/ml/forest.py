@@ -3,11 +3,11 @@
 MLlib fits one label at a time, turns sparse rows into dense ones and cannot set the fewest rows
 that a node needs to split. Here a level of every tree of every label is a single aggregation:
 
-1. Rows that pass the same tests of a label are counted together as one *pattern*, and each tree
-   draws its bootstrap sample from those counts.
-2. The sampled rows are summed by leaf and by the tests they pass. Those that fail a test need no
-   counting: they are the rest of the leaf.
-3. The best test of each leaf is collected, and the trees grow by one level.
+1. Rows whose features fall into the same bins for a label are counted together as one *pattern*,
+   and each tree draws its bootstrap sample from those counts.
+2. The sampled rows are summed by leaf, feature and the cuts they lie above. Rows that lack a feature
+   need no counting: they are the rest of the leaf.
+3. The best cut of each leaf is collected, and the trees grow by one level.
 
 *Examples* have ``features``, an array of ``struct<index, value>`` with values from 0 to 1, and for
 fitting the array ``topics``. Forests depend on the seed and the examples, but not on their order or
@@ -23,16 +23,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import label_array
+from aidlens.functions.labels import label_flags
 from aidlens.functions.sampling import DEFAULT_SEED
 from aidlens.ml import trees
-from aidlens.ml.trees import EDGES, LEAF, Forests, bootstrap_draws, packed_tests, padded_inputs, unpacked_tests
+from aidlens.ml.trees import TOP_BIN, Forests, bins_of, bootstrap_draws, padded_inputs, patterns_by_label
 from aidlens.workspace import materialize
 
 PROBABILITY_DECIMALS = 4
 
-# Trees travel to every task, so settings that allow more nodes than this in all are refused.
-NODE_LIMIT = 2**22
+# Every task holds a number for each node and feature of the trees, so settings that allow more are refused.
+CELL_LIMIT = 2**27
 
 # Tasks receive this module with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(trees)
@@ -55,18 +55,18 @@ def grow_forests(
     examples: DataFrame, indexes_by_label: Mapping[str, Sequence[int]], settings: ForestSettings
 ) -> Forests:
     """Fit each label's forest on the features listed for it. A label of one class predicts that class."""
-    labels = list(indexes_by_label)
-    if len(labels) * settings.trees * 2 ** (settings.max_depth + 1) > NODE_LIMIT:
-        raise ValueError(f"{len(labels)} forests with {settings} could exceed {NODE_LIMIT} nodes")
     inputs = padded_inputs(indexes_by_label)
-    seeds = {f"{kind}_seed": F.xxhash64(F.lit(f"{kind}:{settings.seed}"), "label", "passed") for kind in _CLASSES}
-    patterns = materialize(_count_patterns(examples, labels, inputs).withColumns(seeds))
+    if inputs.size * settings.trees * 2 ** (settings.max_depth + 1) > CELL_LIMIT:
+        raise ValueError(f"{settings} for {inputs.shape} labels and features could exceed the memory of a task")
+    seeds = {f"{kind}_seed": F.xxhash64(F.lit(f"{kind}:{settings.seed}"), "label", "pattern") for kind in _CLASSES}
+    counts = _count_patterns(examples, list(indexes_by_label), inputs)
+    patterns = materialize(counts.withColumns(seeds).sortWithinPartitions("label"))
 
     forests = _roots(patterns, inputs, settings.trees)
     for depth in range(settings.max_depth):
         tried = _features_to_try(forests, depth, settings)
         if tried.any():
-            splits = _best_splits(_sum_by_leaf_and_test(patterns, forests, tried)).toArrow().sort_by("leaf")
+            splits = _best_cuts(_sum_above_cuts(patterns, forests, tried)).toArrow().sort_by("leaf")
             forests = forests.split(*(column.to_numpy() for column in splits.columns))
     return forests
 
@@ -83,87 +83,90 @@ def forest_probabilities(forests: Forests, features: Column) -> Column:
 
 
 def _count_patterns(examples: DataFrame, labels: Sequence[str], inputs: np.ndarray) -> DataFrame:
-    """Per label and set of ``passed`` tests, the ``positive`` and ``negative`` examples."""
+    """Per label and pattern, the ``positive`` and ``negative`` examples."""
 
     def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flags = batch["flags"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(inputs))
-            for label, passed in enumerate(packed_tests(batch["features"], inputs)):
-                yield pa.record_batch({"label": np.full(len(batch), label), "passed": passed, "flag": flags[:, label]})
+            flags = batch["flags"].flatten().to_numpy().reshape(len(batch), len(inputs))
+            for label, patterns in enumerate(patterns_by_label(batch["features"], inputs)):
+                yield pa.record_batch([np.full(len(batch), label), patterns, flags[:, label]], names)
 
-    flags = F.transform(label_array(labels), lambda label: F.array_contains("topics", label))
+    names = ["label", "pattern", "flag"]
     return (
-        examples.select("features", flags.alias("flags"))
-        .mapInArrow(by_label, "label long, passed binary, flag boolean")
-        .groupBy("label", "passed")
-        .agg(F.expr("count_if(flag) as positive"), F.expr("count_if(not flag) as negative"))
+        examples.select("features", label_flags("topics", labels).alias("flags"))
+        .mapInArrow(by_label, "label long, pattern binary, flag int")
+        .groupBy("label", "pattern")
+        .agg(F.expr("sum(flag) as positive"), F.expr("sum(1 - flag) as negative"))
     )
 
 
 def _roots(patterns: DataFrame, inputs: np.ndarray, per_label: int) -> Forests:
     """Trees of a single leaf, which holds the tree's whole sample."""
+    roots = np.arange(len(inputs) * per_label)
 
     def sample_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = {kind: np.zeros((len(inputs), per_label), np.int64) for kind in _CLASSES}
+        sizes = {kind: np.zeros((len(inputs), per_label)) for kind in _CLASSES}
         for batch in batches:
             for kind, size in sizes.items():
                 draws = bootstrap_draws(batch[kind].to_numpy(), batch[f"{kind}_seed"].to_numpy(), per_label)
                 np.add.at(size, batch["label"].to_numpy(), draws)
-        yield pa.record_batch({"root": roots} | {kind: size.ravel() for kind, size in sizes.items()})
+        yield pa.record_batch({"root": roots} | {kind: size.ravel().astype(np.int64) for kind, size in sizes.items()})
 
-    roots = np.arange(len(inputs) * per_label)
     partial = patterns.mapInArrow(sample_sizes, "root long, positive long, negative long")
     rows, positives = np.zeros((2, len(roots)), np.int64)
     for root, positive, negative in partial.groupBy("root").sum(*_CLASSES).collect():
         rows[root], positives[root] = positive + negative, positive
-    return Forests(inputs, per_label, np.full(len(roots), LEAF), roots, rows, positives)
+    return Forests(inputs, per_label, np.zeros_like(roots), np.full_like(roots, TOP_BIN), roots, rows, positives)
 
 
 def _features_to_try(forests: Forests, depth: int, settings: ForestSettings) -> np.ndarray:
     """By node, a fresh choice of features for every leaf that is mixed and large enough to split."""
     is_mixed = (0 < forests.positives) & (forests.positives < forests.rows)
-    is_open = (forests.tests == LEAF) & is_mixed & (forests.rows >= settings.min_split)
+    is_open = (forests.cuts == TOP_BIN) & is_mixed & (forests.rows >= settings.min_split)
     random = np.random.default_rng([settings.seed % 2**64, depth])
     tried = np.zeros((len(is_open), forests.inputs.shape[1]), bool)
     tried[is_open] = random.random(tried[is_open].shape, np.float32) < settings.feature_share
     return tried
 
 
-def _sum_by_leaf_and_test(patterns: DataFrame, forests: Forests, tried: np.ndarray) -> DataFrame:
-    """The sampled ``rows`` and ``positives`` that pass each tried test of each leaf, beside the leaf's own."""
+def _sum_above_cuts(patterns: DataFrame, forests: Forests, tried: np.ndarray) -> DataFrame:
+    """The sampled ``rows`` and ``positives`` above each cut of each tried feature, beside the leaf's own."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each tried feature of a leaf has a histogram. All the untried ones share the first, which is dropped.
+        histogram_of = tried.cumsum(dtype=np.int32) * tried.ravel()
+        histograms = np.zeros((len(_CLASSES), (tried.sum() + 1) * TOP_BIN))
         for batch in batches:
-            passed = unpacked_tests(batch["passed"])
-            leaves = forests.leaves(batch["label"].to_numpy(), passed)
-            positive, negative = (
-                bootstrap_draws(batch[kind].to_numpy(), batch[f"{kind}_seed"].to_numpy(), forests.trees)
-                for kind in _CLASSES
-            )
-            row, test = np.nonzero(passed)
-            entry, tree = np.nonzero(tried[leaves[row], test[:, None] // len(EDGES)])
-            at = row[entry], tree
-            drawn = pa.table([leaves[at], test[entry], positive[at], negative[at]], ["leaf", "test", *_CLASSES])
-            sums = drawn.group_by(["leaf", "test"], use_threads=False).aggregate([(kind, "sum") for kind in _CLASSES])
-            leaf = sums["leaf"].to_numpy()
-            sums = sums.append_column("leaf_rows", [forests.rows[leaf]])
-            yield from sums.append_column("leaf_positives", [forests.positives[leaf]]).to_batches()
-
-    schema = "leaf long, test long, positive_sum long, negative_sum long, leaf_rows long, leaf_positives long"
+            bins = bins_of(batch["pattern"], forests.inputs)
+            row, feature = np.nonzero(bins)
+            leaves = forests.leaves(batch["label"].to_numpy(), bins).take(row, axis=0)
+            from_top = TOP_BIN - bins[row, feature, None]
+            places = (histogram_of.take(leaves * tried.shape[1] + feature[:, None]) * TOP_BIN + from_top).ravel()
+            for kind, sums in zip(_CLASSES, histograms):
+                draws = bootstrap_draws(batch[kind].to_numpy(), batch[f"{kind}_seed"].to_numpy(), forests.trees)
+                sums += np.bincount(places, draws.take(row, axis=0).ravel(), len(sums))
+
+        above = histograms.reshape(len(_CLASSES), -1, TOP_BIN)[:, 1:].cumsum(axis=2, dtype=np.int64)[:, :, ::-1]
+        histogram, cut = np.nonzero(above.any(axis=0))
+        leaf, feature = np.argwhere(tried)[histogram].T
+        columns = [leaf, forests.rows[leaf], forests.positives[leaf], feature, cut, *above[:, histogram, cut]]
+        yield pa.record_batch(columns, [*keys, *_CLASSES])
+
+    keys = ["leaf", "leaf_rows", "leaf_positives", "feature", "cut"]
     return (
-        patterns.mapInArrow(partial_sums, schema)
-        .groupBy("leaf", "test", "leaf_rows", "leaf_positives")
-        .agg(F.expr("sum(positive_sum + negative_sum) as rows"), F.expr("sum(positive_sum) as positives"))
+        patterns.mapInArrow(partial_sums, ", ".join(f"{name} long" for name in [*keys, *_CLASSES]))
+        .groupBy(*keys)
+        .agg(F.expr("sum(positive + negative) as rows"), F.expr("sum(positive) as positives"))
     )
 
 
-def _best_splits(sums: DataFrame) -> DataFrame:
-    """For each leaf, the test that most lowers its Gini impurity, if any does."""
+def _best_cuts(sums: DataFrame) -> DataFrame:
+    """For each leaf, the cut that most lowers its Gini impurity, if any does."""
     gain = "try_divide(pow(positives - leaf_positives / leaf_rows * rows, 2), rows * (1 - rows / leaf_rows))"
     return (
         sums.withColumn("gain", F.expr(gain))
         .where("gain > 1e-9")
         .groupBy("leaf")
-        .agg(F.expr("min(struct(-gain, test, rows, positives)) as best"))
-        .select("leaf", "best.test", "best.rows", "best.positives")
+        .agg(F.expr("min(struct(-gain, feature, cut, rows, positives)) as best"))
+        .select("leaf", "best.feature", "best.cut", "best.rows", "best.positives")
     )

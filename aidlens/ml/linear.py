@@ -1,13 +1,13 @@
 """Handing sparse features to MLlib's linear learners."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from aidlens.functions.labels import label_array
 from aidlens.functions.vectors import feature, stored_vector
 from aidlens.workspace import scratch_folder
 
@@ -24,19 +24,31 @@ def as_vectors(examples: DataFrame, size: int) -> DataFrame:
     return spark.read.schema(StructType(fields)).parquet(folder)
 
 
-def stack_labels(examples: DataFrame, labels: Sequence[str], size: int) -> DataFrame:
+def stack_labels(examples: DataFrame, indexes_by_label: Mapping[str, Sequence[int]]) -> DataFrame:
     """One vector per example and ``label``, with the target ``actual`` and the example's other columns.
 
-    Each label has a block of the vector to itself, with its own constant feature. A linear loss then
-    falls apart by label, so a single fit without an intercept gives one independent model per label.
+    Each label has a block of the vector to itself: a constant, then the features listed for it. A
+    linear loss then falls apart by label, so one fit without an intercept gives an independent model
+    for every label.
     """
-    pairs = examples.select("*", F.posexplode(label_array(labels)).alias("_place", "label"))
-    start = F.col("_place") * (size + 1)
-    shifted = F.transform("features", lambda entry: feature(start + entry["index"], entry["value"]))
-    stacked = pairs.withColumns(
+    block = 1 + max(map(len, indexes_by_label.values()), default=0)
+    blocks = [
+        {"label": label, "_start": place * block, "_own": list(indexes)}
+        for place, (label, indexes) in enumerate(indexes_by_label.items())
+    ]
+    each_block = F.from_json(F.lit(json.dumps(blocks)), "array<struct<label: string, _start: int, _own: array<int>>>")
+    start = F.col("_start")
+    own = F.filter("features", lambda entry: F.array_contains("_own", entry["index"]))
+    placed = F.transform(own, lambda entry: feature(start + F.array_position("_own", entry["index"]), entry["value"]))
+    stacked = examples.select("*", F.inline(each_block)).withColumns(
         {
-            "features": F.array_append(shifted, feature(start + size, F.lit(1))),
+            "features": F.array_prepend(placed, feature(start, F.lit(1))),
             "actual": F.expr("double(array_contains(topics, label))"),
         }
     )
-    return as_vectors(stacked.drop("_place"), len(labels) * (size + 1))
+    return as_vectors(stacked.drop("_start", "_own"), len(blocks) * block)
+
+
+def unstack_predictions(predictions: DataFrame) -> DataFrame:
+    """From a model's output on stacked labels, each ``doc`` with its ``topics`` and ``predicted`` labels."""
+    return predictions.groupBy("doc", "topics").agg(F.expr("collect_list(if(prediction = 1, label, null)) as predicted"))

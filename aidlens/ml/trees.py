@@ -6,11 +6,9 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-# A test asks whether one of the label's features exceeds one of these edges.
-# Tests are numbered feature by feature, edge by edge.
+# A feature's *bin* is the number of these edges that its value exceeds, so an absent feature is in bin 0.
 EDGES = (0.0, 0.1, 0.2)
-
-LEAF = -1
+TOP_BIN = len(EDGES)
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -20,55 +18,65 @@ _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 class Forests:
     """``inputs[label]`` lists the feature indexes that a label reads, padded with -1.
 
-    The other arrays have an entry per node, and begin with the roots, label by label. A row that
-    fails a node's test goes to the node that ``children`` names, and one that passes to the node
-    after that. A leaf has the test ``LEAF`` and is its own child.
+    The other arrays have an entry per node, and begin with the roots, label by label. From a node, a
+    row goes to the one that ``children`` names, or to the one after that if its bin of the input
+    ``features`` lies above ``cuts``. A leaf is its own child and cuts at the top bin, so rows stay.
     """
 
     inputs: np.ndarray
     trees: int
-    tests: np.ndarray
+    features: np.ndarray
+    cuts: np.ndarray
     children: np.ndarray
     rows: np.ndarray
     positives: np.ndarray
 
-    def split(self, leaves: np.ndarray, tests: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> "Forests":
-        """Give each of ``leaves`` a test, which so many of its ``rows`` and ``positives`` pass."""
-        added = len(self.tests) + np.arange(2 * len(leaves))
-        grown = replace(
-            self,
-            tests=np.append(self.tests, np.full(len(added), LEAF)),
-            children=np.append(self.children, added),
-            rows=np.append(self.rows, np.column_stack([self.rows[leaves] - rows, rows])),
-            positives=np.append(self.positives, np.column_stack([self.positives[leaves] - positives, positives])),
+    def split(
+        self, leaves: np.ndarray, features: np.ndarray, cuts: np.ndarray, rows: np.ndarray, positives: np.ndarray
+    ) -> "Forests":
+        """Give each of ``leaves`` a cut, which so many of its ``rows`` and ``positives`` lie above."""
+        grown = self._with_leaves(
+            np.column_stack([self.rows[leaves] - rows, rows]),
+            np.column_stack([self.positives[leaves] - positives, positives]),
         )
-        grown.tests[leaves], grown.children[leaves] = tests, added[::2]
+        grown.features[leaves], grown.cuts[leaves] = features, cuts
+        grown.children[leaves] = len(self.children) + 2 * np.arange(len(leaves))
         return grown
 
     def pruned(self, min_split: int) -> "Forests":
         """The forests without the splits of nodes that have fewer than ``min_split`` rows."""
-        splits, own = self.rows >= min_split, np.arange(len(self.tests))
-        return replace(self, tests=np.where(splits, self.tests, LEAF), children=np.where(splits, self.children, own))
+        keep, own = self.rows >= min_split, np.arange(len(self.children))
+        return replace(self, cuts=np.where(keep, self.cuts, TOP_BIN), children=np.where(keep, self.children, own))
 
-    def leaves(self, labels: np.ndarray, passed: np.ndarray) -> np.ndarray:
-        """By row and tree, the leaf reached by rows of these labels that pass these tests."""
+    def leaves(self, labels: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """By row and tree, the leaf reached by rows with these labels and bins."""
         nodes = labels[:, None] * self.trees + np.arange(self.trees)
-        row = np.arange(len(labels))[:, None]
-        while (inner := (tests := self.tests[nodes]) != LEAF).any():
-            nodes = self.children[nodes] + (inner & passed[row, tests])
+        row_starts = np.arange(len(bins))[:, None] * bins.shape[1]
+        while ((cuts := self.cuts.take(nodes)) < TOP_BIN).any():
+            nodes = self.children.take(nodes) + (bins.take(row_starts + self.features.take(nodes)) > cuts)
         return nodes
 
     def probabilities(self, features: pa.Array) -> np.ndarray:
         """By row and label, the mean share of positives in the leaves reached. Trees without rows abstain."""
         shares = self.positives / np.maximum(self.rows, 1)
         result = np.zeros((len(features), len(self.inputs)))
-        for label, patterns in enumerate(packed_tests(features, self.inputs)):
+        for label, patterns in enumerate(patterns_by_label(features, self.inputs)):
             distinct = patterns.dictionary_encode()
-            leaves = self.leaves(np.full(len(distinct.dictionary), label), unpacked_tests(distinct.dictionary))
+            leaves = self.leaves(np.full(len(distinct.dictionary), label), bins_of(distinct.dictionary, self.inputs))
             means = shares[leaves].sum(axis=1) / np.maximum((self.rows[leaves] > 0).sum(axis=1), 1)
             result[:, label] = means[distinct.indices.to_numpy()]
         return result
 
+    def _with_leaves(self, rows: np.ndarray, positives: np.ndarray) -> "Forests":
+        return replace(
+            self,
+            features=np.append(self.features, np.zeros_like(rows)),
+            cuts=np.append(self.cuts, np.full_like(rows, TOP_BIN)),
+            children=np.append(self.children, len(self.children) + np.arange(rows.size)),
+            rows=np.append(self.rows, rows),
+            positives=np.append(self.positives, positives),
+        )
+
 
 def padded_inputs(indexes_by_label: Mapping[str, Sequence[int]]) -> np.ndarray:
     """The labels' feature indexes as the ``inputs`` of :class:`Forests`."""
@@ -78,24 +86,23 @@ def padded_inputs(indexes_by_label: Mapping[str, Sequence[int]]) -> np.ndarray:
     return inputs
 
 
-def packed_tests(features: pa.Array, inputs: np.ndarray) -> Iterator[pa.Array]:
-    """For each label in turn, the tests that each row of sparse ``features`` passes, as a string of bits."""
+def patterns_by_label(features: pa.Array, inputs: np.ndarray) -> Iterator[pa.Array]:
+    """For each label in turn, the *pattern* of each row of sparse ``features``: its inputs' bins as bytes."""
     entries = features.flatten()
     rows = np.repeat(np.arange(len(features)), features.value_lengths())
     indexes = entries.field("index").to_numpy()
     # The last column stays empty; it is what the padding of `inputs` reads.
-    exceeded = np.zeros((len(features), max(inputs.max(initial=0), indexes.max(initial=0)) + 2), np.uint8)
-    exceeded[rows, indexes] = np.searchsorted(EDGES, entries.field("value").to_numpy())
-    edge_of_test = np.tile(np.arange(len(EDGES), dtype=np.uint8), inputs.shape[1])
+    bins = np.zeros((len(features), max(inputs.max(initial=0), indexes.max(initial=0)) + 2), np.uint8)
+    bins[rows, indexes] = np.searchsorted(EDGES, entries.field("value").to_numpy())
     for columns in inputs:
-        bits = np.packbits(exceeded.take(columns.repeat(len(EDGES)), axis=1) > edge_of_test, axis=1)
-        yield pa.Array.from_buffers(pa.binary(bits.shape[1]), len(bits), [None, pa.py_buffer(bits)]).cast(pa.binary())
+        own = pa.py_buffer(bins.take(columns, axis=1))
+        yield pa.Array.from_buffers(pa.binary(len(columns)), len(features), [None, own]).cast(pa.binary())
 
 
-def unpacked_tests(patterns: pa.Array) -> np.ndarray:
-    """The strings of :func:`packed_tests` as a boolean matrix of rows and tests."""
-    bits = np.frombuffer(b"".join(patterns.to_numpy(zero_copy_only=False)), np.uint8)
-    return np.unpackbits(bits).view(bool).reshape(len(patterns), 8 * len(bits) // max(len(patterns), 1))
+def bins_of(patterns: pa.Array, inputs: np.ndarray) -> np.ndarray:
+    """Patterns as a matrix with a column per input."""
+    joined = b"".join(patterns.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined, np.uint8).reshape(len(patterns), inputs.shape[1])
 
 
 def bootstrap_draws(counts: np.ndarray, seeds: np.ndarray, trees: int) -> np.ndarray:
@@ -104,11 +111,13 @@ def bootstrap_draws(counts: np.ndarray, seeds: np.ndarray, trees: int) -> np.nda
     That is a Poisson variable with the group's count as its mean. It is drawn as a normal one with the
     Cornish-Fisher correction, which is within 0.01 of the distribution function even for a single row.
     """
-    state = seeds.astype(np.uint64)[:, None] + np.arange(1, trees + 1, dtype=np.uint64) * _SPLITMIX[0]
+    filled = counts > 0
+    state = seeds[filled, None].astype(np.uint64) + np.arange(1, trees + 1, dtype=np.uint64) * _SPLITMIX[0]
     state = (state ^ (state >> 30)) * _SPLITMIX[1]
     state = (state ^ (state >> 27)) * _SPLITMIX[2]
-    high, low = np.divmod(state ^ (state >> 31), 2**32)
-    normal = np.sqrt(-2 * np.log1p(high / -(2.0**32))) * np.cos(low * (2 * np.pi / 2**32))
-    mean = counts[:, None]
-    draws = (np.maximum(normal + 3 * np.sqrt(mean), 0) ** 2 - 3 * mean - 1) / 6
-    return np.where(mean > 0, np.maximum(np.rint(draws), 0), 0).astype(np.int64)
+    halves = (state ^ (state >> 31)).view(np.uint32) / 2**32
+    normal = np.sqrt(-2 * np.log(1 - halves[:, ::2])) * np.cos(2 * np.pi * halves[:, 1::2])
+    mean = counts[filled, None]
+    draws = np.zeros((len(counts), trees))
+    draws[filled] = np.rint((np.maximum(normal + 3 * np.sqrt(mean), 0) ** 2 - 3 * mean - 1) / 6).clip(0)
+    return draws

@@ -33,8 +33,9 @@ def unreadable_rows(feed: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
 
 def dated_rows(feed: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """The other domestic rows, with ``report_date`` as a date."""
-    parsed = domestic_rows(feed, country).withColumn("report_date", parse_day(F.col("report_date")))
-    return parsed.where("report_date is not null")
+    # Through a generator the date is parsed once; a plain column would be parsed again in every filter on it.
+    day = F.explode(F.array(parse_day(F.col("report_date"))))
+    return domestic_rows(feed, country).withColumn("report_date", day).where("report_date is not null")
 
 
 def county_reports(feed: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:

@@ -11,14 +11,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidlens.functions.labels import label_flags, sums_by_label
 from aidlens.functions.text import ngrams
 from aidlens.operators.joins import balanced_join
 from aidlens.operators.partitioning import top_per_group, with_position
 from aidlens.operators.topics import count_positives
+from aidlens.sources.inputs import small_table
 from aidlens.workspace import materialize
 
 HASH_SLOTS = 2**20
 
+# Scores are rounded to eight decimals, so that the order of summing cannot decide a tie.
+_SCORE_SCALE = 10**8
+
 
 def list_ngrams(documents: DataFrame, key: Sequence[str], tokens: Column, ngram_max: int) -> DataFrame:
     """Every n-gram as a ``term`` with its ``gram_size`` and the ``token_position`` it starts at, from 1."""
@@ -61,6 +66,11 @@ def fit_idf(documents: DataFrame, terms: Column) -> DataFrame:
     return document_frequencies(documents, terms).withColumn("idf", smooth_idf(F.col("doc_count"), documents.count()))
 
 
+def fit_vocabulary(documents: DataFrame, terms: Column) -> DataFrame:
+    """The materialized ``(term, idf)`` table that :func:`weigh_terms` takes."""
+    return materialize(fit_idf(documents, terms).drop("doc_count"))
+
+
 def count_terms(documents: DataFrame, key: Sequence[str], terms: Column, vocabulary: DataFrame) -> DataFrame:
     """Each document's known terms with their ``term_count`` and the vocabulary's other columns.
 
@@ -86,23 +96,29 @@ def vocabulary_coverage(documents: DataFrame, key: Sequence[str], terms: Column,
 
 
 def distinctive_terms(documents: DataFrame, terms: Column, count: int) -> DataFrame:
-    """For each label in ``topics``, the ``count`` terms whose mean weight in its documents most exceeds that in the rest.
+    """Each label's ``count`` best terms, by their mean weight in its documents minus that in the rest.
 
-    ``documents`` must be materialized and have a unique ``doc`` key.
+    ``documents`` must be materialized, with a unique ``doc`` key and the array ``topics``.
     """
-    total = documents.count()
-    fitted = materialize(fit_idf(documents, terms).drop("doc_count"))
-    weights = weigh_terms(documents, ["doc"], terms, fitted).join(documents.select("doc", "topics"), "doc")
-    # The null label stands for all documents, so one aggregation gives each label's sum and the overall one.
-    each_label = F.explode(F.array_append("topics", F.lit(None).cast("string"))).alias("label")
-    sums = (
-        weights.select("term", "weight", each_label)
-        .groupBy("term", "label")
-        .agg(F.sum("weight").alias("inside"), F.count("*").alias("positive_docs"))
-        .withColumn("overall", F.expr("max(if(label is null, inside, null)) over (partition by term)"))
+    total, sizes = documents.count(), dict(count_positives(documents).collect())
+    labels = list(sizes)
+    weights = weigh_terms(documents, ["doc"], terms, fit_vocabulary(documents, terms))
+    flagged = weights.join(documents.select("doc", label_flags("topics", labels).alias("flags")).hint("merge"), "doc")
+    sums = flagged.groupBy("term").agg(
+        F.sum("weight").alias("overall"),
+        sums_by_label("flags", labels, "weight").alias("inside"),
+        sums_by_label("flags", labels).alias("holders"),
+    )
+    label_sizes = small_table(
+        documents.sparkSession, zip(range(len(labels)), labels, sizes.values()), "place int, label string, size long"
+    )
+    difference = f"inside[place] / size - coalesce(try_divide(overall - inside[place], {total} - size), 0)"
+    scored = (
+        sums.select("*", F.posexplode("holders").alias("place", "positive_docs"))
+        .where("positive_docs > 0")
+        .join(F.broadcast(label_sizes), "place")
+        .selectExpr("label", "term", f"rint(({difference}) * {_SCORE_SCALE}) / {_SCORE_SCALE} as score", "positive_docs")
     )
-    score = F.expr(f"round(inside / positives - coalesce(try_divide(overall - inside, {total} - positives), 0), 8)")
-    scored = sums.join(F.broadcast(count_positives(documents)), "label").withColumn("score", score)
     best = top_per_group(scored, "label", [F.desc("score"), "term"], count, "term_rank")
     return best.select("label", "term_rank", "term", "score", "positive_docs")
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import checked_names, label_array, positive_labels
+from aidlens.functions.labels import label_array, label_flags, positive_labels, sums_by_label
 from aidlens.operators.messages import TEXT_COLUMNS
 from aidlens.sources.inputs import small_table
 from aidlens.workspace import materialize
@@ -72,9 +72,9 @@ def hourly_volume(scored: DataFrame, time: str, labels: Sequence[str]) -> DataFr
     """Per clock hour of the zoneless timestamp ``time`` and label, the rows and those ``predicted`` to have it."""
     # `date_trunc` would pass through the session's time zone, and so shift hours around a clock change.
     hour_start = F.expr(f"timestampadd(hour, hour(`{time}`), cast(date(`{time}`) as timestamp_ntz))")
-    counts = ", ".join(f"count_if(array_contains(predicted, '{label}'))" for label in checked_names(labels))
-    hours = scored.groupBy(hour_start.alias("hour_start")).agg(
-        F.count("*").alias("requests"), F.expr(f"cast(array({counts}) as array<long>) as counts")
+    flagged = scored.select(hour_start.alias("hour_start"), label_flags("predicted", labels).alias("flags"))
+    hours = flagged.groupBy("hour_start").agg(
+        F.count("*").alias("requests"), sums_by_label("flags", labels).alias("counts")
     )
     by_label = F.explode(F.map_from_arrays(label_array(labels), "counts")).alias("label", "flagged")
     return hours.select("hour_start", "requests", by_label).select("hour_start", "label", "requests", "flagged")

@@ -7,6 +7,7 @@ from aidlens.operators.measures import city_level_rows, city_profiles, measure_l
 from aidlens.operators.series import COUNTY, county_outcomes, county_populations, county_reports, unreadable_rows
 from aidlens.plans.case_feed import land_case_feed, unreadable_reports
 from aidlens.schemas import CITIES, HEALTH_MEASURES, OUTCOMES
+from aidlens.session import run_together
 from aidlens.sources.csv import read_csv, read_through_copy
 from aidlens.sources.store import StoredTable
 from aidlens.workspace import materialize
@@ -22,8 +23,11 @@ def lookup_table(spark: SparkSession, target: str) -> StoredTable:
 
 def city_outcomes(feed: DataFrame, health: DataFrame, cities: DataFrame) -> DataFrame:
     """Each city's health measures beside its county's outcomes at day 100."""
-    profiles = city_profiles(health, cities)
-    outcomes = materialize(county_outcomes(county_reports(feed), county_populations(cities)))
+    branches = [
+        lambda: city_profiles(health, cities),
+        lambda: materialize(county_outcomes(county_reports(feed), county_populations(cities))),
+    ]
+    profiles, outcomes = run_together(feed.sparkSession, branches)
     return balanced_join(profiles, outcomes, [COUNTY]).select(*profiles.columns, "first_date", *OUTCOMES)
 
 

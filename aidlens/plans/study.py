@@ -1,6 +1,7 @@
 """Which health measures go with deaths per million: a profile and a validated regression of the outcome table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from aidlens.operators import regression, statistics
 from aidlens.operators.measures import PLACE, count_by_category, describe_measures
 from aidlens.operators.partitioning import with_copy_number
 from aidlens.schemas import MEASURES, OUTCOMES
+from aidlens.session import run_together
 from aidlens.sources.inputs import small_table
 from aidlens.sources.store import StoredFolder, StoredTable
 from aidlens.workspace import materialize
@@ -81,8 +83,7 @@ def run_outcome_study(spark: SparkSession, outcomes_path: str, lookup_path: str,
     tables = study_outcomes(StoredTable(spark, outcomes_path).read(), StoredTable(spark, lookup_path).read())
     study = StoredFolder(spark, target)
     with study.replacing() as folder:
-        for name, table in tables.items():
-            table.write.parquet(f"{folder}/{name}")
+        run_together(spark, [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()])
     return study
 
 

@@ -181,7 +181,7 @@ SELECT id AS request_id, term, term_count FROM request_counts SEMI JOIN corpus_i
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's TF-IDF weights, at unit length."""
     documents = with_row_key(_corpus(spark, data_dir), "doc")
-    fitted = materialize(weighting.fit_idf(documents, _terms()).drop("doc_count"))
+    fitted = weighting.fit_vocabulary(documents, _terms())
     return weighting.weigh_terms(documents, ["doc", "id"], _terms(), fitted).select("id", "term", "term_count", "weight")
 
 
@@ -193,7 +193,7 @@ WITH {CORPUS_CTES} SELECT id, term, term_count, {_UNIT_WEIGHT} AS weight FROM co
 def tfidf_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's TF-IDF weights, by the vocabulary and weights of the stored corpus alone."""
     corpus, requests = _corpus_and_requests(spark, data_dir)
-    fitted = materialize(weighting.fit_idf(corpus, _terms()).drop("doc_count"))
+    fitted = weighting.fit_vocabulary(corpus, _terms())
     return weighting.weigh_terms(requests, ["request_id"], _terms(), fitted).select("request_id", "term", "weight")
 
 
@@ -292,7 +292,7 @@ def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = with_row_key(_corpus(spark, data_dir), "doc")
     slots = F.transform(_terms(), lambda term: weighting.hash_slot(term))
-    fitted = materialize(weighting.fit_idf(documents, slots).drop("doc_count"))
+    fitted = weighting.fit_vocabulary(documents, slots)
     weights = weighting.weigh_terms(documents, ["doc", "id"], slots, fitted)
     StoredTable(spark, scratch_folder(spark, "hashed-features")).replace(
         weights.selectExpr("doc", "id", "term as slot", "weight")

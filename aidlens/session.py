@@ -1,7 +1,9 @@
-"""A Spark session with the settings these jobs run best under."""
+"""Starting a Spark session, and keeping it busy with several jobs at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they affect speed only.
@@ -20,3 +22,12 @@ def build_session(
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together[Result](
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], parallelism: int = 10
+) -> list[Result]:
+    """Run independent actions at the same time, so that one's jobs fill the gaps between another's."""
+    with ThreadPoolExecutor(parallelism) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]

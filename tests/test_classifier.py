@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,11 +7,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from aidlens.ml.classifier import TopicClassifier, load_model, publish_model
+from aidlens.ml.features import fit_term_features
 from aidlens.ml.logistic import logistic_probabilities
 from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
 from aidlens.operators.lemmas import Lemmatizer
-from aidlens.sources.inputs import small_table
-from tests.support import assert_rows
+from aidlens.sources.inputs import read_input, small_table
+from tests.support import assert_rows, physical_plan, settings
 
 QUICK = {"numTrees": 5, "maxDepth": 2, "featureShare": 1.0}
 
@@ -45,6 +48,28 @@ def test_publishing_replaces_the_model_and_keeps_its_thresholds(spark, odd_model
     assert predictions(load_model(spark, str(tmp_path)), spark, [""]) == [["well_dry"]]
 
 
+def test_a_small_vocabulary_scores_without_a_shuffle_and_a_large_one_alike(spark, odd_dir, odd_model_path):
+    def scored():
+        return load_model(spark, odd_model_path).transform(read_input(spark, odd_dir, "messages"))
+
+    in_place = scored()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(map(str, scored().collect())) == sorted(map(str, in_place.collect()))
+    assert "Exchange" not in physical_plan(in_place)
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_features_are_the_tfidf_weights_of_the_most_telling_terms(spark, broadcast_threshold):
+    rows = [(["a", "b"], ["x"]), (["a", "b", "b", "rare"], ["x"]), (["a"], []), ([], [])]
+    documents = small_table(spark, rows, "tokens array<string>, topics array<string>")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        features = fit_term_features(documents, ["x"], ngram_max=1, terms_per_label=1)
+        weights = features.transform(documents).select(F.inline_outer("features"))
+    assert features.chosen_terms == {"x": ["b"]}
+    a, b, rare = (math.log(5 / (1 + count)) + 1 for count in (3, 2, 1))
+    assert_rows(weights, [(0, b / math.hypot(a, b)), (0, 2 * b / math.hypot(a, 2 * b, rare)), *[(None, None)] * 2])
+
+
 def test_it_is_a_pipeline_stage_that_saves_its_tokenizer(spark, lemmatizer, tmp_path):
     rows = labelled(spark, [("help !", ["urgent"]), ("help .", [])] * 20)
     classifier = TopicClassifier(["urgent"], lemmatizer, tokenizer="keep_punctuation", **QUICK)

@@ -46,6 +46,16 @@ QUERIES = {
     for query in module.QUERIES
 }
 
+# How the jobs' optional parameters are given. An option that is left out keeps the job's own default.
+_OPTIONS = {
+    "labels": {"nargs": "*", "help": "the packed labels in order; in batch jobs, give none to discover them"},
+    "measures": {"nargs": "*", "help": "the measures that get a column; give none to take all"},
+    "multi_line": {"action": argparse.BooleanOptionalAction, "help": "whether CSV values may hold line breaks"},
+    "target_recall": {"type": float},
+    "max_delay": {"help": 'forget request ids after this long, as in "7 days"'},
+    "params": {"type": json.loads, "help": 'classifier parameters, as in {"numTrees": 50}'},
+}
+
 _SHOWN_ROWS = 40
 
 
@@ -65,7 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        _add_job_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
+        )
+        _add_job_arguments(command, job)
     query = commands.add_parser("query", help="Run a ready-made analysis on a folder of the input tables in Parquet.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
@@ -76,17 +89,13 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     """A job's required parameters after the session become its command's arguments."""
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        if parameter.kind is parameter.VAR_KEYWORD:
-            command.add_argument("--params", type=json.loads, default={}, help='for the classifier: {"numTrees": 50}')
-        elif parameter.name == "labels":
-            command.add_argument("--labels", nargs="+", default=parameter.default, help="the packed labels, in order")
-        elif parameter.name == "max_delay":
-            command.add_argument("--max-delay", help='forget request ids after this long, such as "7 days"')
-        elif parameter.default is parameter.empty:
+        if parameter.name in _OPTIONS:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name])
+        else:
             command.add_argument(parameter.name)
         if parameter.annotation is Arrivals:
-            command.add_argument("--files-per-batch", type=int)
-            command.add_argument("--interval", help='keep running and look for new files this often, such as "1 minute"')
+            command.add_argument("--files-per-batch", type=int, default=None)
+            command.add_argument("--interval", default=None, help='keep looking for new files, as in "1 minute"')
 
 
 def _run_job(spark: SparkSession, job: Callable, options: dict) -> object:

@@ -4,21 +4,15 @@ Expressions with one part per label are built as SQL text: that is one call into
 Column API would make several for each label.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATOR = ";"
-
+from aidlens.functions.values import checked_names
 
-def checked_names(labels: Sequence[str]) -> Sequence[str]:
-    """Labels name columns and folders and appear in patterns, so they must be plain identifiers."""
-    if unfit := [label for label in labels if not re.fullmatch(r"[A-Za-z0-9_]+", label)]:
-        raise ValueError(f"Labels may hold only ASCII letters, digits and underscores: {unfit}")
-    return labels
+SEPARATOR = ";"
 
 
 def label_array(labels: Sequence[str]) -> Column:

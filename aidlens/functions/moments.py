@@ -50,20 +50,21 @@ class Moments:
 
 @dataclass(frozen=True)
 class LinearFit:
-    """An ordinary least-squares fit. ``coefficients`` and ``std_errors`` list the intercept first."""
+    """An ordinary least-squares fit, with the intercept first in every array.
+
+    ``unit_covariance`` is the covariance that the coefficients have if the residual variance is 1.
+    """
 
     target: str
     regressors: tuple[str, ...]
     observations: int
+    df_residual: int
     coefficients: np.ndarray
     std_errors: np.ndarray
+    unit_covariance: np.ndarray
     residual_squares: float
     total_squares: float
 
-    @property
-    def df_residual(self) -> int:
-        return self.observations - len(self.coefficients)
-
     @property
     def t_values(self) -> np.ndarray:
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -95,13 +96,17 @@ def least_squares(moments: Moments, target: str, regressors: Sequence[str]) -> L
     means, with_target, total_squares = moments.means[:-1], moments.products[:-1, -1], moments.products[-1, -1]
     slopes = inverse @ with_target
     residual_squares = max(float(total_squares - slopes @ with_target), 0.0)
-    variances = np.append(1 / moments.rows + means @ inverse @ means, np.diag(inverse))
+    with_intercept = -inverse @ means
+    of_intercept = 1 / moments.rows - means @ with_intercept
+    unit_covariance = np.block([[of_intercept, with_intercept], [with_intercept[:, None], inverse]])
     return LinearFit(
         target=target,
         regressors=tuple(regressors),
         observations=moments.rows,
+        df_residual=df_residual,
         coefficients=np.append(moments.means[-1] - slopes @ means, slopes),
-        std_errors=np.sqrt(variances * residual_squares / df_residual),
+        std_errors=np.sqrt(np.diag(unit_covariance) * residual_squares / df_residual),
+        unit_covariance=unit_covariance,
         residual_squares=residual_squares,
         total_squares=float(total_squares),
     )

@@ -1,5 +1,6 @@
-"""Missing values, dates and safe arithmetic."""
+"""Missing values, names, dates and safe arithmetic."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -34,6 +35,13 @@ _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MONTH_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
+def checked_names(names: Sequence[str]) -> Sequence[str]:
+    """Labels and measures name columns and folders and appear in SQL, so they must be plain identifiers."""
+    if unfit := [name for name in names if not re.fullmatch(r"[A-Za-z0-9_]+", name)]:
+        raise ValueError(f"Names may hold only ASCII letters, digits and underscores: {unfit}")
+    return names
+
+
 def marker_as_null(text: Column) -> Column:
     """Null where the whole text is a missing marker; case and white space matter."""
     return F.when(~text.isin(*MISSING_MARKERS), text)

@@ -51,4 +51,5 @@ def stack_labels(examples: DataFrame, indexes_by_label: Mapping[str, Sequence[in
 
 def unstack_predictions(predictions: DataFrame) -> DataFrame:
     """From a model's output on stacked labels, each ``doc`` with its ``topics`` and ``predicted`` labels."""
-    return predictions.groupBy("doc", "topics").agg(F.expr("collect_list(if(prediction = 1, label, null)) as predicted"))
+    predicted = F.expr("collect_list(label) filter (where prediction = 1) as predicted")
+    return predictions.groupBy("doc", "topics").agg(predicted)

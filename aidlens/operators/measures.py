@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.values import empty_as_null, is_finite, sum_or_zero
+from aidlens.functions.values import checked_names, empty_as_null, is_finite, sum_or_zero
 from aidlens.operators.joins import balanced_join
 from aidlens.operators.partitioning import with_position
 from aidlens.schemas import MEASURES
@@ -20,6 +20,7 @@ TRACT_LEVEL = "Tract"
 CITY_NAME = ("city", "state_id")
 LOOKUP_COLUMNS = ("measureid", "measure", "short_question_text", "category")
 PLACE = ("city", "county_fips", "state_id", "density")
+MEASURE_COLUMN_LIMIT = 1000
 
 
 def control_totals(health: DataFrame) -> DataFrame:
@@ -46,6 +47,14 @@ def measure_lookup(health: DataFrame) -> DataFrame:
     return city_level_rows(health).select(columns).distinct()
 
 
+def measure_names(lookup: DataFrame) -> list[str]:
+    """The column names for all the measures in a lookup, in alphabetical order."""
+    ids = lookup.select("measureid").dropna().distinct().take(MEASURE_COLUMN_LIMIT + 1)
+    if len(ids) > MEASURE_COLUMN_LIMIT:
+        raise ValueError(f"There are over {MEASURE_COLUMN_LIMIT} measures; name the ones that should become columns")
+    return sorted({measure.lower() for (measure,) in ids})
+
+
 def describe_measures(lookup: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The wordings of the measures with these column names, numbered from 1 in order of category."""
     entries = lookup.where(F.col("measureid").isin([name.upper() for name in measures]))
@@ -85,7 +94,7 @@ def city_profiles(
 
     With ``by_weight``, only measures that rest on the same ``total_weight`` share a row.
     """
-    wanted = _city_values(health).where(F.col("measureid").isin([name.upper() for name in measures]))
+    wanted = _city_values(health).where(F.col("measureid").isin([name.upper() for name in checked_names(measures)]))
     means = _means_by_name(wanted).where("mean_value is not null")
     columns = [F.expr(f"max(mean_value) filter (where measureid = '{name.upper()}') as `{name}`") for name in measures]
     if not by_weight:
@@ -128,7 +137,11 @@ def audit_city_matches(health: DataFrame, cities: DataFrame) -> DataFrame:
 
 def _city_values(health: DataFrame) -> DataFrame:
     return health.where(_is_level(CITY_LEVEL) & _is_named() & is_finite(F.col("data_value"))).selectExpr(
-        "cityname as city", "stateabbr as state_id", "nullif(measureid, '') as measureid", "data_value", "populationcount"
+        "cityname as city",
+        "stateabbr as state_id",
+        "nullif(measureid, '') as measureid",
+        "data_value",
+        "populationcount",
     )
 
 

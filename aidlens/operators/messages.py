@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import SEPARATOR, digit_columns, first_bad_position, is_well_formed, label_array, label_digits
+from aidlens.functions.labels import (
+    SEPARATOR,
+    digit_columns,
+    first_bad_position,
+    is_well_formed,
+    label_array,
+    label_digits,
+)
 from aidlens.functions.values import marker_as_null
 from aidlens.operators.joins import balanced_join
 from aidlens.schemas import LABELS
@@ -81,7 +88,8 @@ def join_audit(messages: DataFrame, categories: DataFrame) -> DataFrame:
     )
     message_rows, category_rows = F.col("message_rows"), F.col("category_rows")
     problem = F.when(message_rows == 0, "no_message").when(category_rows == 0, "no_categories").otherwise("multiplied")
-    return counts.withColumns({"joined_rows": message_rows * category_rows, "problem": problem}).where("joined_rows != 1")
+    audited = counts.withColumns({"joined_rows": message_rows * category_rows, "problem": problem})
+    return audited.where("joined_rows != 1")
 
 
 def conflicting_labels(categories: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:

@@ -6,6 +6,7 @@ as the steps of a backward selection or one fit per held-out group, then cost no
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,39 @@ def fit_ols(table: DataFrame, target: str, regressors: Sequence[str]) -> LinearF
     return _informative(least_squares(collect_moments(table, [*regressors, target]), target, regressors))
 
 
+def fit_clustered(table: DataFrame, cluster: str, target: str, regressors: Sequence[str]) -> LinearFit | None:
+    """:func:`fit_ols` with standard errors that allow for any dependence among the rows of a cluster.
+
+    This is the sandwich estimator of Liang and Zeger (1986) with the usual small-sample correction,
+    tested with one degree of freedom fewer than there are clusters. None with a single cluster.
+    """
+    fit = fit_ols(table, target, regressors)
+    if fit is None:
+        return None
+    rows = complete_rows(table, [*regressors, target]).withColumn("_residual", F.col(target) - prediction(fit))
+    sums = [F.expr(f"sum(_residual * `{name}`) as `{name}`") for name in regressors]
+    by_cluster = rows.groupBy(cluster).agg(F.sum("_residual").alias(INTERCEPT), *sums)
+    scores = collect_moments(by_cluster, [INTERCEPT, *regressors])
+    if scores.rows < 2:
+        return None
+    correction = scores.rows / (scores.rows - 1) * (fit.observations - 1) / fit.df_residual
+    covariance = correction * fit.unit_covariance @ scores.products @ fit.unit_covariance
+    return replace(fit, std_errors=np.sqrt(np.diag(covariance)), df_residual=scores.rows - 1)
+
+
+def inflation_factors(table: DataFrame, regressors: Sequence[str]) -> DataFrame:
+    """Per regressor, the ``r2`` of a fit on the others, and the ``inflation`` of its coefficient's variance.
+
+    Both are null where that fit does not exist.
+    """
+    moments, rows = collect_moments(table, regressors), []
+    for term in regressors:
+        fit = _informative(least_squares(moments, term, [name for name in regressors if name != term]))
+        rows.append((term, 1 - fit.residual_squares / fit.total_squares if fit else None))
+    explained = small_table(table.sparkSession, rows, "term string, r2 double")
+    return explained.withColumn("inflation", F.expr("try_divide(1, 1 - r2)"))
+
+
 def prediction(fit: LinearFit | None) -> Column:
     """The fitted value of each row; null without a fit."""
     if fit is None:

@@ -117,7 +117,8 @@ def latest_reports(reports: DataFrame, keys: Sequence[str], *aggregates: Column)
 def growth_by_day(reports: DataFrame, populations: DataFrame, growth_days: int = GROWTH_DAYS) -> DataFrame:
     """For every county and day, its rates minus those exactly ``growth_days`` calendar days earlier."""
     # A range frame finds the earlier day by its date, where `lag` would miscount across missing days.
-    earlier_day = Window.partitionBy(COUNTY).orderBy(F.unix_date("report_date")).rangeBetween(-growth_days, -growth_days)
+    by_day = Window.partitionBy(COUNTY).orderBy(F.unix_date("report_date"))
+    earlier_day = by_day.rangeBetween(-growth_days, -growth_days)
     days = latest_reports(reports, [COUNTY, "report_date"])
     paired = days.withColumn("earlier", F.first(F.struct("cases", "deaths")).over(earlier_day))
 
@@ -172,7 +173,8 @@ def explain_dropouts(
     rows_on = [
         F.expr(f"sum(rows) filter (where days_since = {offset}) as rows_{offset}") for offset in (earlier, day)
     ]
-    reported = _with_days_since(_county_days(reports)).groupBy(COUNTY, "first_date").agg(F.sum("rows").alias("rows"), *rows_on)
+    days = _with_days_since(_county_days(reports))
+    reported = days.groupBy(COUNTY, "first_date").agg(F.sum("rows").alias("rows"), *rows_on)
     counts = ["city_rows", f"rows_{earlier}", f"rows_{day}"]
     city_rows, earlier_rows, later_rows = map(F.col, counts)
     status = (

@@ -44,7 +44,8 @@ def term_frequencies(documents: DataFrame, terms: Column) -> DataFrame:
     """Per term, the documents that hold it (``doc_count``) and its occurrences (``total_count``)."""
     listed = documents.select(terms.alias("every")).withColumn("once", F.array_distinct("every"))
     # Listing a document's distinct terms ahead of all its terms yields both counts without a document key.
-    entries = listed.select(F.size("once").alias("once"), F.posexplode(F.concat("once", "every")).alias("place", "term"))
+    both_lists = F.posexplode(F.concat("once", "every")).alias("place", "term")
+    entries = listed.select(F.size("once").alias("once"), both_lists)
     return entries.groupBy("term").agg(
         F.expr("count_if(place < once) as doc_count"), F.expr("count_if(place >= once) as total_count")
     )
@@ -117,7 +118,7 @@ def distinctive_terms(documents: DataFrame, terms: Column, count: int) -> DataFr
         sums.select("*", F.posexplode("holders").alias("place", "positive_docs"))
         .where("positive_docs > 0")
         .join(F.broadcast(label_sizes), "place")
-        .selectExpr("label", "term", f"rint(({difference}) * {_SCORE_SCALE}) / {_SCORE_SCALE} as score", "positive_docs")
+        .withColumn("score", F.rint(F.expr(difference) * _SCORE_SCALE) / _SCORE_SCALE)
     )
     best = top_per_group(scored, "label", [F.desc("score"), "term"], count, "term_rank")
     return best.select("label", "term_rank", "term", "score", "positive_docs")

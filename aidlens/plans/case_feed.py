@@ -18,17 +18,17 @@ def unreadable_reports(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/unreadable_reports")
 
 
-def land_case_feed(spark: SparkSession, cases_csv: str) -> DataFrame:
+def land_case_feed(spark: SparkSession, cases_csv: str, multi_line: bool) -> DataFrame:
     """The feed's domestic rows. They are used more than once, so the CSV is parsed into a scratch table."""
-    return materialize(domestic_rows(read_csv(spark, cases_csv, CASE_REPORTS)))
+    return materialize(domestic_rows(read_csv(spark, cases_csv, CASE_REPORTS, multi_line)))
 
 
-def ingest_case_feed(spark: SparkSession, cases_csv: str, target: str) -> StoredTable:
+def ingest_case_feed(spark: SparkSession, cases_csv: str, target: str, multi_line: bool = True) -> StoredTable:
     """Replace ``<target>/reports`` with the feed's typed domestic rows.
 
     Those whose date cannot be read replace ``<target>/unreadable_reports``.
     """
-    feed = land_case_feed(spark, cases_csv)
+    feed = land_case_feed(spark, cases_csv, multi_line)
     unreadable_reports(spark, target).replace(unreadable_rows(feed))
     table = StoredTable(spark, f"{target}/reports")
     kept = ("county_fips_number", "report_date", "people_positive_cases_count", "people_death_count", "published_at")
@@ -36,14 +36,14 @@ def ingest_case_feed(spark: SparkSession, cases_csv: str, target: str) -> Stored
     return table
 
 
-def merge_delivery(spark: SparkSession, delivery_csv: str, target: str) -> StoredTable:
+def merge_delivery(spark: SparkSession, delivery_csv: str, target: str, multi_line: bool = True) -> StoredTable:
     """Merge one delivery into ``<target>/current_reports``: the latest report per source, county and day.
 
     Only the weeks that the delivery reports on are read and rewritten. Deliveries may come in any
     order, and applying one again changes nothing. Rows with unreadable dates are added to
     ``<target>/unreadable_reports`` once for each delivery path.
     """
-    feed = land_case_feed(spark, delivery_csv)
+    feed = land_case_feed(spark, delivery_csv, multi_line)
     unreadable_reports(spark, target).append(unreadable_rows(feed), delivery_csv)
 
     table = StoredTable(spark, f"{target}/current_reports")

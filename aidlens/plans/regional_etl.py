@@ -1,12 +1,14 @@
 """From the case feed, the health measures and the gazetteer to the stored outcome table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlens.operators.joins import balanced_join
-from aidlens.operators.measures import city_level_rows, city_profiles, measure_lookup
+from aidlens.operators.measures import city_level_rows, city_profiles, measure_lookup, measure_names
 from aidlens.operators.series import COUNTY, county_outcomes, county_populations, county_reports, unreadable_rows
 from aidlens.plans.case_feed import land_case_feed, unreadable_reports
-from aidlens.schemas import CITIES, HEALTH_MEASURES, OUTCOMES
+from aidlens.schemas import CITIES, HEALTH_MEASURES, MEASURES, OUTCOMES
 from aidlens.session import run_together
 from aidlens.sources.csv import read_csv, read_through_copy
 from aidlens.sources.store import StoredTable
@@ -21,31 +23,52 @@ def lookup_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/measure_lookup")
 
 
-def city_outcomes(feed: DataFrame, health: DataFrame, cities: DataFrame) -> DataFrame:
+def city_outcomes(
+    feed: DataFrame, health: DataFrame, cities: DataFrame, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Each city's health measures beside its county's outcomes at day 100."""
     branches = [
-        lambda: city_profiles(health, cities),
+        lambda: city_profiles(health, cities, measures),
         lambda: materialize(county_outcomes(county_reports(feed), county_populations(cities))),
     ]
     profiles, outcomes = run_together(feed.sparkSession, branches)
     return balanced_join(profiles, outcomes, [COUNTY]).select(*profiles.columns, "first_date", *OUTCOMES)
 
 
-def run_regional_etl(spark: SparkSession, cases_csv: str, health_csv: str, cities_csv: str, target: str) -> StoredTable:
-    """Replace ``<target>/outcomes``, ``<target>/measure_lookup`` and ``<target>/unreadable_reports``.
+def run_regional_etl(
+    spark: SparkSession,
+    cases_csv: str,
+    health_csv: str,
+    cities_csv: str,
+    target: str,
+    measures: Sequence[str] = MEASURES,
+    multi_line: bool = True,
+) -> StoredTable:
+    """Build ``<target>/outcomes`` and ``<target>/measure_lookup`` from the three CSV inputs.
 
-    The health measures change rarely, so they are read from a copy at ``<target>/health_copy``,
-    which the first run makes.
+    Both are replaced whole, as is ``<target>/unreadable_reports``. The health measures change
+    rarely, so they are read from a copy at ``<target>/health_copy``, which the first run makes. If
+    ``measures`` is empty, every city-level measure gets a column.
     """
-    feed = land_case_feed(spark, cases_csv)
-    health = read_through_copy(spark, health_csv, f"{target}/health_copy", HEALTH_MEASURES).rows
+    copy_path = f"{target}/health_copy"
+    landings = [
+        lambda: land_case_feed(spark, cases_csv, multi_line),
+        lambda: _land_health_measures(spark, health_csv, copy_path, multi_line),
+    ]
+    feed, health = run_together(spark, landings)
     unreadable_reports(spark, target).replace(unreadable_rows(feed))
-    return store_outcomes(feed, materialize(city_level_rows(health)), read_csv(spark, cities_csv, CITIES), target)
+    return store_outcomes(feed, health, read_csv(spark, cities_csv, CITIES, multi_line), target, measures)
 
 
-def store_outcomes(feed: DataFrame, health: DataFrame, cities: DataFrame, target: str) -> StoredTable:
+def store_outcomes(
+    feed: DataFrame, health: DataFrame, cities: DataFrame, target: str, measures: Sequence[str] = MEASURES
+) -> StoredTable:
     """Replace ``<target>/outcomes`` and ``<target>/measure_lookup`` from inputs that are tables already."""
-    lookup_table(feed.sparkSession, target).replace(measure_lookup(health))
-    table = outcome_table(feed.sparkSession, target)
-    table.replace(city_outcomes(feed, health, cities))
+    lookup, table = lookup_table(feed.sparkSession, target), outcome_table(feed.sparkSession, target)
+    lookup.replace(measure_lookup(health))
+    table.replace(city_outcomes(feed, health, cities, measures or measure_names(lookup.read())))
     return table
+
+
+def _land_health_measures(spark: SparkSession, origin: str, copy_path: str, multi_line: bool) -> DataFrame:
+    return materialize(city_level_rows(read_through_copy(spark, origin, copy_path, HEALTH_MEASURES, multi_line).rows))

@@ -11,26 +11,37 @@ from aidlens.functions.sampling import DEFAULT_SEED, is_held_out
 from aidlens.operators import regression, statistics
 from aidlens.operators.measures import PLACE, count_by_category, describe_measures
 from aidlens.operators.partitioning import with_copy_number
-from aidlens.schemas import MEASURES, OUTCOMES
+from aidlens.schemas import OUTCOMES
 from aidlens.session import run_together
 from aidlens.sources.inputs import small_table
 from aidlens.sources.store import StoredFolder, StoredTable
 from aidlens.workspace import materialize
 
 TARGET = "death1m"
-VARIABLES = ("density", *MEASURES, *OUTCOMES)
 
-# `paptest` is missing in whole states, which would drop out of any fit that used it.
-REGRESSORS = ("density", *(name for name in MEASURES if name != "paptest"))
+# Measures that are missing in whole states, which would drop out of any fit that used them.
+INCOMPLETE_MEASURES = ("paptest",)
 
 TEST_SHARE = 0.3
 R2_DECIMALS = 4
 PREDICTION_COLUMNS = ("city", "state_id", "county_fips", "density", TARGET)
 
 
+def measures_of(outcomes: DataFrame) -> list[str]:
+    return [name for name in outcomes.columns if name not in (*PLACE, "first_date", *OUTCOMES)]
+
+
+def variables_for(measures: Sequence[str]) -> list[str]:
+    return ["density", *measures, *OUTCOMES]
+
+
+def regressors_for(measures: Sequence[str]) -> list[str]:
+    return ["density", *(name for name in measures if name not in INCOMPLETE_MEASURES)]
+
+
 def correlations_with_target(outcomes: DataFrame) -> DataFrame:
     """Each health measure's correlation with deaths per million."""
-    pairs = statistics.correlations(outcomes, MEASURES, [TARGET])
+    pairs = statistics.correlations(outcomes, measures_of(outcomes), [TARGET])
     return pairs.select(F.col("variable_a").alias("variable_name"), "pair_rows", "correlation")
 
 
@@ -43,36 +54,41 @@ def split_rows(outcomes: DataFrame, share: float = TEST_SHARE, seed: int = DEFAU
     return with_copy_number(outcomes, "_copy").withColumn("held_out", held_out).drop("_copy")
 
 
-def study_outcomes(
-    outcomes: DataFrame, lookup: DataFrame, regressors: Sequence[str] = REGRESSORS, seed: int = DEFAULT_SEED
-) -> dict[str, DataFrame]:
-    """The study's tables by name. The regression is fitted on 70% of the complete rows and tested on the rest."""
-    spark, variables = outcomes.sparkSession, [*regressors, TARGET]
-    rows = materialize(split_rows(regression.complete_rows(outcomes, variables), seed=seed))
-    fitting = regression.collect_moments(rows.where("not held_out"), variables)
-    testing = regression.collect_moments(rows.where("held_out"), variables)
+def describe_outcomes(outcomes: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+    """The descriptive tables of the study, by name."""
+    variables = variables_for(measures_of(outcomes))
+    return {
+        "shape": statistics.profile(outcomes, variables),
+        "measures_per_category": count_by_category(lookup),
+        "target_correlations": correlations_with_target(outcomes),
+        "histograms": statistics.histograms(outcomes, variables),
+        "first_date_histogram": statistics.day_histogram(outcomes, "first_date"),
+    }
+
+
+def regress_outcomes(outcomes: DataFrame, lookup: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
+    """The regression tables of the study, by name. The fit uses 70% of the complete rows and is tested on the rest."""
+    spark, measures = outcomes.sparkSession, measures_of(outcomes)
+    regressors = regressors_for(measures)
+    rows = materialize(split_rows(regression.complete_rows(outcomes, [*regressors, TARGET]), seed=seed))
+    fitting = regression.collect_moments(rows.where("not held_out"), [*regressors, TARGET])
+    testing = regression.collect_moments(rows.where("held_out"), [*regressors, TARGET])
     fit = least_squares(fitting, TARGET, regressors)
     test_r2 = fit.r2_on(testing) if fit else None
     significant = regression.significant_regressors(fit)
     table_rows = outcomes.count()
-
     return {
-        "shape": statistics.profile(outcomes, VARIABLES),
         "rows_used": small_table(
             spark, [(table_rows, fitting.rows, testing.rows)], "table_rows long, fitted_rows long, held_out_rows long"
         ),
-        "measures_per_category": count_by_category(lookup),
-        "target_correlations": correlations_with_target(outcomes),
-        "histograms": statistics.histograms(outcomes, VARIABLES),
-        "first_date_histogram": statistics.day_histogram(outcomes, "first_date"),
         "fit_summary": regression.summary_table(spark, fit, table_rows - testing.rows),
         "coefficients": regression.coefficient_table(spark, fit),
-        "significant_measures": describe_measures(lookup, [name for name in significant if name in MEASURES]),
+        "significant_measures": describe_measures(lookup, [name for name in significant if name in measures]),
         "predictions": rows.select(
             *PREDICTION_COLUMNS,
             "held_out",
             regression.prediction(fit).alias("predicted"),
-            F.lit(None if test_r2 is None else round(test_r2, R2_DECIMALS)).cast("double").alias("test_r2"),
+            F.bround(F.lit(test_r2).cast("double"), R2_DECIMALS).alias("test_r2"),
             F.lit(";".join(significant) if fit else None).cast("string").alias("significant_terms"),
         ),
     }
@@ -80,7 +96,8 @@ def study_outcomes(
 
 def run_outcome_study(spark: SparkSession, outcomes_path: str, lookup_path: str, target: str) -> StoredFolder:
     """Study the stored outcome table, and publish all of the study's tables together at ``target``."""
-    tables = study_outcomes(StoredTable(spark, outcomes_path).read(), StoredTable(spark, lookup_path).read())
+    outcomes, lookup = StoredTable(spark, outcomes_path).read(), StoredTable(spark, lookup_path).read()
+    tables = describe_outcomes(outcomes, lookup) | regress_outcomes(outcomes, lookup)
     study = StoredFolder(spark, target)
     with study.replacing() as folder:
         run_together(spark, [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()])

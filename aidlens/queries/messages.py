@@ -166,6 +166,16 @@ FROM cells WHERE genre IS NOT NULL GROUP BY ALL
 """
 
 
+def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of messages that arrived through each genre."""
+    return topics.genre_totals(clean_table(spark, data_dir)).select("genre", "message_count")
+
+
+GENRE_COUNTS_SQL = f"""
+WITH {CLEAN_CTES} SELECT genre, count(message) AS message_count FROM clean WHERE genre IS NOT NULL GROUP BY genre
+"""
+
+
 def label_sums_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview as a cross table: a row per genre with its message count, and a column per topic."""
     return topics.genre_totals(clean_table(spark, data_dir))
@@ -241,6 +251,7 @@ QUERIES = (
     first_row_labels,
     label_conflicts,
     corpus_overview,
+    genre_counts,
     label_sums_by_group,
     label_totals,
     training_set,

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from aidlens.operators import statistics
 from aidlens.operators.measures import PLACE
 from aidlens.plans.regional_etl import city_outcomes
-from aidlens.plans.study import TARGET, VARIABLES, correlations_with_target
+from aidlens.plans.study import TARGET, correlations_with_target, variables_for
 from aidlens.queries.measures import PIVOT_MEASURES_SQL
 from aidlens.queries.series import PERIOD_DELTA_SQL
 from aidlens.schemas import MEASURES, OUTCOMES
 from aidlens.sources.inputs import read_inputs
 
+VARIABLES = variables_for(MEASURES)
 PREVIEW_COLUMNS = (*PLACE, "first_date", *OUTCOMES)
 PREVIEW_ROWS = 5
 
@@ -29,10 +30,10 @@ OUTCOME_ROWS_SQL = f"SELECT * FROM ({PIVOT_MEASURES_SQL}) JOIN ({PERIOD_DELTA_SQ
 # `cells` has a row for every non-null value of a variable.
 _OUTCOME_CTES = f"""
 outcomes AS MATERIALIZED (SELECT row_number() OVER () AS row_key, * FROM ({OUTCOME_ROWS_SQL})),
-variables AS (SELECT unnest({list(VARIABLES)}) AS variable_name),
+variables AS (SELECT unnest({VARIABLES}) AS variable_name),
 cells AS (
     SELECT * FROM (
-        SELECT row_key, unnest({list(VARIABLES)}) AS variable_name, unnest([{", ".join(VARIABLES)}]) AS x FROM outcomes
+        SELECT row_key, unnest({VARIABLES}) AS variable_name, unnest([{", ".join(VARIABLES)}]) AS x FROM outcomes
     ) WHERE x IS NOT NULL
 )
 """
@@ -75,7 +76,7 @@ WITH {_OUTCOME_CTES}, pairs AS (
     FROM cells a JOIN cells b USING (row_key) GROUP BY ALL
 )
 SELECT variable_a, variable_b, coalesce(n, 0) AS pair_rows, correlation
-FROM (SELECT variable_name AS variable_a, unnest({list(VARIABLES)}) AS variable_b FROM variables)
+FROM (SELECT variable_name AS variable_a, unnest({VARIABLES}) AS variable_b FROM variables)
 LEFT JOIN pairs USING (variable_a, variable_b)
 """
 
@@ -99,7 +100,8 @@ def _histogram_sql(values: str) -> str:
                unnest(range(10))::INT AS bin
         FROM {values} GROUP BY variable_name
     )
-    SELECT variable_name, bin, low + (high - low) * bin / 10 AS bin_low, low + (high - low) * (bin + 1) / 10 AS bin_high,
+    SELECT variable_name, bin,
+           low + (high - low) * bin / 10 AS bin_low, low + (high - low) * (bin + 1) / 10 AS bin_high,
            count(*) FILTER (least(floor(10 * (x - low) / (high - low) + 1e-9), 9) = bin) AS value_count
     FROM bins JOIN {values} USING (variable_name) GROUP BY variable_name, bin, low, high
     """
@@ -126,7 +128,8 @@ FROM ({_histogram_sql("(SELECT 'day' AS variable_name, (first_date - DATE '1970-
 
 def checkup_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that set each city's checkup rate against its deaths per million."""
-    return outcome_rows(spark, data_dir).select("state_id", "city", "checkup", TARGET).dropna(subset=["checkup", TARGET])
+    points = outcome_rows(spark, data_dir).select("state_id", "city", "checkup", TARGET)
+    return points.dropna(subset=["checkup", TARGET])
 
 
 CHECKUP_SCATTER_SQL = f"""

@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from aidlens.operators import regression, statistics
 from aidlens.operators.measures import describe_measures, measure_lookup
 from aidlens.plans.regional_etl import lookup_table, store_outcomes
-from aidlens.plans.study import PREDICTION_COLUMNS, R2_DECIMALS, REGRESSORS, TARGET, read_study_table, run_outcome_study
+from aidlens.plans.study import (
+    PREDICTION_COLUMNS,
+    R2_DECIMALS,
+    TARGET,
+    read_study_table,
+    regressors_for,
+    run_outcome_study,
+)
 from aidlens.queries.outcomes import outcome_rows, regional_inputs
 from aidlens.schemas import MEASURES, OUTCOMES
 from aidlens.sources.inputs import read_input, small_table
 from aidlens.workspace import scratch_folder
 
+REGRESSORS = regressors_for(MEASURES)
 P_VALUE_DECIMALS = 6
 
 
@@ -91,7 +99,8 @@ def ols_all_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         for outcome, fit in fits.items()
         for term, coefficient, std_error in zip([regression.INTERCEPT, *REGRESSORS], fit.coefficients, fit.std_errors)
     ]
-    return small_table(spark, rows, "outcome string, term string, observations long, coefficient double, std_error double")
+    schema = "outcome string, term string, observations long, coefficient double, std_error double"
+    return small_table(spark, rows, schema)
 
 
 def ols_backward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +108,21 @@ def ols_backward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.select_backward(outcome_rows(spark, data_dir), TARGET, REGRESSORS)
 
 
+def ols_clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`ols_coefficients`, with errors clustered by county.
+
+    All cities of a county share one outcome, so the classical errors overstate the evidence.
+    """
+    fit = regression.fit_clustered(outcome_rows(spark, data_dir), "county_fips", TARGET, REGRESSORS)
+    return _rounded(regression.coefficient_table(spark, fit))
+
+
+def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each regressor repeats the others, which makes its own coefficient hard to trust."""
+    complete = regression.complete_rows(outcome_rows(spark, data_dir), [TARGET])
+    return regression.inflation_factors(complete, REGRESSORS)
+
+
 QUERIES = (
     outcome_study,
     ols_coefficients,
@@ -110,4 +134,6 @@ QUERIES = (
     r2_score,
     ols_all_outcomes,
     ols_backward_selection,
+    ols_clustered_errors,
+    variance_inflation,
 )

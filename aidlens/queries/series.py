@@ -54,7 +54,9 @@ def snapshot_at_date(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DA
     return series.counts_on(read_input(spark, data_dir, "case_reports"), day)
 
 
-SNAPSHOT_AT_DATE_SQL = f"SELECT county_fips, cases, deaths FROM ({DOMESTIC_ROWS_SQL}) WHERE report_date = '{SNAPSHOT_DATE}'"
+SNAPSHOT_AT_DATE_SQL = f"""
+SELECT county_fips, cases, deaths FROM ({DOMESTIC_ROWS_SQL}) WHERE report_date = '{SNAPSHOT_DATE}'
+"""
 
 
 def first_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,9 @@ def snapshot_at_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_days.select(COUNTY, "first_date", "days_since", "cases", "deaths")
 
 
-SNAPSHOT_AT_OFFSET_SQL = f"SELECT * EXCLUDE (report_date) FROM ({DAYS_SINCE_FIRST_CASE_SQL}) WHERE days_since IN (86, 100)"
+SNAPSHOT_AT_OFFSET_SQL = f"""
+SELECT * EXCLUDE (report_date) FROM ({DAYS_SINCE_FIRST_CASE_SQL}) WHERE days_since IN (86, 100)
+"""
 
 
 def per_capita_rate(spark: SparkSession, data_dir: str) -> DataFrame:

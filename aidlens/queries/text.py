@@ -92,7 +92,8 @@ def tokenize_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKENIZE_NORMALIZED_SQL = f"""
-WITH {CORPUS_CTES} SELECT id, coalesce(array_to_string(words, ' '), '') AS tokens, len(words)::INT AS token_count FROM corpus
+WITH {CORPUS_CTES}
+SELECT id, coalesce(array_to_string(words, ' '), '') AS tokens, len(words)::INT AS token_count FROM corpus
 """
 
 
@@ -181,8 +182,8 @@ SELECT id AS request_id, term, term_count FROM request_counts SEMI JOIN corpus_i
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's TF-IDF weights, at unit length."""
     documents = with_row_key(_corpus(spark, data_dir), "doc")
-    fitted = weighting.fit_vocabulary(documents, _terms())
-    return weighting.weigh_terms(documents, ["doc", "id"], _terms(), fitted).select("id", "term", "term_count", "weight")
+    weights = weighting.weigh_terms(documents, ["doc", "id"], _terms(), weighting.fit_vocabulary(documents, _terms()))
+    return weights.select("id", "term", "term_count", "weight")
 
 
 TFIDF_SQL = f"""
@@ -208,7 +209,10 @@ def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = with_row_key(_corpus(spark, data_dir, "genre"), "doc")
     words, genre = F.col("tokens"), F.array_compact(F.array("genre"))
     space = weighting.unite_features(
-        {"text": weighting.fit_idf(documents, words).drop("doc_count"), "genre": weighting.distinct_terms(documents, genre)}
+        {
+            "text": weighting.fit_idf(documents, words).drop("doc_count"),
+            "genre": weighting.distinct_terms(documents, genre),
+        }
     )
     of_text = weighting.weigh_terms(documents, ["doc", "id"], words, space.where("branch = 'text'"))
     of_genre = balanced_join(documents.selectExpr("id", "genre as term"), space.where("branch = 'genre'"), ["term"])
@@ -223,7 +227,8 @@ WITH {CORPUS_CTES}, features AS (
     UNION ALL
     SELECT id, 'genre', genre, 1 FROM corpus WHERE genre IS NOT NULL
 )
-SELECT id, dense_rank() OVER (ORDER BY branch = 'genre', feature_name) - 1 AS feature_index, * EXCLUDE (id) FROM features
+SELECT id, dense_rank() OVER (ORDER BY branch = 'genre', feature_name) - 1 AS feature_index, * EXCLUDE (id)
+FROM features
 """
 
 

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aidlens.functions.values import row_digest
 from aidlens.operators.joins import balanced_join
-from aidlens.operators.messages import attach_labels, clean_messages, label_versions, malformed_categories, without_markers
+from aidlens.operators.messages import (
+    attach_labels,
+    clean_messages,
+    label_versions,
+    malformed_categories,
+    without_markers,
+)
 from aidlens.operators.topics import genre_overview
 from aidlens.plans.message_etl import message_table, rejected_categories
 from aidlens.schemas import LABELS, MESSAGE_CATEGORIES, MESSAGES

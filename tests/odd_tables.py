@@ -120,8 +120,8 @@ def _requests(random: Random) -> list[dict]:
 
 def _cities(random: Random) -> list[dict]:
     def city(name: str, state: str, county: int | None, **others) -> dict:
-        usual = {"county_name": "Shire", "population": random.randint(5000, 90000), "density": random.uniform(200, 5000)}
-        return {"city": name, "state_id": state, "county_fips": county} | usual | others
+        size = {"population": random.randint(5000, 90000), "density": random.uniform(200, 5000)}
+        return {"city": name, "state_id": state, "county_fips": county, "county_name": "Shire"} | size | others
 
     cities = [city(f"Town {number}", ("AA", "BB", "NA")[number % 3], number // 2) for number in range(80)]
     cities += [
@@ -174,7 +174,8 @@ def _case_reports(random: Random) -> list[dict]:
         add(3, text, 10**6)
     add(60, "pending", 1)
     for number in range(170):
-        add(99999, date(2020, 6, 1), random.choice([None, 1, 2]), random.choice([None, 1]), data_source_name=f"S{number % 4}")
+        cases, deaths = random.choice([None, 1, 2]), random.choice([None, 1])
+        add(99999, date(2020, 6, 1), cases, deaths, data_source_name=f"Office {number % 4}")
     random.shuffle(reports)
     return reports
 

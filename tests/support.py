@@ -2,7 +2,8 @@
 
 import csv
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -43,6 +44,17 @@ def write_export(path: Path, table: str, rows: Iterable[Mapping]) -> str:
     return str(path)
 
 
+def run_queries(spark: SparkSession, data_dirs: Mapping[Callable, str]) -> dict[str, Future]:
+    """Run queries side by side, each on its folder. By name, the outcome is the DataFrame and its rows."""
+
+    def run(query: Callable, data_dir: str) -> tuple[DataFrame, pa.Table]:
+        result = query(spark, data_dir)
+        return result, result.toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query.__name__: pool.submit(run, query, data_dir) for query, data_dir in data_dirs.items()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -59,15 +71,14 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tole
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    result, expected = actual.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(result.schema.names, result.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    result, expected = _as_arrow(actual), run_sql(sql, data_dir)
+    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(result, rows_of(expected))
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    columns = (table.toArrow() if isinstance(table, DataFrame) else table).columns
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -86,6 +97,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(row: tuple) -> list:
     """Floats come last and rounded, so that rounding errors cannot reorder rows."""
     exact = [(value is None, value) if not isinstance(value, float) else (True, None) for value in row]

@@ -28,7 +28,8 @@ def predictions(model, spark, texts):
 
 
 def labelled(spark, examples):
-    return small_table(spark, [(id, *example) for id, example in enumerate(examples)], "id long, message string, topics array<string>")
+    rows = [(number, *example) for number, example in enumerate(examples)]
+    return small_table(spark, rows, "id long, message string, topics array<string>")
 
 
 def test_a_restored_model_names_only_the_labels_it_learned(spark, odd_model_path):
@@ -87,14 +88,16 @@ def test_the_search_finds_that_word_order_matters(spark, lemmatizer):
 
 def test_validation_rows_are_unknown_to_the_fit(spark, lemmatizer):
     # Every id has a word of its own, so only a fit that has seen the id can know its label.
-    rows = spark.range(120).selectExpr("id % 12 as id", "concat('word', id % 12) as message", "if(id % 12 < 2, array('rare'), array()) as topics")
+    rows = spark.range(120).selectExpr(
+        "id % 12 as id", "concat('word', id % 12) as message", "if(id % 12 < 2, array('rare'), array()) as topics"
+    )
     search = search_grid(TopicClassifier(["rare"], lemmatizer, **QUICK), rows, ngram_maxes=[1], min_splits=[2], folds=3)
     assert sum(row.accuracy * row.validation_rows for row in search.trials.collect()) == pytest.approx(100)
     assert predictions(search.model, spark, ["word0", "word1", "word2"]) == [["rare"], ["rare"], []]
 
 
 def test_thresholds_by_hand(spark):
-    estimates = [(0.9, True), (0.6, False), (0.5, True), (0.4, True), (0.3, True), (0.3, False), (0.1, True), (0.0, False)]
+    estimates = [(0.9, 1), (0.6, 0), (0.5, 1), (0.4, 1), (0.3, 1), (0.3, 0), (0.1, 1), (0.0, 0)]
     rows = [
         (["missed"] * actual + ["found"] * (value > 0.5), [("missed", value), ("found", value), ("absent", value)])
         for value, actual in estimates
@@ -111,7 +114,8 @@ def test_thresholds_by_hand(spark):
 def newton_probabilities(token_lists, actual):
     counts = pd.DataFrame([pd.Series(tokens).value_counts() for tokens in token_lists]).fillna(0).to_numpy()
     weights = counts * (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1)
-    design = np.column_stack([np.ones(len(counts)), weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(1e-9)])
+    lengths = np.linalg.norm(weights, axis=1, keepdims=True).clip(1e-9)
+    design = np.column_stack([np.ones(len(counts)), weights / lengths])
     penalty, coefficients = np.diag([0] + [1] * counts.shape[1]), np.zeros(design.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-design @ coefficients))

@@ -57,7 +57,7 @@ def test_ids_are_held_out_and_dealt_into_folds_evenly(spark, request, tables):
 
 def test_draws_depend_on_the_seed_but_not_on_partitioning(spark):
     def draws(partitions, seed):
-        rows = spark.range(500).repartition(partitions)
-        return sorted(rows.select("id", is_held_out("id", share=0.3, seed=seed), fold_of("id", folds=5, seed=seed)).collect())
+        drawn = [is_held_out("id", share=0.3, seed=seed), fold_of("id", folds=5, seed=seed)]
+        return sorted(spark.range(500).repartition(partitions).select("id", *drawn).collect())
 
     assert draws(1, seed=1) == draws(7, seed=1) != draws(7, seed=2)

@@ -12,7 +12,9 @@ def clean(spark):
     genres = [(1, "direct"), (1, "direct"), (2, "news"), (3, "social"), (4, "direct"), (5, "news")]
     digits = [(1, "101"), (1, "101"), (2, "100"), (3, "210"), (4, "101"), (4, "100"), (6, "000")]
     texts = small_table(
-        spark, [(id, "text", "NA", genre) for id, genre in genres], "id long, message string, original string, genre string"
+        spark,
+        [(id, "text", "NA", genre) for id, genre in genres],
+        "id long, message string, original string, genre string",
     )
     packed = [(id, ";".join(map("-".join, zip(LABELS, each)))) for id, each in digits]
     return messages.clean_messages(texts, small_table(spark, packed, "id long, categories string"), LABELS)

@@ -48,7 +48,8 @@ def test_routing_resumes_without_its_training_inputs(spark, odd_dir, exports, ta
         run_routing(spark, *exports("messages", "message_categories"), lemmas, requests, target)
 
     routed = run_routing(spark, "gone", "gone", "gone", requests, target)
-    assert {folder.name for folder in Path(routed.location()).glob("topic=*")} == {f"topic={name}" for name in [*CUES, "none"]}
+    folders = {folder.name for folder in Path(routed.location()).glob("topic=*")}
+    assert folders == {f"topic={name}" for name in [*CUES, "none"]}
     scored = load_model(spark, f"{target}/model").classify(read_requests(spark, requests), "query_text")
     expected = [(*row[:3], ";".join(sorted(row.predicted)) or "none") for row in scored.collect()]
     assert_rows(routed_requests(routed), expected)
@@ -105,7 +106,7 @@ def test_regional_etl_and_study(spark, odd_dir, exports, target, stop_after):
     with pytest.raises(InterruptedError):
         run_regional_etl(spark, cases, health, cities, target)
 
-    table, lookup = run_regional_etl(spark, cases, "gone", cities, target), lookup_table(spark, target)
+    table, lookup = run_regional_etl(spark, cases, "gone", cities, target, measures=()), lookup_table(spark, target)
     assert_matches_sql(table.read(), outcomes.OUTCOME_ROWS_SQL, odd_dir)
     assert_matches_sql(lookup.read(), measures.DISTINCT_LOOKUP_SQL, odd_dir)
     assert_rows(unreadable_reports(spark, target).read().select("report_date"), UNREADABLE_REPORTS)
@@ -119,12 +120,25 @@ def test_regional_etl_and_study(spark, odd_dir, exports, target, stop_after):
         "first_date_histogram": outcomes.DATE_HISTOGRAM_SQL,
     }.items():
         assert_matches_sql(read_study_table(study, name), sql, odd_dir)
-    assert read_study_table(study, "fit_summary").first().observations == read_study_table(study, "rows_used").first().fitted_rows
-    significant = {row.term.upper() for row in read_study_table(study, "coefficients").where("p_value < 0.05").collect()}
-    assert {row.measureid for row in read_study_table(study, "significant_measures").collect()} == significant - {"CONST", "DENSITY"}
+    (summary,), (used,), terms, described = (
+        read_study_table(study, name).collect()
+        for name in ("fit_summary", "rows_used", "coefficients", "significant_measures")
+    )
+    assert summary.observations == used.fitted_rows
+    significant = {row.term.upper() for row in terms if row.p_value < 0.05}
+    assert {row.measureid for row in described} == significant - {"CONST", "DENSITY"}
 
 
 def test_copies_of_one_row_are_split_like_any_others(spark):
     names = ("city", "county_fips", "state_id", "density", "case1m", "death1m", "case14", "death14")
     copies = spark.range(3000).select([F.lit(1).alias(name) for name in names])
     assert split_rows(copies).where("held_out").count() == pytest.approx(900, abs=100)
+
+
+def test_labels_can_be_read_off_the_first_annotation(spark, tmp_path, target):
+    texts = write_export(tmp_path / "m.csv", "messages", [{"id": 1}, {"id": 2}])
+    annotations = [{"id": 2, "categories": "food-1;related-0"}, {"id": 1, "categories": "related-1;food-0"}]
+    categories = write_export(tmp_path / "c.csv", "message_categories", annotations)
+    table = run_message_etl(spark, texts, categories, target, labels=())
+    assert_rows(table.read().select("id", "related", "food"), [(1, 1, 0)])
+    assert_rows(rejected_categories(spark, target).read().select("id", "reason"), [(2, "bad_item")])

@@ -5,26 +5,29 @@ import inspect
 import pytest
 
 from aidlens.cli import QUERIES
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, run_queries, settings
 
 SQL = {
     name: sql for name, query in QUERIES.items() if (sql := vars(inspect.getmodule(query)).get(f"{name.upper()}_SQL"))
 }
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), SQL[name], small_dir)
+@pytest.fixture(
+    scope="module",
+    params=[("small_dir", "10m"), ("odd_dir", "-1"), ("empty_dir", "10m")],
+    ids=["sample tables", "odd rows with the joins of large tables", "empty tables"],
+)
+def run(spark, request):
+    tables, broadcast_threshold = request.param
+    data_dir = request.getfixturevalue(tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        return data_dir, run_queries(spark, {QUERIES[name]: data_dir for name in SQL})
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, no_broadcasts, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_matches_sql(result, SQL[name], odd_dir)
-    plan = physical_plan(result)
+def test_query(run, name):
+    data_dir, outcomes = run
+    query, rows = outcomes[name].result()
+    assert_matches_sql(rows, SQL[name], data_dir)
+    plan = physical_plan(query)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)

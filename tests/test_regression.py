@@ -10,10 +10,11 @@ import pytest
 
 from aidlens.functions.distributions import f_upper_tail, t_critical, t_two_sided
 from aidlens.operators import regression
-from aidlens.plans.study import PREDICTION_COLUMNS, REGRESSORS, TARGET
+from aidlens.plans.study import PREDICTION_COLUMNS, TARGET
 from aidlens.queries import regression as queries
 from aidlens.queries.measures import DISTINCT_LOOKUP_SQL
 from aidlens.queries.outcomes import NUMERIC_HISTOGRAMS_SQL, OUTCOME_ROWS_SQL, outcome_rows
+from aidlens.queries.regression import REGRESSORS
 from aidlens.schemas import OUTCOMES
 from aidlens.sources.inputs import small_table
 from tests.support import assert_rows, rows_of, run_sql
@@ -31,11 +32,18 @@ def brute_force(frame, target=TARGET, regressors=REGRESSORS):
     df = len(used) - len(coefficients)
     sse = ((used[target] - design(used) @ coefficients) ** 2).sum()
     errors = np.sqrt(sse / df * (inverse**2).sum(axis=1))
-    terms = pd.DataFrame({"coefficient": coefficients, "error": errors, "t": coefficients / errors}, ["const", *regressors])
+    terms = pd.DataFrame({"coefficient": coefficients, "error": errors}, ["const", *regressors])
+    terms["t"] = coefficients / errors
     terms["p"] = [t_two_sided(t, df) for t in terms.t]
     significant = sorted(set(terms.index[terms.p < 0.05]) - {"const"})
     return SimpleNamespace(
-        used=used, terms=terms, df=df, sse=sse, significant=significant, predict=lambda rows: design(rows) @ coefficients
+        used=used,
+        inverse=inverse,
+        terms=terms,
+        df=df,
+        sse=sse,
+        significant=significant,
+        predict=lambda rows: design(rows) @ coefficients,
     )
 
 
@@ -69,7 +77,10 @@ def test_tails_match_closed_forms_and_tables():
 def test_a_small_fit_by_hand(spark):
     table = small_table(spark, [(1, 2), (2, 4), (3, 5), (4, 4), (5, 5), (6, None), (math.nan, 1)], "x double, y double")
     fit = regression.fit_ols(table, "y", ["x"])
-    expected = [("const", 2.2, 0.9381, 2.3452, 0.1007, -0.7854, 5.1854), ("x", 0.6, 0.2828, 2.1213, 0.1240, -0.3001, 1.5001)]
+    expected = [
+        ("const", 2.2, 0.9381, 2.3452, 0.1007, -0.7854, 5.1854),
+        ("x", 0.6, 0.2828, 2.1213, 0.1240, -0.3001, 1.5001),
+    ]
     assert_rows(regression.coefficient_table(spark, fit), expected, tolerance=1e-4)
     summary = [(5, 2, 1, 3, 0.6, 0.4667, 4.5, 0.1240, -5.2598, 14.5195, 13.7384)]
     assert_rows(regression.summary_table(spark, fit, 7), summary, tolerance=1e-4)
@@ -82,7 +93,8 @@ def test_a_small_fit_by_hand(spark):
     ids=["too few rows", "collinear", "constant regressor", "constant target"],
 )
 def test_there_is_no_fit_on_degenerate_rows(spark, rows, b, y):
-    assert regression.fit_ols(spark.range(rows).selectExpr("id as a", f"{b} as b", f"{y} as y"), "y", ["a", "b"]) is None
+    table = spark.range(rows).selectExpr("id as a", f"{b} as b", f"{y} as y")
+    assert regression.fit_ols(table, "y", ["a", "b"]) is None
 
 
 def test_a_group_that_alone_varies_a_regressor_cannot_be_scored(spark):
@@ -96,14 +108,11 @@ def test_a_group_that_alone_varies_a_regressor_cannot_be_scored(spark):
 def test_coefficients_and_significant_terms(spark, data_dir, frame):
     fit = brute_force(frame)
     critical = t_critical(0.05, fit.df)
-    terms = list(fit.terms.itertuples())
-    assert_rows(
-        queries.ols_coefficients(spark, data_dir),
-        [(term, b, error, t, round(p, 6), b - critical * error, b + critical * error) for term, b, error, t, p in terms],
-    )
-    assert_rows(
-        queries.significant_terms(spark, data_dir), [(term, b, t, round(p, 6)) for term, b, _, t, p in terms if p < 0.05]
-    )
+    terms = [(term, b, error, t, round(p, 6)) for term, b, error, t, p in fit.terms.itertuples()]
+    expected = [(term, b, error, t, p, b - critical * error, b + critical * error) for term, b, error, t, p in terms]
+    assert_rows(queries.ols_coefficients(spark, data_dir), expected)
+    significant = [(term, b, t, p) for term, b, _, t, p in terms if abs(t) > critical]
+    assert_rows(queries.significant_terms(spark, data_dir), significant)
 
 
 def test_summary(spark, data_dir, frame):
@@ -117,7 +126,8 @@ def test_summary(spark, data_dir, frame):
 def test_significant_measures_are_described_and_binned(spark, data_dir, frame):
     names = f"{brute_force(frame).significant}::VARCHAR[]"
     described = f"""
-        SELECT row_number() OVER (ORDER BY category NULLS LAST, measureid, measure NULLS LAST), measureid, measure, category
+        SELECT row_number() OVER (ORDER BY category NULLS LAST, measureid, measure NULLS LAST),
+               measureid, measure, category
         FROM ({DISTINCT_LOOKUP_SQL}) WHERE measureid IN (SELECT upper(unnest({names})))
     """
     assert_rows(queries.describe_significant(spark, data_dir), rows_of(run_sql(described, data_dir)))
@@ -144,7 +154,9 @@ def test_each_state_is_scored_by_a_fit_on_the_others(spark, data_dir, frame):
 def test_each_outcome_is_fitted_on_its_own_rows(spark, data_dir, frame):
     fits = {outcome: brute_force(frame, outcome) for outcome in OUTCOMES}
     expected = [
-        (outcome, term, len(fit.used), b, error) for outcome, fit in fits.items() for term, b, error, *_ in fit.terms.itertuples()
+        (outcome, term, len(fit.used), b, error)
+        for outcome, fit in fits.items()
+        for term, b, error, *_ in fit.terms.itertuples()
     ]
     assert_rows(queries.ols_all_outcomes(spark, data_dir), expected)
 
@@ -159,6 +171,25 @@ def test_backward_selection(spark, data_dir, frame):
     assert_rows(queries.ols_backward_selection(spark, data_dir), expected)
 
 
+def test_errors_clustered_by_county(spark, data_dir, frame):
+    fit = brute_force(frame)
+    influence = pd.DataFrame((fit.inverse * (fit.used[TARGET] - fit.predict(fit.used)).to_numpy()).T)
+    by_county = influence.groupby(fit.used.county_fips.to_numpy()).sum()
+    counties = len(by_county)
+    errors = np.sqrt((by_county**2).sum() * counties / (counties - 1) * (len(fit.used) - 1) / fit.df)
+    expected = [
+        (term, b, error, round(t_two_sided(b / error, counties - 1), 6))
+        for (term, b), error in zip(fit.terms.coefficient.items(), errors)
+    ]
+    result = queries.ols_clustered_errors(spark, data_dir)
+    assert_rows(result.select("term", "coefficient", "std_error", "p_value"), expected)
+
+
+def test_inflation_factors_are_the_diagonal_of_the_inverse_correlations(spark, data_dir, frame):
+    factors = np.diag(np.linalg.inv(brute_force(frame).used[REGRESSORS].corr()))
+    assert_rows(queries.variance_inflation(spark, data_dir), zip(REGRESSORS, 1 - 1 / factors, factors))
+
+
 def test_the_study_fits_on_exactly_the_rows_not_held_out(spark, data_dir, frame):
     study = queries.outcome_study(spark, data_dir).toArrow()
     used = brute_force(frame).used
@@ -175,4 +206,4 @@ def test_the_study_fits_on_exactly_the_rows_not_held_out(spark, data_dir, frame)
 
 def test_without_rows_there_is_nothing_to_report(spark, empty_dir, monkeypatch):
     monkeypatch.setattr(queries, "outcome_rows", shared_outcome_rows)
-    assert [query.__name__ for query in queries.QUERIES if query(spark, empty_dir).collect()] == []
+    assert [query.__name__ for query in queries.QUERIES if query(spark, empty_dir).collect()] == ["variance_inflation"]

@@ -19,7 +19,8 @@ def parsed(spark, texts):
 def test_only_real_days_in_the_two_formats_are_read(spark):
     unreadable = [*UNREADABLE_DATES, "2021-02-29", "0000-01-01", "2020-06-01T00", "+2020-06-01", "0/1/2020", "٦/١/٢٠٢٠"]
     assert parsed(spark, unreadable) == [None] * len(unreadable)
-    assert parsed(spark, ["2020-02-29", "12/31/1999", "0001-01-01"]) == [date(2020, 2, 29), date(1999, 12, 31), date.min]
+    readable = {"2020-02-29": date(2020, 2, 29), "12/31/1999": date(1999, 12, 31), "0001-01-01": date.min}
+    assert parsed(spark, readable) == list(readable.values())
 
 
 @pytest.mark.parametrize(("day", "spellings"), [(date(2020, 6, 1), 5), (date(2020, 12, 25), 2)])
@@ -28,9 +29,14 @@ def test_every_spelling_of_a_day_reads_as_that_day(spark, day, spellings):
 
 
 def test_outcomes_by_hand(spark):
-    days = [(date(2020, 2, 29), 0, 0), (date(2020, 3, 1), 1, 0), (date(2020, 5, 26), 400, 10), (date(2020, 6, 9), 500, 15)]
-    complete, lacks_day_100, lacks_cities = [(1, *day) for day in days], [(2, *day) for day in days[:3]], [(3, *day) for day in days]
-    reports = small_table(spark, complete + lacks_day_100 + lacks_cities, "county_fips long, report_date date, cases long, deaths long")
+    days = [
+        (date(2020, 2, 29), 0, 0),
+        (date(2020, 3, 1), 1, 0),
+        (date(2020, 5, 26), 400, 10),
+        (date(2020, 6, 9), 500, 15),
+    ]
+    rows = [(county, *day) for county, reported in {1: days, 2: days[:3], 3: days}.items() for day in reported]
+    reports = small_table(spark, rows, "county_fips long, report_date date, cases long, deaths long")
     cities = small_table(spark, [(1, 200_000), (1, 300_000), (2, 1000)], "county_fips long, population long")
     populations = series.county_populations(cities)
 
@@ -50,9 +56,14 @@ def test_weighted_profiles_by_hand(spark):
     health = small_table(
         spark,
         [("City", "Town", "AA", *value) for value in values],
-        "geographiclevel string, cityname string, stateabbr string, measureid string, data_value double, populationcount long",
+        "geographiclevel string, cityname string, stateabbr string, "
+        "measureid string, data_value double, populationcount long",
+    )
+    cities = small_table(
+        spark,
+        [("Town", "AA", 1, "Shire", 2.0)],
+        "city string, state_id string, county_fips long, county_name string, density double",
     )
-    cities = small_table(spark, [("Town", "AA", 1, "Shire", 2.0)], "city string, state_id string, county_fips long, county_name string, density double")
     place = ("Town", 1, "AA", 2.0)
     assert_rows(measures.city_profiles(health, cities, ["m1", "m2"]), [(*place, 17.5, 40.0)])
     assert_rows(

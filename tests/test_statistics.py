@@ -26,7 +26,12 @@ def test_a_constant_or_absent_variable_has_no_correlation(spark):
 
 
 def test_histograms_match_numpy(spark):
-    columns = {"edges": [*range(11), None], "constant": [1.0] * 11 + [math.nan], "gaps": [0.0] * 11 + [5.0], "absent": [None] * 12}
+    columns = {
+        "edges": [*range(11), None],
+        "constant": [1.0] * 11 + [math.nan],
+        "gaps": [0.0] * 11 + [5.0],
+        "absent": [None] * 12,
+    }
     table = small_table(spark, zip(*columns.values()), "edges long, constant double, gaps double, absent double")
     expected = []
     for name in ("edges", "constant", "gaps"):
@@ -37,4 +42,5 @@ def test_histograms_match_numpy(spark):
 
 def test_first_rows_put_nulls_last_and_keep_repeats(spark):
     table = small_table(spark, [("b", None), (None, 0), ("b", 2), ("Z", 9), ("b", 2)], "name string, size int")
-    assert_rows(statistics.first_rows(table, ["name", "size"], 4), [(1, "Z", 9), (2, "b", 2), (3, "b", 2), (4, "b", None)])
+    expected = [(1, "Z", 9), (2, "b", 2), (3, "b", 2), (4, "b", None)]
+    assert_rows(statistics.first_rows(table, ["name", "size"], 4), expected)

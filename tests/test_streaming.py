@@ -105,7 +105,7 @@ def test_a_late_first_case_moves_or_removes_a_countys_outcome(spark, tmp_path):
 
     def outcomes_after(name, cases_by_day):
         county = {"country_short_name": "United States", "county_fips_number": 1}
-        rows = [county | {"report_date": day, "people_positive_cases_count": cases} for day, cases in cases_by_day.items()]
+        rows = [county | {"report_date": day, "people_positive_cases_count": cases_by_day[day]} for day in cases_by_day]
         write_parquet(tmp_path / "inbox" / f"{name}.parquet", "case_reports", rows)
         start_county_outcomes(spark, Arrivals(str(tmp_path / "inbox")), cities, str(tmp_path)).awaitTermination()
         return county_outcome_table(spark, str(tmp_path)).read().select("first_date", "case1m", "case14")

@@ -7,14 +7,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import checked_names, display_name
+from aidlens.functions.labels import display_name
 from aidlens.functions.text import FUSED_WORDS, ngrams, normalized_tokens
+from aidlens.functions.values import checked_names
 from aidlens.operators import sketches, tfidf
 from aidlens.operators.lemmas import Lemmatizer, Tokenizer
 from aidlens.queries import measures, text
 from aidlens.sources.inputs import small_table
 from tests.support import assert_rows, physical_plan, rows_of, run_sql
 
+TRICKY_TEXT = st.lists(st.sampled_from([*FUSED_WORDS, " ", "A", "7"]) | st.text(max_size=2)).map("".join)
+
 
 def texts(spark, values):
     return small_table(spark, enumerate(values), "id int, text string")
@@ -26,7 +29,7 @@ def in_order(rows, column):
 
 @pytest.fixture(params=[100, 0], ids=["inline", "joined"])
 def lemmatizer(spark, request):
-    entries = [("tents", "tent"), ("tent", "ten"), ("axes", "axis"), ("axes", "axe"), ("axes", "axé"), ("cafés", "Café")]
+    entries = map(str.split, ["tents tent", "tent ten", "axes axis", "axes axe", "axes axé", "cafés Café"])
     return Lemmatizer(small_table(spark, entries, "form string, lemma string"), inline_limit=request.param)
 
 
@@ -43,7 +46,7 @@ def test_normalized_tokens(spark):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*FUSED_WORDS, " ", "A", "7"]) | st.text(max_size=2)).map("".join), min_size=30))
+@given(st.lists(TRICKY_TEXT, min_size=30))
 def test_normalized_tokens_match_a_plain_reading_of_the_rule(spark, values):
     def by_hand(value):
         words = re.sub("[^a-z0-9]", " ", value.lower()).split()
@@ -122,7 +125,9 @@ def test_a_frequent_term_is_found_among_far_more_rare_ones_than_the_sketch_holds
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_quantile_estimates_have_about_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sql = "SELECT geographiclevel, measureid, list(data_value) FROM health_measures WHERE isfinite(data_value) GROUP BY ALL"
+    sql = """
+        SELECT geographiclevel, measureid, list(data_value) FROM health_measures WHERE isfinite(data_value) GROUP BY ALL
+    """
     groups = {(level, measure): values for level, measure, values in rows_of(run_sql(sql, data_dir))}
     estimates = measures.approx_measure_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(measures.QUANTILE_PERCENTS) * len(groups)

@@ -54,7 +54,11 @@ _OPTIONS = {
     "target_recall": {"type": float},
     "max_delay": {"help": 'forget request ids after this long, as in "7 days"'},
     "params": {"type": json.loads, "help": 'classifier parameters, as in {"numTrees": 50}'},
+    "files_per_batch": {"type": int},
+    "interval": {"help": 'keep looking for new files this often, as in "1 minute"'},
+    "state_partitions": {"type": int},
 }
+_ARRIVAL_OPTIONS = ("files_per_batch", "interval", "state_partitions")
 
 _SHOWN_ROWS = 40
 
@@ -87,23 +91,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    """A job's required parameters after the session become its command's arguments."""
+    """A job's parameters after the session become its command's arguments and options."""
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        if parameter.name in _OPTIONS:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name])
-        else:
-            command.add_argument(parameter.name)
-        if parameter.annotation is Arrivals:
-            command.add_argument("--files-per-batch", type=int, default=None)
-            command.add_argument("--interval", default=None, help='keep looking for new files, as in "1 minute"')
+        for name in [parameter.name, *(_ARRIVAL_OPTIONS if parameter.annotation is Arrivals else ())]:
+            if name in _OPTIONS:
+                command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
+            else:
+                command.add_argument(name)
 
 
 def _run_job(spark: SparkSession, job: Callable, options: dict) -> object:
+    of_arrivals = {name: options.pop(name) for name in _ARRIVAL_OPTIONS if name in options}
+    of_classifier = options.pop("params", {})
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is Arrivals:
-            options[name] = Arrivals(options[name], options.pop("files_per_batch"), options.pop("interval"))
-    classifier_params = options.pop("params", {})
-    return job(spark, **options, **classifier_params)
+            options[name] = Arrivals(options[name], **of_arrivals)
+    return job(spark, **options, **of_classifier)
 
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame | None:

@@ -10,10 +10,11 @@ that a node needs to split. Here a level of every tree of every label is a singl
 3. The best cut of each leaf is collected, and the trees grow by one level.
 
 *Examples* have ``features``, an array of ``struct<index, value>`` with values from 0 to 1, and for
-fitting the array ``topics``. Forests depend on the seed and the examples, but not on their order or
-partitioning, or on retried tasks.
+fitting the array ``topics``. A label's forest depends on the seed and the examples, but not on the
+other labels, the order or partitioning of rows, or retried tasks.
 """
 
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,10 +24,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import label_flags
+from aidlens.functions.labels import label_array, label_flags
 from aidlens.functions.sampling import DEFAULT_SEED
 from aidlens.ml import trees
-from aidlens.ml.trees import TOP_BIN, Forests, bins_of, bootstrap_draws, padded_inputs, patterns_by_label
+from aidlens.ml.trees import TOP_BIN, Forests, bins_of, bootstrap_draws, padded_inputs, patterns_by_label, random_words
 from aidlens.workspace import materialize
 
 PROBABILITY_DECIMALS = 4
@@ -58,16 +59,19 @@ def grow_forests(
     inputs = padded_inputs(indexes_by_label)
     if inputs.size * settings.trees * 2 ** (settings.max_depth + 1) > CELL_LIMIT:
         raise ValueError(f"{settings} for {inputs.shape} labels and features could exceed the memory of a task")
-    seeds = {f"{kind}_seed": F.xxhash64(F.lit(f"{kind}:{settings.seed}"), "label", "pattern") for kind in _CLASSES}
-    counts = _count_patterns(examples, list(indexes_by_label), inputs)
-    patterns = materialize(counts.withColumns(seeds).sortWithinPartitions("label"))
+    labels = list(indexes_by_label)
+    patterns = materialize(_with_seeds(_count_patterns(examples, labels, inputs), labels, settings.seed))
 
     forests = _roots(patterns, inputs, settings.trees)
-    for depth in range(settings.max_depth):
-        tried = _features_to_try(forests, depth, settings)
+    label_seeds = np.array([zlib.crc32(f"{label}:{settings.seed}".encode()) for label in labels])
+    node_seeds = random_words(label_seeds, settings.trees).ravel()
+    for depth in range(1, settings.max_depth + 1):
+        tried = _features_to_try(forests, node_seeds + depth, settings)
         if tried.any():
-            splits = _best_cuts(_sum_above_cuts(patterns, forests, tried)).toArrow().sort_by("leaf")
-            forests = forests.split(*(column.to_numpy() for column in splits.columns))
+            best = _best_cuts(_sum_above_cuts(patterns, forests, tried)).toArrow().sort_by("leaf")
+            leaves, *cuts = (column.to_numpy() for column in best.columns)
+            forests = forests.split(leaves, *cuts)
+            node_seeds = np.append(node_seeds, random_words(node_seeds[leaves], 2))
     return forests
 
 
@@ -97,9 +101,16 @@ def _count_patterns(examples: DataFrame, labels: Sequence[str], inputs: np.ndarr
         .mapInArrow(by_label, "label long, pattern binary, flag int")
         .groupBy("label", "pattern")
         .agg(F.expr("sum(flag) as positive"), F.expr("sum(1 - flag) as negative"))
+        .sortWithinPartitions("label")
     )
 
 
+def _with_seeds(patterns: DataFrame, labels: Sequence[str], seed: int) -> DataFrame:
+    """Seed each pattern's draws by its label's name and its bins, without the padding that other labels cause."""
+    identity = [F.get(label_array(labels), F.col("label").cast("int")), F.rtrim(F.hex("pattern"), F.lit("0"))]
+    return patterns.withColumns({f"{kind}_seed": F.xxhash64(F.lit(f"{kind}:{seed}"), *identity) for kind in _CLASSES})
+
+
 def _roots(patterns: DataFrame, inputs: np.ndarray, per_label: int) -> Forests:
     """Trees of a single leaf, which holds the tree's whole sample."""
     roots = np.arange(len(inputs) * per_label)
@@ -119,13 +130,12 @@ def _roots(patterns: DataFrame, inputs: np.ndarray, per_label: int) -> Forests:
     return Forests(inputs, per_label, np.zeros_like(roots), np.full_like(roots, TOP_BIN), roots, rows, positives)
 
 
-def _features_to_try(forests: Forests, depth: int, settings: ForestSettings) -> np.ndarray:
+def _features_to_try(forests: Forests, seeds: np.ndarray, settings: ForestSettings) -> np.ndarray:
     """By node, a fresh choice of features for every leaf that is mixed and large enough to split."""
     is_mixed = (0 < forests.positives) & (forests.positives < forests.rows)
     is_open = (forests.cuts == TOP_BIN) & is_mixed & (forests.rows >= settings.min_split)
-    random = np.random.default_rng([settings.seed % 2**64, depth])
     tried = np.zeros((len(is_open), forests.inputs.shape[1]), bool)
-    tried[is_open] = random.random(tried[is_open].shape, np.float32) < settings.feature_share
+    tried[is_open] = random_words(seeds[is_open], tried.shape[1]) / 2**64 <= settings.feature_share
     return tried
 
 

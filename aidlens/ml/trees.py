@@ -105,6 +105,14 @@ def bins_of(patterns: pa.Array, inputs: np.ndarray) -> np.ndarray:
     return np.frombuffer(joined, np.uint8).reshape(len(patterns), inputs.shape[1])
 
 
+def random_words(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each seed, a row of the first ``count`` 64-bit outputs of SplitMix64."""
+    state = seeds.astype(np.uint64)[:, None] + np.arange(1, count + 1, dtype=np.uint64) * _SPLITMIX[0]
+    state = (state ^ (state >> 30)) * _SPLITMIX[1]
+    state = (state ^ (state >> 27)) * _SPLITMIX[2]
+    return state ^ (state >> 31)
+
+
 def bootstrap_draws(counts: np.ndarray, seeds: np.ndarray, trees: int) -> np.ndarray:
     """By group of equal rows and tree, how often the tree's sample draws from the group.
 
@@ -112,11 +120,8 @@ def bootstrap_draws(counts: np.ndarray, seeds: np.ndarray, trees: int) -> np.nda
     Cornish-Fisher correction, which is within 0.01 of the distribution function even for a single row.
     """
     filled = counts > 0
-    state = seeds[filled, None].astype(np.uint64) + np.arange(1, trees + 1, dtype=np.uint64) * _SPLITMIX[0]
-    state = (state ^ (state >> 30)) * _SPLITMIX[1]
-    state = (state ^ (state >> 27)) * _SPLITMIX[2]
-    halves = (state ^ (state >> 31)).view(np.uint32) / 2**32
-    normal = np.sqrt(-2 * np.log(1 - halves[:, ::2])) * np.cos(2 * np.pi * halves[:, 1::2])
+    uniform = random_words(seeds[filled], trees).view(np.uint32) / 2**32
+    normal = np.sqrt(-2 * np.log(1 - uniform[:, ::2])) * np.cos(2 * np.pi * uniform[:, 1::2])
     mean = counts[filled, None]
     draws = np.zeros((len(counts), trees))
     draws[filled] = np.rint((np.maximum(normal + 3 * np.sqrt(mean), 0) ** 2 - 3 * mean - 1) / 6).clip(0)

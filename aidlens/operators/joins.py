@@ -1,63 +1,67 @@
 """Joins that stay even when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That rules
-out the commonest join here, between a table and an aggregate of it on the same key.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
+after the join wants its partitioning. That rules out the commonest join here, between a table and an
+aggregate of it on the same key.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
-from aidlens.operators.partitioning import shuffle_partitions
 from aidlens.sources.inputs import small_table
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
-_BUCKETS_PER_PARTITION = 8
+# A salt takes a quarter of one task's fair share of rows, since several salts may hash to the same task.
+_SALT_SHARE = 0.25
+_BUCKETS_PER_PARTITION = 32
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """Broadcast ``lookup`` if it measures small enough; otherwise salt the hot keys of ``rows``.
 
     Measuring reads ``lookup`` once more, so materialize it first if it is costly to compute.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, key_counts)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within the limit. Never, if the session forbids broadcasts."""
-    if not broadcasts_allowed(table.sparkSession):
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     size = table.agg(F.sum(sum(map(_width, table.schema), F.lit(16)))).first()[0]
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def broadcasts_allowed(spark: SparkSession) -> bool:
-    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join in which no key of ``rows`` gives one task more than about a fair share.
 
     Rows are first counted by hash bucket of their key, a small result whatever the number of keys.
     The rows of an oversized bucket are dealt over as many salts as it needs, and only that
-    bucket's lookup rows are repeated for each salt.
+    bucket's lookup rows are repeated for each salt. ``key_counts``, a table of the keys and about
+    how many ``rows`` they have, is counted instead where that is cheaper.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A salted join must be one of {_JOIN_TYPES}, not {how!r}")
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), partitions * _BUCKETS_PER_PARTITION)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_share = sum(sizes.values()) / partitions
+    counts = rows.select(*keys, F.lit(1).alias("rows")) if key_counts is None else key_counts
+    sizes = dict(counts.groupBy(bucket).sum("rows").collect())
+    rows_per_salt = _SALT_SHARE * sum(sizes.values()) / partitions
     hot_buckets = small_table(
         rows.sparkSession,
-        [(number, math.ceil(4 * size / fair_share)) for number, size in sizes.items() if size > fair_share / 2],
+        [(number, math.ceil(size / rows_per_salt)) for number, size in sizes.items() if size > rows_per_salt],
         "_bucket long, _salts int",
     )
 

@@ -33,18 +33,19 @@ def label_versions(categories: DataFrame, labels: Sequence[str] = LABELS) -> Dat
 
 
 def attach_labels(messages: DataFrame, versions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
-    """Pair each message with each of its id's :func:`label_versions`, as one integer column per label."""
-    return messages.join(versions, "id").select("id", *TEXT_COLUMNS, *digit_columns("digits", labels))
+    """Pair each distinct message with its id's materialized :func:`label_versions`, as a column per label."""
+    ids = messages.selectExpr("id", "1 as rows")
+    paired = balanced_join(without_markers(messages).distinct(), versions, ["id"], key_counts=ids)
+    return paired.select("id", *TEXT_COLUMNS, *digit_columns("digits", labels))
 
 
 def clean_messages(messages: DataFrame, categories: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """The clean message table: every distinct pairing of a message with a well-formed annotation.
 
     Copies are merged on each side before the join, so they never multiply and the result needs no
-    second pass. Both sides then come straight from a shuffle on ``id``, which lets adaptive
-    execution split an id that has very many different rows.
+    second pass.
     """
-    return attach_labels(without_markers(messages).distinct(), label_versions(categories, labels), labels)
+    return attach_labels(messages, materialize(label_versions(categories, labels)), labels)
 
 
 def malformed_categories(categories: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:

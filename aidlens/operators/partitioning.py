@@ -14,13 +14,13 @@ _ROW_NUMBER_BITS = 33
 _COPIES_PER_TASK = 100_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a part of a table read from few files, ahead of work that is heavy per row."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(table.sparkSession)
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
@@ -67,5 +67,5 @@ def with_copy_number(rows: DataFrame, name: str) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     chunks = counted.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {_COPIES_PER_TASK}L))"))
     numbers = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK}, _copies) - 1))")
-    dealt = chunks.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
+    dealt = chunks.repartition(core_count(rows.sparkSession), *rows.columns, "_first")
     return dealt.select(*rows.columns, numbers.alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aidlens.functions.values import day_spellings, parse_day, per_million, sum_or_zero
 from aidlens.operators.joins import balanced_join
-from aidlens.operators.partitioning import shuffle_partitions
+from aidlens.operators.partitioning import core_count
 from aidlens.workspace import materialize
 
 HOME_COUNTRY = "United States"
@@ -100,7 +100,7 @@ def county_outcomes(
     both_days = snapshots(reports.select(COUNTY, "report_date", "cases", "deaths"), [day - growth_days, day], counties)
     rates = materialize(with_rates(both_days).select(COUNTY, "first_date", "days_since", "case1m", "death1m"))
     is_later = F.col("days_since") == day
-    later = rates.where(is_later).repartition(shuffle_partitions(reports.sparkSession))
+    later = rates.where(is_later).repartition(core_count(reports.sparkSession))
     earlier = rates.where(~is_later).selectExpr(COUNTY, "case1m as case_before", "death1m as death_before")
     return balanced_join(later, earlier, [COUNTY]).selectExpr(
         COUNTY, "first_date", "case1m", "death1m", "case1m - case_before as case14", "death1m - death_before as death14"

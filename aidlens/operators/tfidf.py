@@ -40,15 +40,25 @@ def distinct_terms(documents: DataFrame, terms: Column) -> DataFrame:
     return document_frequencies(documents, terms).select("term")
 
 
+def bags_of_terms(documents: DataFrame, key: Sequence[str], terms: Column) -> DataFrame:
+    """Each document's distinct terms with their ``term_count``.
+
+    Counts are the run lengths in the document's sorted terms, so they are ready before any shuffle.
+    """
+    run_ends = "array_remove(transform(terms, (term, place) -> if(term <=> get(terms, place + 1), 0, place + 1)), 0)"
+    runs = documents.select(*key, F.sort_array(terms).alias("terms")).withColumn("ends", F.expr(run_ends))
+    # Without `outer`, Spark would first filter out empty documents, and tokenize them all again to do so.
+    return (
+        runs.select("*", F.posexplode_outer("ends").alias("run", "last"))
+        .where("last is not null")
+        .selectExpr(*key, "get(terms, last - 1) as term", "last - coalesce(get(ends, run - 1), 0L) as term_count")
+    )
+
+
 def term_frequencies(documents: DataFrame, terms: Column) -> DataFrame:
     """Per term, the documents that hold it (``doc_count``) and its occurrences (``total_count``)."""
-    listed = documents.select(terms.alias("every")).withColumn("once", F.array_distinct("every"))
-    # Listing a document's distinct terms ahead of all its terms yields both counts without a document key.
-    both_lists = F.posexplode(F.concat("once", "every")).alias("place", "term")
-    entries = listed.select(F.size("once").alias("once"), both_lists)
-    return entries.groupBy("term").agg(
-        F.expr("count_if(place < once) as doc_count"), F.expr("count_if(place >= once) as total_count")
-    )
+    by_term = bags_of_terms(documents, [], terms).groupBy("term")
+    return by_term.agg(F.count("*").alias("doc_count"), F.sum("term_count").alias("total_count"))
 
 
 def document_frequencies(documents: DataFrame, terms: Column) -> DataFrame:
@@ -73,20 +83,26 @@ def fit_vocabulary(documents: DataFrame, terms: Column) -> DataFrame:
 
 
 def count_terms(documents: DataFrame, key: Sequence[str], terms: Column, vocabulary: DataFrame) -> DataFrame:
-    """Each document's known terms with their ``term_count`` and the vocabulary's other columns.
-
-    Common words are the hot keys of this join. The result is partitioned by document, so further
-    work per document needs no shuffle. Pass a materialized vocabulary.
-    """
-    occurrences = balanced_join(documents.select(*key, F.explode(terms).alias("term")), vocabulary, ["term"])
-    return occurrences.repartition(*key).groupBy(*occurrences.columns).agg(F.count("*").alias("term_count"))
+    """The :func:`bags_of_terms` that a materialized vocabulary knows, with its other columns."""
+    return balanced_join(bags_of_terms(documents, key, terms), vocabulary, ["term"])
 
 
 def weigh_terms(documents: DataFrame, key: Sequence[str], terms: Column, vocabulary: DataFrame) -> DataFrame:
     """:func:`count_terms` plus ``weight``: count times ``idf``, scaled to unit length per document."""
+    return _at_unit_length(count_terms(documents, key, terms, vocabulary), key)
+
+
+def fit_and_weigh(documents: DataFrame, key: Sequence[str], terms: Column) -> DataFrame:
+    """:func:`weigh_terms` by the documents' own vocabulary, which already tells which terms are hot keys."""
+    vocabulary = materialize(fit_idf(documents, terms))
+    bags, frequencies = bags_of_terms(documents, key, terms), vocabulary.selectExpr("term", "doc_count as rows")
+    return _at_unit_length(balanced_join(bags, vocabulary.drop("doc_count"), ["term"], key_counts=frequencies), key)
+
+
+def _at_unit_length(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     product = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*key)))
-    return count_terms(documents, key, terms, vocabulary).withColumn("weight", product / length).drop("idf")
+    return counts.withColumn("weight", product / length).drop("idf")
 
 
 def vocabulary_coverage(documents: DataFrame, key: Sequence[str], terms: Column, vocabulary: DataFrame) -> DataFrame:
@@ -103,7 +119,7 @@ def distinctive_terms(documents: DataFrame, terms: Column, count: int) -> DataFr
     """
     total, sizes = documents.count(), dict(count_positives(documents).collect())
     labels = list(sizes)
-    weights = weigh_terms(documents, ["doc"], terms, fit_vocabulary(documents, terms))
+    weights = fit_and_weigh(documents, ["doc"], terms)
     flagged = weights.join(documents.select("doc", label_flags("topics", labels).alias("flags")).hint("merge"), "doc")
     sums = flagged.groupBy("term").agg(
         F.sum("weight").alias("overall"),

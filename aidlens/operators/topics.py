@@ -1,5 +1,7 @@
 """Counting the labels of the clean message table, and preparing it for learning."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -99,32 +101,21 @@ def total_labels(clean: DataFrame) -> DataFrame:
 
 
 def correlate_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """For every two labels, how often they share a row's ``topics``, and Pearson's coefficient of the two.
-
-    Equal label sets are counted together first. What is collected is one count per label pair.
-    """
-    # A mark on every row pairs with each label to give its total, and with itself to give the row count.
-    every_row = "*"
-    label_sets = rows.groupBy(F.array_append("topics", every_row).alias("topics")).count()
-    together = (
-        label_sets.withColumn("a", F.explode("topics"))
-        .withColumn("b", F.explode("topics"))
-        .groupBy("a", "b")
-        .agg(F.sum("count"))
-    )
-    counts = {(a, b): count for a, b, count in together.collect()}
-
-    def both(a: str, b: str = every_row) -> int:
-        return counts.get((a, b), 0)
-
-    def correlation(a: str, b: str) -> float | None:
-        total = both(every_row)
-        spread = both(a) * (total - both(a)) * both(b) * (total - both(b))
-        return (total * both(a, b) - both(a) * both(b)) / spread**0.5 if spread else None
+    """For every two labels, how often they share a row's ``topics``, and Pearson's coefficient of the two."""
+    topics = materialize(rows.select("topics"))
+    total = topics.count()
+    flagged = topics.withColumn("flags", label_flags("topics", labels)).withColumn("label", F.explode("topics"))
+    together = defaultdict(int)
+    for a, counts in flagged.groupBy("label").agg(sums_by_label("flags", labels)).collect():
+        together.update(((a, b), count) for b, count in zip(labels, counts))
+
+    def figures(rows_a: int, rows_b: int, both: int) -> tuple:
+        spread = rows_a * (total - rows_a) * rows_b * (total - rows_b)
+        return rows_a, rows_b, both, (total * both - rows_a * rows_b) / math.sqrt(spread) if spread else None
 
     return small_table(
         rows.sparkSession,
-        [(a, b, both(a), both(b), both(a, b), correlation(a, b)) for a, b in combinations(labels, 2)],
+        [(a, b, *figures(together[a, a], together[b, b], together[a, b])) for a, b in combinations(labels, 2)],
         "label_a string, label_b string, rows_a long, rows_b long, rows_both long, correlation double",
     )
 

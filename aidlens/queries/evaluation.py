@@ -12,13 +12,10 @@ from aidlens.ml.tuning import FOLDS
 from aidlens.operators import metrics, statistics, topics
 from aidlens.plans.training import is_test_row
 from aidlens.queries.messages import CLEAN_CTES, clean_table
-from aidlens.workspace import materialize
 
 
 def _rows_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Stored first, so that the join is free to split a hot id and need not keep it together for the count.
-    ids = materialize(clean_table(spark, data_dir).where(topics.is_valid()).select("id"))
-    return ids.groupBy("id").agg(F.count("*").alias("row_count"))
+    return clean_table(spark, data_dir).where(topics.is_valid()).groupBy("id").agg(F.count("*").alias("row_count"))
 
 
 def _keyword_predictions(spark: SparkSession, data_dir: str) -> topics.TrainingSet:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from aidlens.functions.labels import SEPARATOR
 from aidlens.functions.values import MISSING_MARKERS
 from aidlens.operators import messages, topics
+from aidlens.operators.joins import balanced_join
+from aidlens.operators.partitioning import spread
 from aidlens.plans.message_etl import rejected_categories, store_clean_messages
 from aidlens.schemas import LABELS, MESSAGES
 from aidlens.sources.csv import read_csv, write_csv
@@ -73,7 +75,7 @@ FROM clean
 def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message row beside every annotation of its id, before any cleaning."""
     texts, categories = raw_tables(spark, data_dir)
-    return texts.join(categories, "id")
+    return balanced_join(spread(texts), categories, ["id"])
 
 
 JOIN_LABELS_SQL = "SELECT id, message, original, genre, categories FROM messages JOIN message_categories USING (id)"

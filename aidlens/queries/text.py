@@ -182,8 +182,7 @@ SELECT id AS request_id, term, term_count FROM request_counts SEMI JOIN corpus_i
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's TF-IDF weights, at unit length."""
     documents = with_row_key(_corpus(spark, data_dir), "doc")
-    weights = weighting.weigh_terms(documents, ["doc", "id"], _terms(), weighting.fit_vocabulary(documents, _terms()))
-    return weights.select("id", "term", "term_count", "weight")
+    return weighting.fit_and_weigh(documents, ["doc", "id"], _terms()).select("id", "term", "term_count", "weight")
 
 
 TFIDF_SQL = f"""

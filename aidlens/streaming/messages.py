@@ -39,10 +39,10 @@ def start_message_etl(
 
     def apply_batch(categories: DataFrame, batch_id: int) -> None:
         ids = materialize(categories.select("id").distinct())
-        messages = spark.read.schema(MESSAGES).parquet(messages_path)
-        arrived = clean_messages(balanced_join(messages, ids, ["id"], "left_semi"), categories, labels)
+        messages = _with_ids(spark.read.schema(MESSAGES).parquet(messages_path), ids)
+        arrived = clean_messages(messages, categories, labels)
         if table.exists():
-            arrived = arrived.subtract(balanced_join(table.read(), ids, ["id"], "left_semi"))
+            arrived = arrived.subtract(_with_ids(table.read(), ids))
         rejected.append(malformed_categories(categories, labels), f"batch {batch_id}")
         table.append(arrived, f"batch {batch_id}")
 
@@ -68,3 +68,9 @@ def start_corpus_overview(
     rows = thin_out_copies(without_markers(messages.read(spark, MESSAGES)))
     unseen_rows = rows.withColumn("digest", row_digest(rows.columns)).dropDuplicates(["digest"]).drop("digest")
     return start_batches(unseen_rows, messages, f"{table.path}/checkpoint", apply_batch)
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of these ids. Their range goes to the scan, which can then skip the files of other ids."""
+    lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+    return balanced_join(rows.where(F.col("id").between(lowest, highest)), ids, ["id"], "left_semi")

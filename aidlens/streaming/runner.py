@@ -1,5 +1,6 @@
 """What the streaming jobs share: a folder of arriving Parquet files in, stored tables out."""
 
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from aidlens.session import temporary_settings
 from aidlens.workspace import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -20,11 +24,15 @@ class Arrivals:
 
     With an ``interval`` such as ``"1 minute"`` a job keeps watching it. Without one, the job works
     through the files that are there and ends, to carry on from that point when it is next started.
+
+    A job that remembers rows spreads them over ``state_partitions``, by default the session's
+    shuffle partitions. The number is fixed at the job's first start.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
@@ -62,11 +70,9 @@ def start_batches(
 
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
     # State that remembers every key must not live on the heap. A query copies the settings as it starts.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    if arrivals.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(arrivals.state_partitions)
+    with _starting, temporary_settings(spark, settings):
         return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -4,10 +4,10 @@ import pytest
 
 from aidlens.queries.models import published_model
 from aidlens.schemas import INPUT_TABLES
-from aidlens.session import build_session
+from aidlens.session import build_session, temporary_settings
 from aidlens.sources.store import StoredFolder
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +53,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every join take the path it would take on large tables."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -11,8 +11,9 @@ from aidlens.ml.features import fit_term_features
 from aidlens.ml.logistic import logistic_probabilities
 from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
 from aidlens.operators.lemmas import Lemmatizer
+from aidlens.session import temporary_settings
 from aidlens.sources.inputs import read_input, small_table
-from tests.support import assert_rows, physical_plan, settings
+from tests.support import assert_rows, physical_plan
 
 QUICK = {"numTrees": 5, "maxDepth": 2, "featureShare": 1.0}
 
@@ -54,7 +55,7 @@ def test_a_small_vocabulary_scores_without_a_shuffle_and_a_large_one_alike(spark
         return load_model(spark, odd_model_path).transform(read_input(spark, odd_dir, "messages"))
 
     in_place = scored()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert sorted(map(str, scored().collect())) == sorted(map(str, in_place.collect()))
     assert "Exchange" not in physical_plan(in_place)
 
@@ -63,7 +64,7 @@ def test_a_small_vocabulary_scores_without_a_shuffle_and_a_large_one_alike(spark
 def test_features_are_the_tfidf_weights_of_the_most_telling_terms(spark, broadcast_threshold):
     rows = [(["a", "b"], ["x"]), (["a", "b", "b", "rare"], ["x"]), (["a"], []), ([], [])]
     documents = small_table(spark, rows, "tokens array<string>, topics array<string>")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         features = fit_term_features(documents, ["x"], ngram_max=1, terms_per_label=1)
         weights = features.transform(documents).select(F.inline_outer("features"))
     assert features.chosen_terms == {"x": ["b"]}

@@ -27,5 +27,6 @@ def test_one_message_is_classified(odd_model_path, capsys):
 def test_a_stream_runs_to_the_end_of_its_files(spark, tmp_path):
     write_parquet(tmp_path / "inbox" / "0.parquet", "messages", [{"id": 1, "message": "Help", "genre": "news"}])
     categories = write_parquet(tmp_path / "labels.parquet", "message_categories", [{"id": 1, "categories": "a-0;b-1"}])
-    cli.main(["stream-overview", str(tmp_path / "inbox"), categories, str(tmp_path), "--labels", "a", "b"])
+    options = ["--labels", "a", "b", "--state-partitions", "2"]
+    cli.main(["stream-overview", str(tmp_path / "inbox"), categories, str(tmp_path), *options])
     assert_rows(overview_table(spark, str(tmp_path)).read(), [("news", "a", 1, 0), ("news", "b", 1, 1)])

@@ -3,7 +3,13 @@ from pyspark.sql import functions as F
 
 from aidlens.operators import joins
 from aidlens.operators.messages import clean_messages
-from tests.support import assert_rows, packed, physical_plan, rows_of, settings
+from aidlens.session import temporary_settings
+from tests.support import assert_rows, packed, physical_plan, rows_of
+
+
+def task_sizes(rows):
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
 @pytest.fixture
@@ -24,10 +30,8 @@ def test_salting_does_not_change_the_result(skewed, lookup, how):
     assert_rows(joins.salted_join(skewed, lookup, ["key"], how), rows_of(skewed.join(lookup, "key", how)))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, skewed, lookup):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = joins.salted_join(skewed, lookup, ["key"], "left_semi")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+def test_a_hot_key_is_spread_over_tasks(skewed, lookup):
+    sizes = task_sizes(joins.salted_join(skewed, lookup, ["key"], "left_semi"))
     assert max(sizes) < 0.3 * sum(sizes)
 
 
@@ -46,19 +50,10 @@ def test_joins_that_salting_would_falsify_are_refused(skewed, lookup):
         joins.salted_join(skewed, lookup, ["key"], "full")
 
 
-def test_adaptive_execution_can_split_a_hot_message_id(spark, no_broadcasts):
-    messages = spark.range(0, 9000, 1, 8).selectExpr(
-        "if(id % 3 = 0, 0, id) as id", "sha(string(id)) as message", "'' as original", "'news' as genre"
+def test_an_id_with_many_different_messages_is_spread_over_tasks(spark, no_broadcasts):
+    messages = spark.range(0, 8000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 0, id) as id", "string(id) as message", "'' as original", "'news' as genre"
     )
-    categories = spark.range(9000).withColumn("categories", F.lit(packed(related=1)))
-    scaled_down = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, scaled_down):
-        clean = clean_messages(messages, categories)
-        assert clean.toArrow().num_rows == 9000
-    assert "skew=true" in physical_plan(clean)
+    categories = spark.range(8000).withColumn("categories", F.lit(packed(related=1)))
+    sizes = task_sizes(clean_messages(messages, categories))
+    assert sum(sizes) == 8000 and max(sizes) < 0.3 * 8000

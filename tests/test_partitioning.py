@@ -2,13 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from aidlens.operators import partitioning
+from aidlens.session import temporary_settings
 from aidlens.sources.inputs import small_table
-from tests.support import assert_rows, physical_plan, settings
+from tests.support import assert_rows, physical_plan
 
 
 def test_positions_run_without_gaps_across_partitions(spark):
     rows = spark.range(1000).selectExpr("string(id * 7919 % 1000) as name")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = partitioning.with_position(rows, ["name"], "position", start=1)
     assert len(numbered.inputFiles()) > 1
     assert_rows(numbered, [(name, place) for place, name in enumerate(sorted(map(str, range(1000))), start=1)])

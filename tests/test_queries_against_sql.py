@@ -5,7 +5,8 @@ import inspect
 import pytest
 
 from aidlens.cli import QUERIES
-from tests.support import assert_matches_sql, physical_plan, run_queries, settings
+from aidlens.session import temporary_settings
+from tests.support import assert_matches_sql, physical_plan, run_queries
 
 SQL = {
     name: sql for name, query in QUERIES.items() if (sql := vars(inspect.getmodule(query)).get(f"{name.upper()}_SQL"))
@@ -20,7 +21,7 @@ SQL = {
 def run(spark, request):
     tables, broadcast_threshold = request.param
     data_dir = request.getfixturevalue(tables)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         return data_dir, run_queries(spark, {QUERIES[name]: data_dir for name in SQL})
 
 

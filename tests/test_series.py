@@ -7,9 +7,10 @@ from aidlens.functions.values import day_spellings, parse_day
 from aidlens.operators import measures, series
 from aidlens.queries import measures as measure_queries
 from aidlens.queries import series as series_queries
+from aidlens.session import temporary_settings
 from aidlens.sources.inputs import small_table
 from tests.odd_tables import UNREADABLE_DATES
-from tests.support import assert_rows, physical_plan, settings
+from tests.support import assert_rows, physical_plan
 
 
 def parsed(spark, texts):
@@ -73,7 +74,7 @@ def test_weighted_profiles_by_hand(spark):
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, small_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         snapshot = physical_plan(series_queries.snapshot_at_date(spark, small_dir))
         placed = physical_plan(measure_queries.measures_with_county(spark, small_dir))
     assert "In(report_date" in snapshot and "EqualTo(country_short_name,United States)" in snapshot

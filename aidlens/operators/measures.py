@@ -158,7 +158,7 @@ def _for_each_place(cities: DataFrame, figures_by_name: DataFrame) -> DataFrame:
 
 
 def _weighted_mean(weight: Column) -> Column:
-    return F.try_divide(F.sum(F.col("data_value") * weight), F.sum(weight))
+    return F.try_divide(F.sum(F.col("data_value") * weight), F.sum(weight.cast("double")))
 
 
 def _weight(condition: Column) -> Column:

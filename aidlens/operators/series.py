@@ -20,6 +20,7 @@ HOME_COUNTRY = "United States"
 OUTCOME_DAY = 100
 GROWTH_DAYS = 14
 COUNTY = "county_fips"
+COUNT_COLUMNS = (COUNTY, "report_date", "cases", "deaths")
 
 
 def domestic_rows(feed: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
@@ -63,16 +64,22 @@ def first_case_dates(reports: DataFrame) -> DataFrame:
     return reports.where("cases > 0").groupBy(COUNTY).agg(F.min("report_date").alias("first_date"))
 
 
-def align_on_first_case(reports: DataFrame, first_dates: DataFrame | None = None) -> DataFrame:
-    """Add ``first_date`` and ``days_since`` to the reports of every county that has had a case."""
-    first_dates = materialize(first_case_dates(reports)) if first_dates is None else first_dates
-    aligned = balanced_join(reports, first_dates, [COUNTY])
+def align_on_first_case(reports: DataFrame, first_dates: DataFrame) -> DataFrame:
+    """The counts of every report of a county in the materialized ``first_dates``, with the ``days_since`` then."""
+    aligned = balanced_join(reports.select(*COUNT_COLUMNS), first_dates, [COUNTY])
     return aligned.withColumn("days_since", F.datediff("report_date", "first_date"))
 
 
-def snapshots(reports: DataFrame, offsets: Sequence[int], first_dates: DataFrame | None = None) -> DataFrame:
-    """The reports dated exactly so many days after the first case. No nearby day stands in."""
-    return align_on_first_case(reports, first_dates).where(F.col("days_since").isin(*offsets))
+def snapshots(reports: DataFrame, first_dates: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """The aligned reports dated exactly so many days after the first case. No nearby day stands in.
+
+    Calendar days that are a snapshot day for no county are filtered out before the join.
+    """
+    first_days = first_dates.select(F.unix_date("first_date")).distinct().collect()
+    days = sorted({first_day + offset for (first_day,) in first_days for offset in offsets})
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days)
+    candidates = reports.where(f"report_date in ({listed})" if days else "false")
+    return align_on_first_case(candidates, first_dates).where(F.col("days_since").isin(*offsets))
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
@@ -94,10 +101,11 @@ def county_outcomes(
 
     A county needs a population and a report on both days. Each of its reports for the later day is
     set against each for the earlier one, so the later ones are dealt evenly over tasks first.
+    Given ``first_dates``, only its counties are computed.
     """
     first_dates = first_case_dates(reports) if first_dates is None else first_dates
     counties = materialize(first_dates.join(populations.select(COUNTY, "population"), COUNTY))
-    both_days = snapshots(reports.select(COUNTY, "report_date", "cases", "deaths"), [day - growth_days, day], counties)
+    both_days = snapshots(reports, counties, [day - growth_days, day])
     rates = materialize(with_rates(both_days).select(COUNTY, "first_date", "days_since", "case1m", "death1m"))
     is_later = F.col("days_since") == day
     later = rates.where(is_later).repartition(core_count(reports.sparkSession))

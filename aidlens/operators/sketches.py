@@ -1,56 +1,66 @@
-"""Estimates from sketches of fixed size, for questions whose exact answer takes a large shuffle."""
+"""Estimates from summaries of fixed size, for questions whose exact answer takes a large shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.values import is_finite
-from aidlens.sources.inputs import small_table
+from aidlens.functions.values import is_finite, sum_or_zero
+from aidlens.workspace import materialize
 
-# 2^16 registers: a standard error of 0.4%, in 64 kB per sketch.
-_HLL_PRECISION = 16
+# 2^15 registers give a standard error of 0.6%.
+_HLL_PRECISION = 15
+
+# The tasks' sketches are first merged in so many groups, so that no one task receives them all.
+_MERGE_GROUPS = 512
 
 
 def estimate_vocabulary_sizes(grams: DataFrame, ngram_max: int) -> DataFrame:
     """From ``(gram_size, term)`` rows, each n-gram range's exact ``occurrences`` and estimated ``distinct_terms``."""
-    sizes = range(1, ngram_max + 1)
-    of_size = [F.when(F.col("gram_size") == size, F.col("term")) for size in sizes]
-    totals = grams.agg(
-        F.array(*[F.count(term) for term in of_size]).alias("occurrences"),
-        F.array(*[F.hll_sketch_estimate(F.hll_sketch_agg(term, _HLL_PRECISION)) for term in of_size]).alias("terms"),
+    partial = grams.groupBy("gram_size", F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("occurrences"), F.hll_sketch_agg("term", _HLL_PRECISION).alias("sketch")
     )
 
-    # N-grams of different sizes never coincide, so the figures of a range are sums over its sizes.
-    def over_range(figures: str) -> Column:
-        return F.expr(f"aggregate(slice({figures}, 1, ngram_max), 0L, (total, figure) -> total + figure)")
+    def of_range(size: int) -> Column:
+        in_range = F.col("gram_size") <= size
+        return F.struct(
+            F.lit(size).alias("ngram_max"),
+            sum_or_zero(F.when(in_range, F.col("occurrences"))).alias("occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.when(in_range, F.col("sketch")))).alias("distinct_terms"),
+        )
 
-    return totals.withColumn("ngram_max", F.explode(F.lit(list(sizes)))).select(
-        "ngram_max", over_range("occurrences").alias("occurrences"), over_range("terms").alias("distinct_terms")
-    )
+    return partial.agg(F.array(*map(of_range, range(1, ngram_max + 1))).alias("ranges")).select(F.inline("ranges"))
 
 
 def frequent_terms(documents: DataFrame, terms: Column, share: float) -> DataFrame:
-    """The terms that make up at least ``share`` of all occurrences.
+    """Every term that makes up at least ``share`` of all occurrences, and none below three quarters of that.
 
-    A heavy-hitter sketch names at most ``2 / share`` candidates, every qualifying term among them.
-    A second pass counts only those, so the vocabulary is never shuffled.
+    Each batch of documents passes on only its terms above a quarter of the share, so at most
+    ``4 / share`` of them. What it withholds of any term is at most that part of the batch, which
+    bounds the error of every ``estimated_count`` without shuffling the vocabulary.
     """
-    spark = documents.sparkSession
-    occurrences = documents.select(F.explode(terms).alias("term"))
-    named = occurrences.freqItems(["term"], share / 2).first()[0]
-    candidates = small_table(spark, [(term, term) for term in named], "term string, candidate string")
-    counts = dict(occurrences.join(F.broadcast(candidates), "term", "left").groupBy("candidate").count().collect())
-    total = sum(counts.values())
-    return small_table(
-        spark,
-        [(term, count, total) for term, count in counts.items() if term is not None and count / total >= share],
-        "term string, estimated_count long, total_terms long",
-    )
+    error = share / 4
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            occurrences = batch["terms"].flatten()
+            counted, counts = occurrences.value_counts().flatten()
+            tally = pa.record_batch({"term": counted, "count": counts})
+            yield tally.filter(pc.greater(counts, error * len(occurrences)))
+            # The null term carries the batch's total.
+            yield pa.record_batch({"term": [None], "count": [len(occurrences)]}, schema=tally.schema)
+
+    summaries = documents.select(terms.alias("terms")).mapInArrow(summarize, "term string, count long")
+    sums = materialize(summaries.groupBy("term").agg(F.sum("count").alias("estimated_count")))
+    total = sums.where("term is null").agg(sum_or_zero("estimated_count")).first()[0]
+    frequent = sums.where(F.col("term").isNotNull() & (F.col("estimated_count") >= (share - error) * total))
+    return frequent.withColumn("total_terms", F.lit(total).cast("long"))
 
 
 def estimate_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int = 10_000
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int = 1000
 ) -> DataFrame:
     """Per group and percent, a finite value whose rank is off by at most ``1 / accuracy`` of the group."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)

@@ -14,7 +14,7 @@ from aidlens.operators.messages import TEXT_COLUMNS
 from aidlens.sources.inputs import small_table
 from aidlens.workspace import materialize
 
-# Annotators give `related` this digit when they cannot judge a message at all.
+# `related` should be 0 or 1. An annotation that gives it this digit cannot be learned from.
 RELEVANCE_LABEL = "related"
 INVALID_DIGIT = 2
 

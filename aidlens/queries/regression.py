@@ -60,7 +60,7 @@ def ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def significant_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that are significant at the 5% level, judged before any rounding."""
+    """The terms that are significant at the 5% level, by their unrounded p-values."""
     significant = _coefficients(spark, data_dir).where(F.col("p_value") < regression.SIGNIFICANCE)
     return _rounded(significant.select("term", "coefficient", "t_value", "p_value"))
 

@@ -8,6 +8,7 @@ from aidlens.operators import series
 from aidlens.operators.joins import balanced_join
 from aidlens.operators.series import COUNTY, GROWTH_DAYS, OUTCOME_DAY
 from aidlens.sources.inputs import read_input
+from aidlens.workspace import materialize
 
 SNAPSHOT_DATE = date(2020, 6, 1)
 
@@ -71,7 +72,7 @@ SELECT county_fips, min(report_date) AS first_date FROM ({COUNTY_REPORTS_SQL}) W
 
 def days_since_first_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with the days since its county's first case."""
-    aligned = series.align_on_first_case(_reports(spark, data_dir).select(COUNTY, "report_date", "cases", "deaths"))
+    aligned = series.align_on_first_case(_reports(spark, data_dir), materialize(first_event_date(spark, data_dir)))
     return aligned.select(COUNTY, "report_date", "first_date", "days_since", "cases", "deaths")
 
 
@@ -83,8 +84,8 @@ FROM ({COUNTY_REPORTS_SQL}) JOIN ({FIRST_EVENT_DATE_SQL}) USING (county_fips)
 
 def snapshot_at_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's counts exactly 86 and 100 days after its first case."""
-    reports = _reports(spark, data_dir).select(COUNTY, "report_date", "cases", "deaths")
-    both_days = series.snapshots(reports, [OUTCOME_DAY - GROWTH_DAYS, OUTCOME_DAY])
+    first_dates = materialize(first_event_date(spark, data_dir))
+    both_days = series.snapshots(_reports(spark, data_dir), first_dates, [OUTCOME_DAY - GROWTH_DAYS, OUTCOME_DAY])
     return both_days.select(COUNTY, "first_date", "days_since", "cases", "deaths")
 
 
@@ -95,7 +96,7 @@ SELECT * EXCLUDE (report_date) FROM ({DAYS_SINCE_FIRST_CASE_SQL}) WHERE days_sin
 
 def per_capita_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report as cases and deaths per million residents."""
-    reports = _reports(spark, data_dir).select(COUNTY, "report_date", "cases", "deaths")
+    reports = _reports(spark, data_dir).select(*series.COUNT_COLUMNS)
     counted = balanced_join(reports, county_population(spark, data_dir).drop("city_rows"), [COUNTY])
     return series.with_rates(counted).drop("cases", "deaths")
 

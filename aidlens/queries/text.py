@@ -313,17 +313,10 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that each make up a thousandth or more of the corpus."""
+    """The terms that each make up about a thousandth or more of the corpus."""
     return sketches.frequent_terms(_corpus(spark, data_dir), _terms(), FREQUENT_SHARE)
 
 
-APPROX_FREQUENT_TERMS_SQL = f"""
-WITH {CORPUS_CTES}
-SELECT term, count(*) AS estimated_count, sum(count(*)) OVER ()::BIGINT AS total_terms
-FROM corpus_terms GROUP BY term QUALIFY estimated_count / total_terms >= {FREQUENT_SHARE}
-"""
-
-
 QUERIES = (
     tokenize_normalized,
     tokenize_keep_punct,

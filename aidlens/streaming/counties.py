@@ -1,7 +1,5 @@
 """Keeping each county's day-100 outcomes current as daily reports arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,8 @@ from aidlens.sources.store import StoredTable
 from aidlens.streaming.runner import Arrivals, start_batches
 from aidlens.workspace import materialize
 
-_SNAPSHOT_DAYS = (OUTCOME_DAY - GROWTH_DAYS, OUTCOME_DAY)
+# Only a report of the first case or of a snapshot day can change a county's outcomes.
+_DECISIVE_DAYS = (0, OUTCOME_DAY - GROWTH_DAYS, OUTCOME_DAY)
 
 
 def county_outcome_table(spark: SparkSession, target: str) -> StoredTable:
@@ -35,25 +34,19 @@ def start_county_outcomes(spark: SparkSession, feed: Arrivals, cities_path: str,
     populations = materialize(series.county_populations(spark.read.schema(CITIES).parquet(cities_path)))
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        reports = series.county_reports(rows).select(COUNTY, "report_date", "cases", "deaths")
+        reports = series.county_reports(rows).select(*series.COUNT_COLUMNS)
         unreadable_reports(spark, target).append(series.unreadable_rows(rows), f"batch {batch_id}")
-        # Files sorted by day let the filter on days below skip most of the history.
+        # Files sorted by day let the search for snapshot days skip most of the history.
         history.append(reports.sortWithinPartitions("report_date"), f"batch {batch_id}")
 
         reported = series.first_case_dates(reports)
         known = first_dates.read_like(reported).unionByName(reported)
         first_dates.replace(known.groupBy(COUNTY).agg(F.min("first_date").alias("first_date")))
 
-        decisive = series.snapshots(reports, [0, *_SNAPSHOT_DAYS], first_dates.read())
+        decisive = series.snapshots(reports, first_dates.read(), _DECISIVE_DAYS)
         changed = materialize(decisive.select(COUNTY, "first_date").distinct())
-        fresh = series.county_outcomes(_on_snapshot_days(history.read(), changed), populations, changed)
+        fresh = series.county_outcomes(history.read(), populations, changed)
         unchanged = outcomes.read_like(fresh).join(changed, COUNTY, "left_anti")
         outcomes.replace(unchanged.unionByName(fresh))
 
     return start_batches(feed.read(spark, CASE_REPORTS), feed, f"{outcomes.path}/checkpoint", apply_batch)
-
-
-def _on_snapshot_days(reports: DataFrame, counties: DataFrame) -> DataFrame:
-    first_days = [day for (day,) in counties.select("first_date").distinct().collect()]
-    days = {day + timedelta(offset) for day in first_days for offset in _SNAPSHOT_DAYS}
-    return reports.where(F.col("report_date").isin(sorted(days)))

@@ -56,6 +56,7 @@ def start_corpus_overview(
     """As messages arrive, keep their counts by genre and topic current in ``<target>/overview``.
 
     The stream's state holds a digest of each message, not its text, so that repeats add nothing.
+    The annotations are read once, when the job starts.
     """
     table = overview_table(spark, target)
     versions = materialize(label_versions(spark.read.schema(MESSAGE_CATEGORIES).parquet(categories_path), labels))

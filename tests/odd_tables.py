@@ -173,6 +173,8 @@ def _case_reports(random: Random) -> list[dict]:
     for text in UNREADABLE_DATES:
         add(3, text, 10**6)
     add(60, "pending", 1)
+    add(61, "0001-01-01", 1)
+    add(62, "12/31/9999", 1)
     for number in range(170):
         cases, deaths = random.choice([None, 1, 2]), random.choice([None, 1])
         add(99999, date(2020, 6, 1), cases, deaths, data_source_name=f"Office {number % 4}")

@@ -13,6 +13,7 @@ from aidlens.functions.values import checked_names
 from aidlens.operators import sketches, tfidf
 from aidlens.operators.lemmas import Lemmatizer, Tokenizer
 from aidlens.queries import measures, text
+from aidlens.session import temporary_settings
 from aidlens.sources.inputs import small_table
 from tests.support import assert_rows, physical_plan, rows_of, run_sql
 
@@ -117,11 +118,24 @@ def test_vocabulary_sizes_are_close(spark, request, tables):
         assert rows_of(run_sql(exact, data_dir)) == [(occurrences, pytest.approx(distinct_terms, rel=0.02))]
 
 
-def test_a_frequent_term_is_found_among_far_more_rare_ones_than_the_sketch_holds(spark):
+def test_a_frequent_term_is_found_among_far_more_rare_ones_than_a_summary_holds(spark):
     documents = spark.range(0, 20_000, 1, 4).selectExpr("array(if(id % 50 = 49, 'often', string(id))) as terms")
     assert_rows(sketches.frequent_terms(documents, F.col("terms"), 0.02), [("often", 400, 20_000)])
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+def test_frequent_terms_keep_their_error_bounds(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exact = Counter(dict(rows_of(run_sql(f"SELECT term, total_count FROM ({text.VOCABULARY_SQL})", data_dir))))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        reported = text.approx_frequent_terms(spark, data_dir).collect()
+    least = text.FREQUENT_SHARE * exact.total()
+    assert {row.term for row in reported} >= {term for term, count in exact.items() if count >= least}
+    for term, estimate, total in reported:
+        assert total == exact.total()
+        assert 0.75 * least <= estimate <= exact[term] <= estimate + 0.25 * least
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_quantile_estimates_have_about_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aidlens.plans.case_feed import ingest_case_feed, merge_delivery
+from aidlens.plans.export import export_table, preview_table
 from aidlens.plans.message_etl import run_message_etl
 from aidlens.plans.regional_etl import run_regional_etl
 from aidlens.plans.routing import run_routing
@@ -38,6 +39,8 @@ JOBS = {
     "stream-classify": start_classifying,
     "stream-volume": start_topic_volume,
     "stream-outcomes": start_county_outcomes,
+    "show": preview_table,
+    "export": export_table,
 }
 
 QUERIES = {
@@ -51,6 +54,7 @@ _OPTIONS = {
     "labels": {"nargs": "*", "help": "the packed labels in order; in batch jobs, give none to discover them"},
     "measures": {"nargs": "*", "help": "the measures that get a column; give none to take all"},
     "multi_line": {"action": argparse.BooleanOptionalAction, "help": "whether CSV values may hold line breaks"},
+    "kind": {"choices": ["parquet", "csv", "catalog"]},
     "target_recall": {"type": float},
     "max_delay": {"help": 'forget request ids after this long, as in "7 days"'},
     "params": {"type": json.loads, "help": 'classifier parameters, as in {"numTrees": 50}'},

@@ -2,6 +2,7 @@ import pytest
 
 from aidlens import cli
 from aidlens.queries.series import COUNTY_POPULATION_SQL
+from aidlens.sources.store import StoredTable
 from aidlens.streaming.messages import overview_table
 from tests.support import assert_matches_sql, assert_rows, write_parquet
 
@@ -18,6 +19,20 @@ def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), COUNTY_POPULATION_SQL, odd_dir)
 
 
+def test_a_stored_table_is_shown_and_exported(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path / "table"))
+    table.replace(spark.range(77, 78))
+    cli.main(["show", table.path])
+    assert "77" in capsys.readouterr().out
+
+    cli.main(["export", table.path, str(tmp_path / "parquet")])
+    cli.main(["export", table.path, str(tmp_path / "csv"), "--kind", "csv"])
+    cli.main(["export", table.path, "exported", "--kind", "catalog"])
+    assert_rows(spark.read.parquet(str(tmp_path / "parquet")), [(77,)])
+    assert_rows(spark.read.csv(str(tmp_path / "csv"), header=True), [("77",)])
+    assert_rows(spark.table("exported"), [(77,)])
+
+
 def test_one_message_is_classified(odd_model_path, capsys):
     cli.main(["classify", odd_model_path, "We need tents"])
     flagged = [line for line in capsys.readouterr().out.splitlines() if line.endswith(" 1|")]

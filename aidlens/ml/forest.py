@@ -38,6 +38,9 @@ CELL_LIMIT = 2**27
 # Tasks receive this module with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(trees)
 
+# Patterns are summed in slices with at most so many combinations of a pattern, a feature and a tree.
+_ENTRIES_AT_ONCE = 2**23
+
 _CLASSES = ("positive", "negative")
 
 
@@ -88,6 +91,7 @@ def forest_probabilities(forests: Forests, features: Column) -> Column:
 
 def _count_patterns(examples: DataFrame, labels: Sequence[str], inputs: np.ndarray) -> DataFrame:
     """Per label and pattern, the ``positive`` and ``negative`` examples."""
+    names = ["label", "pattern", "flag"]
 
     def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +99,6 @@ def _count_patterns(examples: DataFrame, labels: Sequence[str], inputs: np.ndarr
             for label, patterns in enumerate(patterns_by_label(batch["features"], inputs)):
                 yield pa.record_batch([np.full(len(batch), label), patterns, flags[:, label]], names)
 
-    names = ["label", "pattern", "flag"]
     return (
         examples.select("features", label_flags("topics", labels).alias("flags"))
         .mapInArrow(by_label, "label long, pattern binary, flag int")
@@ -141,12 +144,14 @@ def _features_to_try(forests: Forests, seeds: np.ndarray, settings: ForestSettin
 
 def _sum_above_cuts(patterns: DataFrame, forests: Forests, tried: np.ndarray) -> DataFrame:
     """The sampled ``rows`` and ``positives`` above each cut of each tried feature, beside the leaf's own."""
+    keys = ["leaf", "leaf_rows", "leaf_positives", "feature", "cut"]
+    step = max(_ENTRIES_AT_ONCE // (forests.trees * tried.shape[1]), 1)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each tried feature of a leaf has a histogram. All the untried ones share the first, which is dropped.
         histogram_of = tried.cumsum(dtype=np.int32) * tried.ravel()
         histograms = np.zeros((len(_CLASSES), (tried.sum() + 1) * TOP_BIN))
-        for batch in batches:
+        for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
             bins = bins_of(batch["pattern"], forests.inputs)
             row, feature = np.nonzero(bins)
             leaves = forests.leaves(batch["label"].to_numpy(), bins).take(row, axis=0)
@@ -162,7 +167,6 @@ def _sum_above_cuts(patterns: DataFrame, forests: Forests, tried: np.ndarray) ->
         columns = [leaf, forests.rows[leaf], forests.positives[leaf], feature, cut, *above[:, histogram, cut]]
         yield pa.record_batch(columns, [*keys, *_CLASSES])
 
-    keys = ["leaf", "leaf_rows", "leaf_positives", "feature", "cut"]
     return (
         patterns.mapInArrow(partial_sums, ", ".join(f"{name} long" for name in [*keys, *_CLASSES]))
         .groupBy(*keys)

@@ -18,6 +18,7 @@ from aidlens.plans.study import run_outcome_study
 from aidlens.plans.training import run_recall_tuning, run_training
 from aidlens.queries import evaluation, measures, messages, models, outcomes, regression, series, text
 from aidlens.session import build_session
+from aidlens.sources.store import StoredFolder, StoredTable
 from aidlens.streaming.counties import start_county_outcomes
 from aidlens.streaming.messages import start_corpus_overview, start_message_etl
 from aidlens.streaming.requests import start_classifying, start_topic_volume
@@ -54,6 +55,7 @@ _OPTIONS = {
     "labels": {"nargs": "*", "help": "the packed labels in order; in batch jobs, give none to discover them"},
     "measures": {"nargs": "*", "help": "the measures that get a column; give none to take all"},
     "multi_line": {"action": argparse.BooleanOptionalAction, "help": "whether CSV values may hold line breaks"},
+    "part": {"help": "such as coefficients in a study, or reports/averages in a model"},
     "kind": {"choices": ["parquet", "csv", "catalog"]},
     "target_recall": {"type": float},
     "max_delay": {"help": 'forget request ids after this long, as in "7 days"'},
@@ -76,6 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=60)
+    elif isinstance(result, StoredFolder):
+        print("Stored at", result.path if isinstance(result, StoredTable) else result.location())
 
 
 def _parser() -> argparse.ArgumentParser:

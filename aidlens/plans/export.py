@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlens.sources.csv import write_csv
-from aidlens.sources.store import StoredTable
+from aidlens.sources.store import StoredFolder, StoredTable
 
 
-def preview_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Show the current rows of a stored table."""
-    return StoredTable(spark, table_path).read()
+def preview_table(spark: SparkSession, path: str, part: str | None = None) -> DataFrame:
+    """Show the current rows of a stored table, or of one part of a study or model."""
+    if part is None:
+        return StoredTable(spark, path).read()
+    return spark.read.parquet(f"{StoredFolder(spark, path).location()}/{part}")
 
 
 def export_table(spark: SparkSession, table_path: str, destination: str, kind: str = "parquet") -> None:

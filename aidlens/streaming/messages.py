@@ -35,6 +35,7 @@ def start_message_etl(
     The table itself is the memory of what has been seen, so the job can take over from the batch
     job. Only the stored rows of the arriving ids are compared.
     """
+    _require_labels(labels)
     table, rejected = message_table(spark, target), rejected_categories(spark, target)
 
     def apply_batch(categories: DataFrame, batch_id: int) -> None:
@@ -58,6 +59,7 @@ def start_corpus_overview(
     The stream's state holds a digest of each message, not its text, so that repeats add nothing.
     The annotations are read once, when the job starts.
     """
+    _require_labels(labels)
     table = overview_table(spark, target)
     versions = materialize(label_versions(spark.read.schema(MESSAGE_CATEGORIES).parquet(categories_path), labels))
 
@@ -71,6 +73,11 @@ def start_corpus_overview(
     return start_batches(unseen_rows, messages, f"{table.path}/checkpoint", apply_batch)
 
 
+def _require_labels(labels: Sequence[str]) -> None:
+    if not labels:
+        raise ValueError("A stream cannot discover its labels; name them")
+
+
 def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of these ids. Their range goes to the scan, which can then skip the files of other ids."""
     lowest, highest = ids.agg(F.min("id"), F.max("id")).first()

@@ -33,6 +33,16 @@ def test_a_stored_table_is_shown_and_exported(spark, tmp_path, capsys):
     assert_rows(spark.table("exported"), [(77,)])
 
 
+def test_a_part_of_a_model_is_shown(odd_model_path, capsys):
+    cli.main(["show", odd_model_path, "--part", "model/lemmas"])
+    assert "mouse" in capsys.readouterr().out
+
+
+def test_a_stream_needs_its_labels_named(spark):
+    with pytest.raises(ValueError, match="name them"):
+        cli.main(["stream-messages", "inbox", "messages", "target", "--labels"])
+
+
 def test_one_message_is_classified(odd_model_path, capsys):
     cli.main(["classify", odd_model_path, "We need tents"])
     flagged = [line for line in capsys.readouterr().out.splitlines() if line.endswith(" 1|")]

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +13,13 @@ from aidlens.plans.case_feed import unreadable_reports
 from aidlens.plans.message_etl import message_table, rejected_categories, store_clean_messages
 from aidlens.plans.scoring import read_requests
 from aidlens.queries import messages, series
+from aidlens.schemas import INCOMING_MESSAGES
 from aidlens.sources.inputs import input_path
 from aidlens.streaming.counties import county_outcome_table, start_county_outcomes
 from aidlens.streaming.messages import overview_table, start_corpus_overview, start_message_etl
 from aidlens.streaming.requests import classified_table, start_classifying, start_topic_volume, volume_table
 from aidlens.streaming.runner import Arrivals
+from aidlens.workspace import scratch_folder
 from tests.odd_tables import CUES, UNREADABLE_DATES, odd_tables
 from tests.support import assert_matches_sql, assert_rows, write_parquet
 
@@ -75,6 +79,30 @@ def test_classifying(spark, odd_model_path, scored_requests, run_stream):
     assert_rows(classified_table(spark, target).read(), expected)
 
 
+def test_a_running_job_picks_up_new_files_and_leaves_no_scratch_behind(spark, odd_model_path, tmp_path):
+    inbox, scratch = tmp_path / "inbox", Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    inbox.mkdir()
+    before = set(scratch.iterdir())
+    query = start_classifying(spark, Arrivals(str(inbox), interval="100 milliseconds"), odd_model_path, str(tmp_path))
+    try:
+        for number in (1, 2):
+            requests = [{"request_id": id, "query_text": "tents"} for id in range(number)]
+            Path(write_parquet(tmp_path / "draft", "incoming_messages", requests)).rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert classified_table(spark, str(tmp_path)).read().count() == number
+    finally:
+        query.stop()
+    assert set(scratch.iterdir()) == before
+
+
+def test_the_model_transforms_a_stream_directly(spark, odd_model_path, tmp_path):
+    write_parquet(tmp_path / "inbox" / "0.parquet", "incoming_messages", [{"request_id": 1, "query_text": "the tents"}])
+    stream = Arrivals(str(tmp_path / "inbox")).read(spark, INCOMING_MESSAGES)
+    writer = load_model(spark, odd_model_path).classify(stream, "query_text").writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "scored"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "scored")).first().predicted == ["tent_camp"]
+
+
 def test_topic_volume(spark, odd_model_path, scored_requests, run_stream):
     target = run_stream(start_topic_volume, "incoming_messages", odd_model_path, "topic_volume")
     hours = [(row.received_at.replace(minute=0, second=0, microsecond=0), row.predicted) for row in scored_requests]

@@ -10,74 +10,88 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StructField
 
-from aidlens.sources.inputs import small_table
-
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+from aidlens.sources.inputs import constant_array, estimated_bytes
 
 # A salt takes a quarter of one task's fair share of rows, since several salts may hash to the same task.
 _SALT_SHARE = 0.25
 _BUCKETS_PER_PARTITION = 32
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_FIXED_WIDTH = (NumericType, BooleanType, DateType)
 
 
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Broadcast ``lookup`` if it measures small enough; otherwise salt the hot keys of ``rows``.
+    """Broadcast ``lookup`` if it is small enough; otherwise salt the hot keys.
 
-    Measuring reads ``lookup`` once more, so materialize it first if it is costly to compute.
+    Either way ``lookup`` may be read once more, so materialize it first if it is costly to compute.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, key_counts)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within the limit. Never, if the session forbids broadcasts."""
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
+    """Mark the table for broadcasting if it fits, and otherwise leave its joins to Spark."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table
+
+
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether the table takes at most ``limit`` bytes, by default the session's broadcast threshold.
+
+    A table that is too large by the size of its files is not read. Any other is measured, since files
+    are compressed. Nothing fits if the session forbids broadcasts.
+    """
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = threshold if limit is None else limit
+    if threshold < 0 or estimated_bytes(table) > limit:
         return False
     size = table.agg(F.sum(sum(map(_width, table.schema), F.lit(16)))).first()[0]
-    return (size or 0) <= BROADCAST_LIMIT_BYTES
+    return (size or 0) <= limit
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
 ) -> DataFrame:
-    """A shuffle join in which no key of ``rows`` gives one task more than about a fair share.
+    """A shuffle join in which no key gives one task more than about a fair share of the rows.
 
     Rows are first counted by hash bucket of their key, a small result whatever the number of keys.
-    The rows of an oversized bucket are dealt over as many salts as it needs, and only that
-    bucket's lookup rows are repeated for each salt. ``key_counts``, a table of the keys and about
-    how many ``rows`` they have, is counted instead where that is cheaper.
+    The rows of an oversized bucket are dealt over as many salts as it needs, and only that bucket's
+    rows on the other side are repeated for each salt. An inner join treats both sides so; the other
+    types need all of a row's partners together, and deal out only ``rows``. ``key_counts``, a table
+    of the keys and about how many ``rows`` they have, is counted instead where that is cheaper.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A salted join must be one of {_JOIN_TYPES}, not {how!r}")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), partitions * _BUCKETS_PER_PARTITION)
+    buckets = partitions * _BUCKETS_PER_PARTITION
+    bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), buckets)
     counts = rows.select(*keys, F.lit(1).alias("rows")) if key_counts is None else key_counts
-    sizes = dict(counts.groupBy(bucket).sum("rows").collect())
-    rows_per_salt = _SALT_SHARE * sum(sizes.values()) / partitions
-    hot_buckets = small_table(
-        rows.sparkSession,
-        [(number, math.ceil(size / rows_per_salt)) for number, size in sizes.items() if size > rows_per_salt],
-        "_bucket long, _salts int",
-    )
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_bucket", bucket).join(F.broadcast(hot_buckets), "_bucket", "left")
-        return marked.select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
-
-    # The partition number parts identical rows. Unlike a random salt, it does not depend on row order.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts"))
-    dealt = with_salt_count(rows).select(*rows.columns, salt.alias("_salt"))
-    repeated = with_salt_count(lookup).select(*lookup.columns, F.expr("explode(sequence(0, _salts - 1)) as _salt"))
-    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    counts = counts.select(F.lit("left").alias("side"), bucket.alias("bucket"), "rows")
+    if how == "inner":
+        counts = counts.union(lookup.select(F.lit("right"), bucket, F.lit(1)))
+    sizes = counts.groupBy("side", "bucket").sum("rows").collect()
+    rows_per_salt = max(1, _SALT_SHARE * sum(size for *_, size in sizes) / partitions)
+
+    sides, salts = {"left": rows, "right": lookup}, []
+    for side, other in (("left", "right"), ("right", "left")):
+        hot = {key: math.ceil(size / rows_per_salt) for of, key, size in sizes if of == side and size > rows_per_salt}
+        if hot:
+            salts.append(f"_{side}_salt")
+            salt_count = constant_array([hot.get(number, 1) for number in range(buckets)], "int")[bucket]
+            # The partition number parts identical rows. Unlike a random salt, it does not depend on row order.
+            draw = F.hash(F.spark_partition_id(), *sides[side].columns)
+            sides[side] = sides[side].withColumn(salts[-1], F.pmod(draw, salt_count))
+            sides[other] = sides[other].withColumn(salts[-1], F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return sides["left"].join(sides["right"].hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
 def _width(column: StructField) -> Column:
     """The bytes that a value takes in a broadcast row, at most."""
-    if isinstance(column.dataType, (NumericType, BooleanType, DateType)):
+    if isinstance(column.dataType, _FIXED_WIDTH):
         return F.lit(8)
+    if isinstance(column.dataType, ArrayType) and isinstance(column.dataType.elementType, _FIXED_WIDTH):
+        return F.expr(f"24L + 9L * coalesce(array_size(`{column.name}`), 0)")
     return F.expr(f"16L + coalesce(octet_length(cast(`{column.name}` as string)), 0)")

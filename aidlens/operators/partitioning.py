@@ -6,12 +6,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aidlens.sources.inputs import small_table
+from aidlens.sources.inputs import estimated_bytes, small_table
 from aidlens.workspace import materialize
 
 # `monotonically_increasing_id` is the partition number followed by this many bits of row number.
 _ROW_NUMBER_BITS = 33
 _COPIES_PER_TASK = 100_000
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def core_count(spark: SparkSession) -> int:
@@ -19,9 +20,10 @@ def core_count(spark: SparkSession) -> int:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a part of a table read from few files, ahead of work that is heavy per row."""
+    """Give every core a part of a table read from a few small files, ahead of work that is heavy per row."""
     cores = core_count(table.sparkSession)
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    few_splits = estimated_bytes(table) < cores * _ROW_GROUP_BYTES and len(table.inputFiles()) < cores
+    return table.repartition(cores) if few_splits else table
 
 
 def with_row_key(rows: DataFrame, name: str) -> DataFrame:

@@ -14,6 +14,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute form of this path, with its scheme."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def last_match(self) -> str | None:
         """Treating this path as a glob pattern, the match that sorts last."""
         matches = self._file_system.globStatus(self._path)

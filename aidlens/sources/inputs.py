@@ -1,9 +1,11 @@
 """The input tables in Parquet, and small tables made from Python values."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,3 +30,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     columns = list(zip(*rows)) or [[] for _ in struct]
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(struct)), struct)
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A long array to look values up in by index. It is sent as one text, where ``lit`` takes a call per element."""
+    return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), f"array<{element_type}>")
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which follows from the size of its files. It runs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,7 +6,7 @@ and removes when it ends.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -66,6 +66,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     only the columns they need.
     """
     spark = reader or rows.sparkSession
+    return _write_and_read(spark, rows, scratch_folder(spark, "rows"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _write_and_read(spark, compute(), folder)
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

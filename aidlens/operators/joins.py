@@ -22,13 +22,18 @@ _FIXED_WIDTH = (NumericType, BooleanType, DateType)
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Broadcast ``lookup`` if it is small enough; otherwise salt the hot keys.
+    """Broadcast ``lookup`` if it :func:`fits_broadcast` within ``limit``; otherwise salt the hot keys.
 
     Either way ``lookup`` may be read once more, so materialize it first if it is costly to compute.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, limit):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, key_counts)
 

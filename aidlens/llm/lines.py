@@ -1,14 +1,17 @@
 """Removing repeated and nearly repeated lines by an exact set-similarity join, in DataFrame functions alone.
 
 1. Each line's tokens are sorted from rare to common. Two similar lines must then share a token within
-   a short prefix of each.
-2. Lines with the same tokens are merged, so boilerplate enters the join once.
-3. Prefixes are joined on their tokens, under filters on length, position and a bitmap of the tokens.
-   A semi join comes first: it stops at a line's first partner and leaves few lines to look at.
-4. Those lines are verified against the earliest line that shares a prefix token, which settles a large
-   family of variants without pairing its members. What is left is verified against all earlier lines.
+   a prefix of each, and even a run of adjacent tokens within a longer one, since a token that only
+   one of them has can interrupt few runs. Prefixes are joined on such runs: by single tokens, every
+   line would meet a fixed share of the whole corpus.
+2. Lines with the same tokens are merged first, so boilerplate enters the join once.
+3. A semi join leaves the few lines that share a run with any other. Their pairs must pass filters on
+   length, on the run's positions and on a bitmap of the tokens before the similarity is computed.
+4. A line is first held against the earliest one with the same run, which settles a large family of
+   variants without pairing its members. Only the lines left over meet all earlier ones.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -23,10 +26,10 @@ from aidlens.workspace import materialize, materialize_result
 
 # A token's sort key is its frequency class, followed by this many bits of its hash.
 _HASH_BITS = 56
+_LONGEST_RUN = 3
 
-# Every token flips one of 64 bits in a line's first bitmap. Longer lines would fill it, so they also
-# get bitmaps of the tokens with certain hash bits set. By name: those bits, and the size it starts at.
-_BITMAPS = {"bits": (0, 0), "bits_a": (64, 50), "bits_b": (128, 140), "bits_ab": (192, 140)}
+# Every token flips one of 256 bits, held in these columns.
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class LineDeduplicator:
     """
 
     threshold: float = 0.8
-    rarity_buckets: int = 2**18
+    rarity_buckets: int = 2**17
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -57,7 +60,7 @@ class LineDeduplicator:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The documents with their remaining ``text``, except those that lose every line with a token."""
-        kept = self._cleaned(documents).where(~F.col("emptied").eqNullSafe(True))
+        kept = self._cleaned(documents).where(F.isnull("removed") | F.col("text").rlike(r"\S"))
         return kept.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
     def _cleaned(self, documents: DataFrame) -> DataFrame:
@@ -68,101 +71,105 @@ class LineDeduplicator:
         return split.withColumn("text", F.coalesce(F.array_join(remaining, "\n"), "document.text"))
 
     def _removals(self, texts: DataFrame) -> DataFrame:
-        """By ``row_key``, the numbers of the ``removed`` lines, and whether that leaves the document ``emptied``."""
-        lines = with_row_key(self._signatures(texts), "line_id").where("size > 0")
-        place = F.struct("doc_id", "row_key", "line").alias("place")
-        placed = lines.select("digest", "bits", place, "line_id")
-        originals = placed.groupBy("digest", "bits").agg(F.min(F.struct("place", "line_id")).alias("original"))
-        placed = balanced_join(placed, materialize(originals), ["digest", "bits"], "left")
-        placed = materialize(
-            placed.selectExpr("place", "line_id", "place > original.place as copy", "line_id = original.line_id as first")
-        )
-
-        repeats = broadcast_if_small(placed.where("not first").select("line_id"), FINDINGS_BROADCAST_BYTES)
-        entries = materialize(self._with_partners(_prefix_entries(lines.join(repeats, "line_id", "left_anti"))))
-        suspects = materialize(placed.join(entries, "line_id", "left_semi").select("line_id", "place", "place.*"))
-        wanted = broadcast_if_small(suspects.select("row_key", "line", "line_id"), FINDINGS_BROADCAST_BYTES)
-        token_sets = _lines(texts).join(wanted, ["row_key", "line"]).select("line_id", _token_set().alias("tokens"))
-        entries = entries.join(suspects.select("line_id", "place"), "line_id")
-        similar = self._with_earlier_match(materialize(entries), materialize(token_sets))
-
-        verdicts = placed.select("place.*", "copy").union(similar.select("place.*", F.lit(True)))
-        counted = verdicts.groupBy("row_key").agg(
-            F.sort_array(F.collect_set(F.when(F.col("copy"), F.col("line")))).alias("removed"),
-            F.size(F.collect_set("line")).alias("lines"),
-        )
-        return counted.where("size(removed) > 0").selectExpr("row_key", "removed", "size(removed) = lines as emptied")
-
-    def _signatures(self, texts: DataFrame) -> DataFrame:
-        """For each line: the ``size``, ``digest`` and bitmaps of its token set, and the ``prefix`` of rarest tokens."""
+        """By ``row_key``, the numbers of the ``removed`` lines."""
+        place = F.struct("doc_id", "row_key", "line")
+        lines = with_row_key(self._prefixes(texts), "line_id").where("size > 0").withColumn("place", place)
+        copies = materialize(_copies(lines))
+        originals = lines.join(_small(copies.select("line_id")), "line_id", "left_anti")
+        sharing = materialize(_sharing_a_run(self._entries(originals)))
+
+        suspects = materialize(lines.join(_small(sharing), "line_id").drop("place"))
+        found = _lines(texts).join(_small(suspects.select("row_key", "line", "line_id")), ["row_key", "line"])
+        token_sets = materialize(found.select("line_id", place.alias("place"), _token_set().alias("tokens")))
+        similar = self._with_earlier_match(self._entries(suspects), token_sets)
+
+        removed = copies.where("later").select("place.*").union(similar.select("place.*"))
+        return removed.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+
+    def _prefixes(self, texts: DataFrame) -> DataFrame:
+        """For each line: the ``size`` of its token set, two hashes of it, and its rarest tokens as ``prefix``."""
         classes = self._frequency_classes(texts)
 
         def sort_key(code: Column) -> Column:
             return F.shiftleft(classes[code % self.rarity_buckets], _HASH_BITS).bitwiseOR(code)
 
-        keys = F.sort_array(F.transform(F.transform(_token_set(), _token_code), sort_key))
-        shared, total = self._ratio()
+        codes = F.array_except(F.transform(_tokens(), _token_code), F.array(_token_code(F.lit(""))))
+        size = F.size("keys").cast("long")
+        prefix = F.slice("keys", 1, (self._last_rank(size) + self._run_length()).cast("int"))
         return (
             _lines(texts)
-            .withColumn("keys", keys)
+            .withColumn("keys", F.sort_array(F.transform(codes, sort_key)))
             .select(
                 "doc_id",
                 "row_key",
                 "line",
-                F.size("keys").cast("long").alias("size"),
+                size.alias("size"),
                 F.xxhash64("keys").alias("digest"),
-                *[_bitmap(*definition).alias(name) for name, definition in _BITMAPS.items()],
-                F.transform(
-                    F.expr(f"slice(keys, 1, int(size(keys) * {total - shared}L div {total}) + 1)"),
-                    lambda key: F.hash(key),
-                ).alias("prefix"),
+                F.hash("keys").alias("checksum"),
+                F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
             )
         )
 
     def _frequency_classes(self, texts: DataFrame) -> Column:
-        """By hash bucket, twice the binary logarithm of how often its tokens occur in the corpus."""
+        """By hash bucket, the binary logarithm of how often its tokens occur in the corpus."""
         tokens = _lines(texts).select(F.explode(_tokens()).alias("token"))
         counted = tokens.groupBy(_token_code(F.col("token")) % self.rarity_buckets)
-        classes = dict(counted.agg(F.floor(2 * F.log2(F.count("*")))).collect())
+        classes = dict(counted.agg(F.floor(F.log2(F.count("*")))).collect())
         return constant_array([classes.get(bucket, 0) for bucket in range(self.rarity_buckets)], "long")
 
-    def _with_partners(self, entries: DataFrame) -> DataFrame:
-        """The prefix entries that pass all filters with some other line."""
-        condition = F.expr(f"{self._could_match()} and a.line_id != b.line_id")
-        return entries.alias("a").join(entries.alias("b").hint("merge"), condition, "left_semi")
+    def _entries(self, lines: DataFrame) -> DataFrame:
+        """The hash of the ``run`` that starts at each ``rank`` of a prefix. Runs are cut short by the line's end."""
+        ranked = lines.select("line_id", "size", "prefix", F.posexplode("prefix").alias("rank", "token"))
+        run = F.xxhash64(*[F.get("prefix", F.col("rank") + step) for step in range(self._run_length())])
+        return ranked.where(F.col("rank") <= self._last_rank(F.col("size"))).select(run.alias("run"), "line_id", "rank")
 
     def _with_earlier_match(self, entries: DataFrame, token_sets: DataFrame) -> DataFrame:
         """The ``place`` of every line that is similar to an earlier one."""
-        earliest = entries.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
+        entries = materialize(entries.join(_small(materialize(_outlines(token_sets))), "line_id"))
+        earliest = entries.groupBy("run").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
         settled = materialize(self._verified(entries, materialize(earliest), token_sets))
-        unsettled = entries.join(settled, "place", "left_anti")
-        return settled.union(self._verified(unsettled, entries, token_sets))
+        unsettled = entries.join(_small(settled.select("line_id")), "line_id", "left_anti")
+        return settled.union(self._verified(unsettled, entries, token_sets)).select("place")
 
     def _verified(self, later: DataFrame, earlier: DataFrame, token_sets: DataFrame) -> DataFrame:
-        condition = F.expr(f"{self._could_match()} and a.place > b.place")
-        pairs = later.alias("a").join(earlier.alias("b"), condition)
-        pairs = materialize(pairs.select("a.place", "a.line_id", F.col("b.line_id").alias("other_id")).distinct())
-        pairs = balanced_join(pairs, token_sets.toDF("other_id", "other_tokens"), ["other_id"], "left")
-        shared, total = self._ratio()
-        overlap, sizes = "size(array_intersect(tokens, other_tokens))", "(size(tokens) + size(other_tokens))"
-        similar = pairs.join(token_sets, "line_id").where(f"{shared + total}L * {overlap} >= {shared}L * {sizes}")
-        return similar.select("place").distinct()
+        pairs = later.alias("a").join(earlier.alias("b"), F.expr(self._could_match()))
+        pairs = materialize(pairs.select("a.line_id", F.col("b.line_id").alias("other_id")).distinct())
+        others = token_sets.selectExpr("line_id as other_id", "tokens as other_tokens")
+        compared = balanced_join(pairs, others, ["other_id"], "left").join(token_sets, "line_id")
+        needed = self._needed_overlap("size(tokens)", "size(other_tokens)")
+        similar = compared.where(f"size(array_intersect(tokens, other_tokens)) >= {needed}")
+        return similar.select("line_id", "place").distinct()
 
     def _could_match(self) -> str:
-        """Holds for the prefix entries ``a`` and ``b`` of the rarest token that two similar lines share."""
-        shared, total = self._ratio()
-        length = f"{total} * least(a.size, b.size) >= {shared} * greatest(a.size, b.size)"
-        position = f"{shared + total} * least(a.rest, b.rest) >= {shared} * (a.size + b.size)"
-        whole, a, b, ab = (f"(a.{name} ^ b.{name})" for name in _BITMAPS)
-        quarters, halves = (ab, f"{a} ^ {ab}", f"{b} ^ {ab}", f"{whole} ^ {a} ^ {b} ^ {ab}"), (a, f"{whole} ^ {a}")
-        # Only a token that one of the lines lacks can make their bitmaps differ, and only in one bit.
-        unshared = ", ".join(" + ".join(f"bit_count({part})" for part in parts) for parts in (quarters, halves, [whole]))
-        bitmap = f"{shared + total}L * coalesce({unshared}) <= {total - shared} * (a.size + b.size)"
-        return f"a.token = b.token and {length} and {position} and {bitmap}"
-
-    def _ratio(self) -> tuple[int, int]:
+        """Holds for the entries of the first run that a line ``a`` shares with a similar, earlier line ``b``."""
+        needed = self._needed_overlap("a.size", "b.size")
+        unshared = f"(a.size + b.size - 2 * {needed})"
+        length = f"least(a.size, b.size) >= {needed}"
+        # The shared tokens before the run must all have been parted by unshared ones.
+        shared_before = f"least(a.rank, b.rank, {self._run_length() - 1} * {unshared})"
+        position = f"{shared_before} + least(a.size - a.rank, b.size - b.rank) >= {needed}"
+        bitmap = " + ".join(f"bit_count(a.{part} ^ b.{part})" for part in _BITMAP) + f" <= {unshared}"
+        return f"a.run = b.run and a.line_id != b.line_id and {length} and {position} and {bitmap} and a.place > b.place"
+
+    def _needed_overlap(self, size: str, other_size: str) -> str:
+        """The fewest tokens that similar lines of these sizes share."""
+        part, whole = self._similarity().as_integer_ratio()
+        return f"(({part}L * ({size} + {other_size}) + {part + whole - 1}) div {part + whole})"
+
+    def _last_rank(self, size: Column) -> Column:
+        """The latest start of the first shared run. The worst partner only lacks tokens, or only has further ones."""
+        similarity, run = self._similarity(), self._run_length()
+        part, whole = ((1 - similarity) * max(run, (run - 1) / similarity)).as_integer_ratio()
+        return F.call_function("div", size * part, F.lit(whole))
+
+    def _run_length(self) -> int:
+        """A run of ``n`` tokens is sure to be shared only at a similarity above ``1 - 1 / n``."""
+        slack = 1 - self._similarity()
+        return min(_LONGEST_RUN, math.ceil(1 / slack) - 1) if slack else _LONGEST_RUN
+
+    def _similarity(self) -> Fraction:
         """The threshold in whole numbers, so that a similarity exactly at it is not lost to rounding."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return Fraction(self.threshold).limit_denominator(10**4)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -172,7 +179,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _tokens() -> Column:
-    """The tokens of ``content``, with empty ones between adjacent spaces. Splitting at one character needs no regex."""
+    """The tokens of ``content``, with empty ones between spaces. Splitting at one character needs no regex."""
     spaced = F.col("content")
     for space in "\t\v\f\r":
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
@@ -187,13 +194,32 @@ def _token_code(token: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS)
 
 
-def _bitmap(hash_bits: int, from_size: int) -> Column:
-    chosen = f"filter(keys, key -> key & {hash_bits} = {hash_bits})" if hash_bits else "keys"
-    flipped = f"aggregate({chosen}, 0L, (bitmap, key) -> bitmap ^ shiftleft(1L, int(key & 63)))"
-    return F.when(F.size("keys") >= from_size, F.expr(flipped))
+def _copies(lines: DataFrame) -> DataFrame:
+    """All but the first of the lines with the same tokens. A copy is ``later`` unless its whole row is repeated."""
+    same = ["digest", "checksum"]
+    groups = lines.groupBy(*same).agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("lines"))
+    repeated = materialize(groups.where("lines > 1").drop("lines"))
+    paired = balanced_join(lines.select(*same, "place", "line_id"), repeated, same, limit=FINDINGS_BROADCAST_BYTES)
+    return paired.where("line_id != first.line_id").selectExpr("line_id", "place", "place > first.place as later")
+
+
+def _sharing_a_run(entries: DataFrame) -> DataFrame:
+    """The lines with a run that another has too. The join stops at the first such, and both sides read one shuffle."""
+    own, others = (entries.select("run", "line_id").alias(side) for side in "ab")
+    shared = own.join(others.hint("merge"), F.expr("a.run = b.run and a.line_id != b.line_id"), "left_semi")
+    return shared.select("line_id").distinct()
+
+
+def _outlines(token_sets: DataFrame) -> DataFrame:
+    """What the filters need of a line. Each token that only one of two lines has makes at most one bit differ."""
+    bitmap = [
+        f"aggregate(filter(codes, code -> code & 3 = {part}), 0L, "
+        f"(bits, code) -> bits ^ shiftleft(1L, shiftright(code, 2))) as {name}"
+        for part, name in enumerate(_BITMAP)
+    ]
+    coded = token_sets.withColumn("codes", F.transform("tokens", lambda token: F.hash(token)))
+    return coded.selectExpr("line_id", "place", "size(codes) as size", *bitmap)
 
 
-def _prefix_entries(lines: DataFrame) -> DataFrame:
-    """A row for each ``token`` of a prefix. ``rest`` counts the line's tokens from that one on."""
-    entries = lines.select("line_id", "size", *_BITMAPS, F.posexplode("prefix").alias("rank", "token"))
-    return entries.select("token", "line_id", "size", F.expr("size - rank as rest"), *_BITMAPS)
+def _small(table: DataFrame) -> DataFrame:
+    return broadcast_if_small(table, FINDINGS_BROADCAST_BYTES)

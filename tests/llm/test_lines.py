@@ -38,7 +38,7 @@ def test_the_query_matches_brute_force(spark, small_dir):
     assert_rows(queries.line_dedup(spark, small_dir), brute_force(stored_rows(small_dir, "documents", "doc_id", "text")))
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
+@pytest.mark.parametrize("threshold", [0.8, 0.6, 0.5])
 def test_variants_of_every_length_and_odd_rows_match_brute_force(spark, no_broadcasts, threshold):
     draw = random.Random(5)
     lines = [prose(size, size) for size in (1, 4, 5, 9, 10, 20, 52, 56, 150, 160, 700)]

@@ -19,6 +19,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many parts to deal work into that is heavy for its size, and that adaptive execution must not merge."""
+    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a part of a table read from a few small files, ahead of work that is heavy per row."""
     cores = core_count(table.sparkSession)

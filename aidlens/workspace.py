@@ -4,11 +4,13 @@ Everything lies in one folder that the application makes for itself under ``spar
 and removes when it ends.
 """
 
+import gc
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +23,14 @@ _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", def
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back on the temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aidlens-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -70,10 +71,18 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    """Materialize what ``compute`` returns, and free the scratch tables and shuffle files that it made on the way."""
     folder = scratch_folder(spark, "rows")
     with scratch_scope(spark):
-        return _write_and_read(spark, compute(), folder)
+        result = _write_and_read(spark, compute(), folder)
+    release_shuffles(spark)
+    return result
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files that no plan refers to any more. It learns of them by garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

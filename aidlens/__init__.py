@@ -1,3 +1,3 @@
 """Spark jobs that sort emergency messages by topic and study outbreak outcomes against local health."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

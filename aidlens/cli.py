@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aidlens.ml.classifier import Learner
 from aidlens.plans.case_feed import ingest_case_feed, merge_delivery
-from aidlens.plans.export import export_table, preview_table
+from aidlens.plans.export import describe_csv, export_table, list_unused, preview_table
+from aidlens.plans.hashing import run_feature_hashing
 from aidlens.plans.message_etl import run_message_etl
+from aidlens.plans.publishing import publish_tables
 from aidlens.plans.regional_etl import run_regional_etl
 from aidlens.plans.routing import run_routing
-from aidlens.plans.scoring import classify_text, run_scoring
+from aidlens.plans.scoring import LAYOUTS, classify_text, run_scoring
 from aidlens.plans.study import run_outcome_study
-from aidlens.plans.training import run_recall_tuning, run_training
+from aidlens.plans.training import run_model_selection, run_recall_tuning, run_training
 from aidlens.queries import evaluation, measures, messages, models, outcomes, regression, series, text
 from aidlens.session import build_session
 from aidlens.sources.store import StoredFolder, StoredTable
@@ -27,14 +30,17 @@ from aidlens.streaming.runner import Arrivals
 JOBS = {
     "clean-messages": run_message_etl,
     "train": run_training,
+    "select-model": run_model_selection,
     "tune-recall": run_recall_tuning,
     "score": run_scoring,
     "classify": classify_text,
     "route": run_routing,
+    "hash-features": run_feature_hashing,
     "ingest-cases": ingest_case_feed,
     "merge-cases": merge_delivery,
     "build-outcomes": run_regional_etl,
     "study": run_outcome_study,
+    "publish": publish_tables,
     "stream-messages": start_message_etl,
     "stream-overview": start_corpus_overview,
     "stream-classify": start_classifying,
@@ -42,6 +48,8 @@ JOBS = {
     "stream-outcomes": start_county_outcomes,
     "show": preview_table,
     "export": export_table,
+    "describe-csv": describe_csv,
+    "list-unused": list_unused,
 }
 
 QUERIES = {
@@ -54,7 +62,12 @@ QUERIES = {
 _OPTIONS = {
     "labels": {"nargs": "*", "help": "the packed labels in order; in batch jobs, give none to discover them"},
     "measures": {"nargs": "*", "help": "the measures that get a column; give none to take all"},
-    "multi_line": {"action": argparse.BooleanOptionalAction, "help": "whether CSV values may hold line breaks"},
+    "stray_quotes": {"action": "store_true", "help": "allow quotes in unquoted CSV values; one task reads each file"},
+    "learners": {"nargs": "+", "choices": [*map(str, Learner)]},
+    "layout": {"choices": [*LAYOUTS]},
+    "folder": {"help": "where the tables' files go, instead of the warehouse"},
+    "keep": {"type": int, "help": "how many of the last versions must stay readable"},
+    "buckets": {"type": int, "help": "the slices that stored rows are kept in; a batch opens only its own"},
     "part": {"help": "such as coefficients in a study, or reports/averages in a model"},
     "kind": {"choices": ["parquet", "csv", "catalog"]},
     "target_recall": {"type": float},
@@ -78,6 +91,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=60)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif isinstance(result, StoredFolder):
         print("Stored at", result.path if isinstance(result, StoredTable) else result.location())
 

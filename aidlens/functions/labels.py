@@ -4,7 +4,7 @@ Expressions with one part per label are built as SQL text: that is one call into
 Column API would make several for each label.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Sequence, Sized
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -72,7 +72,7 @@ def label_flags(names_column: str, labels: Sequence[str]) -> Column:
     return F.expr(f"cast(array({flags}) as array<int>)")
 
 
-def sums_by_label(flags_column: str, labels: Sequence[str], value_column: str | None = None) -> Column:
+def sums_by_label(flags_column: str, labels: Sized, value_column: str | None = None) -> Column:
     """An aggregate over :func:`label_flags`: an array of each label's row count, or of its sum of a value."""
     factor, kind = (f"`{value_column}`", "double") if value_column else ("1", "long")
     sums = ", ".join(f"coalesce(sum(get(`{flags_column}`, {place}) * {factor}), 0)" for place in range(len(labels)))

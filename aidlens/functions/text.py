@@ -8,6 +8,7 @@ FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
 _PLAIN_WORD = "[a-z0-9]+"
 _FUSED_WORD_START = f"(?=(?:{'|'.join(FUSED_WORDS)})(?![a-z0-9]))[a-z]{{3}}"
+_SOCIAL_WORD = "[A-Za-z0-9#@_']+"
 _WORD_OR_SYMBOL = r"[\p{L}\p{M}\p{N}]+|\P{IsWhite_Space}"
 
 
@@ -26,6 +27,11 @@ def words_and_symbols(text: Column) -> Column:
     return _matches(text, _WORD_OR_SYMBOL)
 
 
+def social_tokens(text: Column) -> Column:
+    """Lower-cased ASCII words that keep hashtags, handles and contractions whole: ``#Flood``, ``@aid``, ``can't``."""
+    return F.transform(_matches(text, _SOCIAL_WORD), lambda token: F.lower(token))
+
+
 def ngrams(tokens: Column, size: int) -> Column:
     """Every run of ``size`` adjacent tokens, joined by spaces."""
     if size == 1:

@@ -1,21 +1,25 @@
 """The topic classifier as a ``pyspark.ml`` stage: from raw text to any number of labels."""
 
 import math
-from collections.abc import Mapping, Sequence
+import pickle
+from collections.abc import Callable, Mapping, Sequence
+from enum import StrEnum
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
 from aidlens.functions.labels import label_array, labels_reaching
-from aidlens.ml.features import TermFeatures, fit_term_features
-from aidlens.ml.forest import ForestSettings, forest_probabilities, grow_forests
-from aidlens.ml.trees import Forests, padded_inputs
+from aidlens.ml.features import BRANCHES, DOC, Features
+from aidlens.ml.forest import Forests, ForestSettings, grow_forests
+from aidlens.ml.linear import LinearModels, fit_centroids, fit_naive_bayes
+from aidlens.ml.logistic import fit_logistic
 from aidlens.operators.lemmas import Lemmatizer, Tokenizer
+from aidlens.operators.partitioning import with_copy_number, with_row_key
 from aidlens.schemas import NOUN_LEMMAS
 from aidlens.session import run_together
 from aidlens.sources.store import StoredFolder
@@ -23,8 +27,19 @@ from aidlens.workspace import materialize
 
 # A label is predicted when its probability reaches its threshold; by default it must exceed one half.
 MAJORITY = math.nextafter(0.5, 1)
+PROBABILITY_DECIMALS = 4
 
-_NODE_ARRAYS = ("features", "cuts", "children", "rows", "positives")
+type OwnTokenizer = Callable[[Column], Column]
+
+
+class Learner(StrEnum):
+    """How each label is learned from the features."""
+
+    RANDOM_FOREST = "random forest"
+    NAIVE_BAYES = "naive Bayes"
+    BALANCED_NAIVE_BAYES = "naive Bayes, classes balanced"
+    NEAREST_CENTROID = "nearest centroid"
+    LOGISTIC_REGRESSION = "logistic regression"
 
 
 def _param(name: str, doc: str, converter) -> Param:
@@ -37,109 +52,148 @@ class _TopicStage(Params):
     textCol = _param("textCol", "column of raw text; null counts as empty", TypeConverters.toString)
     tokenizer = _param("tokenizer", "'normalized' or 'keep_punctuation'", TypeConverters.toString)
     ngramMax = _param("ngramMax", "longest run of tokens that counts as a term", TypeConverters.toInt)
-    termsPerLabel = _param("termsPerLabel", "terms whose weights each label's forest reads", TypeConverters.toInt)
+    branches = _param("branches", f"features to use, of {', '.join(BRANCHES)}", TypeConverters.toListString)
+    learner = _param("learner", f"one of: {'; '.join(Learner)}", TypeConverters.toString)
     numTrees = _param("numTrees", "trees per label", TypeConverters.toInt)
     maxDepth = _param("maxDepth", "most splits from a root to a leaf", TypeConverters.toInt)
+    testsPerNode = _param("testsPerNode", "most tests that a split applies in turn", TypeConverters.toInt)
     minSplit = _param("minSplit", "fewest sampled rows that a node needs to split", TypeConverters.toInt)
-    featureShare = _param("featureShare", "share of its label's terms that a node tries", TypeConverters.toFloat)
+    featureShare = _param("featureShare", "share of the common features that a node tries", TypeConverters.toFloat)
+    numCuts = _param("numCuts", "cut points per feature", TypeConverters.toInt)
     seed = _param("seed", "seed of every random choice", TypeConverters.toInt)
 
-    def __init__(self, lemmatizer: Lemmatizer):
+    def __init__(self, labels: Sequence[str], lemmatizer: Lemmatizer, own_tokenizer: OwnTokenizer | None):
         super().__init__()
-        self.lemmatizer = lemmatizer
+        self.labels, self.lemmatizer, self.own_tokenizer = list(labels), lemmatizer, own_tokenizer
         forest = ForestSettings()
         self._setDefault(
             textCol="message",
             tokenizer=Tokenizer.NORMALIZED.value,
             ngramMax=2,
-            termsPerLabel=32,
+            branches=["text"],
+            learner=Learner.RANDOM_FOREST.value,
             numTrees=forest.trees,
             maxDepth=forest.max_depth,
+            testsPerNode=forest.tests_per_node,
             minSplit=forest.min_split,
             featureShare=forest.feature_share,
+            numCuts=forest.cuts,
             seed=forest.seed,
         )
 
     def forest_settings(self) -> ForestSettings:
-        params = (self.numTrees, self.maxDepth, self.minSplit, self.featureShare, self.seed)
+        params = ("numTrees", "maxDepth", "testsPerNode", "minSplit", "featureShare", "numCuts", "seed")
         return ForestSettings(*map(self.getOrDefault, params))
 
     def tokenize(self, rows: DataFrame) -> DataFrame:
         """Add the ``tokens`` of each row's text."""
         with_text = rows.withColumn("_text", F.col(self.getOrDefault(self.textCol)))
-        return self.lemmatizer.tokenize(with_text, "_text", Tokenizer(self.getOrDefault(self.tokenizer)))
+        tokenizer = self.own_tokenizer or Tokenizer(self.getOrDefault(self.tokenizer))
+        return self.lemmatizer.tokenize(with_text, "_text", tokenizer)
 
 
 class TopicClassifier(_TopicStage, Estimator):
-    """Tokens, lemmas, TF-IDF weights and an independent random forest for each of ``labels``.
+    """Tokens, lemmas, TF-IDF weights of all terms, and an independent classifier for each of ``labels``.
 
-    It fits on rows with a text and ``topics``, the array of labels that apply.
+    It fits on rows with a text and ``topics``, the array of labels that apply. ``own_tokenizer`` takes
+    the place of the built-in ones: any function or UDF from a column of texts to a column of token arrays.
     """
 
-    def __init__(self, labels: Sequence[str], lemmatizer: Lemmatizer, **params):
-        super().__init__(lemmatizer)
-        self.labels = list(labels)
+    def __init__(
+        self, labels: Sequence[str], lemmatizer: Lemmatizer, own_tokenizer: OwnTokenizer | None = None, **params
+    ):
+        super().__init__(labels, lemmatizer, own_tokenizer)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> "TopicModel":
         return self.fit_documents(self.documents(dataset))
 
     def documents(self, rows: DataFrame, *others: Column | str) -> DataFrame:
-        """A stored table of the rows' ``tokens`` and ``topics``, and of any other columns asked for."""
-        return materialize(self.tokenize(rows).select("tokens", "topics", *others))
+        """A stored table of the rows' ``tokens``, ``topics`` and any ``genre``, and of other columns asked for.
 
-    def fit_features(self, documents: DataFrame) -> TermFeatures:
-        ngram_max, terms_per_label = self.getOrDefault(self.ngramMax), self.getOrDefault(self.termsPerLabel)
-        return fit_term_features(documents, self.labels, ngram_max, terms_per_label)
+        Keys follow from the content, so the samples drawn by them are the same however the rows lie.
+        """
+        tokenized = self.tokenize(rows).select("tokens", "topics", *{"genre"} & set(rows.columns), *others)
+        numbered = with_copy_number(tokenized, "_copy")
+        return materialize(numbered.select(*tokenized.columns, F.xxhash64(F.to_json(F.struct("*"))).alias(DOC)))
+
+    def fit_features(self, documents: DataFrame) -> Features:
+        return Features.fit(documents, self.getOrDefault(self.branches), self.getOrDefault(self.ngramMax))
 
     def fit_documents(self, documents: DataFrame) -> "TopicModel":
         """Fit on rows that :meth:`documents` has prepared, so that several fits can share the tokenizing."""
         features = self.fit_features(documents)
-        examples = features.transform(documents.select("tokens", "topics"))
-        forests = grow_forests(examples, features.indexes_by_label, self.forest_settings())
-        return self._copyValues(TopicModel(self.lemmatizer, features, forests))
+        return self.fit_entries(documents, features, materialize(features.entries(documents)))
+
+    def fit_entries(self, documents: DataFrame, features: Features, entries: DataFrame) -> "TopicModel":
+        """Fit on the documents' stored entries, so that several learners can share the features."""
+        examples = (documents, entries, self.labels)
+        match learner := Learner(self.getOrDefault(self.learner)):
+            case Learner.RANDOM_FOREST:
+                fitted = grow_forests(*examples, self.forest_settings())
+            case Learner.NAIVE_BAYES | Learner.BALANCED_NAIVE_BAYES:
+                fitted = fit_naive_bayes(*examples, balanced=learner == Learner.BALANCED_NAIVE_BAYES)
+            case Learner.NEAREST_CENTROID:
+                fitted = fit_centroids(*examples)
+            case Learner.LOGISTIC_REGRESSION:
+                fitted = fit_logistic(*examples)
+        model = TopicModel(self.labels, self.lemmatizer, self.own_tokenizer, features, fitted, documents.count())
+        return self._copyValues(model)
 
 
 class TopicModel(_TopicStage, Model, MLReadable, MLWritable):
-    """Adds ``probabilities``, a map from each label to its estimate, and ``predicted``, the labels that apply."""
+    """Adds ``probabilities``, a map from each label to its estimate, and ``predicted``, the labels that apply.
+
+    The vocabulary is joined to the texts, so a stream is scored batch by batch, through ``foreachBatch``.
+    """
 
     def __init__(
         self,
+        labels: Sequence[str],
         lemmatizer: Lemmatizer,
-        features: TermFeatures,
-        forests: Forests,
-        thresholds: Mapping[str, float] | None = None,
+        own_tokenizer: OwnTokenizer | None,
+        features: Features,
+        fitted: Forests | LinearModels,
+        training_rows: int,
     ):
-        super().__init__(lemmatizer)
-        self.features = features
-        self.forests = forests
-        self.labels = list(features.chosen_terms)
-        self.thresholds = dict.fromkeys(self.labels, MAJORITY) | dict(thresholds or {})
+        super().__init__(labels, lemmatizer, own_tokenizer)
+        self.features, self.fitted, self.training_rows = features, fitted, training_rows
+        self.thresholds = dict.fromkeys(self.labels, MAJORITY)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.score_examples(self.features.transform(self.tokenize(dataset)))
+        documents = self.keyed_tokens(dataset)
+        return self.score(documents, self.features.entries(documents)).drop(DOC, "tokens")
 
     def classify(self, rows: DataFrame, text: str) -> DataFrame:
         """``transform`` for rows whose text is in another column than it was for fitting."""
         return self.transform(rows, {self.textCol: text})
 
-    def score_examples(self, examples: DataFrame) -> DataFrame:
-        """Score rows that already have this model's ``features``."""
-        thresholds = [self.thresholds[label] for label in self.labels]
+    def keyed_tokens(self, rows: DataFrame) -> DataFrame:
+        """The rows as stored documents, with all their columns."""
+        return with_row_key(self.tokenize(rows), DOC)
+
+    def score(self, documents: DataFrame, entries: DataFrame) -> DataFrame:
+        """Score documents whose entries by this model's ``features`` are at hand."""
+        thresholds, scale = [self.thresholds[label] for label in self.labels], 10**PROBABILITY_DECIMALS
         return (
-            examples.withColumn("_estimates", forest_probabilities(self.forests, F.col("features")))
+            self.fitted.estimate(documents, entries)
+            .withColumn("_estimates", F.transform("_estimates", lambda estimate: F.rint(estimate * scale) / scale))
             .withColumn("probabilities", F.map_from_arrays(label_array(self.labels), "_estimates"))
             .withColumn("predicted", labels_reaching("_estimates", self.labels, thresholds))
-            .drop("features", "_estimates")
+            .drop("_estimates")
         )
 
     def with_thresholds(self, thresholds: Mapping[str, float]) -> "TopicModel":
-        return self._copyValues(TopicModel(self.lemmatizer, self.features, self.forests, thresholds))
+        model = self.copy()
+        model.thresholds = dict.fromkeys(self.labels, MAJORITY) | dict(thresholds)
+        return model
 
     def pruned(self, min_split: int) -> "TopicModel":
-        """The model for a larger ``minSplit``. That only removes splits, so nothing is fitted again."""
-        model = TopicModel(self.lemmatizer, self.features, self.forests.pruned(min_split), self.thresholds)
-        return self._copyValues(model, {self.minSplit: min_split})
+        """The model for a larger ``minSplit``. That only removes a forest's splits, so nothing is fitted again."""
+        model = self.copy({self.minSplit: min_split})
+        if isinstance(self.fitted, Forests):
+            model.fitted = self.fitted.pruned(min_split)
+        return model
 
     def write(self) -> MLWriter:
         return _TopicModelWriter(self)
@@ -155,16 +209,20 @@ class _TopicModelWriter(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        spark, model, forests = self.sparkSession, self.model, self.model.forests
-        fitted = {"chosenTerms": list(model.features.chosen_terms.items()), "thresholds": model.thresholds}
-        nodes = {"node": np.arange(len(forests.rows))} | {name: getattr(forests, name) for name in _NODE_ARRAYS}
+        spark, model = self.sparkSession, self.model
         writes = [
-            lambda: DefaultParamsWriter.saveMetadata(model, path, spark, extraMetadata=fitted),
+            lambda: model.fitted.save(spark, f"{path}/fitted"),
             lambda: model.lemmatizer.dictionary.write.parquet(f"{path}/lemmas"),
             lambda: model.features.vocabulary.write.parquet(f"{path}/vocabulary"),
-            lambda: spark.createDataFrame(pa.table(nodes)).coalesce(1).write.parquet(f"{path}/nodes"),
         ]
-        run_together(spark, writes)
+        metadata = {
+            "fitted": run_together(spark, writes)[0],
+            "labels": model.labels,
+            "thresholds": model.thresholds,
+            "trainingRows": model.training_rows,
+            "ownTokenizer": model.own_tokenizer and cloudpickle.dumps(_picklable(model.own_tokenizer)).hex(),
+        }
+        DefaultParamsWriter.saveMetadata(model, path, spark, extraMetadata=metadata)
 
 
 class _TopicModelReader(MLReader):
@@ -172,18 +230,26 @@ class _TopicModelReader(MLReader):
         spark = self.sparkSession
         metadata = DefaultParamsReader.loadMetadata(path, spark)
         params = metadata["defaultParamMap"] | metadata["paramMap"]
-        lemmatizer = Lemmatizer(spark.read.schema(NOUN_LEMMAS).parquet(f"{path}/lemmas"))
         vocabulary = spark.read.schema("term string, idf double").parquet(f"{path}/vocabulary")
-        features = TermFeatures(params["ngramMax"], vocabulary, dict(metadata["chosenTerms"]))
-        nodes = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("node")
-        forests = Forests(
-            inputs=padded_inputs(features.indexes_by_label),
-            trees=params["numTrees"],
-            **{name: nodes[name].to_numpy() for name in _NODE_ARRAYS},
-        )
-        model = TopicModel(lemmatizer, features, forests, metadata["thresholds"])._resetUid(metadata["uid"])
+        kind = Forests if params["learner"] == Learner.RANDOM_FOREST else LinearModels
+        model = TopicModel(
+            metadata["labels"],
+            Lemmatizer(spark.read.schema(NOUN_LEMMAS).parquet(f"{path}/lemmas")),
+            metadata["ownTokenizer"] and pickle.loads(bytes.fromhex(metadata["ownTokenizer"])),
+            Features(params["branches"], params["ngramMax"], vocabulary),
+            kind.load(spark, f"{path}/fitted", **metadata["fitted"]),
+            metadata["trainingRows"],
+        )._resetUid(metadata["uid"])
         DefaultParamsReader.getAndSetParams(model, metadata)
-        return model
+        return model.with_thresholds(metadata["thresholds"])
+
+
+def _picklable(tokenizer: OwnTokenizer) -> OwnTokenizer:
+    """A UDF holds on to the JVM once it has been used, so it is saved as the parts it was made from."""
+    if not hasattr(tokenizer, "evalType"):
+        return tokenizer
+    function, result_type, kind = tokenizer.func, tokenizer.returnType, tokenizer.evalType
+    return lambda text: UserDefinedFunction(function, result_type, evalType=kind)(text)
 
 
 def publish_model(model: TopicModel, path: str, reports: Mapping[str, DataFrame] | None = None) -> None:
@@ -196,7 +262,10 @@ def publish_model(model: TopicModel, path: str, reports: Mapping[str, DataFrame]
 
 
 def load_model(spark: SparkSession, path: str) -> TopicModel:
-    """The model last published at ``path``. It needs none of the tables it was trained on."""
+    """The model last published at ``path``. It needs none of the tables it was trained on.
+
+    A tokenizer of the caller's is stored as a pickle, so load only models that you trust.
+    """
     return TopicModel.read().session(spark).load(f"{StoredFolder(spark, path).location()}/model")
 
 

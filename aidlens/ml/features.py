@@ -1,142 +1,67 @@
-"""TF-IDF features for one classifier per label.
+"""The features that the topic classifiers learn from.
 
-Weights are fitted and normalized over the whole vocabulary, which stays a table. Each label's
-classifier then reads the weights of the terms with the most mutual information with that label, so
-the size of the classifiers depends on their settings and not on the corpus.
-
-*Documents* have the array ``tokens``, and for fitting also the array ``topics``.
+*Documents* are a stored table with a unique ``_doc`` key, the array ``tokens``, perhaps a ``genre``,
+and for fitting the array ``topics``. Their *entries* are long rows of ``(_doc, feature, value)``, one
+for each value above 0. Every term of the vocabulary and every genre is a feature, named by a 64-bit hash.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import label_flags, sums_by_label
 from aidlens.functions.text import terms_up_to
-from aidlens.functions.vectors import feature
-from aidlens.operators.joins import fits_broadcast
-from aidlens.operators.partitioning import top_per_group, with_row_key
-from aidlens.operators.tfidf import smooth_idf, weigh_terms
-from aidlens.sources.inputs import small_table
-from aidlens.workspace import materialize
+from aidlens.operators.tfidf import fit_vocabulary, weigh_terms
+
+DOC = "_doc"
+BRANCHES = ("text", "genre", "length")
 
 # Sums of doubles vary in their last bits with row order; rounding makes equal texts weigh exactly the same.
 _WEIGHT_SCALE = 2**30
 
+# Genre and length are scaled to about what one term of a short message weighs.
+_GENRE_VALUE = 0.2
+_LENGTH_SCALE = 0.05
+
 
 @dataclass(frozen=True)
-class TermFeatures:
-    """The fitted ``(term, idf)`` vocabulary, and for each label its chosen terms, best first."""
+class Features:
+    """The chosen ``branches``: TF-IDF weights by the fitted ``(term, idf)`` vocabulary, genre, and log length."""
 
+    branches: Sequence[str]
     ngram_max: int
     vocabulary: DataFrame
-    chosen_terms: Mapping[str, Sequence[str]]
-
-    @cached_property
-    def indexes(self) -> dict[str, int]:
-        """The feature index of every term that any label has chosen."""
-        terms = sorted({term for chosen in self.chosen_terms.values() for term in chosen})
-        return {term: index for index, term in enumerate(terms)}
-
-    @property
-    def indexes_by_label(self) -> dict[str, list[int]]:
-        return {label: [self.indexes[term] for term in terms] for label, terms in self.chosen_terms.items()}
-
-    def transform(self, documents: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by ``features``: the chosen terms' weights as an array of ``struct<index, value>``.
-
-        A vocabulary that measures small enough is sent to the tasks, so the documents are neither
-        shuffled nor stored, and may be a stream. A larger one is joined to their terms.
-        """
-        terms = terms_up_to(F.col("tokens"), self.ngram_max)
-        if self._shipped_vocabulary is None:
-            return self._weigh_by_join(documents, terms).drop("tokens")
-        return documents.withColumn("features", _weigh_in_place(terms, self._shipped_vocabulary)).drop("tokens")
-
-    @cached_property
-    def _shipped_vocabulary(self) -> Broadcast | None:
-        if not fits_broadcast(self.vocabulary):
-            return None
-        table = self.vocabulary.toArrow().combine_chunks()
-        indexes = pc.index_in(table["term"], pa.array(self.indexes.keys(), pa.string()))
-        return self.vocabulary.sparkSession.sparkContext.broadcast(table.append_column("index", indexes))
-
-    def _weigh_by_join(self, documents: DataFrame, terms: Column) -> DataFrame:
-        keyed = with_row_key(documents, "_doc")
-        chosen = small_table(documents.sparkSession, self.indexes.items(), "term string, index int")
-        weights = weigh_terms(keyed, ["_doc"], terms, self.vocabulary).join(F.broadcast(chosen), "term")
-        rounded = weights.withColumn("weight", F.rint(F.col("weight") * _WEIGHT_SCALE) / _WEIGHT_SCALE)
-        return gather_features(keyed, "_doc", rounded).drop("_doc")
-
-
-def gather_features(documents: DataFrame, key: str, weights: DataFrame) -> DataFrame:
-    """Add each document's ``(index, weight)`` rows to it as ``features``, empty if it has none."""
-    gathered = weights.groupBy(key).agg(F.collect_list(feature(F.col("index"), F.col("weight"))).alias("features"))
+
+    @classmethod
+    def fit(cls, documents: DataFrame, branches: Sequence[str], ngram_max: int) -> "Features":
+        if not branches or not set(branches) <= set(BRANCHES):
+            raise ValueError(f"Choose feature branches among {BRANCHES}, not {branches}")
+        return cls(branches, ngram_max, fit_vocabulary(documents, terms_up_to(F.col("tokens"), ngram_max)))
+
+    def term_weights(self, documents: DataFrame) -> DataFrame:
+        """Each document's known terms with their unit-length ``weight``."""
+        return weigh_terms(documents, [DOC], terms_up_to(F.col("tokens"), self.ngram_max), self.vocabulary)
+
+    def entries(self, documents: DataFrame) -> DataFrame:
+        """Documents without a genre, or without that column, have no entry for it."""
+        return reduce(DataFrame.union, (self._branch(documents, name) for name in self.branches))
+
+    def _branch(self, documents: DataFrame, name: str) -> DataFrame:
+        if name == "text":
+            rows, key, value = self.term_weights(documents), F.col("term"), F.col("weight")
+        elif name == "genre":
+            key = F.col("genre") if "genre" in documents.columns else F.lit(None)
+            rows, value = documents.where(key.isNotNull()), F.lit(_GENRE_VALUE)
+        else:
+            rows, key, value = documents.where("size(tokens) > 0"), F.lit(""), F.log1p(F.size("tokens")) * _LENGTH_SCALE
+        rounded = F.rint(value * _WEIGHT_SCALE) / _WEIGHT_SCALE
+        return rows.select(DOC, F.xxhash64(F.lit(name), key).alias("feature"), rounded.alias("value"))
+
+
+def gather(documents: DataFrame, entries: DataFrame, entry: Column) -> DataFrame:
+    """Add ``entry`` of each of a document's entries to it as the array ``_entries``, empty if it has none."""
+    gathered = entries.groupBy(DOC).agg(F.collect_list(entry).alias("_entries"))
     # Spark underestimates the size of exploded rows, and must not choose to broadcast them.
-    return documents.join(gathered.hint("merge"), key, "left").withColumn("features", F.coalesce("features", F.array()))
-
-
-def _weigh_in_place(terms: Column, vocabulary: Broadcast) -> Column:
-    @F.arrow_udf("array<struct<index: int, value: double>>")
-    def weigh(documents: pa.Array) -> pa.Array:
-        known = vocabulary.value
-        owners = np.repeat(np.arange(len(documents)), documents.value_lengths())
-        occurrences = pa.table({"doc": owners, "entry": pc.index_in(documents.flatten(), known["term"])}).drop_null()
-        counts = occurrences.group_by(["doc", "entry"], use_threads=False).aggregate([([], "count_all")]).sort_by("doc")
-        doc, entries = counts["doc"].to_numpy(), known.select(["idf", "index"]).take(counts["entry"])
-        products = counts["count_all"].to_numpy() * entries["idf"].to_numpy()
-        weights = np.rint(products / np.sqrt(np.bincount(doc, products**2))[doc] * _WEIGHT_SCALE) / _WEIGHT_SCALE
-        is_chosen = entries["index"].is_valid().to_numpy()
-        chosen = [entries["index"].combine_chunks().drop_null(), weights[is_chosen]]
-        starts = np.searchsorted(doc[is_chosen], np.arange(len(documents) + 1))
-        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(chosen, ["index", "value"]))
-
-    return weigh(terms)
-
-
-def fit_term_features(
-    documents: DataFrame, labels: Sequence[str], ngram_max: int, terms_per_label: int
-) -> TermFeatures:
-    """Fit the IDF weights, and choose each label's terms among those of two or more documents."""
-    flagged = documents.select("tokens", label_flags("topics", labels).alias("flags"))
-    counts = [F.count("*").alias("doc_count"), sums_by_label("flags", labels).alias("positives")]
-    total, label_counts = flagged.agg(*counts).first()
-
-    held = flagged.withColumn("term", F.explode(F.array_distinct(terms_up_to(F.col("tokens"), ngram_max))))
-    by_term = held.groupBy("term").agg(*counts)
-    by_term = materialize(by_term.withColumn("positives", F.expr("if(doc_count > 1, positives, null)")))
-
-    pairs = (
-        by_term.select("term", "doc_count", F.posexplode("positives").alias("place", "together"))
-        .withColumn("label_count", F.expr(f"cast(array({', '.join(map(str, label_counts))}) as array<long>)[place]"))
-        # That a term never meets a label tells nothing unless chance would have brought them together.
-        .where(f"together > 0 or double(doc_count) * label_count >= {total}")
-        .withColumn("information", _mutual_information(total))
-    )
-    best = top_per_group(pairs, "place", [F.desc("information"), F.length("term"), "term"], terms_per_label, "rank")
-    chosen_terms: dict[str, list[str]] = {label: [] for label in labels}
-    for place, _, term in sorted(best.select("place", "rank", "term").collect()):
-        chosen_terms[labels[place]].append(term)
-
-    vocabulary = by_term.select("term", smooth_idf(F.col("doc_count"), total).alias("idf"))
-    return TermFeatures(ngram_max, vocabulary, chosen_terms)
-
-
-def _mutual_information(total: int) -> Column:
-    """Of a term's presence and a label, times ``total``, from their two-by-two table of documents."""
-    without_term, without_label = f"({total} - doc_count)", f"({total} - label_count)"
-    cells = [
-        ("together", "doc_count", "label_count"),
-        ("(doc_count - together)", "doc_count", without_label),
-        ("(label_count - together)", without_term, "label_count"),
-        (f"({without_term} - label_count + together)", without_term, without_label),
-    ]
-    parts = (f"if({seen} > 0, {seen} * ln({seen} / {row} * {total} / {column}), 0)" for seen, row, column in cells)
-    return F.expr(" + ".join(parts))
+    return documents.join(gathered.hint("merge"), DOC, "left").withColumn("_entries", F.coalesce("_entries", F.array()))

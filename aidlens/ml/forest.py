@@ -1,186 +1,244 @@
 """One random forest per label over sparse features, with all labels' trees grown in the same Spark jobs.
 
-MLlib fits one label at a time, turns sparse rows into dense ones and cannot set the fewest rows
-that a node needs to split. Here a level of every tree of every label is a single aggregation:
-
-1. Rows whose features fall into the same bins for a label are counted together as one *pattern*,
-   and each tree draws its bootstrap sample from those counts.
-2. The sampled rows are summed by leaf, feature and the cuts they lie above. Rows that lack a feature
-   need no counting: they are the rest of the leaf.
-3. The best cut of each leaf is collected, and the trees grow by one level.
-
-*Examples* have ``features``, an array of ``struct<index, value>`` with values from 0 to 1, and for
-fitting the array ``topics``. A label's forest depends on the seed and the examples, but not on the
-other labels, the order or partitioning of rows, or retried tasks.
+MLlib fits one label at a time and turns sparse rows into dense ones, which a vocabulary does not allow.
+Here a level of every tree is one aggregation of the entries that exist, by leaf and feature; documents
+that lack a feature need no counting, since they are the rest of the leaf. Only the chosen tests are
+collected, so the size of a forest follows from its settings and not from the corpus.
+
+A test on a word parts few documents from the rest, so binary trees over text are long chains and would
+take a pass for each link. A node may therefore adopt several tests at once. A document follows the first
+that it passes, or else goes to a last child that takes the rest.
+
+Samples and candidates are drawn by hashing. A label's forest depends on the seed and the documents, but
+not on the other labels, the order or partitioning of rows, or retried tasks.
 """
 
-import zlib
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.functions.labels import label_array, label_flags
-from aidlens.functions.sampling import DEFAULT_SEED
-from aidlens.ml import trees
-from aidlens.ml.trees import TOP_BIN, Forests, bins_of, bootstrap_draws, padded_inputs, patterns_by_label, random_words
+from aidlens.functions.sampling import DEFAULT_SEED, uniform
+from aidlens.ml.features import DOC, gather
+from aidlens.operators.joins import balanced_join
+from aidlens.operators.partitioning import task_count, top_per_group
 from aidlens.workspace import materialize
 
-PROBABILITY_DECIMALS = 4
-
-# Every task holds a number for each node and feature of the trees, so settings that allow more are refused.
-CELL_LIMIT = 2**27
-
-# Tasks receive this module with their code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(trees)
-
-# Patterns are summed in slices with at most so many combinations of a pattern, a feature and a tree.
-_ENTRIES_AT_ONCE = 2**23
-
-_CLASSES = ("positive", "negative")
+# A node is reached if the `feature` is above its `cut`. Its `name` is its label, its tree and its way from the root.
+_NODE_TYPES = {
+    "name": str,
+    "feature": np.int64,
+    "cut": float,
+    "first_child": np.int64,
+    "rows": np.int64,
+    "positives": np.int64,
+    "share": float,
+}
+_NODE_SCHEMA = (
+    "node long, name string, feature long, cut double, first_child long, rows long, positives long, share double"
+)
+_ALWAYS = -1.0
+
+# The odds that a node tries a feature are halved if only so many documents have it.
+_RARE_DOCUMENTS = 20
+_POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+_VALUES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A node needs ``min_split`` sampled rows to split, and tries a random ``feature_share`` of the features."""
+    """A node needs ``min_split`` sampled rows to split, and adopts up to ``tests_per_node`` tests.
+
+    With one test, the trees are the usual binary ones. A node tries a random ``feature_share`` of the
+    common features. Any feature may be drawn, but the rarer ones less often, as they seldom win. Each
+    has ``cuts`` cut points: its presence, and steps of equal ratio between its lowest and highest value.
+    """
 
-    trees: int = 16
-    max_depth: int = 8
+    trees: int = 7
+    max_depth: int = 2
+    tests_per_node: int = 24
     min_split: int = 3
-    feature_share: float = 1 / 3
+    feature_share: float = 2 / 3
+    cuts: int = 3
     seed: int = DEFAULT_SEED
 
 
-def grow_forests(
-    examples: DataFrame, indexes_by_label: Mapping[str, Sequence[int]], settings: ForestSettings
-) -> Forests:
-    """Fit each label's forest on the features listed for it. A label of one class predicts that class."""
-    inputs = padded_inputs(indexes_by_label)
-    if inputs.size * settings.trees * 2 ** (settings.max_depth + 1) > CELL_LIMIT:
-        raise ValueError(f"{settings} for {inputs.shape} labels and features could exceed the memory of a task")
-    labels = list(indexes_by_label)
-    patterns = materialize(_with_seeds(_count_patterns(examples, labels, inputs), labels, settings.seed))
-
-    forests = _roots(patterns, inputs, settings.trees)
-    label_seeds = np.array([zlib.crc32(f"{label}:{settings.seed}".encode()) for label in labels])
-    node_seeds = random_words(label_seeds, settings.trees).ravel()
-    for depth in range(1, settings.max_depth + 1):
-        tried = _features_to_try(forests, node_seeds + depth, settings)
-        if tried.any():
-            best = _best_cuts(_sum_above_cuts(patterns, forests, tried)).toArrow().sort_by("leaf")
-            leaves, *cuts = (column.to_numpy() for column in best.columns)
-            forests = forests.split(leaves, *cuts)
-            node_seeds = np.append(node_seeds, random_words(node_seeds[leaves], 2))
+@dataclass(frozen=True)
+class Forests:
+    """The ``nodes`` of so many ``trees`` for each of so many ``labels``. Roots come first; siblings lie together."""
+
+    nodes: pd.DataFrame
+    labels: int
+    trees: int
+
+    def estimate(self, documents: DataFrame, entries: DataFrame) -> DataFrame:
+        """Add ``_estimates``: for each label, the mean over its trees of the positive share in the leaf reached."""
+        walk, shares, labels, trees = _walker(self), self.nodes.share.to_numpy(), self.labels, self.trees
+
+        @F.arrow_udf("array<double>")
+        def mean_shares(batch: pa.Array) -> pa.Array:
+            means = shares[walk(batch)].reshape(len(batch), labels, trees).mean(axis=2)
+            return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * labels, means.ravel())
+
+        gathered = gather(documents, entries, F.struct("feature", "value"))
+        return gathered.withColumn("_estimates", mean_shares("_entries")).drop("_entries")
+
+    def pruned(self, min_split: int) -> "Forests":
+        """The forests that a larger ``min_split`` would have given."""
+        kept = self.nodes.first_child.where(self.nodes.rows >= min_split, 0)
+        return replace(self, nodes=self.nodes.assign(first_child=kept))
+
+    def save(self, spark: SparkSession, path: str) -> dict:
+        """Write the nodes, and return what :meth:`load` needs besides."""
+        spark.createDataFrame(pa.table(self.nodes.reset_index(names="node")), _NODE_SCHEMA).write.parquet(path)
+        return {"labels": self.labels, "trees": self.trees}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, labels: int, trees: int) -> "Forests":
+        nodes = spark.read.schema(_NODE_SCHEMA).parquet(path).toArrow().sort_by("node")
+        return cls(nodes.drop_columns("node").to_pandas(), labels, trees)
+
+
+def grow_forests(documents: DataFrame, entries: DataFrame, labels: Sequence[str], settings: ForestSettings) -> Forests:
+    """Fit a forest for each label on all of the stored entries. A label of one class predicts that class."""
+    names = [f"{label}/{tree}" for label in labels for tree in range(settings.trees)]
+    forests = Forests(_new_nodes(pd.DataFrame({"name": names})), len(labels), settings.trees)
+    examples = _examples(documents, entries, settings)
+    forests = _with_counts(forests, examples, settings)
+    # A tree whose sample is empty says what the others' samples say together.
+    totals = forests.nodes.groupby(forests.nodes.index // settings.trees)[["rows", "positives"]].transform("sum")
+    shares = forests.nodes.share.where(forests.nodes.rows > 0, totals.positives / totals.rows.clip(lower=1))
+    forests = replace(forests, nodes=forests.nodes.assign(share=shares))
+
+    for depth in range(settings.max_depth):
+        mixed = forests.nodes.query(f"first_child == 0 and 0 < positives < rows and rows >= {settings.min_split}")
+        if mixed.empty:
+            break
+        tests = _best_tests(_sampled(forests, examples, mixed, settings), depth, settings).toArrow().to_pandas()
+        if not tests.empty:
+            forests = _with_counts(_with_children(forests, tests), examples, settings, len(forests.nodes))
     return forests
 
 
-def forest_probabilities(forests: Forests, features: Column) -> Column:
-    """An array with each label's estimated probability."""
-
-    @F.arrow_udf("array<double>")
-    def estimate(batch: pa.Array) -> pa.Array:
-        estimates = forests.probabilities(batch).round(PROBABILITY_DECIMALS)
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * estimates.shape[1], estimates.ravel())
-
-    return estimate(features)
+def bootstrap_count(tree: Column, seed: int) -> Column:
+    """How often a document is in the tree's sample: a Poisson draw with mean 1."""
+    draw, count = uniform(DOC, tree, seed=seed, purpose="bootstrap"), F
+    for times, step in enumerate(_POISSON_STEPS):
+        count = count.when(draw < step, times)
+    return count.otherwise(len(_POISSON_STEPS))
 
 
-def _count_patterns(examples: DataFrame, labels: Sequence[str], inputs: np.ndarray) -> DataFrame:
-    """Per label and pattern, the ``positive`` and ``negative`` examples."""
-    names = ["label", "pattern", "flag"]
+def _examples(documents: DataFrame, entries: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each document with its entries, which know their feature's range, its ``chance`` and the cuts they lie above."""
+    odds = F.count("*") / (F.count("*") + _RARE_DOCUMENTS) * settings.feature_share
+    ranges = entries.groupBy("feature").agg(
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        (odds / (odds + (1 - settings.feature_share))).alias("chance"),
+    )
+    ranged = balanced_join(entries, materialize(ranges), ["feature"], "left")
+    passed = sum((F.col("value") > _cut(place, settings)).cast("int") for place in range(settings.cuts))
+    entry = F.struct("feature", "value", "lowest", "highest", "chance", passed.alias("cuts_passed"))
+    dealt = documents.select(DOC, "topics").repartition(task_count(documents.sparkSession), DOC)
+    return materialize(gather(dealt, ranged, entry))
 
-    def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flags = batch["flags"].flatten().to_numpy().reshape(len(batch), len(inputs))
-            for label, patterns in enumerate(patterns_by_label(batch["features"], inputs)):
-                yield pa.record_batch([np.full(len(batch), label), patterns, flags[:, label]], names)
 
-    return (
-        examples.select("features", label_flags("topics", labels).alias("flags"))
-        .mapInArrow(by_label, "label long, pattern binary, flag int")
-        .groupBy("label", "pattern")
-        .agg(F.expr("sum(flag) as positive"), F.expr("sum(1 - flag) as negative"))
-        .sortWithinPartitions("label")
-    )
+def _cut(place: int, settings: ForestSettings) -> Column:
+    return F.expr(f"lowest * pow(highest / lowest, {place / settings.cuts}D)") if place else F.lit(0.0)
 
 
-def _with_seeds(patterns: DataFrame, labels: Sequence[str], seed: int) -> DataFrame:
-    """Seed each pattern's draws by its label's name and its bins, without the padding that other labels cause."""
-    identity = [F.get(label_array(labels), F.col("label").cast("int")), F.rtrim(F.hex("pattern"), F.lit("0"))]
-    return patterns.withColumns({f"{kind}_seed": F.xxhash64(F.lit(f"{kind}:{seed}"), *identity) for kind in _CLASSES})
-
-
-def _roots(patterns: DataFrame, inputs: np.ndarray, per_label: int) -> Forests:
-    """Trees of a single leaf, which holds the tree's whole sample."""
-    roots = np.arange(len(inputs) * per_label)
-
-    def sample_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = {kind: np.zeros((len(inputs), per_label)) for kind in _CLASSES}
-        for batch in batches:
-            for kind, size in sizes.items():
-                draws = bootstrap_draws(batch[kind].to_numpy(), batch[f"{kind}_seed"].to_numpy(), per_label)
-                np.add.at(size, batch["label"].to_numpy(), draws)
-        yield pa.record_batch({"root": roots} | {kind: size.ravel().astype(np.int64) for kind, size in sizes.items()})
-
-    partial = patterns.mapInArrow(sample_sizes, "root long, positive long, negative long")
-    rows, positives = np.zeros((2, len(roots)), np.int64)
-    for root, positive, negative in partial.groupBy("root").sum(*_CLASSES).collect():
-        rows[root], positives[root] = positive + negative, positive
-    return Forests(inputs, per_label, np.zeros_like(roots), np.full_like(roots, TOP_BIN), roots, rows, positives)
-
-
-def _features_to_try(forests: Forests, seeds: np.ndarray, settings: ForestSettings) -> np.ndarray:
-    """By node, a fresh choice of features for every leaf that is mixed and large enough to split."""
-    is_mixed = (0 < forests.positives) & (forests.positives < forests.rows)
-    is_open = (forests.cuts == TOP_BIN) & is_mixed & (forests.rows >= settings.min_split)
-    tried = np.zeros((len(is_open), forests.inputs.shape[1]), bool)
-    tried[is_open] = random_words(seeds[is_open], tried.shape[1]) / 2**64 <= settings.feature_share
-    return tried
-
-
-def _sum_above_cuts(patterns: DataFrame, forests: Forests, tried: np.ndarray) -> DataFrame:
-    """The sampled ``rows`` and ``positives`` above each cut of each tried feature, beside the leaf's own."""
-    keys = ["leaf", "leaf_rows", "leaf_positives", "feature", "cut"]
-    step = max(_ENTRIES_AT_ONCE // (forests.trees * tried.shape[1]), 1)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each tried feature of a leaf has a histogram. All the untried ones share the first, which is dropped.
-        histogram_of = tried.cumsum(dtype=np.int32) * tried.ravel()
-        histograms = np.zeros((len(_CLASSES), (tried.sum() + 1) * TOP_BIN))
-        for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
-            bins = bins_of(batch["pattern"], forests.inputs)
-            row, feature = np.nonzero(bins)
-            leaves = forests.leaves(batch["label"].to_numpy(), bins).take(row, axis=0)
-            from_top = TOP_BIN - bins[row, feature, None]
-            places = (histogram_of.take(leaves * tried.shape[1] + feature[:, None]) * TOP_BIN + from_top).ravel()
-            for kind, sums in zip(_CLASSES, histograms):
-                draws = bootstrap_draws(batch[kind].to_numpy(), batch[f"{kind}_seed"].to_numpy(), forests.trees)
-                sums += np.bincount(places, draws.take(row, axis=0).ravel(), len(sums))
-
-        above = histograms.reshape(len(_CLASSES), -1, TOP_BIN)[:, 1:].cumsum(axis=2, dtype=np.int64)[:, :, ::-1]
-        histogram, cut = np.nonzero(above.any(axis=0))
-        leaf, feature = np.argwhere(tried)[histogram].T
-        columns = [leaf, forests.rows[leaf], forests.positives[leaf], feature, cut, *above[:, histogram, cut]]
-        yield pa.record_batch(columns, [*keys, *_CLASSES])
-
-    return (
-        patterns.mapInArrow(partial_sums, ", ".join(f"{name} long" for name in [*keys, *_CLASSES]))
-        .groupBy(*keys)
-        .agg(F.expr("sum(positive + negative) as rows"), F.expr("sum(positive) as positives"))
-    )
+def _sampled(forests: Forests, examples: DataFrame, leaves: pd.DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each example once for each of these leaves that it reaches, with the ``times`` it is in that tree's sample."""
+    walk = _walker(forests)
 
+    @F.arrow_udf("array<long>")
+    def reached_leaves(batch: pa.Array) -> pa.Array:
+        reached = walk(batch)
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * reached.shape[1], reached.ravel())
 
-def _best_cuts(sums: DataFrame) -> DataFrame:
-    """For each leaf, the cut that most lowers its Gini impurity, if any does."""
-    gain = "try_divide(pow(positives - leaf_positives / leaf_rows * rows, 2), rows * (1 - rows / leaf_rows))"
-    return (
-        sums.withColumn("gain", F.expr(gain))
-        .where("gain > 1e-9")
-        .groupBy("leaf")
-        .agg(F.expr("min(struct(-gain, feature, cut, rows, positives)) as best"))
-        .select("leaf", "best.feature", "best.cut", "best.rows", "best.positives")
+    wanted = examples.sparkSession.createDataFrame(pa.table(leaves.reset_index(names="node")), _NODE_SCHEMA).selectExpr(
+        "node",
+        "rows",
+        "positives",
+        "substring_index(name, '/', 1) as label",
+        "xxhash64(substring_index(name, '/', 2)) as tree",
+        f"xxhash64(name, {settings.seed}) as node_seed",
     )
+    placed = examples.withColumn("node", F.explode(reached_leaves("_entries"))).join(F.broadcast(wanted), "node")
+    drawn = placed.withColumn("times", bootstrap_count(F.col("tree"), settings.seed)).where("times > 0")
+    return drawn.withColumn("positive_times", F.expr("if(array_contains(topics, label), times, 0)"))
+
+
+def _with_counts(forests: Forests, examples: DataFrame, settings: ForestSettings, first: int = 0) -> Forests:
+    """Count the sampled rows in the leaves from ``first`` on. One that gets none keeps the share it was given."""
+    nodes = forests.nodes.copy()
+    sums = _sampled(forests, examples, nodes[first:], settings).groupBy("node").sum("times", "positive_times")
+    reached, rows, positives = (column.to_numpy() for column in sums.toArrow().columns)
+    for name, values in {"rows": rows, "positives": positives, "share": positives / rows}.items():
+        nodes.loc[reached, name] = values
+    return replace(forests, nodes=nodes)
+
+
+def _best_tests(sampled: DataFrame, depth: int, settings: ForestSettings) -> DataFrame:
+    """For each leaf, the candidates whose best cut most lowers its Gini impurity, by ``rank``."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.expr(f"node_seed ^ feature ^ {depth}")), 11) * 2.0**-53
+    tried = sampled.select("*", F.inline("_entries")).where(draw < F.col("chance"))
+    sums = [
+        F.expr(f"sum(if(cuts_passed > {place}, {count}, 0)) as {count}_{place}")
+        for place in range(settings.cuts)
+        for count in ("times", "positive_times")
+    ]
+
+    def outcome(place: int) -> Column:
+        above, surplus = f"times_{place}", f"positive_times_{place} - positives / rows * times_{place}"
+        gain = F.expr(f"coalesce(try_divide(pow({surplus}, 2), {above} * (1 - {above} / rows)), 0)")
+        # Rounded, so that gains which differ only in their last bits tie, and the lowest cut wins.
+        return F.struct(gain.cast("float").alias("gain"), F.lit(-place), _cut(place, settings).alias("cut"))
+
+    best = F.array_max(F.array([outcome(place) for place in range(settings.cuts)])).alias("best")
+    candidates = tried.groupBy("node", "rows", "positives", "feature", "lowest", "highest").agg(*sums)
+    useful = candidates.select("*", best).select("node", "feature", "best.gain", "best.cut").where("gain > 1e-9")
+    return top_per_group(useful, "node", [F.desc("gain"), "feature"], settings.tests_per_node, "rank").drop("gain")
+
+
+def _with_children(forests: Forests, tests: pd.DataFrame) -> Forests:
+    rest = tests.groupby("node", as_index=False)["rank"].max().eval("rank = rank + 1").assign(feature=0, cut=_ALWAYS)
+    children = pd.concat([tests, rest]).sort_values(["node", "rank"], ignore_index=True)
+    parents = forests.nodes.loc[children.node].reset_index(drop=True)
+    named = children.assign(name=parents.name + "/" + children["rank"].astype(str), share=parents.share)
+    nodes, eldest = pd.concat([forests.nodes, _new_nodes(named)], ignore_index=True), children.drop_duplicates("node")
+    nodes.loc[eldest.node, "first_child"] = len(forests.nodes) + eldest.index
+    return replace(forests, nodes=nodes)
+
+
+def _new_nodes(given: pd.DataFrame) -> pd.DataFrame:
+    return given.reindex(columns=list(_NODE_TYPES), fill_value=0).astype(_NODE_TYPES)
+
+
+def _walker(forests: Forests) -> Callable[[pa.Array], np.ndarray]:
+    """A function from documents' arrays of entries to the leaf that each reaches in each tree."""
+    features, columns = np.unique(np.append(forests.nodes.feature, 0), return_inverse=True)
+    cuts, first_child = forests.nodes.cut.to_numpy(), forests.nodes.first_child.to_numpy()
+    roots = forests.labels * forests.trees
+    step = max(_VALUES_AT_ONCE // (len(features) + roots), 1)
+
+    def walk_some(documents: pa.Array) -> np.ndarray:
+        feature, value = (documents.flatten().field(name).to_numpy() for name in ("feature", "value"))
+        owner = np.repeat(np.arange(len(documents)), documents.value_lengths())
+        column = np.searchsorted(features, feature) % len(features)
+        tested, values = features[column] == feature, np.zeros((len(documents), len(features)))
+        values[owner[tested], column[tested]] = value[tested]
+        document, node = np.indices((len(documents), roots)).reshape(2, -1)
+        while len(moving := np.flatnonzero(first_child[node])):
+            node[moving] = first_child[node[moving]]
+            while len(moving := moving[values[document[moving], columns[node[moving]]] <= cuts[node[moving]]]):
+                node[moving] += 1
+        return node.reshape(len(documents), roots)
+
+    return lambda batch: np.vstack([walk_some(batch[first : first + step]) for first in range(0, len(batch), step)])

@@ -1,55 +1,123 @@
-"""Handing sparse features to MLlib's linear learners."""
+"""Linear classifiers whose coefficients stay in a table, and two that are fitted by sums alone."""
 
-import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from aidlens.functions.vectors import feature, stored_vector
-from aidlens.workspace import scratch_folder
+from aidlens.functions.labels import label_flags, sums_by_label
+from aidlens.ml.features import DOC
+from aidlens.operators.joins import look_up
+from aidlens.sources.inputs import constant_array
+from aidlens.workspace import materialize
 
+# The log odds of a label that applies to every document, and negated of one that applies to none.
+CERTAIN = 1000.0
 
-def as_vectors(examples: DataFrame, size: int) -> DataFrame:
-    """Materialize the examples with ``features`` as MLlib vectors.
 
-    Spark has no cast from a struct to a vector, but it reads a vector from Parquet as that struct.
+@dataclass(frozen=True)
+class LinearModels:
+    """For each label an intercept, and its place in the array ``coefficients`` that ``table`` has for each feature."""
+
+    table: DataFrame
+    intercepts: Sequence[float]
+
+    def estimate(self, documents: DataFrame, entries: DataFrame) -> DataFrame:
+        """Add ``_estimates``: for each label, the logistic function of the document's margin."""
+        sums = sums_by_label("coefficients", self.intercepts, "value").alias("_sums")
+        margins = look_up(entries, self.table, "feature").groupBy(DOC).agg(sums)
+        estimates = F.transform(
+            constant_array(self.intercepts, "double"),
+            lambda intercept, place: 1 / (1 + F.exp(-intercept - F.coalesce(F.get("_sums", place), F.lit(0.0)))),
+        )
+        return documents.join(margins.hint("merge"), DOC, "left").withColumn("_estimates", estimates).drop("_sums")
+
+    def save(self, spark: SparkSession, path: str) -> dict:
+        """Write the coefficients, and return what :meth:`load` needs besides."""
+        self.table.write.parquet(path)
+        return {"intercepts": list(self.intercepts)}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, intercepts: Sequence[float]) -> "LinearModels":
+        return cls(spark.read.schema("feature long, coefficients array<double>").parquet(path), intercepts)
+
+
+class _Classes(NamedTuple):
+    """A label's ``positives`` and ``negatives`` among the documents, and SQL for a feature's sum over either."""
+
+    positives: int
+    negatives: int
+    inside: str
+    outside: str
+
+    @property
+    def are_mixed(self) -> bool:
+        return self.positives > 0 and self.negatives > 0
+
+    @property
+    def log_odds(self) -> float:
+        if self.are_mixed:
+            return math.log(self.positives / self.negatives)
+        return CERTAIN if self.positives else -CERTAIN
+
+
+def fit_naive_bayes(
+    documents: DataFrame, entries: DataFrame, labels: Sequence[str], balanced: bool = False
+) -> LinearModels:
+    """Multinomial naive Bayes of each label against the rest; if ``balanced``, with both equally likely beforehand.
+
+    A class's distribution is averaged with that of the corpus. Unlike adding a constant to every
+    count, that does not drown a rare label as the vocabulary grows.
     """
-    spark = examples.sparkSession
-    folder = scratch_folder(spark, "vectors")
-    examples.withColumn("features", stored_vector(F.col("features"), size)).write.parquet(folder)
-    fields = [StructField("features", VectorUDT()) if field.name == "features" else field for field in examples.schema]
-    return spark.read.schema(StructType(fields)).parquet(folder)
+    sums, classes = _class_sums(documents, entries, labels)
+    total, *masses = _totals(sums, ["overall", *(own.inside for own in classes)])
+    coefficients = [
+        f"ln(({own.inside} / {mass}D + overall / {total}D) / ({own.outside} / {total - mass}D + overall / {total}D))"
+        if own.are_mixed and 0 < mass < total
+        else "0"
+        for own, mass in zip(classes, masses)
+    ]
+    return _models(sums, coefficients, [0.0 if balanced and own.are_mixed else own.log_odds for own in classes])
 
 
-def stack_labels(examples: DataFrame, indexes_by_label: Mapping[str, Sequence[int]]) -> DataFrame:
-    """One vector per example and ``label``, with the target ``actual`` and the example's other columns.
+def fit_centroids(documents: DataFrame, entries: DataFrame, labels: Sequence[str]) -> LinearModels:
+    """A label applies to a document that lies nearer to the mean of its documents than to that of the rest.
 
-    Each label has a block of the vector to itself: a constant, then the features listed for it. A
-    linear loss then falls apart by label, so one fit without an intercept gives an independent model
-    for every label.
+    Margins are scaled to be 2 at the one mean and -2 at the other.
     """
-    block = 1 + max(map(len, indexes_by_label.values()), default=0)
-    blocks = [
-        {"label": label, "_start": place * block, "_own": list(indexes)}
-        for place, (label, indexes) in enumerate(indexes_by_label.items())
+    sums, classes = _class_sums(documents, entries, labels)
+    means = [(f"{own.inside} / {own.positives or 1}", f"{own.outside} / {own.negatives or 1}") for own in classes]
+    totals = _totals(sums, [part for a, b in means for part in (f"pow({a} - {b}, 2)", f"pow({a}, 2) - pow({b}, 2)")])
+    coefficients, intercepts = [], []
+    for own, (a, b), distance, shift in zip(classes, means, totals[0::2], totals[1::2]):
+        apart = own.are_mixed and distance > 0
+        coefficients.append(f"4 * ({a} - {b}) / {distance}D" if apart else "0")
+        intercepts.append(-2 * shift / distance if apart else own.log_odds)
+    return _models(sums, coefficients, intercepts)
+
+
+def _class_sums(documents: DataFrame, entries: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, list[_Classes]]:
+    flagged = documents.select(DOC, label_flags("topics", labels).alias("flags"))
+    count, positives = flagged.agg(F.count("*"), sums_by_label("flags", labels)).first()
+    by_feature = entries.join(flagged.hint("merge"), DOC).groupBy("feature")
+    sums = by_feature.agg(F.sum("value").alias("overall"), sums_by_label("flags", labels, "value").alias("inside"))
+    return materialize(sums), [
+        _Classes(own, count - own, f"inside[{place}]", f"(overall - inside[{place}])")
+        for place, own in enumerate(positives)
     ]
-    each_block = F.from_json(F.lit(json.dumps(blocks)), "array<struct<label: string, _start: int, _own: array<int>>>")
-    start = F.col("_start")
-    own = F.filter("features", lambda entry: F.array_contains("_own", entry["index"]))
-    placed = F.transform(own, lambda entry: feature(start + F.array_position("_own", entry["index"]), entry["value"]))
-    stacked = examples.select("*", F.inline(each_block)).withColumns(
-        {
-            "features": F.array_prepend(placed, feature(start, F.lit(1))),
-            "actual": F.expr("double(array_contains(topics, label))"),
-        }
-    )
-    return as_vectors(stacked.drop("_start", "_own"), len(blocks) * block)
-
-
-def unstack_predictions(predictions: DataFrame) -> DataFrame:
-    """From a model's output on stacked labels, each ``doc`` with its ``topics`` and ``predicted`` labels."""
-    predicted = F.expr("collect_list(label) filter (where prediction = 1) as predicted")
-    return predictions.groupBy("doc", "topics").agg(predicted)
+
+
+def _totals(sums: DataFrame, values: Sequence[str]) -> list[float]:
+    totals = dict(sums.select(F.posexplode(_doubles(values))).groupBy("pos").sum("col").collect())
+    return [totals.get(place, 0.0) for place in range(len(values))]
+
+
+def _models(sums: DataFrame, coefficients: Sequence[str], intercepts: Sequence[float]) -> LinearModels:
+    return LinearModels(materialize(sums.select("feature", _doubles(coefficients).alias("coefficients"))), intercepts)
+
+
+def _doubles(values: Sequence[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(values)}) as array<double>)")

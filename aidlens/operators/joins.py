@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StructField
 
 from aidlens.sources.inputs import constant_array, estimated_bytes
+from aidlens.workspace import materialize
+
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 # A salt takes a quarter of one task's fair share of rows, since several salts may hash to the same task.
 _SALT_SHARE = 0.25
@@ -38,18 +41,32 @@ def balanced_join(
     return salted_join(rows, lookup, keys, how, key_counts)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join to a stored table that may dwarf ``rows``, as a vocabulary does a batch of requests.
+
+    A table too large to broadcast is first cut down to the keys that occur, so few rows never shuffle it.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    key_counts = materialize(rows.groupBy(key).agg(F.count("*").alias("rows")))
+    needed = materialize(table.join(broadcast_if_small(key_counts.select(key)), key, "left_semi"))
+    return balanced_join(rows, needed, [key], key_counts=key_counts)
+
+
 def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
     """Mark the table for broadcasting if it fits, and otherwise leave its joins to Spark."""
     return F.broadcast(table) if fits_broadcast(table, limit) else table
 
 
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
-    """Whether the table takes at most ``limit`` bytes, by default the session's broadcast threshold.
+    """Whether the table takes at most ``limit`` bytes: by default 64 MB, or the session's threshold if it sets one.
 
     A table that is too large by the size of its files is not read. Any other is measured, since files
     are compressed. Nothing fits if the session forbids broadcasts.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    spark, threshold = table.sparkSession, BROADCAST_LIMIT_BYTES
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None):
+        threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     limit = threshold if limit is None else limit
     if threshold < 0 or estimated_bytes(table) > limit:
         return False

@@ -1,6 +1,7 @@
 """Tokenizing text and reducing the tokens to base forms with a dictionary."""
 
 import json
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ class Lemmatizer:
     """Replaces each token that is a ``form`` of the dictionary by its shortest ``lemma``, once.
 
     A dictionary of up to ``inline_limit`` entries travels inside the query as a hash table, so texts
-    are not shuffled. A larger one is joined to the tokens.
+    are not shuffled. A larger one is joined to the tokens. Both ways take the same inputs and give the same rows.
     """
 
     def __init__(self, dictionary: DataFrame, inline_limit: int = INLINE_ENTRY_LIMIT):
@@ -33,8 +34,16 @@ class Lemmatizer:
         entries = self.dictionary.withColumn("hash", F.hash("form")).limit(inline_limit + 1).collect()
         self._buckets = _hash_table(entries) if len(entries) <= inline_limit else None
 
-    def tokenize(self, rows: DataFrame, text: str, tokenizer: Tokenizer = Tokenizer.NORMALIZED) -> DataFrame:
-        """Replace the ``text`` column by ``tokens``, its lower-case base forms in order."""
+    def tokenize(
+        self, rows: DataFrame, text: str, tokenizer: Tokenizer | Callable[[Column], Column] = Tokenizer.NORMALIZED
+    ) -> DataFrame:
+        """Replace the ``text`` column by ``tokens``, its base forms in order. The built-in tokenizers lower-case them.
+
+        A function from texts to token arrays may serve as the tokenizer. It gets null texts as empty ones.
+        """
+        if callable(tokenizer):
+            tokens = F.array_compact(tokenizer(F.coalesce(text, F.lit(""))))
+            return self.apply(rows.withColumn("tokens", F.coalesce(tokens, F.array())).drop(text))
         if tokenizer == Tokenizer.NORMALIZED:
             return self.apply(rows.withColumn("tokens", normalized_tokens(F.col(text))).drop(text))
         as_written = self.apply(rows.withColumn("tokens", words_and_symbols(F.col(text))).drop(text))
@@ -42,6 +51,8 @@ class Lemmatizer:
 
     def apply(self, rows: DataFrame, tokens: str = "tokens", output: str = "tokens") -> DataFrame:
         """Put the base forms of the array column ``tokens`` into the column ``output``."""
+        if rows.isStreaming:
+            raise ValueError("Texts are joined to tables here; hand a stream over batch by batch, with foreachBatch")
         if self._buckets is None:
             return self._apply_by_join(rows, tokens, output)
         table = F.from_json(F.lit(json.dumps(self._buckets)), "array<map<string, string>>")

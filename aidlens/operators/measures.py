@@ -19,6 +19,7 @@ CITY_LEVEL = "City"
 TRACT_LEVEL = "Tract"
 CITY_NAME = ("city", "state_id")
 LOOKUP_COLUMNS = ("measureid", "measure", "short_question_text", "category")
+USED_HEALTH_COLUMNS = (*LOOKUP_COLUMNS, "geographiclevel", "cityname", "stateabbr", "data_value", "populationcount")
 PLACE = ("city", "county_fips", "state_id", "density")
 MEASURE_COLUMN_LIMIT = 1000
 
@@ -37,8 +38,7 @@ def control_totals(health: DataFrame) -> DataFrame:
 
 def city_level_rows(health: DataFrame) -> DataFrame:
     """The rows and columns that the lookup and the city profiles are made from."""
-    values = ("geographiclevel", "cityname", "stateabbr", "data_value", "populationcount")
-    return health.where(_is_level(CITY_LEVEL)).select(*LOOKUP_COLUMNS, *values)
+    return health.where(_is_level(CITY_LEVEL)).select(*USED_HEALTH_COLUMNS)
 
 
 def measure_lookup(health: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType
 
 from aidlens.functions.moments import CONSTANT_TOLERANCE
 from aidlens.functions.values import is_finite
@@ -24,6 +25,38 @@ def profile(table: DataFrame, variables: Sequence[str]) -> DataFrame:
     return table.agg(F.expr(f"array({rows}) as rows")).select(F.inline("rows"))
 
 
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Control totals for each column: its type, the rows, the values ``present`` and how many of those differ.
+
+    ``total`` sums finite numbers, the lengths of texts, or dates as days since 1970-01-01.
+    """
+    kinds, cells = [kind for _, kind in table.dtypes], []
+    numbered = table.toDF(*[f"column_{place}" for place in range(len(kinds))])
+    for field in numbered.schema:
+        value, amount = F.col(field.name), F.lit(None)
+        if isinstance(field.dataType, NumericType):
+            # Adding zero turns -0.0 into 0.0.
+            value, amount = value + 0, F.when(is_finite(value), value)
+        elif isinstance(field.dataType, StringType):
+            amount = F.length(value)
+        elif isinstance(field.dataType, DateType):
+            amount = F.unix_date(value)
+        cells.append(F.struct(value.cast("string").alias("value"), amount.cast("double").alias("amount")))
+    by_value = numbered.select(F.posexplode(F.array(cells))).groupBy("pos", "col.value")
+    totals = by_value.agg(F.count("*").alias("rows"), F.sum("col.amount").alias("amount")).groupBy("pos").agg(
+        F.expr("sum(rows) as row_count"),
+        F.expr("sum(rows) filter (where value is not null) as present"),
+        F.expr("count(value) as distinct_values"),
+        F.expr("sum(amount) as total"),
+    )
+    columns = small_table(
+        table.sparkSession,
+        [(place, name, place + 1, kinds[place]) for place, name in enumerate(table.columns)],
+        "pos int, column_name string, column_position int, column_type string",
+    )
+    return columns.join(totals, "pos", "left").drop("pos").fillna(0)
+
+
 def pair_moments(
     table: DataFrame, variables: Sequence[str], pairs: Sequence[tuple[int, int]] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:

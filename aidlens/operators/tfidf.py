@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aidlens.functions.labels import label_flags, sums_by_label
 from aidlens.functions.text import ngrams
-from aidlens.operators.joins import balanced_join
+from aidlens.operators.joins import balanced_join, look_up
 from aidlens.operators.partitioning import top_per_group, with_position
 from aidlens.operators.topics import count_positives
 from aidlens.sources.inputs import small_table
@@ -84,7 +84,7 @@ def fit_vocabulary(documents: DataFrame, terms: Column) -> DataFrame:
 
 def count_terms(documents: DataFrame, key: Sequence[str], terms: Column, vocabulary: DataFrame) -> DataFrame:
     """The :func:`bags_of_terms` that a materialized vocabulary knows, with its other columns."""
-    return balanced_join(bags_of_terms(documents, key, terms), vocabulary, ["term"])
+    return look_up(bags_of_terms(documents, key, terms), vocabulary, "term")
 
 
 def weigh_terms(documents: DataFrame, key: Sequence[str], terms: Column, vocabulary: DataFrame) -> DataFrame:

@@ -1,34 +1,43 @@
 """Storing the daily case feed, whole or delivery by delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aidlens.operators.series import COUNTY, county_reports, dated_rows, domestic_rows, latest_reports, unreadable_rows
 from aidlens.schemas import CASE_REPORTS
 from aidlens.sources.csv import read_csv
-from aidlens.sources.store import StoredTable, slices_in
+from aidlens.sources.files import content_digest
+from aidlens.sources.store import StoredTable
 from aidlens.workspace import materialize
 
 REPORT_KEY = ("data_source_name", COUNTY, "report_date")
 
-_DAYS_PER_SLICE = 7
+BY_WEEK = "floor(unix_date(report_date) / 7)"
+
+_ALWAYS_USED = (
+    "county_fips_number",
+    "report_date",
+    "people_positive_cases_count",
+    "people_death_count",
+    "country_short_name",
+)
 
 
 def unreadable_reports(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/unreadable_reports")
 
 
-def land_case_feed(spark: SparkSession, cases_csv: str, multi_line: bool) -> DataFrame:
+def land_case_feed(spark: SparkSession, cases_csv: str, stray_quotes: bool, *also_used: str) -> DataFrame:
     """The feed's domestic rows. They are used more than once, so the CSV is parsed into a scratch table."""
-    return materialize(domestic_rows(read_csv(spark, cases_csv, CASE_REPORTS, multi_line)))
+    feed = read_csv(spark, cases_csv, CASE_REPORTS, stray_quotes, required=(*_ALWAYS_USED, *also_used))
+    return materialize(domestic_rows(feed))
 
 
-def ingest_case_feed(spark: SparkSession, cases_csv: str, target: str, multi_line: bool = True) -> StoredTable:
+def ingest_case_feed(spark: SparkSession, cases_csv: str, target: str, stray_quotes: bool = False) -> StoredTable:
     """Replace ``<target>/reports`` with the feed's typed domestic rows.
 
     Those whose date cannot be read replace ``<target>/unreadable_reports``.
     """
-    feed = land_case_feed(spark, cases_csv, multi_line)
+    feed = land_case_feed(spark, cases_csv, stray_quotes, "published_at")
     unreadable_reports(spark, target).replace(unreadable_rows(feed))
     table = StoredTable(spark, f"{target}/reports")
     kept = ("county_fips_number", "report_date", "people_positive_cases_count", "people_death_count", "published_at")
@@ -36,20 +45,19 @@ def ingest_case_feed(spark: SparkSession, cases_csv: str, target: str, multi_lin
     return table
 
 
-def merge_delivery(spark: SparkSession, delivery_csv: str, target: str, multi_line: bool = True) -> StoredTable:
+def merge_delivery(spark: SparkSession, delivery_csv: str, target: str, stray_quotes: bool = False) -> StoredTable:
     """Merge one delivery into ``<target>/current_reports``: the latest report per source, county and day.
 
     Only the weeks that the delivery reports on are read and rewritten. Deliveries may come in any
     order, and applying one again changes nothing. Rows with unreadable dates are added to
-    ``<target>/unreadable_reports`` once for each delivery path.
+    ``<target>/unreadable_reports`` once for each delivery, which is known by its rows and not by its path.
     """
-    feed = land_case_feed(spark, delivery_csv, multi_line)
-    unreadable_reports(spark, target).append(unreadable_rows(feed), delivery_csv)
+    feed = land_case_feed(spark, delivery_csv, stray_quotes, "published_at", "data_source_name")
+    unreadable_reports(spark, target).append(unreadable_rows(feed), content_digest(feed))
 
-    table = StoredTable(spark, f"{target}/current_reports")
+    table = StoredTable(spark, f"{target}/current_reports", BY_WEEK)
     arrived = county_reports(feed)
-    week = F.floor(F.unix_date("report_date") / _DAYS_PER_SLICE)
-    weeks = slices_in(arrived, week)
+    weeks = table.slices_of(arrived)
     candidates = table.read_like(arrived, weeks).unionByName(arrived)
-    table.replace_slices(latest_reports(candidates, REPORT_KEY), week, weeks)
+    table.replace_slices(latest_reports(candidates, REPORT_KEY), weeks)
     return table

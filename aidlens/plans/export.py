@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidlens.sources.csv import write_csv
+from aidlens.operators.statistics import describe_columns
+from aidlens.sources.catalog import replace_tables
+from aidlens.sources.csv import infer_csv, write_csv
 from aidlens.sources.store import StoredFolder, StoredTable
 
 
@@ -14,7 +16,7 @@ def preview_table(spark: SparkSession, path: str, part: str | None = None) -> Da
 
 
 def export_table(spark: SparkSession, table_path: str, destination: str, kind: str = "parquet") -> None:
-    """Copy a stored table's current rows to a new Parquet or CSV folder, or to a new catalog table."""
+    """Copy a stored table's current rows to a new Parquet or CSV folder, or replace a catalog table by them."""
     rows = StoredTable(spark, table_path).read()
     match kind:
         case "parquet":
@@ -22,6 +24,16 @@ def export_table(spark: SparkSession, table_path: str, destination: str, kind: s
         case "csv":
             write_csv(rows, destination)
         case "catalog":
-            rows.write.saveAsTable(destination)
+            replace_tables(spark, {destination: rows})
         case _:
             raise ValueError(f"Cannot export as {kind!r}")
+
+
+def describe_csv(spark: SparkSession, path: str, stray_quotes: bool = False) -> DataFrame:
+    """Read a CSV file or folder of unknown layout, and show each column's type and control totals."""
+    return describe_columns(infer_csv(spark, path, stray_quotes))
+
+
+def list_unused(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
+    """List the folders of a stored result that none of its last versions needs, for its owner to delete."""
+    return StoredFolder(spark, path).unused_folders(keep)

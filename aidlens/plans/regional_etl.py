@@ -3,9 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aidlens.operators.joins import balanced_join
-from aidlens.operators.measures import city_level_rows, city_profiles, measure_lookup, measure_names
+from aidlens.operators.measures import (
+    PLACE,
+    USED_HEALTH_COLUMNS,
+    city_level_rows,
+    city_profiles,
+    measure_lookup,
+    measure_names,
+)
 from aidlens.operators.series import COUNTY, county_outcomes, county_populations, county_reports, unreadable_rows
 from aidlens.plans.case_feed import land_case_feed, unreadable_reports
 from aidlens.schemas import CITIES, HEALTH_MEASURES, MEASURES, OUTCOMES
@@ -42,7 +50,7 @@ def run_regional_etl(
     cities_csv: str,
     target: str,
     measures: Sequence[str] = MEASURES,
-    multi_line: bool = True,
+    stray_quotes: bool = False,
 ) -> StoredTable:
     """Build ``<target>/outcomes`` and ``<target>/measure_lookup`` from the three CSV inputs.
 
@@ -50,14 +58,14 @@ def run_regional_etl(
     rarely, so they are read from a copy at ``<target>/health_copy``, which the first run makes. If
     ``measures`` is empty, every city-level measure gets a column.
     """
-    copy_path = f"{target}/health_copy"
     landings = [
-        lambda: land_case_feed(spark, cases_csv, multi_line),
-        lambda: _land_health_measures(spark, health_csv, copy_path, multi_line),
+        lambda: land_case_feed(spark, cases_csv, stray_quotes),
+        lambda: land_health_measures(spark, health_csv, stray_quotes, f"{target}/health_copy"),
+        lambda: land_cities(spark, cities_csv, stray_quotes),
     ]
-    feed, health = run_together(spark, landings)
+    feed, health, cities = run_together(spark, landings)
     unreadable_reports(spark, target).replace(unreadable_rows(feed))
-    return store_outcomes(feed, health, read_csv(spark, cities_csv, CITIES, multi_line), target, measures)
+    return store_outcomes(feed, health, cities, target, measures)
 
 
 def store_outcomes(
@@ -70,5 +78,14 @@ def store_outcomes(
     return table
 
 
-def _land_health_measures(spark: SparkSession, origin: str, copy_path: str, multi_line: bool) -> DataFrame:
-    return materialize(city_level_rows(read_through_copy(spark, origin, copy_path, HEALTH_MEASURES, multi_line).rows))
+def land_health_measures(spark: SparkSession, origin: str, stray_quotes: bool, copy: str | None = None) -> DataFrame:
+    """The survey's city-level rows as a scratch table, read through a saved copy if there is a path for one."""
+    reading = (HEALTH_MEASURES, stray_quotes, USED_HEALTH_COLUMNS)
+    rows = read_through_copy(spark, origin, copy, *reading).rows if copy else read_csv(spark, origin, *reading)
+    return materialize(city_level_rows(rows))
+
+
+def land_cities(spark: SparkSession, cities_csv: str, stray_quotes: bool) -> DataFrame:
+    """The gazetteer as a scratch table of the columns that are used."""
+    used = StructType([CITIES[name] for name in (*PLACE, "county_name", "population")])
+    return materialize(read_csv(spark, cities_csv, used, stray_quotes))

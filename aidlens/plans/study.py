@@ -13,8 +13,9 @@ from aidlens.operators.measures import PLACE, count_by_category, describe_measur
 from aidlens.operators.partitioning import with_copy_number
 from aidlens.schemas import OUTCOMES
 from aidlens.session import run_together
+from aidlens.sources.catalog import read_table
 from aidlens.sources.inputs import small_table
-from aidlens.sources.store import StoredFolder, StoredTable
+from aidlens.sources.store import StoredFolder
 from aidlens.workspace import materialize
 
 TARGET = "death1m"
@@ -94,9 +95,9 @@ def regress_outcomes(outcomes: DataFrame, lookup: DataFrame, seed: int = DEFAULT
     }
 
 
-def run_outcome_study(spark: SparkSession, outcomes_path: str, lookup_path: str, target: str) -> StoredFolder:
-    """Study the stored outcome table, and publish all of the study's tables together at ``target``."""
-    outcomes, lookup = StoredTable(spark, outcomes_path).read(), StoredTable(spark, lookup_path).read()
+def run_outcome_study(spark: SparkSession, outcomes_table: str, lookup_table: str, target: str) -> StoredFolder:
+    """Study the outcome table, given by path or catalog name, and publish all the results together at ``target``."""
+    outcomes, lookup = read_table(spark, outcomes_table), read_table(spark, lookup_table)
     tables = describe_outcomes(outcomes, lookup) | regress_outcomes(outcomes, lookup)
     study = StoredFolder(spark, target)
     with study.replacing() as folder:

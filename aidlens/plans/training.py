@@ -1,16 +1,20 @@
 """From the stored message table to a published topic model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.functions.sampling import DEFAULT_SEED, is_held_out
 from aidlens.ml.classifier import TopicClassifier, TopicModel, load_report, publish_model
+from aidlens.ml.comparison import CONTENDERS, compare_classifiers
 from aidlens.ml.tuning import TARGET_RECALL, search_grid, tune_thresholds
 from aidlens.operators.lemmas import Lemmatizer
 from aidlens.operators.metrics import average_report, exact_match_share, report_by_label
 from aidlens.operators.topics import TrainingSet, count_positives, prepare_training_set
 from aidlens.schemas import NOUN_LEMMAS
-from aidlens.sources.store import StoredTable
+from aidlens.sources.catalog import read_table
+from aidlens.sources.inputs import small_table
 from aidlens.workspace import materialize
 
 TEST_SHARE = 0.2
@@ -21,29 +25,34 @@ def is_test_row(seed: int = DEFAULT_SEED) -> Column:
     return is_held_out("id", share=TEST_SHARE, seed=seed)
 
 
-def read_training_set(spark: SparkSession, table_path: str) -> TrainingSet:
-    return prepare_training_set(StoredTable(spark, table_path).read())
+def read_training_set(spark: SparkSession, table: str) -> TrainingSet:
+    """From the clean message table, given by its path or its name in the catalog."""
+    return prepare_training_set(read_table(spark, table))
 
 
-def classifier_for(training: TrainingSet, lemmas_path: str, **params) -> TopicClassifier:
-    """A classifier for the set's labels, with the Parquet dictionary at ``lemmas_path`` and any other parameters."""
-    dictionary = training.rows.sparkSession.read.schema(NOUN_LEMMAS).parquet(lemmas_path)
+def classifier_for(training: TrainingSet, lemmas_path: str | None, **params) -> TopicClassifier:
+    """A classifier for the set's labels, with the Parquet dictionary at ``lemmas_path`` or none, and any parameters."""
+    spark = training.rows.sparkSession
+    if lemmas_path is None:
+        dictionary = small_table(spark, [], NOUN_LEMMAS.toDDL())
+    else:
+        dictionary = spark.read.schema(NOUN_LEMMAS).parquet(lemmas_path)
     return TopicClassifier(training.labels, Lemmatizer(dictionary), **params)
 
 
-def fit_and_publish(training: TrainingSet, lemmas_path: str, model_path: str, **params) -> TopicModel:
+def fit_and_publish(training: TrainingSet, lemmas_path: str | None, model_path: str, **params) -> TopicModel:
     """Fit on every row with fixed settings, as for serving once the settings are known."""
     model = classifier_for(training, lemmas_path, **params).fit(training.rows)
     publish_model(model, model_path)
     return model
 
 
-def run_training(spark: SparkSession, table_path: str, lemmas_path: str, model_path: str, **params) -> DataFrame:
+def run_training(spark: SparkSession, table: str, lemmas_path: str, model_path: str, **params) -> DataFrame:
     """Tune and fit on four fifths of the messages, test on the rest, and publish the model.
 
     The reports ``search``, ``labels`` and ``averages`` are published with it; ``labels`` is returned.
     """
-    training = read_training_set(spark, table_path)
+    training = read_training_set(spark, table)
     classifier = classifier_for(training, lemmas_path, **params)
     held_out = is_test_row(classifier.getOrDefault("seed"))
     search = search_grid(classifier, training.rows.where(~held_out))
@@ -67,9 +76,24 @@ def run_training(spark: SparkSession, table_path: str, lemmas_path: str, model_p
     return load_report(spark, model_path, "labels")
 
 
+def run_model_selection(
+    spark: SparkSession, table: str, lemmas_path: str, model_path: str, learners: Sequence[str] = CONTENDERS, **params
+) -> DataFrame:
+    """Rank learners and features by held-out recall, fit the winner on all messages, and publish it.
+
+    Returns the report ``comparison``, which is published with the model.
+    """
+    training = read_training_set(spark, table)
+    classifier = classifier_for(training, lemmas_path, **params)
+    split = training.rows.withColumn("held_out", is_test_row(classifier.getOrDefault("seed")))
+    ranking, winner = compare_classifiers(classifier, split, learners)
+    publish_model(winner.fit(training.rows), model_path, {"comparison": ranking})
+    return ranking
+
+
 def run_recall_tuning(
     spark: SparkSession,
-    table_path: str,
+    table: str,
     lemmas_path: str,
     model_path: str,
     target_recall: float = TARGET_RECALL,
@@ -79,7 +103,7 @@ def run_recall_tuning(
 
     Returns the report ``thresholds``, which is published with the model.
     """
-    training = read_training_set(spark, table_path)
+    training = read_training_set(spark, table)
     classifier = classifier_for(training, lemmas_path, **params)
     held_out = is_test_row(classifier.getOrDefault("seed"))
     model = classifier.fit(training.rows.where(~held_out))

@@ -14,10 +14,10 @@ from aidlens.operators.joins import balanced_join
 from aidlens.operators.lemmas import Lemmatizer, Tokenizer
 from aidlens.operators.partitioning import spread, with_position, with_row_key
 from aidlens.operators.topics import valid_rows
+from aidlens.plans.hashing import run_feature_hashing
 from aidlens.plans.scoring import read_requests
 from aidlens.queries.messages import CLEAN_CTES, clean_table
 from aidlens.sources.inputs import input_path, read_input
-from aidlens.sources.store import StoredTable
 from aidlens.workspace import materialize, scratch_folder
 
 NGRAM_MAX = 2
@@ -294,16 +294,8 @@ def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where ``slot_idf`` is below what a term's own ``doc_count`` would give, it shares its slot.
     """
-    documents = with_row_key(_corpus(spark, data_dir), "doc")
-    slots = F.transform(_terms(), lambda term: weighting.hash_slot(term))
-    fitted = weighting.fit_vocabulary(documents, slots)
-    weights = weighting.weigh_terms(documents, ["doc", "id"], slots, fitted)
-    StoredTable(spark, scratch_folder(spark, "hashed-features")).replace(
-        weights.selectExpr("doc", "id", "term as slot", "weight")
-    )
-    terms = weighting.document_frequencies(documents, _terms()).withColumn("slot", weighting.hash_slot(F.col("term")))
-    by_slot = fitted.selectExpr("term as slot", "idf as slot_idf")
-    return terms.join(by_slot, "slot").select("term", "doc_count", "slot", "slot_idf")
+    inputs = [input_path(data_dir, name) for name in ("messages", "noun_lemmas")]
+    return run_feature_hashing(spark, *inputs, scratch_folder(spark, "hashed-features"))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

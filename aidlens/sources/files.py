@@ -1,6 +1,8 @@
 """A path on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -18,10 +20,10 @@ class SharedPath:
         """The absolute form of this path, with its scheme."""
         return self._file_system.makeQualified(self._path).toUri().toString()
 
-    def last_match(self) -> str | None:
-        """Treating this path as a glob pattern, the match that sorts last."""
-        matches = self._file_system.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def names(self) -> list[str]:
+        """What this folder holds, in order; nothing if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -50,3 +52,20 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short name for a table's rows and their number, whatever their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    return "{}_{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
+def files_digest(spark: SparkSession, path: str) -> str | None:
+    """A name that changes with the files' names, sizes or times, without reading them. None if they are gone."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return content_digest(files.selectExpr("path", "length", "unix_micros(modificationTime) as modified"))

@@ -8,30 +8,47 @@ file, written last, says which folders are current::
     <target>/versions/0000000007.json
 
 Folders of stopped runs are never named by a version, so readers never see them. Nothing is ever
-deleted. One job at a time may write to a target.
+deleted; ``unused_folders`` tells the owner what can go. One job at a time may write to a target.
 """
 
 import json
-from collections.abc import Collection, Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aidlens.sources.files import SharedPath
 
-_WHOLE = "all"
+KEY_BUCKETS = 16
+
 _SLICE = "slice"
 
+# So many parts of one slice and tier are merged into one of the next tier. The number of parts, and
+# how often a row is rewritten, then grow with the logarithm of the number of appends.
+_PARTS_PER_TIER = 8
+
+
+class _Part(NamedTuple):
+    folder: str
+    slice: int | None = None
+    tier: int = 0
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    parts: Sequence[_Part] = ()
     schema: dict | None = None
+    sliced_by: str | None = None
     batch_id: int | None = None
+    appended: Sequence[str] = ()
 
     def reflects(self, batch_id: int | None) -> bool:
         return None not in (batch_id, self.batch_id) and batch_id <= self.batch_id
@@ -44,24 +61,44 @@ class StoredFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def version(self) -> int:
+        """How many writes have been completed. They are numbered without gaps, so this takes no listing."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not self._version_file(at).exists()) - 1
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._latest().number > 0
+        return self._version_file(1).exists()
 
     def location(self) -> str:
         """The folder of the last complete replacement."""
-        return f"{self.path}/{self._required().folders[_WHOLE]}"
+        return f"{self.path}/{self._required().parts[0].folder}"
 
     @contextmanager
     def replacing(self) -> Iterator[str]:
         """Yield an unused folder to fill; it becomes current if the block ends without error."""
-        previous, folder = self._latest(), _new_folder()
+        previous, folder = self.version(), _new_folder()
         yield f"{self.path}/{folder}"
-        self._publish(_Version(previous.number + 1, {_WHOLE: folder}))
+        self._publish(_Version(previous + 1, [_Part(folder)]))
+
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep`` versions needs. They can go while no job writes here."""
+        numbers = range(self.version(), 0, -1)[: max(keep, 1)]
+        used = {part.folder.split("/")[1] for number in numbers for part in self._read_version(number).parts}
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in SharedPath(self.spark, data).names() if name not in used]
+
+    def _version_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/versions/{number:010d}.json")
+
+    def _read_version(self, number: int) -> _Version:
+        version = _Version(**json.loads(self._version_file(number).read_text())) if number else _Version()
+        return replace(version, parts=[_Part(*part) for part in version.parts])
 
     def _latest(self) -> _Version:
-        found = SharedPath(self.spark, f"{self.path}/versions/*.json").last_match()
-        return _Version(**json.loads(SharedPath(self.spark, found).read_text())) if found else _Version()
+        return self._read_version(self.version())
 
     def _required(self) -> _Version:
         version = self._latest()
@@ -70,72 +107,99 @@ class StoredFolder:
         return version
 
     def _publish(self, version: _Version) -> None:
-        target = SharedPath(self.spark, f"{self.path}/versions/{version.number:010d}.json")
-        target.create_text(json.dumps(asdict(version)), draft_name=f"{uuid4().hex}.draft")
+        self._version_file(version.number).create_text(json.dumps(asdict(version)), f"{uuid4().hex}.draft")
 
 
 class StoredTable(StoredFolder):
     """A Parquet table that can be replaced, appended to, or rewritten slice by slice.
 
-    A write that gives a stream's ``batch_id`` is skipped if the table already reflects that batch,
-    so running totals survive the replay of a batch.
+    ``sliced_by`` is SQL for a row's slice number, such as a calendar period or a hash bucket; there
+    must be few of those. Only writers need to give it. A write that gives a stream's ``batch_id`` is
+    skipped if the table already reflects that batch, so the replay of a batch changes nothing.
     """
 
+    def __init__(self, spark: SparkSession, path: str, sliced_by: str | None = None):
+        super().__init__(spark, path)
+        self.sliced_by = sliced_by
+
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The current rows; with ``slices``, only the files of those slices are opened."""
-        version = self._required()
-        names = version.folders.keys() if slices is None else version.folders.keys() & map(str, slices)
-        paths = [f"{self.path}/{version.folders[name]}" for name in sorted(names)]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        version = self._required() if slices is None else self._require_own_slicing(self._required())
+        return self._rows(version, (part for part in version.parts if slices is None or part.slice in slices))
 
     def read_like(self, rows: DataFrame, slices: Collection[int] | None = None) -> DataFrame:
         """As :meth:`read`, but before the first write an empty table with the columns of ``rows``."""
         return self.read(slices) if self.exists() else rows.limit(0)
 
+    def slices_of(self, rows: DataFrame) -> list[int]:
+        """The slices that ``rows`` belong to."""
+        return sorted(number for (number,) in rows.selectExpr(self.sliced_by).distinct().collect())
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from its present content."""
-        previous, folder = self._latest(), _new_folder()
+        previous = self._latest()
         if not previous.reflects(batch_id):
-            rows.write.parquet(f"{self.path}/{folder}")
-            self._publish_rows(previous, rows, {_WHOLE: folder}, batch_id)
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Add ``rows`` as the part ``name``, unless the table has that part from an earlier attempt."""
-        previous, folder = self._latest(), _new_folder()
-        if f"part {name}" not in previous.folders:
-            rows.write.parquet(f"{self.path}/{folder}")
-            self._publish_rows(previous, rows, {**previous.folders, f"part {name}": folder})
-
-    def replace_slices(
-        self, rows: DataFrame, slice_of: Column, slices: Collection[int], batch_id: int | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of ``slices`` and leave the other slices' files alone.
-
-        ``slice_of`` gives each row's slice number, which must be among ``slices``.
-        """
-        previous, folder = self._latest(), _new_folder()
-        if previous.reflects(batch_id):
+            self._publish_parts(replace(previous, appended=()), rows, self._write(rows), batch_id)
+
+    def adopt(self) -> None:
+        """Rewrite a table that was stored with other slices or none, as by the batch job before a stream."""
+        if self.exists() and self._latest().sliced_by != self.sliced_by:
+            self.replace(self.read())
+
+    def append(self, rows: DataFrame, name: str | None = None, batch_id: int | None = None) -> None:
+        """Add ``rows``, unless an earlier attempt has done so under the same ``name`` or ``batch_id``."""
+        previous = self._require_own_slicing(self._latest())
+        if name in previous.appended or previous.reflects(batch_id):
             return
+        names = [*previous.appended, name] if name else previous.appended
+        version = replace(previous, appended=names, schema=rows.schema.jsonValue())
+        parts, tier = [*previous.parts, *self._write(rows, tier=1)], 1
+        while crowded := _crowded(parts, tier):
+            tier += 1
+            parts = [part for part in parts if part not in crowded] + self._write(self._rows(version, crowded), tier)
+        self._publish_parts(version, rows, parts, batch_id)
+
+    def replace_slices(self, rows: DataFrame, slices: Collection[int], batch_id: int | None = None) -> None:
+        """Make ``rows``, which must belong to ``slices``, their whole content. Other slices' files are left alone."""
+        previous = self._require_own_slicing(self._latest())
+        if not previous.reflects(batch_id):
+            untouched = [part for part in previous.parts if part.slice not in slices]
+            self._publish_parts(previous, rows, untouched + self._write(rows), batch_id)
+
+    def _require_own_slicing(self, version: _Version) -> _Version:
+        if version.number and version.sliced_by != self.sliced_by:
+            raise ValueError(f"{self.path} is sliced by {version.sliced_by}, not by {self.sliced_by}")
+        return version
+
+    def _rows(self, version: _Version, parts: Iterable[_Part]) -> DataFrame:
+        paths = [f"{self.path}/{part.folder}" for part in parts]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[_Part]:
+        folder = _new_folder()
+        if self.sliced_by is None:
+            (rows.hint("rebalance") if tier > 1 else rows).write.parquet(f"{self.path}/{folder}")
+            return [_Part(folder, None, tier)]
         # Rebalancing gathers each slice into few files and splits a slice that is too large for one task.
-        sliced = rows.withColumn(_SLICE, slice_of).hint("rebalance", _SLICE)
+        sliced = rows.withColumn(_SLICE, F.expr(self.sliced_by)).hint("rebalance", _SLICE)
         sliced.write.partitionBy(_SLICE).parquet(f"{self.path}/{folder}")
-        written = {str(number): f"{folder}/{_SLICE}={number}" for number in slices}
-        untouched = {name: part for name, part in previous.folders.items() if name not in written}
-        filled = {
-            name: part for name, part in written.items() if SharedPath(self.spark, f"{self.path}/{part}").exists()
-        }
-        self._publish_rows(previous, rows, untouched | filled, batch_id)
-
-    def _publish_rows(
-        self, previous: _Version, rows: DataFrame, folders: dict[str, str], batch_id: int | None = None
-    ) -> None:
+        names = [name for name in SharedPath(self.spark, f"{self.path}/{folder}").names() if name.startswith(_SLICE)]
+        return [_Part(f"{folder}/{name}", int(name.removeprefix(f"{_SLICE}=")), tier) for name in names]
+
+    def _publish_parts(self, previous: _Version, rows: DataFrame, parts: list[_Part], batch_id: int | None) -> None:
         last_batch = previous.batch_id if batch_id is None else batch_id
-        self._publish(_Version(previous.number + 1, folders, rows.schema.jsonValue(), last_batch))
+        schema = rows.schema.jsonValue()
+        self._publish(_Version(previous.number + 1, parts, schema, self.sliced_by, last_batch, previous.appended))
+
+
+def hash_bucket(column: str, buckets: int) -> str:
+    """SQL that slices a table by a key."""
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
-def slices_in(rows: DataFrame, slice_of: Column) -> list[int]:
-    """The slice numbers that ``rows`` touch. Slices are calendar periods or hash buckets, so they are few."""
-    return sorted(number for (number,) in rows.select(slice_of).distinct().collect())
+def _crowded(parts: Sequence[_Part], tier: int) -> set[_Part]:
+    counts = Counter(part.slice for part in parts if part.tier == tier)
+    return {part for part in parts if part.tier == tier and counts[part.slice] >= _PARTS_PER_TIER}
 
 
 def _new_folder() -> str:

@@ -6,47 +6,60 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aidlens.operators import series
 from aidlens.operators.series import COUNTY, GROWTH_DAYS, OUTCOME_DAY
-from aidlens.plans.case_feed import unreadable_reports
+from aidlens.plans.case_feed import BY_WEEK, unreadable_reports
 from aidlens.schemas import CASE_REPORTS, CITIES
-from aidlens.sources.store import StoredTable
+from aidlens.sources.store import KEY_BUCKETS, StoredTable, hash_bucket
 from aidlens.streaming.runner import Arrivals, start_batches
 from aidlens.workspace import materialize
 
 # Only a report of the first case or of a snapshot day can change a county's outcomes.
-_DECISIVE_DAYS = (0, OUTCOME_DAY - GROWTH_DAYS, OUTCOME_DAY)
+_SNAPSHOT_DAYS = (OUTCOME_DAY - GROWTH_DAYS, OUTCOME_DAY)
 
 
 def county_outcome_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/county_outcomes")
 
 
-def start_county_outcomes(spark: SparkSession, feed: Arrivals, cities_path: str, target: str) -> StreamingQuery:
+def start_county_outcomes(
+    spark: SparkSession, feed: Arrivals, cities_path: str, target: str, buckets: int = KEY_BUCKETS
+) -> StreamingQuery:
     """Keep ``<target>/county_outcomes`` equal to the outcomes of all the reports so far.
 
     A late report of an earlier first case moves both snapshot days, so any past day may be needed
     again. The history is therefore a stored table and not per-county state, which one busy county
-    could outgrow. Each batch recomputes only the counties that it can have changed, and every step
-    gives the same result when it is repeated.
+    could outgrow. A batch recomputes only the counties that it can have changed. It opens only the
+    weeks of their snapshot days, and of the ``buckets`` that counties are kept in, only theirs. Every
+    step gives the same result when it is repeated.
     """
-    outcomes = county_outcome_table(spark, target)
-    history = StoredTable(spark, f"{target}/report_history")
-    first_dates = StoredTable(spark, f"{target}/first_dates")
+    by_county = hash_bucket(COUNTY, buckets)
+    outcomes = StoredTable(spark, county_outcome_table(spark, target).path, by_county)
+    first_dates = StoredTable(spark, f"{target}/first_dates", by_county)
+    history = StoredTable(spark, f"{target}/report_history", BY_WEEK)
     populations = materialize(series.county_populations(spark.read.schema(CITIES).parquet(cities_path)))
+    outcomes.adopt()
+    first_dates.adopt()
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         reports = series.county_reports(rows).select(*series.COUNT_COLUMNS)
-        unreadable_reports(spark, target).append(series.unreadable_rows(rows), f"batch {batch_id}")
-        # Files sorted by day let the search for snapshot days skip most of the history.
-        history.append(reports.sortWithinPartitions("report_date"), f"batch {batch_id}")
+        unreadable_reports(spark, target).append(series.unreadable_rows(rows), batch_id=batch_id)
+        history.append(reports, batch_id=batch_id)
 
-        reported = series.first_case_dates(reports)
-        known = first_dates.read_like(reported).unionByName(reported)
-        first_dates.replace(known.groupBy(COUNTY).agg(F.min("first_date").alias("first_date")))
+        touched, reported = first_dates.slices_of(reports), series.first_case_dates(reports)
+        known = first_dates.read_like(reported, touched).withColumnRenamed("first_date", "known_date")
+        earlier = reported.join(known, COUNTY, "left").where("known_date is null or first_date < known_date")
+        moved = materialize(earlier.select(COUNTY, "first_date"))
+        _replace_counties(first_dates, moved, moved)
 
-        decisive = series.snapshots(reports, first_dates.read(), _DECISIVE_DAYS)
+        decisive = series.snapshots(reports, first_dates.read(touched), (0, *_SNAPSHOT_DAYS))
         changed = materialize(decisive.select(COUNTY, "first_date").distinct())
-        fresh = series.county_outcomes(history.read(), populations, changed)
-        unchanged = outcomes.read_like(fresh).join(changed, COUNTY, "left_anti")
-        outcomes.replace(unchanged.unionByName(fresh))
+        days = F.explode(F.array([F.date_add("first_date", day) for day in _SNAPSHOT_DAYS])).alias("report_date")
+        needed = history.read(history.slices_of(changed.select(days)))
+        _replace_counties(outcomes, changed, series.county_outcomes(needed, populations, changed))
 
     return start_batches(feed.read(spark, CASE_REPORTS), feed, f"{outcomes.path}/checkpoint", apply_batch)
+
+
+def _replace_counties(table: StoredTable, counties: DataFrame, rows: DataFrame) -> None:
+    slices = table.slices_of(counties)
+    others = table.read_like(rows, slices).join(counties.select(COUNTY), COUNTY, "left_anti")
+    table.replace_slices(others.unionByName(rows), slices)

@@ -18,34 +18,47 @@ from aidlens.operators.messages import (
 from aidlens.operators.topics import genre_overview
 from aidlens.plans.message_etl import message_table, rejected_categories
 from aidlens.schemas import LABELS, MESSAGE_CATEGORIES, MESSAGES
-from aidlens.sources.store import StoredTable
+from aidlens.sources.store import KEY_BUCKETS, StoredTable, hash_bucket
 from aidlens.streaming.runner import Arrivals, start_batches, thin_out_copies
 from aidlens.workspace import materialize
 
+_ID_RANGES = 32
+
 
 def overview_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/overview")
 
 
 def start_message_etl(
-    spark: SparkSession, annotations: Arrivals, messages_path: str, target: str, labels: Sequence[str] = LABELS
+    spark: SparkSession,
+    annotations: Arrivals,
+    messages_path: str,
+    target: str,
+    labels: Sequence[str] = LABELS,
+    buckets: int = KEY_BUCKETS,
 ) -> StreamingQuery:
     """As annotations arrive, add the clean rows that ``<target>/messages`` lacks.
 
     The table itself is the memory of what has been seen, so the job can take over from the batch
-    job. Only the stored rows of the arriving ids are compared.
+    job. It is kept in ``buckets`` slices by id, and a batch opens only those of its own ids.
     """
     _require_labels(labels)
-    table, rejected = message_table(spark, target), rejected_categories(spark, target)
+    table = StoredTable(spark, message_table(spark, target).path, hash_bucket("id", buckets))
+    rejected = rejected_categories(spark, target)
+    table.adopt()
 
     def apply_batch(categories: DataFrame, batch_id: int) -> None:
         ids = materialize(categories.select("id").distinct())
-        messages = _with_ids(spark.read.schema(MESSAGES).parquet(messages_path), ids)
-        arrived = clean_messages(messages, categories, labels)
+        nearby = _near(ids)
+
+        def with_ids(rows: DataFrame) -> DataFrame:
+            return balanced_join(rows.where(nearby), ids, ["id"], "left_semi")
+
+        arrived = clean_messages(with_ids(spark.read.schema(MESSAGES).parquet(messages_path)), categories, labels)
         if table.exists():
-            arrived = arrived.subtract(_with_ids(table.read(), ids))
-        rejected.append(malformed_categories(categories, labels), f"batch {batch_id}")
-        table.append(arrived, f"batch {batch_id}")
+            arrived = arrived.subtract(with_ids(table.read(table.slices_of(ids))))
+        rejected.append(malformed_categories(categories, labels), batch_id=batch_id)
+        table.append(arrived, batch_id=batch_id)
 
     stream = annotations.read(spark, MESSAGE_CATEGORIES)
     return start_batches(stream, annotations, f"{table.path}/checkpoint", apply_batch)
@@ -78,7 +91,11 @@ def _require_labels(labels: Sequence[str]) -> None:
         raise ValueError("A stream cannot discover its labels; name them")
 
 
-def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of these ids. Their range goes to the scan, which can then skip the files of other ids."""
+def _near(ids: DataFrame) -> str:
+    """SQL for a few tight ranges that hold all these ids. It goes to the scan, which can then skip other ids' files."""
     lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
-    return balanced_join(rows.where(F.col("id").between(lowest, highest)), ids, ["id"], "left_semi")
+    if lowest is None:
+        return "false"
+    stretches = ids.dropna().groupBy(F.expr(f"id div {(highest - lowest) // _ID_RANGES + 1}"))
+    ranges = stretches.agg(F.min("id"), F.max("id")).collect()
+    return " or ".join(f"id between {low} and {high}" for _, low, high in ranges)

@@ -7,12 +7,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aidlens.schemas import INPUT_TABLES, LABELS
+from aidlens.sources.inputs import small_table
+from aidlens.workspace import materialize
 
 
 def packed(**digits: int) -> str:
@@ -33,16 +36,31 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
-def write_export(path: Path, table: str, rows: Iterable[Mapping]) -> str:
+def write_export(path: Path, table: str, rows: Iterable[Mapping], renamed: Mapping[str, str] | None = None) -> str:
     """Write rows as another tool would export them: one CSV file with an upper-case header."""
     names = INPUT_TABLES[table].names
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_STRINGS)
-        writer.writerow(name.upper() for name in names)
+        writer.writerow((renamed or {}).get(name, name) for name in map(str.upper, names))
         writer.writerows([row.get(name) for name in names] for row in rows)
     return str(path)
 
 
+def sparse_tables(spark: SparkSession, values: np.ndarray, topics: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """The documents and the entries of a matrix with a row for each document and a column for each feature."""
+    entries = zip(*np.nonzero(values), values[values != 0])
+    return [
+        materialize(small_table(spark, enumerate(topics), "_doc long, topics array<string>").coalesce(2)),
+        materialize(small_table(spark, entries, "_doc long, feature long, value double").coalesce(2)),
+    ]
+
+
+def estimates(fitted, documents: DataFrame, entries: DataFrame) -> np.ndarray:
+    """A fitted learner's estimates, with a row for each document and a column for each label."""
+    estimated = fitted.estimate(documents, entries).select("_doc", "_estimates")
+    return np.array([row for _, row in sorted(estimated.collect())])
+
+
 def run_queries(spark: SparkSession, data_dirs: Mapping[Callable, str]) -> dict[str, Future]:
     """Run queries side by side, each on its folder. By name, the outcome is the DataFrame and its rows."""
 

@@ -1,21 +1,19 @@
 import math
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from aidlens.ml.classifier import TopicClassifier, load_model, publish_model
-from aidlens.ml.features import fit_term_features
-from aidlens.ml.logistic import logistic_probabilities
+from aidlens.ml.classifier import Learner, TopicClassifier, load_model, publish_model
+from aidlens.ml.features import Features
 from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
 from aidlens.operators.lemmas import Lemmatizer
 from aidlens.session import temporary_settings
 from aidlens.sources.inputs import read_input, small_table
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows
 
-QUICK = {"numTrees": 5, "maxDepth": 2, "featureShare": 1.0}
+QUICK = {"numTrees": 5, "maxDepth": 1, "featureShare": 1.0}
 
 
 @pytest.fixture(scope="module")
@@ -50,26 +48,48 @@ def test_publishing_replaces_the_model_and_keeps_its_thresholds(spark, odd_model
     assert predictions(load_model(spark, str(tmp_path)), spark, [""]) == [["well_dry"]]
 
 
-def test_a_small_vocabulary_scores_without_a_shuffle_and_a_large_one_alike(spark, odd_dir, odd_model_path):
+def test_a_vocabulary_too_large_to_broadcast_scores_alike(spark, odd_dir, odd_model_path):
     def scored():
-        return load_model(spark, odd_model_path).transform(read_input(spark, odd_dir, "messages"))
+        rows = load_model(spark, odd_model_path).transform(read_input(spark, odd_dir, "messages"))
+        return sorted(map(str, rows.collect()))
 
-    in_place = scored()
+    by_broadcast = scored()
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert sorted(map(str, scored().collect())) == sorted(map(str, in_place.collect()))
-    assert "Exchange" not in physical_plan(in_place)
-
-
-@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
-def test_features_are_the_tfidf_weights_of_the_most_telling_terms(spark, broadcast_threshold):
-    rows = [(["a", "b"], ["x"]), (["a", "b", "b", "rare"], ["x"]), (["a"], []), ([], [])]
-    documents = small_table(spark, rows, "tokens array<string>, topics array<string>")
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
-        features = fit_term_features(documents, ["x"], ngram_max=1, terms_per_label=1)
-        weights = features.transform(documents).select(F.inline_outer("features"))
-    assert features.chosen_terms == {"x": ["b"]}
+        assert scored() == by_broadcast
+
+
+def test_features_are_the_tfidf_weights_of_every_term(spark):
+    token_lists = [["a", "b"], ["a", "b", "b", "rare"], ["a"], []]
+    documents = small_table(spark, enumerate(token_lists), "_doc long, tokens array<string>")
+    entries = Features.fit(documents, ["text"], ngram_max=1).entries(documents)
     a, b, rare = (math.log(5 / (1 + count)) + 1 for count in (3, 2, 1))
-    assert_rows(weights, [(0, b / math.hypot(a, b)), (0, 2 * b / math.hypot(a, 2 * b, rare)), *[(None, None)] * 2])
+    products = [(a, b), (a, 2 * b, rare), (a,)]
+    expected = [(doc, product / math.hypot(*own)) for doc, own in enumerate(products) for product in own]
+    assert_rows(entries.drop("feature"), expected)
+
+
+@pytest.mark.parametrize("learner", [Learner.RANDOM_FOREST, Learner.BALANCED_NAIVE_BAYES, Learner.LOGISTIC_REGRESSION])
+def test_a_restored_model_uses_every_genre_where_the_input_has_one(spark, lemmatizer, tmp_path, learner):
+    rows = spark.range(480).selectExpr(
+        "'same text' as message", "string(id % 24) as genre", "if(id % 2 = 0, array('even'), array()) as topics"
+    )
+    params = {**QUICK, "testsPerNode": 24, "learner": learner.value, "branches": ["text", "genre", "length"]}
+    publish_model(TopicClassifier(["even"], lemmatizer, **params).fit(rows), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    assert (model.getOrDefault("learner"), model.training_rows) == (learner, 480)
+    assert all(row.predicted == row.topics for row in model.transform(rows).collect())
+    assert len({tuple(labels) for labels in predictions(model, spark, ["same text", "Same text!"])}) == 1
+
+
+def test_a_tokenizer_of_the_callers_is_saved_with_the_model(spark, lemmatizer, tmp_path):
+    @F.pandas_udf("array<string>")
+    def letters(texts: pd.Series) -> pd.Series:
+        return texts.map(list)
+
+    rows = labelled(spark, [("axb", ["crossed"]), ("ab", []), ("cx", ["crossed"]), (None, [])] * 10)
+    classifier = TopicClassifier(["crossed"], lemmatizer, letters, ngramMax=1, **QUICK)
+    publish_model(classifier.fit(rows), str(tmp_path))
+    assert predictions(load_model(spark, str(tmp_path)), spark, ["box", "bob"]) == [["crossed"], []]
 
 
 def test_it_is_a_pipeline_stage_that_saves_its_tokenizer(spark, lemmatizer, tmp_path):
@@ -110,31 +130,3 @@ def test_thresholds_by_hand(spark):
         ("absent", 0, 0.5, 0.0, 0.0, 0.0, 0.0),
     ]
     assert_rows(tune_thresholds(scored, ["missed", "found", "absent"]), expected)
-
-
-def newton_probabilities(token_lists, actual):
-    counts = pd.DataFrame([pd.Series(tokens).value_counts() for tokens in token_lists]).fillna(0).to_numpy()
-    weights = counts * (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1)
-    lengths = np.linalg.norm(weights, axis=1, keepdims=True).clip(1e-9)
-    design = np.column_stack([np.ones(len(counts)), weights / lengths])
-    penalty, coefficients = np.diag([0] + [1] * counts.shape[1]), np.zeros(design.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-design @ coefficients))
-        curvature = design.T * (p * (1 - p)) @ design + penalty
-        coefficients -= np.linalg.solve(curvature, design.T @ (p - actual) + penalty @ coefficients)
-    return p
-
-
-@pytest.mark.parametrize("vector_size_limit", [1000, 0], ids=["coefficients in a vector", "coefficients in a table"])
-def test_logistic_regression_reaches_the_optimum(spark, vector_size_limit):
-    random = np.random.default_rng(5)
-    token_lists = [[f"w{word}" for word in random.zipf(1.5, size)] for size in random.integers(0, 6, 150)]
-    actual = [int("w2" in tokens or random.random() < 0.1) for tokens in token_lists]
-    documents = small_table(spark, zip(range(150), token_lists, actual), "doc long, tokens array<string>, actual int")
-    fitted = logistic_probabilities(documents, F.col("tokens"), vector_size_limit).orderBy("doc").collect()
-    assert [row.probability for row in fitted] == pytest.approx(newton_probabilities(token_lists, actual), rel=2e-3)
-
-
-def test_logistic_regression_on_one_class_gives_that_class(spark):
-    documents = spark.range(3).selectExpr("id as doc", "array('word') as tokens", "1 as actual")
-    assert_rows(logistic_probabilities(documents, F.col("tokens")).select("probability"), [(1.0,)] * 3)

@@ -35,6 +35,32 @@ def test_a_hot_key_is_spread_over_tasks(skewed, lookup):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_a_key_that_is_hot_on_the_right_is_spread_too(skewed, lookup):
+    joined = joins.salted_join(lookup, skewed, ["key"])
+    assert_rows(joined, rows_of(lookup.join(skewed, "key")))
+    sizes = task_sizes(joined)
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
+    left, right = (spark.range(60).selectExpr("least(id, 9) as key", f"id as {name}") for name in ("left", "right"))
+    assert_rows(joins.salted_join(left, right, ["key"]), rows_of(left.join(right, "key")))
+
+
+def test_a_large_table_is_not_read_to_measure_it_and_a_lower_threshold_counts(spark, lookup):
+    assert not joins.fits_broadcast(spark.range(10**12).selectExpr("int(raise_error('it was read')) as key"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert not joins.fits_broadcast(lookup)
+
+
+def test_few_rows_do_not_shuffle_the_large_table_they_look_into(spark):
+    table = spark.range(10**5).selectExpr("id as key", "id * 2 as detail")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        found = joins.look_up(spark.range(-1, 3).selectExpr("least(id, 1) as key"), table, "key")
+        assert "100000" not in physical_plan(found)
+        assert_rows(found, [(0, 0), (1, 2), (1, 2)])
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(skewed, lookup, monkeypatch):
     assert "SortMergeJoin" not in physical_plan(joins.balanced_join(skewed, lookup, ["key"]))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)

@@ -15,8 +15,9 @@ from aidlens.plans.scoring import read_requests
 from aidlens.plans.study import read_study_table, run_outcome_study, split_rows
 from aidlens.queries import measures, messages, outcomes, series
 from aidlens.sources.inputs import input_path
+from aidlens.sources.store import StoredFolder
 from tests.odd_tables import CUES, UNREADABLE_DATES, odd_tables
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, write_export
+from tests.support import assert_matches_sql, assert_rows, packed, rows_of, run_sql, write_export
 
 UNREADABLE_REPORTS = [(text,) for text in [*UNREADABLE_DATES, "pending"]]
 
@@ -55,6 +56,21 @@ def test_routing_resumes_without_its_training_inputs(spark, odd_dir, exports, ta
     assert_rows(routed_requests(routed), expected)
 
 
+def test_routing_trains_again_only_on_new_exports(spark, odd_dir, tmp_path, target):
+    lemmas, requests = input_path(odd_dir, "noun_lemmas"), input_path(odd_dir, "incoming_messages")
+    texts, categories = write_export(tmp_path / "m.csv", "messages", [{"id": 1}]), tmp_path / "c.csv"
+
+    def topics_and_fits():
+        routed = run_routing(spark, texts, str(categories), lemmas, requests, target)
+        topics = {folder.name for folder in Path(routed.location()).glob("topic=*")}
+        return topics, StoredFolder(spark, f"{target}/model").version()
+
+    write_export(categories, "message_categories", [{"id": 1, "categories": packed(related=1)}])
+    assert topics_and_fits() == topics_and_fits() == ({"topic=related"}, 1)
+    write_export(categories, "message_categories", [{"id": 1, "categories": packed(well_dry=1)}])
+    assert topics_and_fits() == ({"topic=well_dry"}, 2)
+
+
 def test_case_feed_ingest(spark, odd_dir, exports, target):
     table = ingest_case_feed(spark, *exports("case_reports"), target)
     dated = f"SELECT * EXCLUDE (data_source_name) FROM ({series.DOMESTIC_ROWS_SQL}) WHERE report_date IS NOT NULL"
@@ -92,6 +108,13 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, tmp_path,
     assert_rows(unreadable_reports(spark, target).read().select("report_date"), [("soon",), (None,)])
 
 
+def test_deliveries_at_one_path_each_keep_their_unreadable_rows_once(spark, tmp_path, target):
+    for day in ("2020-03-01", "2020-03-02", "2020-03-01"):
+        rows = [report(day, 1, hour=1), report("soon", 1, hour=1)]
+        merge_delivery(spark, write_export(tmp_path / "latest.csv", "case_reports", rows), target)
+    assert_rows(unreadable_reports(spark, target).read().select("report_date"), [("soon",)] * 2)
+
+
 def test_a_delivery_leaves_the_files_of_other_weeks_alone(spark, tmp_path, target):
     def files_after(day):
         path = write_export(tmp_path / f"{day}.csv", "case_reports", [report(day, 1, hour=1)])

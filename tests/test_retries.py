@@ -41,10 +41,12 @@ def test_a_salted_join_keeps_every_row(spark):
 
 
 def test_forests_come_out_the_same(spark):
-    examples = spark.range(0, 200, 1, 2).selectExpr(
-        "array(struct(int(id % 3) as index, id / 700 + 0.01D as value)) as features",
-        "if(id % 3 = 1 or id % 7 = 0, array('flood'), array()) as topics",
+    documents = spark.range(0, 200, 1, 2).selectExpr(
+        "id as _doc", "if(id % 3 = 1 or id % 7 = 0, array('flood'), array()) as topics"
     )
-    labels, settings = {"flood": range(3)}, ForestSettings(max_depth=2)
-    steady, retried = (grow_forests(rows, labels, settings) for rows in (examples, unreliable(examples)))
-    assert all(np.array_equal(value, vars(retried)[name]) for name, value in vars(steady).items())
+    entries = documents.selectExpr("_doc", "_doc % 3 as feature", "_doc / 700 + 0.01D as value")
+    steady, retried = (
+        grow_forests(*tables, ["flood"], ForestSettings(max_depth=1))
+        for tables in [(documents, entries), (unreliable(documents), unreliable(entries))]
+    )
+    assert steady.nodes.equals(retried.nodes)

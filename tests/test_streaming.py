@@ -21,7 +21,7 @@ from aidlens.streaming.requests import classified_table, start_classifying, star
 from aidlens.streaming.runner import Arrivals
 from aidlens.workspace import scratch_folder
 from tests.odd_tables import CUES, UNREADABLE_DATES, odd_tables
-from tests.support import assert_matches_sql, assert_rows, write_parquet
+from tests.support import assert_matches_sql, assert_rows, packed, write_parquet
 
 
 @pytest.fixture
@@ -95,12 +95,10 @@ def test_a_running_job_picks_up_new_files_and_leaves_no_scratch_behind(spark, od
     assert set(scratch.iterdir()) == before
 
 
-def test_the_model_transforms_a_stream_directly(spark, odd_model_path, tmp_path):
-    write_parquet(tmp_path / "inbox" / "0.parquet", "incoming_messages", [{"request_id": 1, "query_text": "the tents"}])
-    stream = Arrivals(str(tmp_path / "inbox")).read(spark, INCOMING_MESSAGES)
-    writer = load_model(spark, odd_model_path).classify(stream, "query_text").writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "scored"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert spark.read.parquet(str(tmp_path / "scored")).first().predicted == ["tent_camp"]
+def test_a_model_of_any_size_asks_for_a_stream_batch_by_batch(spark, odd_model_path, tmp_path):
+    stream = Arrivals(str(tmp_path)).read(spark, INCOMING_MESSAGES)
+    with pytest.raises(ValueError, match="foreachBatch"):
+        load_model(spark, odd_model_path).classify(stream, "query_text")
 
 
 def test_topic_volume(spark, odd_model_path, scored_requests, run_stream):
@@ -112,10 +110,12 @@ def test_topic_volume(spark, odd_model_path, scored_requests, run_stream):
     assert_rows(volume_table(spark, target).read(), expected)
 
 
-def test_a_longest_delay_bounds_the_state_which_is_kept_off_the_heap(spark, odd_model_path, tmp_path):
-    requests = [{"request_id": day, "received_at": datetime(2020, 8, day)} for day in (1, 2, 20, 20)]
-    write_parquet(tmp_path / "inbox" / "0.parquet", "incoming_messages", requests)
-    query = start_classifying(spark, Arrivals(str(tmp_path / "inbox")), odd_model_path, str(tmp_path), "3 days")
+def test_a_longest_delay_bounds_the_off_heap_state_and_loses_no_late_request(spark, odd_model_path, tmp_path):
+    for number, days in enumerate([(20, 20), (10,), (1,)]):
+        requests = [{"request_id": day, "received_at": datetime(2020, 8, day)} for day in days]
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", "incoming_messages", requests)
+    arrivals = Arrivals(str(tmp_path / "inbox"), files_per_batch=1)
+    query = start_classifying(spark, arrivals, odd_model_path, str(tmp_path), "1 millisecond")
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators
     assert state.numRowsTotal == 1 and "rocksdbPutCount" in state.customMetrics
@@ -142,3 +142,36 @@ def test_a_late_first_case_moves_or_removes_a_countys_outcome(spark, tmp_path):
     assert_rows(outcomes_after("on-time", on_time), [(date(2020, 3, 2), 90.0, 70.0)])
     assert_rows(outcomes_after("late", {"3/1/2020": 1}), [(date(2020, 3, 1), 50.0, 40.0)])
     assert_rows(outcomes_after("later", {"2/1/2020": 1}), [])
+
+
+def spoil(folder):
+    """Overwrites the stored files with made-up bytes, so that any later read of them fails."""
+    for file in folder.glob("*/data/**/*.parquet"):
+        file.write_bytes(b"spoiled")
+
+
+def test_a_batch_leaves_the_files_of_other_counties_and_weeks_unread(spark, tmp_path):
+    places = [{"county_fips": id, "population": 9} for id in (1, 2)]
+    cities = write_parquet(tmp_path / "cities.parquet", "cities", places)
+
+    def outcome_files_after(county, year):
+        spoil(tmp_path)
+        report = {"country_short_name": "United States", "county_fips_number": county, "people_positive_cases_count": 1}
+        rows = [report | {"report_date": f"{day}/{year}"} for day in ("3/2", "5/27", "6/10")]
+        write_parquet(tmp_path / "inbox" / f"{county}.parquet", "case_reports", rows)
+        start_county_outcomes(spark, Arrivals(str(tmp_path / "inbox")), cities, str(tmp_path)).awaitTermination()
+        return set(county_outcome_table(spark, str(tmp_path)).read().inputFiles())
+
+    assert set() < outcome_files_after(1, 2020) < outcome_files_after(2, 2021)
+
+
+def test_a_batch_leaves_the_files_of_other_ids_unread(spark, tmp_path):
+    texts = write_parquet(tmp_path / "texts.parquet", "messages", [{"id": 1}, {"id": 2}])
+
+    def message_files_after(id):
+        spoil(tmp_path)
+        write_parquet(tmp_path / "inbox" / f"{id}.parquet", "message_categories", [{"id": id, "categories": packed()}])
+        start_message_etl(spark, Arrivals(str(tmp_path / "inbox")), texts, str(tmp_path)).awaitTermination()
+        return set(message_table(spark, str(tmp_path)).read().inputFiles())
+
+    assert set() < message_files_after(1) < message_files_after(2)

@@ -15,6 +15,7 @@ from aidlens.operators.lemmas import Lemmatizer, Tokenizer
 from aidlens.queries import measures, text
 from aidlens.session import temporary_settings
 from aidlens.sources.inputs import small_table
+from aidlens.sources.store import StoredTable
 from tests.support import assert_rows, physical_plan, rows_of, run_sql
 
 TRICKY_TEXT = st.lists(st.sampled_from([*FUSED_WORDS, " ", "A", "7"]) | st.text(max_size=2)).map("".join)
@@ -94,7 +95,8 @@ def test_label_names(spark):
         checked_names(["fine", "it's"])
 
 
-def test_hashed_terms_share_the_idf_of_their_slot(spark, medium_dir):
+def test_hashed_terms_share_the_idf_and_the_weight_of_their_slot(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "scratch_folder", lambda *_: str(tmp_path))
     result = text.hashed_features(spark, medium_dir).toArrow()
     slot_of = dict(rows_of(result.select(["term", "slot"])))
     held = rows_of(run_sql(f"WITH {text.CORPUS_CTES} SELECT doc, term FROM corpus_counts", medium_dir))
@@ -107,6 +109,13 @@ def test_hashed_terms_share_the_idf_of_their_slot(spark, medium_dir):
     assert 0.95 * len(by_term) < len(by_slot) < len(by_term)
     assert 0 <= min(by_slot) and max(by_slot) < tfidf.HASH_SLOTS
 
+    counts = run_sql(f"WITH {text.CORPUS_CTES} SELECT doc, term, term_count FROM corpus_counts", medium_dir).to_pandas()
+    bags = counts.groupby(["doc", counts.term.map(slot_of)]).term_count.sum().reset_index()
+    products = bags.term_count * bags.term.map(idf)
+    expected = (products / (products**2).groupby(bags.doc).transform("sum") ** 0.5).groupby(bags.term).sum()
+    stored = StoredTable(spark, str(tmp_path)).read().groupBy("slot").sum("weight")
+    assert_rows(stored, expected.items())
+
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_vocabulary_sizes_are_close(spark, request, tables):

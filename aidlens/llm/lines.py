@@ -5,31 +5,34 @@
    one of them has can interrupt few runs. Prefixes are joined on such runs: by single tokens, every
    line would meet a fixed share of the whole corpus.
 2. Lines with the same tokens are merged first, so boilerplate enters the join once.
-3. A semi join leaves the few lines that share a run with any other. Their pairs must pass filters on
-   length, on the run's positions and on a bitmap of the tokens before the similarity is computed.
-4. A line is first held against the earliest one with the same run, which settles a large family of
-   variants without pairing its members. Only the lines left over meet all earlier ones.
+3. Each line is verified against its *leader*: the line that was most often the first to have its runs.
+   That settles a large family of variants without pairing its members.
+4. The lines left over meet all earlier ones that share a run. A pair must pass filters on length, on
+   the run's positions and on a bitmap of the prefix before its similarity is computed.
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlens.llm.corpus import FINDINGS_BROADCAST_BYTES, join_findings, row_key, texts_of
 from aidlens.operators.joins import balanced_join, broadcast_if_small
-from aidlens.operators.partitioning import spread, with_row_key
+from aidlens.operators.partitioning import spread, task_count, with_position
 from aidlens.sources.inputs import constant_array
-from aidlens.workspace import materialize, materialize_result
+from aidlens.workspace import materialize, materialize_result, release_shuffles
 
 # A token's sort key is its frequency class, followed by this many bits of its hash.
 _HASH_BITS = 56
 _LONGEST_RUN = 3
 
-# Every token flips one of 256 bits, held in these columns.
-_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
+# Every token of a prefix flips one of 192 bits, held in these columns.
+_BITMAP = ("bits_0", "bits_1", "bits_2")
+
+# Runs that would overload a task are spotted in one line of so many. That only decides where work is done.
+_SPOT_CHECK_LINES = 64
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class LineDeduplicator:
     """
 
     threshold: float = 0.8
-    rarity_buckets: int = 2**17
+    rarity_buckets: int = 2**15
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -72,26 +75,27 @@ class LineDeduplicator:
 
     def _removals(self, texts: DataFrame) -> DataFrame:
         """By ``row_key``, the numbers of the ``removed`` lines."""
-        place = F.struct("doc_id", "row_key", "line")
-        lines = with_row_key(self._prefixes(texts), "line_id").where("size > 0").withColumn("place", place)
+        prefixes = materialize(self._prefixes(texts)).where("size > 0")
+        numbering = _Numbering(texts, prefixes)
+        lines = numbering.add_ids(prefixes)
         copies = materialize(_copies(lines))
-        originals = lines.join(_small(copies.select("line_id")), "line_id", "left_anti")
-        sharing = materialize(_sharing_a_run(self._entries(originals)))
-
-        suspects = materialize(lines.join(_small(sharing), "line_id").drop("place"))
-        found = _lines(texts).join(_small(suspects.select("row_key", "line", "line_id")), ["row_key", "line"])
-        token_sets = materialize(found.select("line_id", place.alias("place"), _token_set().alias("tokens")))
-        similar = self._with_earlier_match(self._entries(suspects), token_sets)
+        shared = materialize(self._shared_entries(_except(lines, copies)))
+        release_shuffles(texts.sparkSession)
 
-        removed = copies.where("later").select("place.*").union(similar.select("place.*"))
-        return removed.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+        followers = shared.where("line_id > first_id")
+        settled = materialize(self._verified(_leaders(followers), numbering))
+        release_shuffles(texts.sparkSession)
+        others = self._verified(self._candidates(_except(followers, settled), shared, lines), numbering)
+        return numbering.by_document(copies.union(settled).union(others))
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
         """For each line: the ``size`` of its token set, two hashes of it, and its rarest tokens as ``prefix``."""
         classes = self._frequency_classes(texts)
 
         def sort_key(code: Column) -> Column:
-            return F.shiftleft(classes[code % self.rarity_buckets], _HASH_BITS).bitwiseOR(code)
+            # An array that cannot hold nulls is sorted as plain numbers.
+            frequency_class = F.coalesce(classes[code % self.rarity_buckets], F.lit(0))
+            return F.shiftleft(frequency_class, _HASH_BITS).bitwiseOR(code)
 
         codes = F.array_except(F.transform(_tokens(), _token_code), F.array(_token_code(F.lit(""))))
         size = F.size("keys").cast("long")
@@ -106,14 +110,14 @@ class LineDeduplicator:
                 size.alias("size"),
                 F.xxhash64("keys").alias("digest"),
                 F.hash("keys").alias("checksum"),
-                F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+                F.transform(prefix, lambda key: key.bitwiseAND(2**31 - 1)).cast("array<int>").alias("prefix"),
             )
         )
 
     def _frequency_classes(self, texts: DataFrame) -> Column:
         """By hash bucket, the binary logarithm of how often its tokens occur in the corpus."""
-        tokens = _lines(texts).select(F.explode(_tokens()).alias("token"))
-        counted = tokens.groupBy(_token_code(F.col("token")) % self.rarity_buckets)
+        unbroken = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("content"))
+        counted = unbroken.select(F.explode(_tokens())).groupBy(_token_code(F.col("col")) % self.rarity_buckets)
         classes = dict(counted.agg(F.floor(F.log2(F.count("*")))).collect())
         return constant_array([classes.get(bucket, 0) for bucket in range(self.rarity_buckets)], "long")
 
@@ -123,33 +127,57 @@ class LineDeduplicator:
         run = F.xxhash64(*[F.get("prefix", F.col("rank") + step) for step in range(self._run_length())])
         return ranked.where(F.col("rank") <= self._last_rank(F.col("size"))).select(run.alias("run"), "line_id", "rank")
 
-    def _with_earlier_match(self, entries: DataFrame, token_sets: DataFrame) -> DataFrame:
-        """The ``place`` of every line that is similar to an earlier one."""
-        entries = materialize(entries.join(_small(materialize(_outlines(token_sets))), "line_id"))
-        earliest = entries.groupBy("run").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
-        settled = materialize(self._verified(entries, materialize(earliest), token_sets))
-        unsettled = entries.join(_small(settled.select("line_id")), "line_id", "left_anti")
-        return settled.union(self._verified(unsettled, entries, token_sets)).select("place")
-
-    def _verified(self, later: DataFrame, earlier: DataFrame, token_sets: DataFrame) -> DataFrame:
-        pairs = later.alias("a").join(earlier.alias("b"), F.expr(self._could_match()))
-        pairs = materialize(pairs.select("a.line_id", F.col("b.line_id").alias("other_id")).distinct())
-        others = token_sets.selectExpr("line_id as other_id", "tokens as other_tokens")
-        compared = balanced_join(pairs, others, ["other_id"], "left").join(token_sets, "line_id")
-        needed = self._needed_overlap("size(tokens)", "size(other_tokens)")
-        similar = compared.where(f"size(array_intersect(tokens, other_tokens)) >= {needed}")
-        return similar.select("line_id", "place").distinct()
+    def _shared_entries(self, lines: DataFrame) -> DataFrame:
+        """The entries of the runs that several lines have, with the ``first_id`` among those lines.
+
+        Runs with over a quarter of a task's share are few. They are not shuffled, but summed up where they lie.
+        """
+        spotted = materialize(self._entries(lines.where(f"digest % {_SPOT_CHECK_LINES} = 0")).select("run"))
+        too_many = max(spotted.count() / (4 * task_count(lines.sparkSession)), _SPOT_CHECK_LINES)
+        hot = [run for run, _ in spotted.groupBy("run").count().where(F.col("count") > too_many).collect()]
+
+        entries, of_run = self._entries(lines), Window.partitionBy("run")
+        ends = [F.min("line_id").over(of_run).alias("first_id"), F.max("line_id").over(of_run).alias("last_id")]
+        shared = entries.where(~F.col("run").isin(hot)).select("*", *ends).where("first_id < last_id").drop("last_id")
+        crowded = entries.where(F.col("run").isin(hot))
+        firsts = crowded.groupBy("run").agg(F.min("line_id").alias("first_id"))
+        return shared.union(crowded.join(F.broadcast(firsts), "run"))
+
+    def _candidates(self, probes: DataFrame, shared: DataFrame, lines: DataFrame) -> DataFrame:
+        """The pairs of a probing ``line_id`` and an earlier ``other_id`` that share a run and pass all filters."""
+        probes = materialize(probes.drop("first_id").distinct())
+        latest = probes.groupBy("run").agg(F.max("line_id").alias("last_probe"))
+        partners = shared.join(_small(materialize(latest)), "run").where("line_id < last_probe")
+        partners = materialize(partners.select(*probes.columns).distinct())
+        involved = materialize(probes.union(partners).select("line_id").distinct())
+        outlines = _small(materialize(_outlines(lines.join(_small(involved), "line_id")).distinct()))
+        later, earlier = probes.join(outlines, "line_id").alias("a"), partners.join(outlines, "line_id").alias("b")
+        pairs = later.join(earlier, F.expr(self._could_match()))
+        return pairs.selectExpr("a.line_id", "b.line_id as other_id").distinct()
+
+    def _verified(self, pairs: DataFrame, numbering: "_Numbering") -> DataFrame:
+        """The ``line_id`` of the pairs that are similar. Only their lines are split into tokens again."""
+        pairs = materialize(pairs)
+        found = numbering.contents(pairs.selectExpr("explode(array(line_id, other_id)) as line_id").distinct())
+        compared = balanced_join(pairs, found.toDF("other_id", "other"), ["other_id"], "left").join(found, "line_id")
+        sets = F.struct(_token_set("content").alias("a"), _token_set("other").alias("b"))
+        # Through a generator the lines are split once, not again for each mention in the filter.
+        split = compared.select("line_id", F.inline(F.array(sets)))
+        similar = split.where(f"size(array_intersect(a, b)) >= {self._needed_overlap('size(a)', 'size(b)')}")
+        return similar.select("line_id")
 
     def _could_match(self) -> str:
         """Holds for the entries of the first run that a line ``a`` shares with a similar, earlier line ``b``."""
         needed = self._needed_overlap("a.size", "b.size")
-        unshared = f"(a.size + b.size - 2 * {needed})"
         length = f"least(a.size, b.size) >= {needed}"
         # The shared tokens before the run must all have been parted by unshared ones.
-        shared_before = f"least(a.rank, b.rank, {self._run_length() - 1} * {unshared})"
+        shared_before = f"least(a.rank, b.rank, {self._run_length() - 1} * (a.size + b.size - 2 * {needed}))"
         position = f"{shared_before} + least(a.size - a.rank, b.size - b.rank) >= {needed}"
-        bitmap = " + ".join(f"bit_count(a.{part} ^ b.{part})" for part in _BITMAP) + f" <= {unshared}"
-        return f"a.run = b.run and a.line_id != b.line_id and {length} and {position} and {bitmap} and a.place > b.place"
+        # What the prefix that ends first shares with the other line, it shares with the other prefix.
+        in_both = f"({needed} - greatest(a.size - a.prefix_size, b.size - b.prefix_size))"
+        differing = " + ".join(f"bit_count(a.{part} ^ b.{part})" for part in _BITMAP)
+        bitmap = f"{differing} <= a.prefix_size + b.prefix_size - 2 * {in_both}"
+        return f"a.run = b.run and a.line_id > b.line_id and {length} and {position} and {bitmap}"
 
     def _needed_overlap(self, size: str, other_size: str) -> str:
         """The fewest tokens that similar lines of these sizes share."""
@@ -172,22 +200,45 @@ class LineDeduplicator:
         return Fraction(self.threshold).limit_denominator(10**4)
 
 
+class _Numbering:
+    """One number for each line of the corpus, such that earlier lines have smaller ones."""
+
+    def __init__(self, texts: DataFrame, lines: DataFrame):
+        self._texts = texts
+        self._stride = (lines.agg(F.max("line")).first()[0] or 0) + 1
+        documents = materialize(lines.select("doc_id", "row_key").distinct())
+        self._documents = _small(materialize(with_position(documents, documents.columns, "number").drop("doc_id")))
+
+    def add_ids(self, lines: DataFrame) -> DataFrame:
+        return lines.join(self._documents, "row_key").withColumn("line_id", F.expr(f"number * {self._stride} + line"))
+
+    def contents(self, line_ids: DataFrame) -> DataFrame:
+        """A stored table with the ``content`` of these lines."""
+        found = _lines(self._texts).join(_small(materialize(self._located(line_ids))), ["row_key", "line"])
+        return materialize(found.select("line_id", "content").distinct())
+
+    def by_document(self, line_ids: DataFrame) -> DataFrame:
+        return self._located(line_ids).groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+
+    def _located(self, line_ids: DataFrame) -> DataFrame:
+        parts = (f"line_id div {self._stride} as number", f"int(line_id % {self._stride}) as line")
+        return line_ids.selectExpr("*", *parts).join(self._documents, "number").drop("number")
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", row_key(), "text").select(
         "doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
 
 
-def _tokens() -> Column:
-    """The tokens of ``content``, with empty ones between spaces. Splitting at one character needs no regex."""
-    spaced = F.col("content")
-    for space in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return F.split(F.lower(spaced), " ")
+def _tokens(line: str = "content") -> Column:
+    """A line's tokens, with empty ones between spaces. Splitting at one character is far faster than by a pattern."""
+    has_other_space = F.array_max(F.array([F.contains(line, F.lit(space)) for space in "\t\v\f\r"]))
+    return F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" "))
 
 
-def _token_set() -> Column:
-    return F.array_except(_tokens(), F.lit([""]))
+def _token_set(line: str) -> Column:
+    return F.array_except(_tokens(line), F.lit([""]))
 
 
 def _token_code(token: Column) -> Column:
@@ -195,30 +246,32 @@ def _token_code(token: Column) -> Column:
 
 
 def _copies(lines: DataFrame) -> DataFrame:
-    """All but the first of the lines with the same tokens. A copy is ``later`` unless its whole row is repeated."""
+    """All but the first of the lines with the same tokens."""
     same = ["digest", "checksum"]
-    groups = lines.groupBy(*same).agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("lines"))
-    repeated = materialize(groups.where("lines > 1").drop("lines"))
-    paired = balanced_join(lines.select(*same, "place", "line_id"), repeated, same, limit=FINDINGS_BROADCAST_BYTES)
-    return paired.where("line_id != first.line_id").selectExpr("line_id", "place", "place > first.place as later")
+    groups = lines.groupBy(*same).agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
+    repeated = materialize(groups.where("first_id < last_id").drop("last_id"))
+    paired = balanced_join(lines.select(*same, "line_id"), repeated, same, limit=FINDINGS_BROADCAST_BYTES)
+    return paired.where("line_id > first_id").select("line_id")
 
 
-def _sharing_a_run(entries: DataFrame) -> DataFrame:
-    """The lines with a run that another has too. The join stops at the first such, and both sides read one shuffle."""
-    own, others = (entries.select("run", "line_id").alias(side) for side in "ab")
-    shared = own.join(others.hint("merge"), F.expr("a.run = b.run and a.line_id != b.line_id"), "left_semi")
-    return shared.select("line_id").distinct()
+def _leaders(followers: DataFrame) -> DataFrame:
+    """Each line with its leader as ``other_id``. A single shared run is mostly chance, and makes no leader."""
+    counted = followers.groupBy("line_id", "first_id").count().where("count > 1")
+    return counted.groupBy("line_id").agg(F.expr("min_by(first_id, (-count, first_id)) as other_id"))
 
 
-def _outlines(token_sets: DataFrame) -> DataFrame:
-    """What the filters need of a line. Each token that only one of two lines has makes at most one bit differ."""
+def _outlines(lines: DataFrame) -> DataFrame:
+    """What the filters need of a line. Each token that only one of two prefixes has makes at most one bit differ."""
     bitmap = [
-        f"aggregate(filter(codes, code -> code & 3 = {part}), 0L, "
-        f"(bits, code) -> bits ^ shiftleft(1L, shiftright(code, 2))) as {name}"
+        f"aggregate(filter(prefix, code -> code % {len(_BITMAP)} = {part}), 0L, "
+        f"(bits, code) -> bits ^ shiftleft(1L, code)) as {name}"
         for part, name in enumerate(_BITMAP)
     ]
-    coded = token_sets.withColumn("codes", F.transform("tokens", lambda token: F.hash(token)))
-    return coded.selectExpr("line_id", "place", "size(codes) as size", *bitmap)
+    return lines.selectExpr("line_id", "size", "size(prefix) as prefix_size", *bitmap)
+
+
+def _except(rows: DataFrame, line_ids: DataFrame) -> DataFrame:
+    return rows.join(_small(line_ids), "line_id", "left_anti")
 
 
 def _small(table: DataFrame) -> DataFrame:

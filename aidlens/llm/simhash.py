@@ -4,7 +4,7 @@ A tile holds distinct fingerprints with the same population count. Two fingerpri
 as many bits as their counts do, so tiles whose counts are further apart than the radius are never
 paired. Every other pair is compared in full, by exclusive-or and bit count.
 
-Counts alone rule out less than half of all pairs. A large corpus is therefore first dealt into
+Counts alone rule out less than half of all pairs. Fingerprints are therefore first dealt into
 overlapping shards such that any two close fingerprints share one, and tiles are paired within a shard.
 """
 
@@ -120,17 +120,15 @@ def shard_masks(shards: int, radius: int) -> list[int]:
     """Bit masks that each part fingerprints into about ``shards``, and under one of which any close pair is equal.
 
     Of ``radius + k`` disjoint blocks of bits, two close fingerprints agree on some ``k``, so every
-    choice of ``k`` blocks is a mask. Where that would not save comparisons, the only mask is 0.
+    choice of ``k`` blocks is a mask. There are always more shards than masks, so this saves comparisons.
     """
-    bits = (max(shards, 1) - 1).bit_length()
+    bits = max(shards - 1, radius + 1).bit_length()
     for shared in range(1, _MAX_SHARED_BLOCKS + 1):
         width = min(math.ceil(bits / shared), (_BITS - 1) // (radius + shared))
         if shared * width >= bits:
             break
-    if math.comb(radius + shared, shared) >= 2 ** (shared * width):
-        return [0]
     blocks = [(2**width - 1) << (width * block) for block in range(radius + shared)]
-    return [sum(chosen) for chosen in combinations(blocks, shared)]
+    return sorted({sum(chosen) for chosen in combinations(blocks, shared)})
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

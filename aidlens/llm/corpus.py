@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aidlens.operators.joins import broadcast_if_small
 
-# Findings up to this measured size are sent to the texts, which spares a shuffle of the whole corpus.
+# Where a join would shuffle all lines or all token ids, findings up to this measured size are sent to them instead.
 FINDINGS_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -19,10 +19,10 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).alias("row_key")
 
 
-def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+def join_findings(documents: DataFrame, findings: DataFrame, how: str, limit: int | None = None) -> DataFrame:
     """Join stored findings to their documents by :func:`row_key`. The input row is the struct ``document``."""
     keyed = documents.select(F.struct("*").alias("document"), row_key())
-    return keyed.join(broadcast_if_small(findings, FINDINGS_BROADCAST_BYTES), "row_key", how)
+    return keyed.join(broadcast_if_small(findings, limit), "row_key", how)
 
 
 def without(documents: DataFrame, findings: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@
    a prefix of each, and even a run of adjacent tokens within a longer one, since a token that only
    one of them has can interrupt few runs. Prefixes are joined on such runs: by single tokens, every
    line would meet a fixed share of the whole corpus.
-2. Lines with the same tokens are merged first, so boilerplate enters the join once.
+2. Copies of a line are merged first, so boilerplate enters the join once.
 3. Each line is verified against its *leader*: the line that was most often the first to have its runs.
    That settles a large family of variants without pairing its members.
 4. The lines left over meet all earlier ones that share a run. A pair must pass filters on length, on
-   the run's positions and on a bitmap of the prefix before its similarity is computed.
+   the run's positions and on a bitmap of the tokens before its similarity is computed. Where many lines
+   share a run, they are met in ever larger portions, and a line stops looking once it has a match.
 """
 
 import math
@@ -24,11 +25,11 @@ from aidlens.operators.partitioning import spread, task_count, with_position
 from aidlens.sources.inputs import constant_array
 from aidlens.workspace import materialize, materialize_result, release_shuffles
 
-# A token's sort key is its frequency class, followed by this many bits of its hash.
-_HASH_BITS = 56
 _LONGEST_RUN = 3
+_LENGTH_CLASSES = 64
+_PORTION_GROWTH = 64
 
-# Every token of a prefix flips one of 192 bits, held in these columns.
+# Every token of a line flips one of 192 bits, held in these columns.
 _BITMAP = ("bits_0", "bits_1", "bits_2")
 
 # Runs that would overload a task are spotted in one line of so many. That only decides where work is done.
@@ -68,64 +69,50 @@ class LineDeduplicator:
 
     def _cleaned(self, documents: DataFrame) -> DataFrame:
         removals = materialize_result(documents.sparkSession, lambda: self._removals(spread(texts_of(documents))))
-        marked = join_findings(documents, removals, "left")
+        marked = join_findings(documents, removals, "left", FINDINGS_BROADCAST_BYTES)
         split = marked.withColumn("lines", F.when(F.isnotnull("removed"), F.split("document.text", "\n")))
         remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])")
         return split.withColumn("text", F.coalesce(F.array_join(remaining, "\n"), "document.text"))
 
     def _removals(self, texts: DataFrame) -> DataFrame:
         """By ``row_key``, the numbers of the ``removed`` lines."""
-        prefixes = materialize(self._prefixes(texts)).where("size > 0")
-        numbering = _Numbering(texts, prefixes)
-        lines = numbering.add_ids(prefixes)
+        coded = materialize(_coded_lines(texts)).where("size > 0")
+        numbering = _Numbering(texts, coded)
+        lines = numbering.add_ids(coded)
         copies = materialize(_copies(lines))
-        shared = materialize(self._shared_entries(_except(lines, copies)))
+        ordered = _except(lines, copies).withColumn("keys", self._rarest_first(coded))
         release_shuffles(texts.sparkSession)
+        shared = materialize_result(texts.sparkSession, lambda: self._shared_entries(ordered))
 
         followers = shared.where("line_id > first_id")
-        settled = materialize(self._verified(_leaders(followers), numbering))
-        release_shuffles(texts.sparkSession)
-        others = self._verified(self._candidates(_except(followers, settled), shared, lines), numbering)
-        return numbering.by_document(copies.union(settled).union(others))
-
-    def _prefixes(self, texts: DataFrame) -> DataFrame:
-        """For each line: the ``size`` of its token set, two hashes of it, and its rarest tokens as ``prefix``."""
-        classes = self._frequency_classes(texts)
-
-        def sort_key(code: Column) -> Column:
-            # An array that cannot hold nulls is sorted as plain numbers.
-            frequency_class = F.coalesce(classes[code % self.rarity_buckets], F.lit(0))
-            return F.shiftleft(frequency_class, _HASH_BITS).bitwiseOR(code)
-
-        codes = F.array_except(F.transform(_tokens(), _token_code), F.array(_token_code(F.lit(""))))
-        size = F.size("keys").cast("long")
-        prefix = F.slice("keys", 1, (self._last_rank(size) + self._run_length()).cast("int"))
-        return (
-            _lines(texts)
-            .withColumn("keys", F.sort_array(F.transform(codes, sort_key)))
-            .select(
-                "doc_id",
-                "row_key",
-                "line",
-                size.alias("size"),
-                F.xxhash64("keys").alias("digest"),
-                F.hash("keys").alias("checksum"),
-                F.transform(prefix, lambda key: key.bitwiseAND(2**31 - 1)).cast("array<int>").alias("prefix"),
-            )
-        )
+        settled = materialize_result(texts.sparkSession, lambda: self._verified(_leaders(followers), numbering))
+        entries = materialize_result(texts.sparkSession, lambda: _open_entries(shared, settled, lines))
+        return numbering.by_document(copies.union(self._settle_the_rest(entries, settled, numbering)))
+
+    def _rarest_first(self, lines: DataFrame) -> Column:
+        """A line's ``codes``, sorted by the binary logarithm of how many lines have a token of their bucket."""
 
-    def _frequency_classes(self, texts: DataFrame) -> Column:
-        """By hash bucket, the binary logarithm of how often its tokens occur in the corpus."""
-        unbroken = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("content"))
-        counted = unbroken.select(F.explode(_tokens())).groupBy(_token_code(F.col("col")) % self.rarity_buckets)
+        def bucket(code: Column) -> Column:
+            return F.pmod(code, F.lit(self.rarity_buckets))
+
+        counted = lines.select(F.explode("codes")).groupBy(bucket(F.col("col")))
         classes = dict(counted.agg(F.floor(F.log2(F.count("*")))).collect())
-        return constant_array([classes.get(bucket, 0) for bucket in range(self.rarity_buckets)], "long")
+        by_bucket = constant_array([classes.get(number, 0) << 32 for number in range(self.rarity_buckets)], "long")
+        # An array that cannot hold nulls is sorted as plain numbers.
+        return F.sort_array(F.transform("codes", lambda code: F.coalesce(by_bucket[bucket(code)] + code, F.lit(0))))
 
     def _entries(self, lines: DataFrame) -> DataFrame:
-        """The hash of the ``run`` that starts at each ``rank`` of a prefix. Runs are cut short by the line's end."""
-        ranked = lines.select("line_id", "size", "prefix", F.posexplode("prefix").alias("rank", "token"))
-        run = F.xxhash64(*[F.get("prefix", F.col("rank") + step) for step in range(self._run_length())])
-        return ranked.where(F.col("rank") <= self._last_rank(F.col("size"))).select(run.alias("run"), "line_id", "rank")
+        """A hash of the ``run`` that starts at each ``rank`` of a prefix. Runs are cut short by the line's end.
+
+        These rows are most of what is shuffled, so they are kept narrow: ``member`` is the line's id
+        followed by a class of its length. The classes of similar lines are equal or adjacent.
+        """
+        length_class = F.floor(F.log("size") / math.log(1.001 / self.threshold)) % _LENGTH_CLASSES
+        members = lines.withColumn("member", F.col("line_id") * _LENGTH_CLASSES + length_class)
+        ranks = F.sequence(F.lit(0), F.least(self._last_rank(F.col("size")), F.col("size") - 1).cast("int"))
+        run = F.xxhash64(*[F.get("keys", F.col("rank") + step) for step in range(self._run_length())])
+        ranked = members.select("member", "keys", F.explode(ranks).alias("rank"))
+        return ranked.select(F.shiftrightunsigned(run, 16).alias("run"), "member", "rank")
 
     def _shared_entries(self, lines: DataFrame) -> DataFrame:
         """The entries of the runs that several lines have, with the ``first_id`` among those lines.
@@ -137,23 +124,25 @@ class LineDeduplicator:
         hot = [run for run, _ in spotted.groupBy("run").count().where(F.col("count") > too_many).collect()]
 
         entries, of_run = self._entries(lines), Window.partitionBy("run")
-        ends = [F.min("line_id").over(of_run).alias("first_id"), F.max("line_id").over(of_run).alias("last_id")]
-        shared = entries.where(~F.col("run").isin(hot)).select("*", *ends).where("first_id < last_id").drop("last_id")
+        sums = {"first": F.min("member"), "last": F.max("member"), "members": F.count("*")}
+        summed = entries.where(~F.col("run").isin(hot)).withColumns({name: sums[name].over(of_run) for name in sums})
+        shared = summed.where(f"first < last and (members > 2 or (last - first + 1) % {_LENGTH_CLASSES} <= 2)")
         crowded = entries.where(F.col("run").isin(hot))
-        firsts = crowded.groupBy("run").agg(F.min("line_id").alias("first_id"))
-        return shared.union(crowded.join(F.broadcast(firsts), "run"))
-
-    def _candidates(self, probes: DataFrame, shared: DataFrame, lines: DataFrame) -> DataFrame:
-        """The pairs of a probing ``line_id`` and an earlier ``other_id`` that share a run and pass all filters."""
-        probes = materialize(probes.drop("first_id").distinct())
-        latest = probes.groupBy("run").agg(F.max("line_id").alias("last_probe"))
-        partners = shared.join(_small(materialize(latest)), "run").where("line_id < last_probe")
-        partners = materialize(partners.select(*probes.columns).distinct())
-        involved = materialize(probes.union(partners).select("line_id").distinct())
-        outlines = _small(materialize(_outlines(lines.join(_small(involved), "line_id")).distinct()))
-        later, earlier = probes.join(outlines, "line_id").alias("a"), partners.join(outlines, "line_id").alias("b")
-        pairs = later.join(earlier, F.expr(self._could_match()))
-        return pairs.selectExpr("a.line_id", "b.line_id as other_id").distinct()
+        firsts = crowded.groupBy("run").agg(F.min("member").alias("first"))
+        both = shared.drop("last", "members").union(crowded.join(F.broadcast(firsts), "run"))
+        ids = (f"member div {_LENGTH_CLASSES} as line_id", f"first div {_LENGTH_CLASSES} as first_id")
+        return both.selectExpr("run", "rank", *ids)
+
+    def _settle_the_rest(self, entries: DataFrame, settled: DataFrame, numbering: "_Numbering") -> DataFrame:
+        """Add every other line with an earlier match to the ``settled`` ones. The last portion is all lines."""
+        one_in = entries.groupBy("run").count().agg(F.max("count")).first()[0] or 0
+        while one_in > 1:
+            one_in = math.ceil(one_in / _PORTION_GROWTH)
+            portion = entries.where(f"xxhash64(line_id) % {one_in} = 0")
+            met = _probes(entries, settled).alias("a").join(portion.alias("b"), F.expr(self._could_match()))
+            pairs = met.selectExpr("a.line_id", "b.line_id as other_id").distinct()
+            settled = materialize(settled.union(self._verified(pairs, numbering).distinct()))
+        return settled
 
     def _verified(self, pairs: DataFrame, numbering: "_Numbering") -> DataFrame:
         """The ``line_id`` of the pairs that are similar. Only their lines are split into tokens again."""
@@ -173,11 +162,10 @@ class LineDeduplicator:
         # The shared tokens before the run must all have been parted by unshared ones.
         shared_before = f"least(a.rank, b.rank, {self._run_length() - 1} * (a.size + b.size - 2 * {needed}))"
         position = f"{shared_before} + least(a.size - a.rank, b.size - b.rank) >= {needed}"
-        # What the prefix that ends first shares with the other line, it shares with the other prefix.
-        in_both = f"({needed} - greatest(a.size - a.prefix_size, b.size - b.prefix_size))"
         differing = " + ".join(f"bit_count(a.{part} ^ b.{part})" for part in _BITMAP)
-        bitmap = f"{differing} <= a.prefix_size + b.prefix_size - 2 * {in_both}"
-        return f"a.run = b.run and a.line_id > b.line_id and {length} and {position} and {bitmap}"
+        bitmap = f"{differing} <= a.size + b.size - 2 * {needed}"
+        first = "(a.previous = b.previous and a.step = b.step) is not true"
+        return f"a.run = b.run and a.line_id > b.line_id and {first} and {length} and {position} and {bitmap}"
 
     def _needed_overlap(self, size: str, other_size: str) -> str:
         """The fewest tokens that similar lines of these sizes share."""
@@ -214,8 +202,12 @@ class _Numbering:
 
     def contents(self, line_ids: DataFrame) -> DataFrame:
         """A stored table with the ``content`` of these lines."""
-        found = _lines(self._texts).join(_small(materialize(self._located(line_ids))), ["row_key", "line"])
-        return materialize(found.select("line_id", "content").distinct())
+        wanted = self._located(line_ids).groupBy("row_key").agg(
+            F.collect_list("line").alias("wanted"), F.expr("min(line_id - line) as first_id")
+        )
+        texts = self._texts.select(row_key(), "text").join(_small(materialize(wanted)), "row_key")
+        split = texts.withColumn("lines", F.split("text", "\n")).withColumn("line", F.explode("wanted"))
+        return materialize(split.selectExpr("first_id + line as line_id", "lines[line] as content").distinct())
 
     def by_document(self, line_ids: DataFrame) -> DataFrame:
         return self._located(line_ids).groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -231,22 +223,31 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(line: str = "content") -> Column:
-    """A line's tokens, with empty ones between spaces. Splitting at one character is far faster than by a pattern."""
-    has_other_space = F.array_max(F.array([F.contains(line, F.lit(space)) for space in "\t\v\f\r"]))
-    return F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" "))
-
-
 def _token_set(line: str) -> Column:
-    return F.array_except(_tokens(line), F.lit([""]))
-
-
-def _token_code(token: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS)
+    """Most lines have no white space but spaces, and splitting at one character is far faster than by a pattern."""
+    has_other_space = F.array_max(F.array([F.contains(line, F.lit(space)) for space in "\t\v\f\r"]))
+    return F.array_except(F.split(F.lower(line), F.when(has_other_space, r"\s").otherwise(" ")), F.lit([""]))
+
+
+def _coded_lines(texts: DataFrame) -> DataFrame:
+    """For each line: the ``size`` of its token set, two hashes of it, and a hash of each token as ``codes``."""
+    return (
+        _lines(texts)
+        .withColumn("tokens", _token_set("content"))
+        .select(
+            "doc_id",
+            "row_key",
+            "line",
+            F.size("tokens").cast("long").alias("size"),
+            F.xxhash64("tokens").alias("digest"),
+            F.hash("tokens").alias("checksum"),
+            F.transform("tokens", lambda token: F.hash(token)).alias("codes"),
+        )
+    )
 
 
 def _copies(lines: DataFrame) -> DataFrame:
-    """All but the first of the lines with the same tokens."""
+    """All but the first of the lines with the same tokens in the same order."""
     same = ["digest", "checksum"]
     groups = lines.groupBy(*same).agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
     repeated = materialize(groups.where("first_id < last_id").drop("last_id"))
@@ -260,14 +261,29 @@ def _leaders(followers: DataFrame) -> DataFrame:
     return counted.groupBy("line_id").agg(F.expr("min_by(first_id, (-count, first_id)) as other_id"))
 
 
+def _probes(entries: DataFrame, settled: DataFrame) -> DataFrame:
+    return _except(entries.where("line_id > first_id"), settled)
+
+
+def _open_entries(shared: DataFrame, settled: DataFrame, lines: DataFrame) -> DataFrame:
+    """All entries of the runs in which a line still looks for a match, with what the filters need of them."""
+    open_runs = materialize(shared.join(_probes(shared, settled).select("run").distinct(), "run", "left_semi"))
+    involved = materialize(open_runs.select("line_id").distinct())
+    outlines = materialize(_outlines(lines.join(_small(involved), "line_id")))
+    # Lines that also share their previous runs have met there already, so few of their runs pair them.
+    in_line = Window.partitionBy("line_id").orderBy("rank")
+    before = {"step": F.col("rank") - F.lag("rank", 1, -1).over(in_line), "previous": F.lag("run").over(in_line)}
+    return open_runs.join(outlines.distinct(), "line_id").withColumns(before).where("step > 0")
+
+
 def _outlines(lines: DataFrame) -> DataFrame:
-    """What the filters need of a line. Each token that only one of two prefixes has makes at most one bit differ."""
+    """Each line's size and bitmap. Each token that only one of two lines has makes at most one bit differ."""
     bitmap = [
-        f"aggregate(filter(prefix, code -> code % {len(_BITMAP)} = {part}), 0L, "
+        f"aggregate(filter(codes, code -> pmod(code, {len(_BITMAP)}) = {part}), 0L, "
         f"(bits, code) -> bits ^ shiftleft(1L, code)) as {name}"
         for part, name in enumerate(_BITMAP)
     ]
-    return lines.selectExpr("line_id", "size", "size(prefix) as prefix_size", *bitmap)
+    return lines.selectExpr("line_id", "size", *bitmap)
 
 
 def _except(rows: DataFrame, line_ids: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def variant(draw, line):
 
 
 def test_the_query_matches_brute_force(spark, small_dir):
-    assert_rows(queries.line_dedup(spark, small_dir), brute_force(stored_rows(small_dir, "documents", "doc_id", "text")))
+    expected = brute_force(stored_rows(small_dir, "documents", "doc_id", "text"))
+    assert_rows(queries.line_dedup(spark, small_dir), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.6, 0.5])
@@ -63,10 +64,11 @@ def test_later_matches_go_even_if_their_partner_went(spark):
     assert_rows(kept(LineDeduplicator(rarity_buckets=64).deduplicate(table), table), expected)
 
 
-def test_a_large_family_of_variants_keeps_only_its_first_line(spark):
-    template = prose("template", 30)
-    table = spark.range(20_000).selectExpr("id as doc_id", f"concat('{template} number', id) as text")
-    assert [row.doc_id for row in LineDeduplicator().deduplicate(table).collect()] == [0]
+def test_large_families_of_variants_keep_only_their_first_lines_even_behind_a_false_leader(spark):
+    one, other = prose("one", 30), prose("other", 30)
+    variants = spark.range(2, 20_000).selectExpr("id", f"concat(if(id % 2 = 0, '{one}', '{other}'), ' number', id)")
+    table = spark.sql(f"select 0L as doc_id, '{one} {prose('more', 9)}' as text").union(variants)
+    assert sorted(row.doc_id for row in LineDeduplicator().deduplicate(table).collect()) == [0, 2, 3]
 
 
 def test_an_empty_table_stays_empty(spark):

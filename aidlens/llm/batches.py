@@ -35,8 +35,8 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes of ``values`` between each two ``bounds``, not copied."""
-    offsets = bounds.astype(np.int64) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
 def sum_runs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -65,7 +65,8 @@ class ContextTreeModel:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_portions(batches, _PORTION_BYTES):
-                yield pa.record_batch(list(np.unique(grams_of(batch["text"], depth), return_counts=True)), ["gram", "n"])
+                grams, times = np.unique(grams_of(batch["text"], depth), return_counts=True)
+                yield pa.record_batch({"gram": grams, "n": times})
 
         def subtree_roots(counts: pa.Table) -> pa.Table:
             roots = [_subtree_levels(counts, depth, bit)[-1] for bit in range(8)]

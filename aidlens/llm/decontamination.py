@@ -104,8 +104,8 @@ class SpacedSeeds:
         places = rows.select(key, words, F.posexplode_outer(words).alias("place", "word"))
         seeds = [F.xxhash64(F.lit(mask), *[F.get(words, place + at) for at in _picked(mask)]) for mask in self.masks]
         spans = F.lit([len(mask) for mask in self.masks])
-        seeded = places.select(key, place, F.size(words).alias("size"), F.posexplode(F.array(seeds)).alias("mask", "seed"))
-        return seeded.select(key, place, "seed", (place + spans[F.col("mask")] <= F.col("size")).alias("fits"))
+        seeded = places.select(key, place, words, F.posexplode(F.array(seeds)).alias("mask", "seed"))
+        return seeded.select(key, place, "seed", (place + spans[F.col("mask")] <= F.size(words)).alias("fits"))
 
     def _verify(self, texts: DataFrame, items: DataFrame, alignments: DataFrame) -> DataFrame:
         """Compare the words within a window of the hits, and keep the alignments where some window is close enough."""

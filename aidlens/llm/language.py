@@ -69,7 +69,7 @@ class LanguageModel:
         return cls(tuple(languages), np.log((counts + seen / _BUCKETS) / (counts.sum(axis=1, keepdims=True) + seen)))
 
     def identify(self, text: Column) -> Column:
-        """A struct of the main ``lang``, its share of the words as ``score``, and the ``shares`` of all languages found.
+        """A struct of the main ``lang``, its share of the words as ``score``, and the ``shares`` of all it has.
 
         ``lang`` is always a learned language, the first in the alphabet in a tie; its score is 0 if
         the text is wholly in another, which ``shares`` lists as ``und``. If the text is null or has no

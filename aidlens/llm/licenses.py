@@ -19,7 +19,13 @@ from aidlens.llm.license_templates import NOTICES, PHRASES, Template
 from aidlens.llm.suffix_automaton import Match, SuffixAutomaton
 
 _SPAN = pa.struct(
-    {"start_word": pa.int64(), "end_word": pa.int64(), "label": pa.string(), "phrase": pa.bool_(), "coverage": pa.float64()}
+    {
+        "start_word": pa.int64(),
+        "end_word": pa.int64(),
+        "label": pa.string(),
+        "phrase": pa.bool_(),
+        "coverage": pa.float64(),
+    }
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN)})
 

@@ -22,6 +22,7 @@ from aidlens.operators.partitioning import spread, with_position, with_row_key
 from aidlens.sources.inputs import small_table
 from aidlens.workspace import materialize_result
 
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACE = ("sequence_id", "offset", "sequence_tokens")
 _SLOTS = "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long, filled long"
 
@@ -64,7 +65,7 @@ def cut_documents(documents: DataFrame, encoder: DocumentEncoder, capacity: int)
                 }
             )
 
-    return spread(texts_of(documents)).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return spread(texts_of(documents)).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

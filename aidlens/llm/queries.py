@@ -123,5 +123,6 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after scaling to integers."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
     return InnerProductSearch(k=5).search(vectors.where("vec_id % 50 = 0"), vectors)

@@ -55,7 +55,7 @@ class UrlFilter:
     suffixes: Sequence[str] = COMPOUND_SUFFIXES
 
     def judge(self, pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-        """For each row: ``page_id``, ``host``, ``path``, the ``rule`` or null, the ``verdict`` and the host's figures."""
+        """For each row: ``page_id``, ``host``, ``path``, ``rule`` or null, ``verdict`` and the host's figures."""
         located = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
         unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
         reputation = self.reputation(outcomes.select("url", F.col("bad").cast("boolean")).union(unlabelled))

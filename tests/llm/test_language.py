@@ -44,7 +44,8 @@ def test_held_out_documents_are_identified_and_their_labels_never_read(spark, me
 
 
 def test_mixtures_get_their_languages_and_proportions(spark, model):
-    texts = [speak("bb", 100_000).upper(), f"{speak('aa', 70)} {speak('cc', 30)}", " ".join(speak(own, 50) for own in SYLLABLES)]
+    thirds = " ".join(speak(lang, 50) for lang in SYLLABLES)
+    texts = [speak("bb", 100_000).upper(), f"{speak('aa', 70)} {speak('cc', 30)}", thirds]
     single, double, triple = identify(spark, model, texts)
     assert model.languages == ("aa", "bb", "cc")
     assert tuple(single) == ("bb", 1.0, {"bb": 1.0})

@@ -48,11 +48,13 @@ def test_the_query_counts_phrases_as_brute_force_does(spark, medium_dir, tmp_pat
 def test_every_notice_is_found_inside_a_text(spark):
     rows = [(id, f"{prose(id, 40)}\n# {notice.text.upper()}\n{prose(-id, 9)}") for id, notice in enumerate(NOTICES)]
     for row in LicenseScanner().scan(documents(spark, rows)).collect():
-        assert (40, NOTICES[row.doc_id].label, 1.0) in [(span.start_word, span.label, span.coverage) for span in row.spans]
+        found = [(span.start_word, span.label, span.coverage) for span in row.spans]
+        assert (40, NOTICES[row.doc_id].label, 1.0) in found
 
 
 def test_matches_are_chained_across_edits_but_not_across_a_text(spark):
-    start, end = "Redistribution and use in source and binary forms, with or", "permitted provided that the following conditions"
+    start = "Redistribution and use in source and binary forms, with or"
+    end = "permitted provided that the following conditions"
     texts = [
         f"{start} lacking any change, is {end}",
         f"{start} {prose(0, 30)} {end}",

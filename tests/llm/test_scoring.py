@@ -51,7 +51,8 @@ def test_scores_equal_the_ratio_of_weighted_probabilities(spark, depth):
         trees[prefix].append(event)
 
     def log10(prefix, *event):
-        return math.log10(weighted_probability([*trees[prefix], event], depth) / weighted_probability(trees[prefix], depth))
+        seen = trees[prefix]
+        return math.log10(weighted_probability([*seen, event], depth) / weighted_probability(seen, depth))
 
     model = CorpusModel.fit(documents(spark, enumerate(training)), depth)
     expected = [(id, sum(log10(*decision) for decision in decisions(text, depth))) for id, text in enumerate(tested)]

@@ -11,7 +11,16 @@ from aidlens.llm import queries
 from aidlens.llm.components import connected_components
 from aidlens.llm.simhash import SimHash, shard_masks
 from aidlens.sources.inputs import small_table
-from tests.llm.support import ODD_ROWS, ascii_lower, documents, kept, prose, smallest_reachable, spaced_words, stored_rows
+from tests.llm.support import (
+    ODD_ROWS,
+    ascii_lower,
+    documents,
+    kept,
+    prose,
+    smallest_reachable,
+    spaced_words,
+    stored_rows,
+)
 from tests.support import assert_rows, rows_of
 
 
@@ -83,7 +92,8 @@ def test_components_span_tasks_along_a_chain_and_around_a_hub(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 2000), prose(2, 50)
-    table = documents(spark, [(3, text), (5, text.upper()), (4, f"{text} more"), (None, text), (9, other), (8, None), (7, "")])
+    rows = [(3, text), (5, text.upper()), (4, f"{text} more"), (None, text), (9, other), (8, None), (7, "")]
+    table = documents(spark, rows)
     assert_rows(kept(SimHash().deduplicate(table), table), [(3, text), (9, other), (7, "")])
 
 

@@ -8,7 +8,7 @@ from aidlens.llm import tokenizing
 from aidlens.llm.queries import TOKENIZER
 from aidlens.llm.tokenizing import DocumentEncoder, tokenizer_file
 
-FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85\xa0   　'.é漢🙂7\x00", "the", "'s", "ll", "—", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'.é漢🙂7\x00", "the", "'s", "ll", "—", "<|endoftext|>"]
 
 
 def encode_all(encoder, batches):

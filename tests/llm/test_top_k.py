@@ -60,7 +60,8 @@ def test_most_pairs_are_never_scored(monkeypatch):
     table = pa.table({"vec_id": range(5000), "vector": vectors.tolist(), "length": np.linalg.norm(vectors, axis=1)})
     rotation, exact_scores, scored = np.linalg.svd(vectors.T @ vectors)[0], top_k._exact_scores, []
     monkeypatch.setattr(top_k, "_exact_scores", lambda *pairs: scored.append(len(pairs[1])) or exact_scores(*pairs))
-    asked, candidates = (top_k._rotated(part, rotation, 4) for part in (table[:50], table.sort_by([("length", "descending")])))
+    longest_first = table.sort_by([("length", "descending")])
+    asked, candidates = (top_k._rotated(part, rotation, 4) for part in (table[:50], longest_first))
     top_k._best(5, asked, np.full(50, -(2**63)), candidates)
     assert sum(scored) < 0.1 * 50 * 5000
 

@@ -1,7 +1,6 @@
 import re
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from aidlens.llm import queries
@@ -14,7 +13,8 @@ from tests.support import assert_rows
 ODD_URLS = [
     None, "", "example.com/en/", "://", "http://example.com", "http://EXAMPLE.com/en/A?x=/#y", "http://example.com/EN/",
     "http://notexample.com/en/", "http://a.www.example.com/en/1", "http://awww.example.com/en/1", "http://net/es/",
-    "http://a.net?u=http://b.com/", "http://É.net/fr/a\nb#c", "http://example.com:80/en/", "http://a.net/es/" + "x" * 10**5,
+    "http://a.net?u=http://b.com/", "http://É.net/fr/a\nb#c", "http://example.com:80/en/",
+    "http://a.net/es/" + "x" * 10**5,
 ]
 
 

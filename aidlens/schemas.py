@@ -35,7 +35,7 @@ MEASURES = tuple(
 # Cases and deaths per million at day 100, and their growth over the 14 days before.
 OUTCOMES = ("case1m", "death1m", "case14", "death14")
 
-# The headers that the publishers of the survey and the gazetteer give some columns, in lower case.
+# The headers that the publishers of the health measures and the gazetteer give some columns, in lower case.
 PUBLISHED_HEADERS = {"data_year": "year", "geo_source": "source", "time_zone": "timezone"}
 
 

@@ -101,7 +101,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel.fit(documents.where(~held_out(3)))
     identified = spread(documents).select("doc_id", model.identify(F.col("text")).alias("found"))
     return identified.select(
-        "doc_id", held_out(3).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.shares"
+        "doc_id",
+        held_out(3).alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.to_json("found.shares").alias("shares"),
     )
 
 

@@ -66,7 +66,7 @@ class CorpusModel:
 
         words = blocks.applyInArrow(_distinct_words, "block long, word string")
         grams = materialize(blocks.applyInArrow(lambda block: _distinct_grams(block, depth), "block long, gram long"))
-        # A word or gram comes at most once from each block, so common ones are no hotter than the rest.
+        # A word or gram comes at most once from each block, so even the commonest is a sliver of the rows.
         answers = words.join(self.word_counts.hint("merge"), "word").unionByName(
             grams.join(self.trees.predict(grams).hint("merge"), "gram"), allowMissingColumns=True
         )

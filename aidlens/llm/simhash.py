@@ -5,7 +5,7 @@ as many bits as their counts do, so tiles whose counts are further apart than th
 paired. Every other pair is compared in full, by exclusive-or and bit count.
 
 Counts alone rule out less than half of all pairs. Fingerprints are therefore first dealt into
-overlapping shards such that any two close fingerprints share one, and tiles are paired within a shard.
+overlapping shards such that any two close ones share a shard, and tiles are paired within a shard.
 """
 
 import math

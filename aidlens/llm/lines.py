@@ -29,8 +29,8 @@ _LONGEST_RUN = 3
 _LENGTH_CLASSES = 64
 _PORTION_GROWTH = 64
 
-# Every token of a line flips one of 192 bits, held in these columns.
-_BITMAP = ("bits_0", "bits_1", "bits_2")
+# Every token of a line sets one of 256 bits, held in these columns.
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 # Runs that would overload a task are spotted in one line of so many. That only decides where work is done.
 _SPOT_CHECK_LINES = 64
@@ -72,7 +72,8 @@ class LineDeduplicator:
         marked = join_findings(documents, removals, "left", FINDINGS_BROADCAST_BYTES)
         split = marked.withColumn("lines", F.when(F.isnotnull("removed"), F.split("document.text", "\n")))
         remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])")
-        return split.withColumn("text", F.coalesce(F.array_join(remaining, "\n"), "document.text"))
+        # A filter on a plain column would be rewritten to split the text again for each of its lines.
+        return split.withColumn("text", F.explode(F.array(F.coalesce(F.array_join(remaining, "\n"), "document.text"))))
 
     def _removals(self, texts: DataFrame) -> DataFrame:
         """By ``row_key``, the numbers of the ``removed`` lines."""
@@ -273,17 +274,16 @@ def _open_entries(shared: DataFrame, settled: DataFrame, lines: DataFrame) -> Da
     # Lines that also share their previous runs have met there already, so few of their runs pair them.
     in_line = Window.partitionBy("line_id").orderBy("rank")
     before = {"step": F.col("rank") - F.lag("rank", 1, -1).over(in_line), "previous": F.lag("run").over(in_line)}
-    return open_runs.join(outlines.distinct(), "line_id").withColumns(before).where("step > 0")
+    return open_runs.join(outlines, "line_id").withColumns(before).where("step > 0")
 
 
 def _outlines(lines: DataFrame) -> DataFrame:
     """Each line's size and bitmap. Each token that only one of two lines has makes at most one bit differ."""
     bitmap = [
-        f"aggregate(filter(codes, code -> pmod(code, {len(_BITMAP)}) = {part}), 0L, "
-        f"(bits, code) -> bits ^ shiftleft(1L, code)) as {name}"
+        F.expr(f"bit_or(if(col & 3 = {part}, shiftleft(1L, shiftright(col, 2)), 0L)) as {name}")
         for part, name in enumerate(_BITMAP)
     ]
-    return lines.selectExpr("line_id", "size", *bitmap)
+    return lines.select("line_id", "size", F.explode("codes")).groupBy("line_id", "size").agg(*bitmap)
 
 
 def _except(rows: DataFrame, line_ids: DataFrame) -> DataFrame:

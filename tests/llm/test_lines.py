@@ -71,5 +71,11 @@ def test_large_families_of_variants_keep_only_their_first_lines_even_behind_a_fa
     assert sorted(row.doc_id for row in LineDeduplicator().deduplicate(table).collect()) == [0, 2, 3]
 
 
+def test_a_document_of_very_many_lines_is_rebuilt_in_one_pass(spark):
+    distinct = "\n".join(f"line{number}" for number in range(60_000))
+    table = documents(spark, [(1, f"{distinct}\n{distinct}")])
+    assert_rows(kept(LineDeduplicator().deduplicate(table), table), [(1, distinct)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert LineDeduplicator(rarity_buckets=64).report(documents(spark, [])).collect() == []

@@ -29,7 +29,7 @@ _LONGEST_RUN = 3
 _LENGTH_CLASSES = 64
 _PORTION_GROWTH = 64
 
-# Every token of a line sets one of 256 bits, held in these columns.
+# Every token of a line flips one of 256 bits, held in these columns.
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 # Runs that would overload a task are spotted in one line of so many. That only decides where work is done.
@@ -164,7 +164,7 @@ class LineDeduplicator:
         shared_before = f"least(a.rank, b.rank, {self._run_length() - 1} * (a.size + b.size - 2 * {needed}))"
         position = f"{shared_before} + least(a.size - a.rank, b.size - b.rank) >= {needed}"
         differing = " + ".join(f"bit_count(a.{part} ^ b.{part})" for part in _BITMAP)
-        bitmap = f"{differing} <= a.size + b.size - 2 * {needed}"
+        bitmap = f"({differing} <= a.size + b.size - 2 * {needed}) is not false"
         first = "(a.previous = b.previous and a.step = b.step) is not true"
         return f"a.run = b.run and a.line_id > b.line_id and {first} and {length} and {position} and {bitmap}"
 
@@ -278,11 +278,12 @@ def _open_entries(shared: DataFrame, settled: DataFrame, lines: DataFrame) -> Da
 
 
 def _outlines(lines: DataFrame) -> DataFrame:
-    """Each line's size and bitmap. Each token that only one of two lines has makes at most one bit differ."""
-    bitmap = [
-        F.expr(f"bit_or(if(col & 3 = {part}, shiftleft(1L, shiftright(col, 2)), 0L)) as {name}")
-        for part, name in enumerate(_BITMAP)
-    ]
+    """Each line's size and bitmap. Each token that only one of two lines has makes at most one bit differ.
+
+    The lines of a repeated row would flip their bits back, so they get no bitmap and pass that filter.
+    """
+    flips = "bit_xor(if(col & 3 = {}, shiftleft(1L, shiftright(col, 2)), 0L))"
+    bitmap = [F.expr(f"if(count(*) = size, {flips.format(part)}, null) as {name}") for part, name in enumerate(_BITMAP)]
     return lines.select("line_id", "size", F.explode("codes")).groupBy("line_id", "size").agg(*bitmap)
 
 

@@ -45,6 +45,7 @@ def test_variants_of_every_length_and_odd_rows_match_brute_force(spark, no_broad
     lines = [prose(size, size) for size in (1, 4, 5, 9, 10, 20, 52, 56, 150, 160, 700)]
     lines += [prose(seed, 6, vocabulary=12) for seed in range(10)]
     rows = ODD_ROWS + [(id, "\n".join(variant(draw, draw.choice(lines)) for _ in range(4))) for id in range(150)]
+    rows += rows[::4]
     report = LineDeduplicator(threshold, rarity_buckets=512).report(documents(spark, rows))
     assert_rows(report, brute_force(rows, threshold))
 

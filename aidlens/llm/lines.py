@@ -136,11 +136,14 @@ class LineDeduplicator:
 
     def _settle_the_rest(self, entries: DataFrame, settled: DataFrame, numbering: "_Numbering") -> DataFrame:
         """Add every other line with an earlier match to the ``settled`` ones. The last portion is all lines."""
-        one_in = entries.groupBy("run").count().agg(F.max("count")).first()[0] or 0
+        crowded = materialize(entries.groupBy("run").count().where(F.col("count") > _PORTION_GROWTH))
+        in_crowds = entries.join(_small(crowded.select("run")), "run", "left_semi")
+        one_in = crowded.agg(F.max("count")).first()[0] or _PORTION_GROWTH
         while one_in > 1:
             one_in = math.ceil(one_in / _PORTION_GROWTH)
-            portion = entries.where(f"xxhash64(line_id) % {one_in} = 0")
-            met = _probes(entries, settled).alias("a").join(portion.alias("b"), F.expr(self._could_match()))
+            searched = in_crowds if one_in > 1 else entries
+            portion = searched.where(f"precedes_a_probe and xxhash64(line_id) % {one_in} = 0")
+            met = _probes(searched, settled).alias("a").join(portion.alias("b"), F.expr(self._could_match()))
             pairs = met.selectExpr("a.line_id", "b.line_id as other_id").distinct()
             settled = materialize(settled.union(self._verified(pairs, numbering).distinct()))
         return settled
@@ -268,7 +271,9 @@ def _probes(entries: DataFrame, settled: DataFrame) -> DataFrame:
 
 def _open_entries(shared: DataFrame, settled: DataFrame, lines: DataFrame) -> DataFrame:
     """All entries of the runs in which a line still looks for a match, with what the filters need of them."""
-    open_runs = materialize(shared.join(_probes(shared, settled).select("run").distinct(), "run", "left_semi"))
+    latest = materialize(_probes(shared, settled).groupBy("run").agg(F.max("line_id").alias("last_probe")))
+    precedes = F.expr("line_id < last_probe as precedes_a_probe")
+    open_runs = materialize(shared.join(_small(latest), "run").select(*shared.columns, precedes))
     involved = materialize(open_runs.select("line_id").distinct())
     outlines = materialize(_outlines(lines.join(_small(involved), "line_id")))
     # Lines that also share their previous runs have met there already, so few of their runs pair them.

@@ -152,5 +152,6 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
                 distances = np.bitwise_count(rows[first : first + _ROWS_PER_STEP, None] ^ columns)
                 if len(close := np.flatnonzero(distances <= radius)):
                     unite(roots, first + close // len(columns), len(rows) + close % len(columns))
-            if (linked := nodes != nodes[roots]).any():
-                yield pa.record_batch({"left": nodes[roots[linked]], "right": nodes[linked]})
+            # A tile that is paired with itself has each node twice.
+            if len(links := np.unique(np.column_stack([nodes[roots], nodes])[nodes != nodes[roots]], axis=0)):
+                yield pa.record_batch({"left": links[:, 0], "right": links[:, 1]})

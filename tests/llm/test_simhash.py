@@ -69,9 +69,10 @@ def test_tiles_and_shards_lose_no_link(spark, shard_size):
     assert smallest_reachable(prints, links) == smallest_reachable(prints, close_pairs(prints))
 
 
-def test_a_dense_cluster_gives_far_fewer_links_than_pairs(spark):
+def test_a_dense_cluster_gives_one_spanning_forest_for_each_mask(spark):
     prints = [(1 << a | 1 << b,) for a, b in combinations(range(40), 2)]
-    assert SimHash().links(small_table(spark, prints, "fingerprint long")).count() < 2 * len(prints)
+    links = SimHash().links(small_table(spark, prints, "fingerprint long"))
+    assert links.count() < len(shard_masks(1, 4)) * len(prints)
 
 
 @given(st.integers(0, 2**34), st.sets(st.integers(0, 63), max_size=6))

@@ -152,7 +152,9 @@ class LineDeduplicator:
         """The ``line_id`` of the pairs that are similar. Only their lines are split into tokens again."""
         pairs = materialize(pairs)
         found = numbering.contents(pairs.selectExpr("explode(array(line_id, other_id)) as line_id").distinct())
-        compared = balanced_join(pairs, found.toDF("other_id", "other"), ["other_id"], "left").join(found, "line_id")
+        earlier = materialize(pairs.select("other_id").distinct())
+        partners = found.toDF("other_id", "other").join(_small(earlier), "other_id")
+        compared = balanced_join(found.join(_small(pairs), "line_id"), materialize(partners), ["other_id"], "left")
         sets = F.struct(_token_set("content").alias("a"), _token_set("other").alias("b"))
         # Through a generator the lines are split once, not again for each mention in the filter.
         split = compared.select("line_id", F.inline(F.array(sets)))

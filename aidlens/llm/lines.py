@@ -116,7 +116,7 @@ class LineDeduplicator:
         return ranked.select(F.shiftrightunsigned(run, 16).alias("run"), "member", "rank")
 
     def _shared_entries(self, lines: DataFrame) -> DataFrame:
-        """The entries of the runs that several lines have, with the ``first_id`` among those lines.
+        """The entries of the runs that several lines have, with the number of these ``members`` and their ``first_id``.
 
         Runs with over a quarter of a task's share are few. They are not shuffled, but summed up where they lie.
         """
@@ -129,16 +129,15 @@ class LineDeduplicator:
         summed = entries.where(~F.col("run").isin(hot)).withColumns({name: sums[name].over(of_run) for name in sums})
         shared = summed.where(f"first < last and (members > 2 or (last - first + 1) % {_LENGTH_CLASSES} <= 2)")
         crowded = entries.where(F.col("run").isin(hot))
-        firsts = crowded.groupBy("run").agg(F.min("member").alias("first"))
-        both = shared.drop("last", "members").union(crowded.join(F.broadcast(firsts), "run"))
+        firsts = crowded.groupBy("run").agg(F.min("member").alias("first"), F.count("*").alias("members"))
+        both = shared.drop("last").union(crowded.join(F.broadcast(firsts), "run"))
         ids = (f"member div {_LENGTH_CLASSES} as line_id", f"first div {_LENGTH_CLASSES} as first_id")
-        return both.selectExpr("run", "rank", *ids)
+        return both.selectExpr("run", "rank", "members", *ids)
 
     def _settle_the_rest(self, entries: DataFrame, settled: DataFrame, numbering: "_Numbering") -> DataFrame:
         """Add every other line with an earlier match to the ``settled`` ones. The last portion is all lines."""
-        crowded = materialize(entries.groupBy("run").count().where(F.col("count") > _PORTION_GROWTH))
-        in_crowds = entries.join(_small(crowded.select("run")), "run", "left_semi")
-        one_in = crowded.agg(F.max("count")).first()[0] or _PORTION_GROWTH
+        in_crowds = entries.where(F.col("members") > _PORTION_GROWTH)
+        one_in = in_crowds.agg(F.max("members")).first()[0] or _PORTION_GROWTH
         while one_in > 1:
             one_in = math.ceil(one_in / _PORTION_GROWTH)
             searched = in_crowds if one_in > 1 else entries
@@ -277,7 +276,7 @@ def _open_entries(shared: DataFrame, settled: DataFrame, lines: DataFrame) -> Da
     precedes = F.expr("line_id < last_probe as precedes_a_probe")
     open_runs = materialize(shared.join(_small(latest), "run").select(*shared.columns, precedes))
     involved = materialize(open_runs.select("line_id").distinct())
-    outlines = materialize(_outlines(lines.join(_small(involved), "line_id")))
+    outlines = _outlines(lines.join(_small(involved), "line_id"))
     # Lines that also share their previous runs have met there already, so few of their runs pair them.
     in_line = Window.partitionBy("line_id").orderBy("rank")
     before = {"step": F.col("rank") - F.lag("rank", 1, -1).over(in_line), "previous": F.lag("run").over(in_line)}
@@ -289,9 +288,10 @@ def _outlines(lines: DataFrame) -> DataFrame:
 
     The lines of a repeated row would flip their bits back, so they get no bitmap and pass that filter.
     """
-    flips = "bit_xor(if(col & 3 = {}, shiftleft(1L, shiftright(col, 2)), 0L))"
-    bitmap = [F.expr(f"if(count(*) = size, {flips.format(part)}, null) as {name}") for part, name in enumerate(_BITMAP)]
-    return lines.select("line_id", "size", F.explode("codes")).groupBy("line_id", "size").agg(*bitmap)
+    flips = "if(count(*) = max(size), bit_xor(if(col & 3 = {}, shiftleft(1L, shiftright(col, 2)), 0L)), null)"
+    bitmap = [F.expr(flips.format(part)).alias(name) for part, name in enumerate(_BITMAP)]
+    by_line = lines.select("line_id", "size", F.explode("codes")).groupBy("line_id")
+    return by_line.agg(F.max("size").alias("size"), *bitmap)
 
 
 def _except(rows: DataFrame, line_ids: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 1. Each line's tokens are sorted from rare to common. Two similar lines must then share a token within
    a prefix of each, and even a run of adjacent tokens within a longer one, since a token that only
    one of them has can interrupt few runs. Prefixes are joined on such runs: by single tokens, every
-   line would meet a fixed share of the whole corpus.
+   line would meet a fixed share of the whole corpus. The commoner its first token, the longer a run is.
 2. Copies of a line are merged first, so boilerplate enters the join once.
 3. Each line is verified against its *leader*: the line that was most often the first to have its runs.
    That settles a large family of variants without pairing its members.
@@ -15,6 +15,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +26,13 @@ from aidlens.operators.partitioning import spread, task_count, with_position
 from aidlens.sources.inputs import constant_array
 from aidlens.workspace import materialize, materialize_result, release_shuffles
 
-_LONGEST_RUN = 3
 _LENGTH_CLASSES = 64
 _PORTION_GROWTH = 64
 
+# A run has two tokens, a third if its first is half as common as the average, and a fourth if four times as common.
+_RUN_LENGTHS = (2, 3, 4)
+_LONGER_RUN_KEYS = (-1 << 32, 2 << 32)
+
 # Every token of a line flips one of 256 bits, held in these columns.
 _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
@@ -91,13 +95,15 @@ class LineDeduplicator:
         return numbering.by_document(copies.union(self._settle_the_rest(entries, settled, numbering)))
 
     def _rarest_first(self, lines: DataFrame) -> Column:
-        """A line's ``codes``, sorted by the binary logarithm of how many lines have a token of their bucket."""
+        """A line's ``codes``, sorted by the binary logarithm of their bucket's count over the average count."""
 
         def bucket(code: Column) -> Column:
             return F.pmod(code, F.lit(self.rarity_buckets))
 
         counted = lines.select(F.explode("codes")).groupBy(bucket(F.col("col")))
-        classes = dict(counted.agg(F.floor(F.log2(F.count("*")))).collect())
+        counts = dict(counted.count().collect())
+        total = sum(counts.values())
+        classes = {number: math.floor(math.log2(count * len(counts) / total)) for number, count in counts.items()}
         by_bucket = constant_array([classes.get(number, 0) << 32 for number in range(self.rarity_buckets)], "long")
         # An array that cannot hold nulls is sorted as plain numbers.
         return F.sort_array(F.transform("codes", lambda code: F.coalesce(by_bucket[bucket(code)] + code, F.lit(0))))
@@ -110,8 +116,10 @@ class LineDeduplicator:
         """
         length_class = F.floor(F.log("size") / math.log(1.001 / self.threshold)) % _LENGTH_CLASSES
         members = lines.withColumn("member", F.col("line_id") * _LENGTH_CLASSES + length_class)
-        ranks = F.sequence(F.lit(0), F.least(self._last_rank(F.col("size")), F.col("size") - 1).cast("int"))
-        run = F.xxhash64(*[F.get("keys", F.col("rank") + step) for step in range(self._run_length())])
+        ranks = F.sequence(F.lit(0), F.least(self._last_rank(), F.col("size") - 1).cast("int"))
+        first, second, *further = (F.get("keys", F.col("rank") + step) for step in range(max(_RUN_LENGTHS)))
+        tokens = [first, second, *(F.when(first >= key, token) for key, token in zip(_LONGER_RUN_KEYS, further))]
+        run = F.xxhash64(*tokens[: self._longest_run()])
         ranked = members.select("member", "keys", F.explode(ranks).alias("rank"))
         return ranked.select(F.shiftrightunsigned(run, 16).alias("run"), "member", "rank")
 
@@ -165,7 +173,7 @@ class LineDeduplicator:
         needed = self._needed_overlap("a.size", "b.size")
         length = f"least(a.size, b.size) >= {needed}"
         # The shared tokens before the run must all have been parted by unshared ones.
-        shared_before = f"least(a.rank, b.rank, {self._run_length() - 1} * (a.size + b.size - 2 * {needed}))"
+        shared_before = f"least(a.rank, b.rank, {self._longest_run() - 1} * (a.size + b.size - 2 * {needed}))"
         position = f"{shared_before} + least(a.size - a.rank, b.size - b.rank) >= {needed}"
         differing = " + ".join(f"bit_count(a.{part} ^ b.{part})" for part in _BITMAP)
         bitmap = f"({differing} <= a.size + b.size - 2 * {needed}) is not false"
@@ -177,16 +185,25 @@ class LineDeduplicator:
         part, whole = self._similarity().as_integer_ratio()
         return f"(({part}L * ({size} + {other_size}) + {part + whole - 1}) div {part + whole})"
 
-    def _last_rank(self, size: Column) -> Column:
-        """The latest start of the first shared run. The worst partner only lacks tokens, or only has further ones."""
-        similarity, run = self._similarity(), self._run_length()
-        part, whole = ((1 - similarity) * max(run, (run - 1) / similarity)).as_integer_ratio()
-        return F.call_function("div", size * part, F.lit(whole))
+    def _last_rank(self) -> Column:
+        """The latest start of the first run that a line shares with a similar one.
 
-    def _run_length(self) -> int:
+        Let a run of ``n`` tokens weigh ``1 / n``. A token that the partner lacks then breaks runs that weigh
+        at most 1, and a further one of its own at most ``threshold``. So the runs before the first shared one
+        weigh at most ``(1 - threshold) * size``. Weights are scaled to whole numbers here.
+        """
+        scale = math.lcm(*_RUN_LENGTHS)
+        weights = [scale // min(length, self._longest_run()) for length in _RUN_LENGTHS]
+        part, whole = ((1 - self._similarity()) * scale).as_integer_ratio()
+        budgets = [F.expr(f"size * {part} div {whole}")]
+        for key, (weight, next_weight) in zip(_LONGER_RUN_KEYS, pairwise(weights)):
+            budgets.append(budgets[-1] - _keys_below(key) * (weight - next_weight))
+        return F.greatest(*[F.call_function("div", budget, F.lit(weight)) for budget, weight in zip(budgets, weights)])
+
+    def _longest_run(self) -> int:
         """A run of ``n`` tokens is sure to be shared only at a similarity above ``1 - 1 / n``."""
         slack = 1 - self._similarity()
-        return min(_LONGEST_RUN, math.ceil(1 / slack) - 1) if slack else _LONGEST_RUN
+        return min(max(_RUN_LENGTHS), math.ceil(1 / slack) - 1) if slack else max(_RUN_LENGTHS)
 
     def _similarity(self) -> Fraction:
         """The threshold in whole numbers, so that a similarity exactly at it is not lost to rounding."""
@@ -251,6 +268,12 @@ def _coded_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _keys_below(key: int) -> Column:
+    """How many of a line's ``keys`` are smaller. Sorting one in runs in generated code, which ``filter`` does not."""
+    bound = F.lit(key).cast("long")
+    return F.array_position(F.sort_array(F.concat("keys", F.array(bound))), bound) - 1
+
+
 def _copies(lines: DataFrame) -> DataFrame:
     """All but the first of the lines with the same tokens in the same order."""
     same = ["digest", "checksum"]

@@ -50,6 +50,19 @@ def test_variants_of_every_length_and_odd_rows_match_brute_force(spark, no_broad
     assert_rows(report, brute_force(rows, threshold))
 
 
+def test_lines_of_rare_and_common_words_match_at_exactly_the_threshold(spark):
+    draw, rows = random.Random(7), []
+    for id in range(0, 1200, 2):
+        size = 5 * draw.randint(1, 6)
+        common = draw.sample(range(15), draw.randint(0, min(size, 15)))
+        middling = draw.sample(range(15, 600), draw.randint(0, size - len(common)))
+        rare = draw.sample(range(600, 10**6), size - len(common) - len(middling))
+        words = [f"w{number}" for number in rare + middling + common]
+        fewer = draw.choice([words[size // 5 :], draw.sample(words, size * 4 // 5)])
+        rows += zip(draw.sample([id, id + 1], 2), map(" ".join, (words, fewer)))
+    assert_rows(LineDeduplicator().report(documents(spark, rows)), brute_force(rows))
+
+
 def test_later_matches_go_even_if_their_partner_went(spark):
     rows = [
         (1, "a b c d\n\nfirst\r\nFIRST\n"),

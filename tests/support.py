@@ -2,8 +2,10 @@
 
 import csv
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -98,6 +100,21 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the ``shuffled_rows``, ``shuffled_bytes`` and ``written_rows`` of the jobs that ran in it."""
+    context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}:
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(shuffled_rows=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
+        work.update(written_rows=stage.outputRecords())
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

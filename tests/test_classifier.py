@@ -11,7 +11,7 @@ from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
 from aidlens.operators.lemmas import Lemmatizer
 from aidlens.session import temporary_settings
 from aidlens.sources.inputs import read_input, small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, work_done
 
 QUICK = {"numTrees": 5, "maxDepth": 1, "featureShare": 1.0}
 
@@ -130,3 +130,10 @@ def test_thresholds_by_hand(spark):
         ("absent", 0, 0.5, 0.0, 0.0, 0.0, 0.0),
     ]
     assert_rows(tune_thresholds(scored, ["missed", "found", "absent"]), expected)
+
+
+def test_a_forest_is_fitted_without_storing_a_row_for_each_term_of_each_text(spark, lemmatizer, no_broadcasts):
+    rows = labelled(spark, [(" ".join(f"word{place}" for place in range(50)), ["news"])] * 200)
+    with work_done(spark) as work:
+        TopicClassifier(["news"], lemmatizer, **QUICK).fit(rows)
+    assert work["written_rows"] < 1000

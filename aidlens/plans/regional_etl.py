@@ -81,7 +81,10 @@ def store_outcomes(
 def land_health_measures(spark: SparkSession, origin: str, stray_quotes: bool, copy: str | None = None) -> DataFrame:
     """The city-level health measures as a scratch table, read through a saved copy if there is a path for one."""
     reading = (HEALTH_MEASURES, stray_quotes, USED_HEALTH_COLUMNS)
-    rows = read_through_copy(spark, origin, copy, *reading).rows if copy else read_csv(spark, origin, *reading)
+    if copy:
+        rows = read_through_copy(spark, origin, copy, *reading, compression="gzip").rows
+    else:
+        rows = read_csv(spark, origin, *reading)
     return materialize(city_level_rows(rows))
 
 

@@ -59,5 +59,6 @@ def merge_delivery(spark: SparkSession, delivery_csv: str, target: str, stray_qu
     arrived = county_reports(feed)
     weeks = table.slices_of(arrived)
     candidates = table.read_like(arrived, weeks).unionByName(arrived)
-    table.replace_slices(latest_reports(candidates, REPORT_KEY), weeks)
+    # Merging has just dealt the rows evenly by their key.
+    table.replace_slices(latest_reports(candidates, REPORT_KEY), weeks, rebalance=False)
     return table

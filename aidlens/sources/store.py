@@ -159,12 +159,17 @@ class StoredTable(StoredFolder):
             parts = [part for part in parts if part not in crowded] + self._write(self._rows(version, crowded), tier)
         self._publish_parts(version, rows, parts, batch_id)
 
-    def replace_slices(self, rows: DataFrame, slices: Collection[int], batch_id: int | None = None) -> None:
-        """Make ``rows``, which must belong to ``slices``, their whole content. Other slices' files are left alone."""
+    def replace_slices(
+        self, rows: DataFrame, slices: Collection[int], batch_id: int | None = None, rebalance: bool = True
+    ) -> None:
+        """Make ``rows``, which must belong to ``slices``, their whole content. Other slices' files are left alone.
+
+        Without ``rebalance`` the rows are not shuffled, and every task writes a file for each slice that it holds.
+        """
         previous = self._require_own_slicing(self._latest())
         if not previous.reflects(batch_id):
             untouched = [part for part in previous.parts if part.slice not in slices]
-            self._publish_parts(previous, rows, untouched + self._write(rows), batch_id)
+            self._publish_parts(previous, rows, untouched + self._write(rows, rebalance=rebalance), batch_id)
 
     def _require_own_slicing(self, version: _Version) -> _Version:
         if version.number and version.sliced_by != self.sliced_by:
@@ -175,13 +180,14 @@ class StoredTable(StoredFolder):
         paths = [f"{self.path}/{part.folder}" for part in parts]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> list[_Part]:
+    def _write(self, rows: DataFrame, tier: int = 0, rebalance: bool = True) -> list[_Part]:
         folder = _new_folder()
         if self.sliced_by is None:
             (rows.hint("rebalance") if tier > 1 else rows).write.parquet(f"{self.path}/{folder}")
             return [_Part(folder, None, tier)]
         # Rebalancing gathers each slice into few files and splits a slice that is too large for one task.
-        sliced = rows.withColumn(_SLICE, F.expr(self.sliced_by)).hint("rebalance", _SLICE)
+        sliced = rows.withColumn(_SLICE, F.expr(self.sliced_by))
+        sliced = sliced.hint("rebalance", _SLICE) if rebalance else sliced
         sliced.write.partitionBy(_SLICE).parquet(f"{self.path}/{folder}")
         names = [name for name in SharedPath(self.spark, f"{self.path}/{folder}").names() if name.startswith(_SLICE)]
         return [_Part(f"{folder}/{name}", int(name.removeprefix(f"{_SLICE}=")), tier) for name in names]

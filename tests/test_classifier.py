@@ -6,12 +6,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from aidlens.ml.classifier import Learner, TopicClassifier, load_model, publish_model
-from aidlens.ml.features import Features
+from aidlens.ml.features import BRANCHES, Features, FoldedFeatures, entries_of
 from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
 from aidlens.operators.lemmas import Lemmatizer
 from aidlens.session import temporary_settings
 from aidlens.sources.inputs import read_input, small_table
-from tests.support import assert_rows, work_done
+from tests.support import assert_rows, rows_of, work_done
 
 QUICK = {"numTrees": 5, "maxDepth": 1, "featureShare": 1.0}
 
@@ -137,3 +137,15 @@ def test_a_forest_is_fitted_without_storing_a_row_for_each_term_of_each_text(spa
     with work_done(spark) as work:
         TopicClassifier(["news"], lemmatizer, **QUICK).fit(rows)
     assert work["written_rows"] < 1000
+
+
+@pytest.mark.parametrize("branches", [["text"], ["genre"], BRANCHES])
+def test_features_without_a_fold_are_those_fitted_on_the_other_folds(spark, branches):
+    texts = ["a b", "a b b rare", "a", "", "only here", "b a b"]
+    rows = [(doc, text.split(), [None, "news"][doc % 2], doc % 3) for doc, text in enumerate(texts)]
+    documents = small_table(spark, rows, "_doc long, tokens array<string>, genre string, fold int")
+    folded = FoldedFeatures(documents, branches, ngram_max=2, folds=3)
+    for fold, others in [(1, documents.where("fold != 1")), (None, documents)]:
+        (features, weighed), expected = folded.without(fold), Features.fit(others, branches, ngram_max=2)
+        assert_rows(features.vocabulary, rows_of(expected.vocabulary), tolerance=0)
+        assert_rows(entries_of(weighed), rows_of(expected.entries(documents)), tolerance=0)

@@ -1,10 +1,12 @@
 import math
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
+from aidlens.ml import comparison, features, linear
 from aidlens.ml.classifier import Learner, TopicClassifier, load_model, publish_model
 from aidlens.ml.features import BRANCHES, Features, FoldedFeatures, entries_of
 from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
@@ -146,6 +148,17 @@ def test_features_without_a_fold_are_those_fitted_on_the_other_folds(spark, bran
     documents = small_table(spark, rows, "_doc long, tokens array<string>, genre string, fold int")
     folded = FoldedFeatures(documents, branches, ngram_max=2, folds=3)
     for fold, others in [(1, documents.where("fold != 1")), (None, documents)]:
-        (features, weighed), expected = folded.without(fold), Features.fit(others, branches, ngram_max=2)
-        assert_rows(features.vocabulary, rows_of(expected.vocabulary), tolerance=0)
+        (fitted, weighed), expected = folded.without(fold), Features.fit(others, branches, ngram_max=2)
+        assert_rows(fitted.vocabulary, rows_of(expected.vocabulary), tolerance=0)
         assert_rows(entries_of(weighed), rows_of(expected.entries(documents)), tolerance=0)
+
+
+def test_contenders_share_one_vocabulary_and_the_sums_of_their_features(spark, lemmatizer, monkeypatch):
+    vocabularies, stored_tables = Mock(wraps=features.fit_idf), Mock(wraps=linear.materialize)
+    monkeypatch.setattr(features, "fit_idf", vocabularies)
+    monkeypatch.setattr(linear, "materialize", stored_tables)
+    rows = labelled(spark, [("flood", ["news"]), ("calm", [])] * 10).withColumn("held_out", F.col("id") < 4)
+    learners = [Learner.NAIVE_BAYES, Learner.NEAREST_CENTROID]
+    ranking, _ = comparison.compare_classifiers(TopicClassifier(["news"], lemmatizer), rows, learners)
+    assert [row.micro_f1 for row in ranking.collect()] == [1] * 4
+    assert (vocabularies.call_count, stored_tables.call_count) == (1, len(comparison.FEATURE_SETS))

@@ -58,6 +58,8 @@ class DocumentEncoder:
         memo = None if self._token_bytes is None else _WordMemo(tokenizer, self._token_bytes)
         for batch in in_portions(batches, _PORTION_BYTES):
             ids, bounds = memo.encode(batch["text"]) if memo else _encode(tokenizer, batch["text"])
+            # Arrow would keep what it has freed, beside the memory that NumPy and the tokenizer allocate.
+            pa.default_memory_pool().release_unused()
             yield Encoded(batch["doc_id"], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
 
 

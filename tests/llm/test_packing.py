@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -91,3 +92,13 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 def test_an_empty_table_has_no_sequences(spark, encoder):
     assert pack_pieces(cut_documents(documents(spark, []), encoder, 16), 16).collect() == []
+
+
+def test_texts_reach_the_encoder_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"doc_id": [0], "start": [0], "length": [1], "batch_bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, 1, 1).selectExpr("concat(id, repeat(' word', 1000)) as text")
+    pieces = texts.mapInArrow(measure, "doc_id long, start long, length long, batch_bytes long")
+    assert max(row.batch_bytes for row in pack_pieces(pieces, 8).collect()) < 3 * 2**20

@@ -124,7 +124,7 @@ class LineDeduplicator:
         return ranked.select(F.shiftrightunsigned(run, 16).alias("run"), "member", "rank")
 
     def _shared_entries(self, lines: DataFrame) -> DataFrame:
-        """The entries of the runs that several lines have, with the number of these ``members`` and their ``first_id``.
+        """The entries of the runs that several lines have, with the number of these ``members``, the first and last.
 
         Runs with over a quarter of a task's share are few. They are not shuffled, but summed up where they lie.
         """
@@ -137,9 +137,10 @@ class LineDeduplicator:
         summed = entries.where(~F.col("run").isin(hot)).withColumns({name: sums[name].over(of_run) for name in sums})
         shared = summed.where(f"first < last and (members > 2 or (last - first + 1) % {_LENGTH_CLASSES} <= 2)")
         crowded = entries.where(F.col("run").isin(hot))
-        firsts = crowded.groupBy("run").agg(F.min("member").alias("first"), F.count("*").alias("members"))
-        both = shared.drop("last").union(crowded.join(F.broadcast(firsts), "run"))
-        ids = (f"member div {_LENGTH_CLASSES} as line_id", f"first div {_LENGTH_CLASSES} as first_id")
+        totals = crowded.groupBy("run").agg(*[sums[name].alias(name) for name in sums])
+        both = shared.union(crowded.join(F.broadcast(totals), "run"))
+        names = {"member": "line_id", "first": "first_id", "last": "last_id"}
+        ids = [f"{member} div {_LENGTH_CLASSES} as {name}" for member, name in names.items()]
         return both.selectExpr("run", "rank", "members", *ids)
 
     def _settle_the_rest(self, entries: DataFrame, settled: DataFrame, numbering: "_Numbering") -> DataFrame:
@@ -294,10 +295,17 @@ def _probes(entries: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def _open_entries(shared: DataFrame, settled: DataFrame, lines: DataFrame) -> DataFrame:
-    """All entries of the runs in which a line still looks for a match, with what the filters need of them."""
-    latest = materialize(_probes(shared, settled).groupBy("run").agg(F.max("line_id").alias("last_probe")))
+    """All entries of the runs in which a line still looks for a match, with what the filters need of them.
+
+    Most runs have two lines. Their entries name the only one that can be looking, and need not be brought together.
+    """
+    of_two = shared.where("members = 2").withColumn("last_probe", F.col("last_id"))
+    of_more = shared.where("members != 2")
+    latest = materialize(_probes(of_more, settled).groupBy("run").agg(F.max("line_id").alias("last_probe")))
+    searched = of_two.join(_small(settled.toDF("last_probe")), "last_probe", "left_anti")
+    searched = searched.unionByName(of_more.join(_small(latest), "run"))
     precedes = F.expr("line_id < last_probe as precedes_a_probe")
-    open_runs = materialize(shared.join(_small(latest), "run").select(*shared.columns, precedes))
+    open_runs = materialize(searched.select(*shared.drop("last_id").columns, precedes))
     involved = materialize(open_runs.select("line_id").distinct())
     outlines = _outlines(lines.join(_small(involved), "line_id"))
     # Lines that also share their previous runs have met there already, so few of their runs pair them.

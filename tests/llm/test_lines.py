@@ -3,9 +3,10 @@ import random
 import pytest
 
 from aidlens.llm import queries
-from aidlens.llm.lines import LineDeduplicator
+from aidlens.llm.lines import LineDeduplicator, _open_entries
+from aidlens.session import temporary_settings
 from tests.llm.support import ODD_ROWS, documents, kept, prose, spaced_words, stored_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, work_done
 
 pytestmark = pytest.mark.usefixtures("no_python_tasks")
 
@@ -93,3 +94,13 @@ def test_a_document_of_very_many_lines_is_rebuilt_in_one_pass(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert LineDeduplicator(rarity_buckets=64).report(documents(spark, [])).collect() == []
+
+
+def test_the_runs_of_two_lines_are_not_shuffled_to_learn_whether_they_are_settled(spark):
+    ids = ("id % 2 as line_id", "0L as first_id", "1L as last_id")
+    shared = spark.range(10_000).selectExpr("id div 2 as run", "int(id div 2) as rank", "2L as members", *ids)
+    lines = spark.range(2).selectExpr("id as line_id", "1L as size", "array(7) as codes")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), work_done(spark) as work:
+        still_open = _open_entries(shared, spark.range(5, 6).toDF("line_id"), lines)
+    assert work["shuffled_rows"] < 1000 and still_open.count() == 10_000
+    assert _open_entries(shared, spark.range(1, 2).toDF("line_id"), lines).isEmpty()

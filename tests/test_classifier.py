@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from aidlens.ml import comparison, features, linear
+from aidlens.ml import bags, comparison, features, linear
 from aidlens.ml.classifier import Learner, TopicClassifier, load_model, publish_model
 from aidlens.ml.features import BRANCHES, Features, FoldedFeatures, entries_of
 from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
@@ -162,3 +162,27 @@ def test_contenders_share_one_vocabulary_and_the_sums_of_their_features(spark, l
     ranking, _ = comparison.compare_classifiers(TopicClassifier(["news"], lemmatizer), rows, learners)
     assert [row.micro_f1 for row in ranking.collect()] == [1] * 4
     assert (vocabularies.call_count, stored_tables.call_count) == (1, len(comparison.FEATURE_SETS))
+
+
+def wordy(spark, count=400):
+    """Different texts that draw their fifty words from the same few."""
+    texts = [" ".join(f"word{place % 60}" for place in range(first, first + 50)) for first in range(count)]
+    return labelled(spark, [(f"{text} own{number}", ["news"] * (number % 2)) for number, text in enumerate(texts)])
+
+
+def test_a_forest_is_fitted_without_shuffling_a_row_for_each_term_of_each_text(spark, lemmatizer, no_broadcasts):
+    with work_done(spark) as work:
+        TopicClassifier(["news"], lemmatizer, **QUICK).fit(wordy(spark, 1000))
+    assert work["shuffled_rows"] < 1000 * 50
+
+
+@pytest.mark.parametrize("branches", [["text"], ["genre"], BRANCHES])
+def test_entries_gathered_by_block_are_those_of_the_long_rows(spark, monkeypatch, branches):
+    monkeypatch.setattr(bags, "_BLOCK_TERMS", 20)
+    texts = ["a b", "a b b rare", "", "", "never seen", "unheard", "b a b new"]
+    rows = [(doc, text.split(), [None, "news"][doc % 2]) for doc, text in enumerate(texts)]
+    documents = small_table(spark, rows, "_doc long, tokens array<string>, genre string").coalesce(1)
+    fitted = Features.fit(documents.where("_doc < 3"), branches, ngram_max=2)
+    gathered = fitted.gathered(documents)
+    assert gathered.count() == len(texts)
+    assert_rows(entries_of(gathered), rows_of(fitted.entries(documents)), tolerance=0)

@@ -186,3 +186,14 @@ def test_entries_gathered_by_block_are_those_of_the_long_rows(spark, monkeypatch
     gathered = fitted.gathered(documents)
     assert gathered.count() == len(texts)
     assert_rows(entries_of(gathered), rows_of(fitted.entries(documents)), tolerance=0)
+
+
+@pytest.fixture(scope="module")
+def wordy_model(spark, lemmatizer):
+    return TopicClassifier(["news"], lemmatizer, **QUICK).fit(wordy(spark))
+
+
+def test_texts_are_scored_without_shuffling_a_row_for_each_of_their_terms(spark, wordy_model, no_broadcasts):
+    with work_done(spark) as work:
+        scored = wordy_model.transform(wordy(spark, 1000)).collect()
+    assert sorted(row.id for row in scored) == list(range(1000)) and work["shuffled_rows"] < 1000 * 50

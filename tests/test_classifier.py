@@ -11,6 +11,7 @@ from aidlens.ml.classifier import Learner, TopicClassifier, load_model, publish_
 from aidlens.ml.features import BRANCHES, Features, FoldedFeatures, entries_of
 from aidlens.ml.tuning import Candidate, search_grid, tune_thresholds
 from aidlens.operators.lemmas import Lemmatizer
+from aidlens.plans.scoring import explain_reading
 from aidlens.session import temporary_settings
 from aidlens.sources.inputs import read_input, small_table
 from tests.support import assert_rows, rows_of, work_done
@@ -197,3 +198,13 @@ def test_texts_are_scored_without_shuffling_a_row_for_each_of_their_terms(spark,
     with work_done(spark) as work:
         scored = wordy_model.transform(wordy(spark, 1000)).collect()
     assert sorted(row.id for row in scored) == list(range(1000)) and work["shuffled_rows"] < 1000 * 50
+
+
+def test_a_reading_is_explained_from_the_weights_that_score_it(spark, wordy_model, no_broadcasts):
+    requests = wordy(spark).selectExpr("id as request_id", "message as query_text")
+    with work_done(spark) as scoring:
+        wordy_model.classify(requests, "query_text").collect()
+    with work_done(spark) as explaining:
+        explained = explain_reading(wordy_model, requests).collect()
+    assert {row.known_terms for row in explained} == {101}
+    assert explaining["shuffled_rows"] <= scoring["shuffled_rows"]

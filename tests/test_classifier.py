@@ -208,3 +208,9 @@ def test_a_reading_is_explained_from_the_weights_that_score_it(spark, wordy_mode
         explained = explain_reading(wordy_model, requests).collect()
     assert {row.known_terms for row in explained} == {101}
     assert explaining["shuffled_rows"] <= scoring["shuffled_rows"]
+
+
+def test_a_small_batch_does_not_shuffle_the_vocabulary(spark, wordy_model):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), work_done(spark) as work:
+        assert len(wordy_model.transform(wordy(spark, 1)).collect()) == 1
+    assert work["shuffled_rows"] < wordy_model.features.vocabulary.count() / 2

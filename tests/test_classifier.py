@@ -214,3 +214,10 @@ def test_a_small_batch_does_not_shuffle_the_vocabulary(spark, wordy_model):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), work_done(spark) as work:
         assert len(wordy_model.transform(wordy(spark, 1)).collect()) == 1
     assert work["shuffled_rows"] < wordy_model.features.vocabulary.count() / 2
+
+
+def test_folds_are_prepared_without_shuffling_a_row_for_each_term_of_each_text(spark, no_broadcasts):
+    documents = wordy(spark, 1000).selectExpr("id as _doc", "split(message, ' ') as tokens", "int(id % 5) as fold")
+    with work_done(spark) as work:
+        FoldedFeatures(documents, ["text"], ngram_max=2, folds=5)
+    assert work["shuffled_rows"] < 1000 * 50

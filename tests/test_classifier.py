@@ -221,3 +221,9 @@ def test_folds_are_prepared_without_shuffling_a_row_for_each_term_of_each_text(s
     with work_done(spark) as work:
         FoldedFeatures(documents, ["text"], ngram_max=2, folds=5)
     assert work["shuffled_rows"] < 1000 * 50
+
+
+def test_training_texts_are_shuffled_once_to_number_their_copies(spark, lemmatizer):
+    with work_done(spark) as work:
+        documents = TopicClassifier(["news"], lemmatizer).documents(wordy(spark, 400))
+    assert work["shuffled_rows"] == documents.select("_doc").distinct().count() == 400

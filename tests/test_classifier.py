@@ -227,3 +227,10 @@ def test_training_texts_are_shuffled_once_to_number_their_copies(spark, lemmatiz
     with work_done(spark) as work:
         documents = TopicClassifier(["news"], lemmatizer).documents(wordy(spark, 400))
     assert work["shuffled_rows"] == documents.select("_doc").distinct().count() == 400
+
+
+def test_predicting_alone_stores_one_row_for_each_text(spark, wordy_model):
+    with work_done(spark) as work:
+        predicted = wordy_model.predict(wordy(spark, 100), "message", "id").collect()
+    assert work["written_rows"] == 100
+    assert sorted(predicted) == sorted(wordy_model.transform(wordy(spark, 100)).select("id", "predicted").collect())

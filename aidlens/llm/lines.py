@@ -26,9 +26,12 @@ from aidlens.operators.partitioning import spread, task_count, with_position
 from aidlens.sources.inputs import constant_array
 from aidlens.workspace import materialize, materialize_result, release_shuffles
 
-_LENGTH_CLASSES = 64
 _PORTION_GROWTH = 64
 
+# Lengths fall into a circle of classes by their logarithm. Those of similar lines are at most so many apart.
+_LENGTH_CLASSES = 64
+_CLASS_REACH = 5
+
 # A run has two tokens, a third if its first is half as common as the average, and a fourth if four times as common.
 _RUN_LENGTHS = (2, 3, 4)
 _LONGER_RUN_KEYS = (-1 << 32, 2 << 32)
@@ -112,9 +115,9 @@ class LineDeduplicator:
         """A hash of the ``run`` that starts at each ``rank`` of a prefix. Runs are cut short by the line's end.
 
         These rows are most of what is shuffled, so they are kept narrow: ``member`` is the line's id
-        followed by a class of its length. The classes of similar lines are equal or adjacent.
+        followed by a class of its length.
         """
-        length_class = F.floor(F.log("size") / math.log(1.001 / self.threshold)) % _LENGTH_CLASSES
+        length_class = F.floor(F.log("size") * (_CLASS_REACH / math.log(1.001 / self.threshold))) % _LENGTH_CLASSES
         members = lines.withColumn("member", F.col("line_id") * _LENGTH_CLASSES + length_class)
         ranks = F.sequence(F.lit(0), F.least(self._last_rank(), F.col("size") - 1).cast("int"))
         first, second, *further = (F.get("keys", F.col("rank") + step) for step in range(max(_RUN_LENGTHS)))
@@ -127,6 +130,7 @@ class LineDeduplicator:
         """The entries of the runs that several lines have, with the number of these ``members``, the first and last.
 
         Runs with over a quarter of a task's share are few. They are not shuffled, but summed up where they lie.
+        Two or three lines often share a run by chance, so each keeps it only if another has a length that could match.
         """
         spotted = materialize(self._entries(lines.where(f"digest % {_SPOT_CHECK_LINES} = 0")).select("run"))
         too_many = max(spotted.count() / (4 * task_count(lines.sparkSession)), _SPOT_CHECK_LINES)
@@ -134,8 +138,11 @@ class LineDeduplicator:
 
         entries, of_run = self._entries(lines), Window.partitionBy("run")
         sums = {"first": F.min("member"), "last": F.max("member"), "members": F.count("*")}
+        sums["mixed"] = F.bit_xor("member")
         summed = entries.where(~F.col("run").isin(hot)).withColumns({name: sums[name].over(of_run) for name in sums})
-        shared = summed.where(f"first < last and (members > 2 or (last - first + 1) % {_LENGTH_CLASSES} <= 2)")
+        other = "if(member = first, last, first)"
+        fits_other, fits_third = _lengths_fit("member", other), _lengths_fit("member", f"(mixed ^ member ^ {other})")
+        shared = summed.where(f"first < last and (members > 3 or {fits_other} or members = 3 and {fits_third})")
         crowded = entries.where(F.col("run").isin(hot))
         totals = crowded.groupBy("run").agg(*[sums[name].alias(name) for name in sums])
         both = shared.union(crowded.join(F.broadcast(totals), "run"))
@@ -257,18 +264,23 @@ def _coded_lines(texts: DataFrame) -> DataFrame:
     return (
         _lines(texts)
         .withColumn("tokens", _token_set("content"))
+        .withColumn("codes", F.transform("tokens", lambda token: F.hash(token)))
         .select(
             "doc_id",
             "row_key",
             "line",
             F.size("tokens").cast("long").alias("size"),
             F.xxhash64("tokens").alias("digest"),
-            F.hash("tokens").alias("checksum"),
-            F.transform("tokens", lambda token: F.hash(token)).alias("codes"),
+            F.hash("codes").alias("checksum"),
+            "codes",
         )
     )
 
 
+def _lengths_fit(member: str, other: str) -> str:
+    return f"pmod({member} - {other} + {_CLASS_REACH}, {_LENGTH_CLASSES}) <= {2 * _CLASS_REACH}"
+
+
 def _keys_below(key: int) -> Column:
     """How many of a line's ``keys`` are smaller. Sorting one in runs in generated code, which ``filter`` does not."""
     bound = F.lit(key).cast("long")

@@ -5,6 +5,7 @@ import pytest
 from aidlens.llm import queries
 from aidlens.llm.lines import LineDeduplicator, _open_entries
 from aidlens.session import temporary_settings
+from aidlens.sources.inputs import small_table
 from tests.llm.support import ODD_ROWS, documents, kept, prose, spaced_words, stored_rows
 from tests.support import assert_rows, work_done
 
@@ -104,3 +105,11 @@ def test_the_runs_of_two_lines_are_not_shuffled_to_learn_whether_they_are_settle
         still_open = _open_entries(shared, spark.range(5, 6).toDF("line_id"), lines)
     assert work["shuffled_rows"] < 1000 and still_open.count() == 10_000
     assert _open_entries(shared, spark.range(1, 2).toDF("line_id"), lines).isEmpty()
+
+
+@pytest.mark.parametrize("sizes, kept_lines", [((30, 42), set()), ((10, 11, 40), {0, 1}), ((5, 20, 21), {1, 2})])
+def test_a_run_that_few_lines_share_is_kept_only_for_those_that_could_match(spark, sizes, kept_lines):
+    keys = [[*range(4), *range(100 * size, 101 * size - 4)] for size in sizes]
+    rows = [(id, len(own), 1, own) for id, own in enumerate(keys)]
+    lines = small_table(spark, rows, "line_id long, size long, digest long, keys array<long>")
+    assert {row.line_id for row in LineDeduplicator()._shared_entries(lines).collect()} == kept_lines

@@ -1,11 +1,31 @@
 """Arrow batches of texts as NumPy arrays, in portions small enough to work on in memory."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from aidlens.session import temporary_settings
+
+_BATCH_SIZE = "2m"
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts go to Python in small batches. Each is held several times over, also in the JVM."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_SIZE})
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:

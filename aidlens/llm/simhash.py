@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidlens.llm.batches import small_batches
 from aidlens.llm.components import connected_components, unite
 from aidlens.llm.corpus import row_key, texts_of, without
 from aidlens.operators.joins import balanced_join
@@ -58,10 +59,11 @@ class SimHash:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep the document with the smallest id in each group. Rows equal to it in id and text stay too."""
-        surplus = materialize_result(
-            documents.sparkSession,
-            lambda: self._grouped(documents).where("row_key != keeper.row_key").select("row_key"),
-        )
+        with small_batches(documents.sparkSession):
+            surplus = materialize_result(
+                documents.sparkSession,
+                lambda: self._grouped(documents).where("row_key != keeper.row_key").select("row_key"),
+            )
         return without(documents, surplus)
 
     def fingerprint(self, text: Column) -> Column:

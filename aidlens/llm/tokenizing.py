@@ -12,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from aidlens.llm.batches import bounds_of, in_portions, joined_bytes, split_bytes
+from aidlens.llm.batches import bounds_of, in_portions, joined_bytes, release_memory, split_bytes
 
 _PORTION_BYTES = 4 * 2**20
 _CALL_BYTES = 2**16
@@ -52,14 +52,17 @@ class DocumentEncoder:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode a task's batches of ``doc_id`` and non-null ``text``, in order."""
+        yield from self._encode_portions(batches)
+        release_memory()
+
+    def _encode_portions(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         memo = None if self._token_bytes is None else _WordMemo(tokenizer, self._token_bytes)
         for batch in in_portions(batches, _PORTION_BYTES):
             ids, bounds = memo.encode(batch["text"]) if memo else _encode(tokenizer, batch["text"])
-            # Arrow would keep what it has freed, beside the memory that NumPy and the tokenizer allocate.
-            pa.default_memory_pool().release_unused()
+            release_memory()
             yield Encoded(batch["doc_id"], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
 
 

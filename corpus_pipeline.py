@@ -15,7 +15,6 @@ from aidlens.llm.packing import cut_documents, pack_pieces
 from aidlens.llm.queries import SEQUENCE_TOKENS, TOKENIZER, read_table
 from aidlens.llm.simhash import SimHash
 from aidlens.llm.tokenizing import DocumentEncoder, tokenizer_file
-from aidlens.operators.partitioning import spread
 from aidlens.workspace import materialize_result
 
 
@@ -25,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document is judged by its text alone, so a null ``lang`` does no harm. Null texts and those
     without a letter go, and so does everything if no row has a language to learn from.
     """
-    return LanguageModel.fit(docs).keep(spread(docs))
+    return LanguageModel.fit(docs).drop_others(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

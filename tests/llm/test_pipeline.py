@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from aidlens.workspace import materialize
 from tests.llm.support import ODD_ROWS, documents, id_bytes, kept, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, FOOTER, CHANT = prose("item", 30), prose("footer", 12), "la di da do re " * 300
@@ -65,3 +65,8 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and {"sequence_id", "offset", "ids"} <= set(packed.columns)
+
+
+def test_languages_are_judged_within_the_stage_where_batches_are_small(spark, results):
+    known = corpus_pipeline.keep_known_languages(spark, results["language_id"], "")
+    assert "Python" not in physical_plan(known) and known.count() == results["language_id"].count()

@@ -102,7 +102,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the ``shuffled_rows``, ``shuffled_bytes`` and ``written_rows`` of the jobs that ran in it."""
+    """After the block, its jobs' ``shuffled_rows``, ``shuffled_bytes``, ``written_rows`` and ``collected_bytes``."""
     context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
     context.listenerBus().waitUntilEmpty()
     earlier = set(tracker.getJobIdsForGroup())
@@ -112,7 +112,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}:
         stage = context.statusStore().lastStageAttempt(number)
         work.update(shuffled_rows=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
-        work.update(written_rows=stage.outputRecords())
+        work.update(written_rows=stage.outputRecords(), collected_bytes=stage.resultSize())
 
 
 def physical_plan(rows: DataFrame) -> str:
